@@ -7,14 +7,19 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructType
 
+from legible.functions.text import column
+
 Tables = Mapping[str, DataFrame]
 """Tables by name: a plain dict, or what ``TableSource.tables`` returns."""
 
+Fields = Mapping[str, Sequence[str]]
+"""Column names by table."""
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,6 +78,30 @@ def row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     return union_all(sizes or [literal_frame(spark, [], schema)])
 
 
+def non_null_counts(
+    spark: SparkSession, tables: Tables, fields: Fields, part: Callable[[str], Column] = column
+) -> DataFrame:
+    """``(table_name, column_name, non_null_count)`` of each field, in one scan per table.
+
+    Args:
+        part: What to count of a column, given its name.
+    """
+
+    def counted(name: str) -> Column:
+        count = F.count(part(name)).alias("non_null_count")
+        return F.struct(F.lit(name).alias("column_name"), count)
+
+    counts = [
+        tables[table]
+        .agg(F.array(*map(counted, names)).alias("counts"))
+        .select(F.lit(table).alias("table_name"), F.inline("counts"))
+        for table, names in fields.items()
+        if names
+    ]
+    schema = "table_name string, column_name string, non_null_count bigint"
+    return union_all(counts or [literal_frame(spark, [], schema)])
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -1,19 +1,16 @@
 """Reference columns of many tables as one long list, so that one job can examine them all."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import ID, UPDATED
-from legible.frames import Tables, literal_frame, struct_columns, union_all
+from legible.frames import Fields, Tables, literal_frame, struct_columns, union_all
 from legible.functions.references import key_of, link_of
 from legible.functions.text import column, quoted
 from legible.operators.versions import current_rows
 
-Fields = Mapping[str, Sequence[str]]
-"""Column names by table."""
-
 _NO_REFERENCES = f"{ID} string, {UPDATED} timestamp_ntz, none struct<link: string, value: string>"
 
 
@@ -22,6 +19,12 @@ def struct_fields(tables: Tables) -> Fields:
     return {name: struct_columns(frame) for name, frame in tables.items()}
 
 
+def field_list(spark: SparkSession, fields: Fields) -> DataFrame:
+    """``table_name, field``, to give a row even to the fields of an empty table."""
+    rows = [(table, name) for table, names in fields.items() for name in names]
+    return literal_frame(spark, rows, "table_name string, field string")
+
+
 def reference_cells(
     spark: SparkSession,
     tables: Tables,

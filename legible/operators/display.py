@@ -61,6 +61,13 @@ def label_sources(display: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata[LABEL_SOURCE] for f in display.schema if LABEL_SOURCE in f.metadata}
 
 
+def labels_in_place(display: DataFrame) -> DataFrame:
+    """Turn a display table that kept its references into one whose labels replace them."""
+    labels = label_sources(display)
+    moved = {f: column(display_name(f)) for f in display.columns if display_name(f) in labels}
+    return display.withColumns(moved).drop(*labels)
+
+
 def flattened(display: DataFrame) -> DataFrame:
     """A display table for tools without nested types: labels as text, other references as keys."""
     labels = label_sources(display)

@@ -97,3 +97,15 @@ def follow(
     """
     keyed = frame.withColumns({name: key_of(route.field) for name, route in routes.items()})
     return follow_keys(keyed, routes, tables, current=current)
+
+
+def follow_records(
+    table: DataFrame, routes: Mapping[str, Route], tables: Tables, where: str = "true"
+) -> DataFrame:
+    """``follow`` on current rows throughout, for reports that count each record exactly once.
+
+    Args:
+        where: A SQL condition on the current rows, applied before any join.
+    """
+    keyed = table.withColumns({name: key_of(route.field) for name, route in routes.items()})
+    return follow_keys(current_rows(keyed).where(where), routes, tables, current=True)

@@ -1,0 +1,7 @@
+-- Tickets with users by mail address, devices by number and companies by tier.
+SELECT t.sys_id, t.sys_mod_count, u.email AS assigned_to, d.number AS cmdb_ci,
+    c.u_tier AS company, t.assignment_group.value AS assignment_group
+FROM task t
+LEFT JOIN sys_user u ON u.sys_id = t.assigned_to.value
+LEFT JOIN cmdb_ci d ON d.sys_id = t.cmdb_ci.value
+LEFT JOIN core_company c ON c.sys_id = t.company.value

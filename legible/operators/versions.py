@@ -32,6 +32,13 @@ def current_rows(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return latest(frame.select(ID, VERSION, *columns) if columns else frame, [ID], VERSION)
 
 
+def require_unique_ids(frame: DataFrame) -> None:
+    """Raise unless every id comes exactly once."""
+    repeated = frame.groupBy(ID).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"the id {repeated[ID]!r} comes {repeated['count']} times")
+
+
 def newer_rows(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The current rows of ``arrivals`` that are new to ``stored`` or newer than its version.
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legible.frames import Tables, literal_frame, union_all
+from legible.frames import literal_frame, union_all
 from legible.functions.text import is_blank
 from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
-from legible.sources.scratch import materialize
+from legible.sources.scratch import materialize, materialize_counting
 
 
 def declared_references(metadata: Metadata, tables: TableSet = None) -> DataFrame:
@@ -94,15 +94,14 @@ def discover_transitive(metadata: Metadata, settings: Settings) -> DataFrame:
     ]
     while True:
         frontier = layers[-1].selectExpr("table_name AS reached_from")
-        progress = Observation()
-        layer = materialize(
+        layer, counts = materialize_counting(
             edges.join(frontier, "reached_from")
             .groupBy("table_name")
             .agg(F.lit(len(layers)).alias("hops"), F.min("reached_from").alias("reached_from"))
-            .join(union_all(layers), "table_name", "left_anti")
-            .observe(progress, F.count("*").alias("tables"))
+            .join(union_all(layers), "table_name", "left_anti"),
+            tables="true",
         )
-        if not progress.get.get("tables"):
+        if not counts["tables"]:
             return union_all(layers)
         layers.append(layer)
 
@@ -141,7 +140,7 @@ def new_tables(required: DataFrame, manifest: DataFrame | None) -> DataFrame:
     return required.join(manifest_tables(manifest), "table_name", "left_anti")
 
 
-def stored_among(listed: DataFrame, tables: Tables) -> list[str]:
+def stored_among(listed: DataFrame, tables: Collection[str]) -> list[str]:
     """The names in ``tables`` that a table list holds. No more than ``len(tables)`` come back."""
     wanted = listed.select("table_name").where(F.col("table_name").isin(*tables))
     return sorted(row.table_name for row in wanted.collect())

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legible.conventions import SCOPE_DEPTH
-from legible.frames import Tables, literal_frame, open_tables
+from legible.frames import Fields, Tables, literal_frame, open_tables
 from legible.operators.routes import Hop, Route
 from legible.plans.discovery import required_tables, stored_among
 from legible.plans.mapping import display_mapping, stored_columns
@@ -129,6 +129,24 @@ def routes_from_mapping(
     return routes_of(field_statuses(references, mapping, tables), [table])[table]
 
 
+def planned_fields(plan: Plan) -> Fields:
+    """The names of each table's planned fields."""
+    return {table: [route.field for route in routes] for table, routes in plan.items()}
+
+
+def planned_targets(spark: SparkSession, plan: Plan) -> DataFrame:
+    """``table_name, field, target_table`` for each planned field."""
+    rows = [(table, r.field, r.target) for table, routes in plan.items() for r in routes]
+    return literal_frame(spark, rows, "table_name string, field string, target_table string")
+
+
+def with_targets(cells: DataFrame, plan: Plan) -> DataFrame:
+    """Add ``target_table`` to rows that name a planned field by ``table_name`` and ``field``."""
+    # At most one row for each column of a base table.
+    targets = F.broadcast(planned_targets(cells.sparkSession, plan))
+    return cells.join(targets, ["table_name", "field"])
+
+
 def _target_labels(mapping: DataFrame) -> DataFrame:
     """What resolution needs of a mapping. ``display_value`` stands in for a missing element."""
     return mapping.selectExpr(

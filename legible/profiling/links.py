@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.frames import Tables, literal_frame, union_all
+from legible.frames import Fields, Tables, literal_frame, union_all
 from legible.functions.references import link_of, linked_table, names_a_table
-from legible.operators.cells import Fields, reference_edges
+from legible.operators.cells import reference_edges
 
 
 def representative_links(spark: SparkSession, tables: Tables, fields: Fields) -> DataFrame:

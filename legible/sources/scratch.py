@@ -55,6 +55,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_counting(frame: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and count the rows that meet each SQL condition.
+
+    The counts decide when an iterative job stops. They are taken from the written table, which
+    a task that is run twice cannot distort.
+    """
+    stored = materialize(frame)
+    counts = stored.selectExpr(*(f"count_if({test}) AS {name}" for name, test in conditions.items()))
+    return stored, counts.first().asDict()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Discard, on leaving the block, the tables that ``materialize`` wrote inside it."""

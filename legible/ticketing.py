@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from legible.conventions import METADATA_TABLES
 from legible.frames import Tables, open_tables
+from legible.plans.metadata import Metadata
 from legible.settings import Settings
 from legible.sources.scratch import new_folder
 from legible.sources.stores import FolderStore
@@ -23,6 +24,24 @@ VERSIONED_TABLES = (
 MASTER_TABLES = ("sys_user", "sys_user_group", "cmdb_ci", "core_company", "asmt_metric")
 ENTITY_TABLES = VERSIONED_TABLES + MASTER_TABLES
 
+# Where the best-known fields point, for queries that name their own paths and read no metadata.
+FIELD_TARGETS = {
+    "assigned_to": "sys_user",
+    "assignment_group": "sys_user_group",
+    "caller_id": "sys_user",
+    "cmdb_ci": "cmdb_ci",
+    "company": "core_company",
+    "instance": "asmt_assessment_instance",
+    "manager": "sys_user",
+    "metric": "asmt_metric",
+    "opened_by": "sys_user",
+    "parent": "task",
+    "support_group": "sys_user_group",
+    "task": "task",
+    "task_id": "task",
+    "u_primary_sla": "task_sla",
+}
+
 SETTINGS = Settings(
     base_tables=(
         "asmt_metric_result",
@@ -52,6 +71,10 @@ def entity_tables(spark: SparkSession, tables: Tables) -> Tables:
     return open_tables(spark, tables, ENTITY_TABLES)
 
 
+def export_metadata(spark: SparkSession, folder: str) -> Metadata:
+    return Metadata.read(export_tables(spark, folder))
+
+
 def empty_destination(spark: SparkSession) -> FolderStore:
     """A new folder on shared storage, for what a ready-made query writes."""
     return FolderStore(spark, new_folder(spark, "destination"))
