@@ -2,6 +2,7 @@
 
 from legible.audits.acceptance import Acceptance
 from legible.jobs.refresh import Refresh, refresh
+from legible.jobs.stages import Stages
 from legible.operators.display import display_table
 from legible.operators.routes import Hop, Route, follow
 from legible.plans.metadata import Metadata
@@ -19,6 +20,7 @@ __all__ = [
     "Refresh",
     "Route",
     "Settings",
+    "Stages",
     "display_table",
     "follow",
     "plan_routes",

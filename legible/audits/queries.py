@@ -10,7 +10,6 @@ from legible.audits.metadata import dictionary_drift, metadata_faults
 from legible.audits.records import duplicate_keys, inherited_row_differences, link_consistency
 from legible.conventions import ID, VERSION
 from legible.frames import open_tables
-from legible.jobs import stages
 from legible.jobs.refresh import Refresh
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
@@ -20,6 +19,7 @@ from legible.ticketing import (
     empty_destination,
     entity_tables,
     export_metadata,
+    export_stages,
     export_store,
     export_tables,
 )
@@ -34,18 +34,18 @@ def validate_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """After ingestion: did every base table arrive with rows, and no excluded one?"""
-    source, destination = export_store(spark, folder), empty_destination(spark)
-    stages.store_manifest(destination, SETTINGS, source.tables())
-    stages.copy_listed_tables(source, destination)
-    return Acceptance(spark, destination.tables(), SETTINGS).ingestion()
+    stages = export_stages(spark, folder)
+    stages.store_manifest()
+    stages.copy_listed_tables()
+    return Acceptance(spark, stages.destination.tables(), SETTINGS).ingestion()
 
 
 def audit_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Does the stored mapping have rows and its eight columns, and cover every base table?"""
-    export, destination = export_tables(spark, folder), empty_destination(spark)
-    stages.store_manifest(destination, SETTINGS, export)
-    stages.store_mapping(destination, SETTINGS, export)
-    return Acceptance(spark, destination.tables(), SETTINGS).mapping()
+    stages = export_stages(spark, folder)
+    stages.store_manifest()
+    stages.store_mapping()
+    return Acceptance(spark, stages.destination.tables(), SETTINGS).mapping()
 
 
 def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +105,6 @@ def audit_inherited_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _after_labelling(spark: SparkSession, folder: str) -> Acceptance:
-    export, destination = export_tables(spark, folder), empty_destination(spark)
-    stages.label_landed_tables(export, destination, SETTINGS)
-    return Acceptance(spark, ChainMap(destination.tables(), export), SETTINGS)
+    stages = export_stages(spark, folder)
+    stages.store_labels()
+    return Acceptance(spark, ChainMap(stages.destination.tables(), stages.ingested), SETTINGS)

@@ -36,6 +36,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def as_literal(frame: DataFrame) -> DataFrame:
+    """Compute a frame and make its rows part of the plan. The caller has to know it is short."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union one or more frames by name, pairwise, so that long lists stay cheap to analyse."""
     frames = list(frames)
@@ -132,6 +137,11 @@ def in_parallel(
         pool.shutdown(cancel_futures=True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent steps, which are run at the same time."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())
+
+
 def open_tables(spark: SparkSession, tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """Open those of the named tables that exist, reading their schemas side by side."""
     return in_parallel(spark, lambda name: tables[name], (n for n in names if n in tables))

@@ -1,5 +1,7 @@
 """Expressions for names and text that come from the data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def is_blank(name: str) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
+def is_in(name: str, values: Iterable[str]) -> Column:
+    """True where the column holds one of the values. There may be none."""
+    return column(name).isin(sorted(values))
+
+
 def words(text: Column) -> Column:
     """The distinct lower-case runs of letters and digits in a text. A null text has none."""
     runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

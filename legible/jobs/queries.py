@@ -24,10 +24,10 @@ from legible.conventions import (
 )
 from legible.functions.references import key_of
 from legible.functions.text import column
-from legible.jobs import stages
 from legible.jobs.deliveries import merge_by_period
 from legible.jobs.live_display import LiveDisplay
 from legible.jobs.refresh import refresh
+from legible.jobs.stages import Stages, ingestion_report
 from legible.jobs.tenant_export import FOLDER, QUARANTINE, export_by_tenant
 from legible.operators.cells import reference_cells
 from legible.operators.display import display_table, flattened, label_sources
@@ -37,7 +37,13 @@ from legible.plans.resolution import plan_routes
 from legible.settings import Settings
 from legible.sources.keyed_table import KeyedTable
 from legible.sources.scratch import new_folder
-from legible.ticketing import SETTINGS, empty_destination, export_store, export_tables
+from legible.ticketing import (
+    SETTINGS,
+    empty_destination,
+    export_stages,
+    export_store,
+    export_tables,
+)
 
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +53,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_metadata_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the dictionary and the registry; one row for each copied row, with what it points to."""
-    copies = stages.copy_metadata(export_store(spark, folder), empty_destination(spark))
+    copies = export_stages(spark, folder).copy_metadata()
     columns = copies[DICTIONARY].selectExpr(
         f"'{DICTIONARY}' AS table_name", ID, "name", "element", "reference.value AS points_to"
     )
@@ -59,28 +65,27 @@ def ingest_metadata_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingestion_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the list of tables that the base tables need."""
-    export = export_tables(spark, folder)
-    return stages.store_manifest(empty_destination(spark), SETTINGS, export)[MANIFEST]
+    return export_stages(spark, folder).store_manifest()[MANIFEST]
 
 
 def ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the tables of the stored manifest, and report what arrived of each."""
-    source, destination = export_store(spark, folder), empty_destination(spark)
-    manifest = stages.store_manifest(destination, SETTINGS, source.tables())[MANIFEST]
-    return stages.ingestion_report(manifest, stages.copy_listed_tables(source, destination))
+    stages = export_stages(spark, folder)
+    manifest = stages.store_manifest()[MANIFEST]
+    return ingestion_report(manifest, stages.copy_listed_tables())
 
 
 def materialize_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Store, for every table of the manifest, which column labels its records."""
-    export, destination = export_tables(spark, folder), empty_destination(spark)
-    stages.store_manifest(destination, SETTINGS, export)
-    return stages.store_mapping(destination, SETTINGS, export)[MAPPING]
+    stages = export_stages(spark, folder)
+    stages.store_manifest()
+    return stages.store_mapping()[MAPPING]
 
 
 def materialize_display_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store all display tables, and count the rows that show each label in each field."""
-    written = stages.label_landed_tables(export_tables(spark, folder), empty_destination(spark), SETTINGS)
-    displays = {t: written[display_name(t)] for t in SETTINGS.base_tables if display_name(t) in written}
+    written = export_stages(spark, folder).store_labels()
+    displays = {table: written[display_name(table)] for table in SETTINGS.base_tables}
     fields = {table: list(label_sources(display)) for table, display in displays.items()}
     labels = reference_cells(spark, displays, fields, lambda f: column(f).cast("string"), "label")
     return labels.groupBy("table_name", "field", "label").agg(F.count("*").alias("row_count"))
@@ -197,5 +202,5 @@ def _store_display(
 ) -> DataFrame:
     export = export_tables(spark, folder)
     plan = plan_routes(export, settings, [table])
-    written = stages.store_display_tables(empty_destination(spark), settings, export, plan)
-    return written[display_name(table)]
+    stages = Stages(empty_destination(spark), settings, landed=export)
+    return stages.store_display_tables(plan)[display_name(table)]

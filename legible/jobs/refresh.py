@@ -2,24 +2,24 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.conventions import MANIFEST, display_name
-from legible.frames import in_parallel, literal_frame, union_all
+from legible.conventions import display_name
+from legible.frames import literal_frame, open_tables, union_all
 from legible.functions.text import column
-from legible.jobs import stages
-from legible.jobs.journal import STAGES, Journal
+from legible.jobs.journal import STAGES, Entry, Journal
+from legible.jobs.stages import Stages
 from legible.operators.display import label_columns, label_sources
-from legible.plans.discovery import manifest_tables, stored_among
+from legible.operators.routes import Route
 from legible.settings import Settings
 from legible.sources.stores import TableSource, TableStore
 
 log = logging.getLogger(__name__)
 
 _Steps = Mapping[str, Callable[[], Iterable[str]]]
+"""For each stage, a function that runs it and names the tables that the stage now stands for."""
 
 
 class Refresh:
@@ -45,12 +45,13 @@ class Refresh:
         chosen = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
         if not chosen:
             raise ValueError(f"the stage {first!r} comes after {last!r}")
-        self._run(Journal(self.destination), chosen, self._steps())
+        self._run(Journal(self.destination), chosen, _steps(self._stages()))
 
     def resume(self) -> None:
         """Go on from the first stage that has not finished under these settings."""
         journal = Journal(self.destination)
-        self._run(journal, STAGES[len(journal.finished(self.settings)) :], self._steps())
+        unfinished = STAGES[len(journal.finished(self.settings)) :]
+        self._run(journal, unfinished, _steps(self._stages()))
 
     def extend(self) -> None:
         """Take on the base tables that were added to the settings since the last refresh.
@@ -58,35 +59,24 @@ class Refresh:
         Tables that the stored manifest lists are not copied again. A display table is written
         if it is new, or if a newly ingested target lets more of its fields be resolved.
         """
-        journal = Journal(self.destination)
-        finished = {entry.stage: entry for entry in journal.finished()}
-        if "display" not in finished:
+        journal, stages = Journal(self.destination), self._stages()
+        finished = journal.finished()
+        if len(finished) < len(STAGES):
             raise RuntimeError("the last refresh has not finished; resume it first")
-        before = self.destination.tables()
-        copied = stored_among(manifest_tables(before[MANIFEST]), before)
+        copied_before = stages.listed(stages.stored)
 
         def copy_new_tables() -> Iterable[str]:
-            stages.copy_listed_tables(self.source, self.destination, keep=copied)
-            stored = self.destination.tables()
-            return stored_among(manifest_tables(stored[MANIFEST]), stored)
-
-        def store_changed_display_tables() -> Iterable[str]:
-            stored = self.destination.tables()
-            plan = stages.stored_plan(self.destination, self.settings, stored)
-            same_rows = finished["display"].setting("current_rows_only") == self.settings.current_rows_only
-            changed = {}
-            for table, routes in plan.items():
-                name = display_name(table)
-                labels = label_columns(routes, self.settings.keep_references)
-                wanted = {label: route.describe() for label, route in labels.items()}
-                is_kept = same_rows and name in finished["display"].tables and name in stored
-                if not is_kept or label_sources(stored[name]) != wanted:
-                    changed[table] = routes
-            stages.store_display_tables(self.destination, self.settings, stored, changed)
+            stages.copy_listed_tables(keep=copied_before)
+            return stages.listed(stages.stored)
+
+        def store_outdated_display_tables() -> Iterable[str]:
+            plan = stages.plan()
+            outdated = {t: r for t, r in plan.items() if _is_outdated(t, r, stages, finished[-1])}
+            stages.store_display_tables(outdated)
             return map(display_name, plan)
 
-        steps = {"ingest": copy_new_tables, "display": store_changed_display_tables}
-        self._run(journal, STAGES[1:], {**self._steps(), **steps})
+        steps = {"ingest": copy_new_tables, "display": store_outdated_display_tables}
+        self._run(journal, STAGES[1:], {**_steps(stages), **steps})
 
     def report(self) -> DataFrame:
         """One row for each table of the finished stages, measured as it is stored.
@@ -95,38 +85,16 @@ class Refresh:
         ``label_count``, the non-null values in those fields; and ``written_in``, the number of
         the run that last finished the stage.
         """
-        spark = self.destination.spark
-        entries = Journal(self.destination).finished()
-        stored = self.destination.tables()
-
-        def measure(stage_and_table: tuple[str, int, str]) -> DataFrame:
-            stage, run, name = stage_and_table
-            labels = label_sources(stored[name])
-            counted = sum((F.count(column(label)) for label in labels), F.lit(0))
-            is_display = F.lit(stage == "display")
-            return stored[name].select(
-                F.lit(stage).alias("stage"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.when(is_display, len(labels)).alias("resolved_fields"),
-                F.when(is_display, counted).cast("bigint").alias("label_count"),
-                F.lit(run).alias("written_in"),
-            )
-
-        written = [(entry.stage, entry.run, name) for entry in entries for name in entry.tables]
+        spark, entries = self.destination.spark, Journal(self.destination).finished()
+        names = (name for entry in entries for name in entry.tables)
+        stored = open_tables(spark, self.destination.tables(), names)
+        measures = [_measure(entry, name, stored[name]) for entry in entries for name in entry.tables]
         schema = """stage string, table_name string, row_count bigint, resolved_fields int,
                     label_count bigint, written_in int"""
-        measures = list(in_parallel(spark, measure, written).values())
         return union_all(measures or [literal_frame(spark, [], schema)])
 
-    def _steps(self) -> _Steps:
-        return {
-            "metadata": partial(stages.copy_metadata, self.source, self.destination),
-            "manifest": partial(stages.store_manifest, self.destination, self.settings),
-            "ingest": partial(stages.copy_listed_tables, self.source, self.destination),
-            "mapping": partial(stages.store_mapping, self.destination, self.settings),
-            "display": partial(stages.store_display_tables, self.destination, self.settings),
-        }
+    def _stages(self) -> Stages:
+        return Stages(self.destination, self.settings, self.source)
 
     def _run(self, journal: Journal, chosen: Sequence[str], steps: _Steps) -> None:
         if self.source is None and {"metadata", "ingest"}.intersection(chosen):
@@ -143,3 +111,40 @@ def refresh(source: TableSource, destination: TableStore, settings: Settings) ->
     job = Refresh(source, destination, settings)
     job.run()
     return job.report().drop("written_in")
+
+
+def _steps(stages: Stages) -> _Steps:
+    return {
+        "metadata": stages.copy_metadata,
+        "manifest": stages.store_manifest,
+        "ingest": stages.copy_listed_tables,
+        "mapping": stages.store_mapping,
+        "display": stages.store_display_tables,
+    }
+
+
+def _is_outdated(table: str, routes: Sequence[Route], stages: Stages, last: Entry) -> bool:
+    """Whether the display table that the ``last`` display stage left differs from the plan."""
+    name, settings = display_name(table), stages.settings
+    if name not in last.tables or name not in stages.stored:
+        return True
+    if last.setting("current_rows_only") != settings.current_rows_only:
+        return True
+    labels = label_columns(routes, settings.keep_references)
+    return label_sources(stages.stored[name]) != {c: route.describe() for c, route in labels.items()}
+
+
+def _measure(entry: Entry, name: str, table: DataFrame) -> DataFrame:
+    resolved_fields = label_count = F.lit(None)
+    if entry.stage == "display":
+        labels = label_sources(table)
+        resolved_fields = F.lit(len(labels))
+        label_count = sum((F.count(column(label)) for label in labels), F.lit(0))
+    return table.select(
+        F.lit(entry.stage).alias("stage"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        resolved_fields.cast("int").alias("resolved_fields"),
+        label_count.cast("bigint").alias("label_count"),
+        F.lit(entry.run).alias("written_in"),
+    )

@@ -1,8 +1,6 @@
 """The five stages of a refresh.
 
 Stages talk to each other only through stored tables, so each can be run alone or run again.
-Each returns the tables it wrote, as read back. Those that work on ingested tables read them
-from the destination, unless ``ingested`` says that another tool has landed them elsewhere.
 """
 
 import logging
@@ -25,96 +23,117 @@ from legible.sources.stores import TableSource, TableStore
 log = logging.getLogger(__name__)
 
 
-def copy_metadata(source: TableSource, destination: TableStore) -> Tables:
-    """Copy the dictionary and the registry, so that discovery can run. Both have to exist."""
-    return _copy(source, destination, METADATA_TABLES)
+class Stages:
+    """The stages of one run. Each returns the tables that it wrote, as read back.
 
-
-def store_manifest(
-    destination: TableStore, settings: Settings, ingested: Tables | None = None
-) -> Tables:
-    """Work out which tables the base tables need, and replace the stored list with them."""
-    metadata = Metadata.read(ingested or destination.tables())
-    return {MANIFEST: destination.write(MANIFEST, ingestion_manifest(metadata, settings))}
-
-
-def copy_listed_tables(
-    source: TableSource, destination: TableStore, keep: Collection[str] = ()
-) -> Tables:
-    """Copy each table of the stored manifest, whole and unchanged.
-
-    Dictionaries name many tables that a source doesn't hold; those are passed over.
+    A table is opened once per run, so make a new object if anything else has written since.
 
     Args:
-        keep: Tables whose stored copy is to stay as it is.
+        source: Where the two copying stages read from. The others don't need it.
+        landed: Raw tables that another tool has ingested already. With these, the manifest, the
+            mapping and the display tables can be stored without copying anything.
     """
-    listed = manifest_tables(destination.tables()[MANIFEST])
-    names = stored_among(listed, source.names())
-    return _copy(source, destination, [name for name in names if name not in keep])
-
-
-def store_mapping(
-    destination: TableStore, settings: Settings, ingested: Tables | None = None
-) -> Tables:
-    """Store the label column of each table of the stored manifest."""
-    stored = destination.tables()
-    ingested = ingested or stored
-    listed = manifest_tables(stored[MANIFEST])
-    mapping = display_mapping(Metadata.read(ingested), ingested, listed, settings.fallback_names)
-    return {MAPPING: destination.write(MAPPING, mapping)}
-
 
-def stored_plan(destination: TableStore, settings: Settings, ingested: Tables | None = None) -> Plan:
-    """The routes of the base tables under the stored manifest and mapping.
-
-    The mapping is read rather than worked out again, so that a corrected one takes effect.
-    """
-    stored = destination.tables()
-    ingested = ingested or stored
-    mapping = stored[MAPPING]
-    names = stored_among(manifest_tables(stored[MANIFEST]), ingested)
-    bases = [name for name in settings.base_tables if name in names]
-    if absent := [name for name in settings.base_tables if name not in bases]:
-        log.warning("base tables that were not ingested get no display table: %s", absent)
-    references = resolvable_references(Metadata.read(ingested), bases, settings.inherit_depth)
-    listed = open_tables(destination.spark, ingested, names)
-    return routes_of(field_statuses(references, mapping, listed), bases)
-
-
-def store_display_tables(
-    destination: TableStore,
-    settings: Settings,
-    ingested: Tables | None = None,
-    plan: Plan | None = None,
-) -> Tables:
-    """Store ``<table>_display`` for each table of ``plan``, by default the stored plan."""
-    ingested = ingested or destination.tables()
-    if plan is None:
-        plan = stored_plan(destination, settings, ingested)
-
-    def store(table: str) -> DataFrame:
-        with temporary_tables(destination.spark):
-            display = display_table(
-                ingested[table],
-                plan[table],
-                ingested,
-                current=settings.current_rows_only,
-                keep_references=settings.keep_references,
+    def __init__(
+        self,
+        destination: TableStore,
+        settings: Settings,
+        source: TableSource | None = None,
+        landed: Tables | None = None,
+    ) -> None:
+        if source is not None and source.location == destination.location:
+            raise ValueError(f"{source.location} cannot be both source and destination")
+        self.destination = destination
+        self.settings = settings
+        self.stored = destination.tables()
+        self._source = source
+        self.ingested = self.stored if landed is None else landed
+        self._opened_metadata: Metadata | None = None
+
+    def copy_metadata(self) -> Tables:
+        """Copy the dictionary and the registry, so that discovery can run. Both have to exist."""
+        return self._copy(METADATA_TABLES)
+
+    def store_manifest(self) -> Tables:
+        """Work out which tables the base tables need, and replace the stored list with them."""
+        return self._store({MANIFEST: ingestion_manifest(self._metadata(), self.settings)})
+
+    def copy_listed_tables(self, keep: Collection[str] = ()) -> Tables:
+        """Copy each table of the stored manifest, whole and unchanged.
+
+        Dictionaries name many tables that a source doesn't hold; those are passed over.
+
+        Args:
+            keep: Tables whose stored copy is to stay as it is.
+        """
+        return self._copy(name for name in self.listed(self._source.names()) if name not in keep)
+
+    def store_mapping(self) -> Tables:
+        """Store the label column of each table of the stored manifest."""
+        listed, fallback_names = manifest_tables(self.stored[MANIFEST]), self.settings.fallback_names
+        mapping = display_mapping(self._metadata(), self.ingested, listed, fallback_names)
+        return self._store({MAPPING: mapping})
+
+    def store_display_tables(self, plan: Plan | None = None) -> Tables:
+        """Store ``<table>_display`` for each table of ``plan``, by default all base tables."""
+        plan = self.plan() if plan is None else plan
+        spark, bases = self.destination.spark, {display_name(table): table for table in plan}
+
+        def display(name: str) -> DataFrame:
+            return display_table(
+                self.ingested[bases[name]],
+                plan[bases[name]],
+                self.ingested,
+                current=self.settings.current_rows_only,
+                keep_references=self.settings.keep_references,
             )
-            return destination.write(display_name(table), display)
-
-    written = in_parallel(destination.spark, store, plan)
-    return {display_name(table): display for table, display in written.items()}
 
-
-def label_landed_tables(ingested: Tables, destination: TableStore, settings: Settings) -> Tables:
-    """Store manifest, mapping and display tables for tables that need no copying.
-
-    Returns the display tables.
-    """
-    store_manifest(destination, settings, ingested)
-    store_mapping(destination, settings, ingested)
-    return store_display_tables(destination, settings, ingested)
+        with temporary_tables(spark):
+            return self._store(in_parallel(spark, display, bases))
+
+    def store_labels(self) -> Tables:
+        """Store manifest, mapping and display tables, and return the last."""
+        self.store_manifest()
+        self.store_mapping()
+        return self.store_display_tables()
+
+    def plan(self) -> Plan:
+        """The routes of the base tables under the stored manifest and mapping.
+
+        The mapping is read rather than worked out again, so that a corrected one takes effect.
+        """
+        mapping, names = self.stored[MAPPING], self.listed(self.ingested)
+        bases = [name for name in self.settings.base_tables if name in names]
+        if absent := [name for name in self.settings.base_tables if name not in bases]:
+            log.warning("base tables that were not ingested get no display table: %s", absent)
+        references = resolvable_references(self._metadata(), bases, self.settings.inherit_depth)
+        ingested = open_tables(self.destination.spark, self.ingested, names)
+        return routes_of(field_statuses(references, mapping, ingested), bases)
+
+    def listed(self, tables: Collection[str]) -> list[str]:
+        """Those of ``tables`` that the stored manifest lists."""
+        return stored_among(manifest_tables(self.stored[MANIFEST]), tables)
+
+    def _metadata(self) -> Metadata:
+        if self._opened_metadata is None:
+            self._opened_metadata = Metadata.read(self.ingested)
+        return self._opened_metadata
+
+    def _copy(self, names: Iterable[str]) -> Tables:
+        spark, available = self.destination.spark, self._source.tables()
+        with temporary_tables(spark):
+            # All tables are opened before the first is written, so a missing one replaces nothing.
+            return self._store(in_parallel(spark, lambda name: available[name], names))
+
+    def _store(self, frames: Tables) -> Tables:
+        def write(name: str) -> DataFrame:
+            return self.destination.write(name, frames[name])
+
+        written = in_parallel(self.destination.spark, write, frames)
+        self.stored.update(written)
+        if written.keys() & METADATA_TABLES:
+            self._opened_metadata = None
+        return written
 
 
 def ingestion_report(manifest: DataFrame, copies: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from legible.conventions import ID
 from legible.frames import Tables, column_kinds, literal_frame, union_all
 from legible.functions.references import key_of, link_of, linked_table
-from legible.functions.text import column
+from legible.functions.text import column, is_in
 from legible.operators.lookups import look_up
 from legible.operators.routes import Hop, Route, follow_keys
 from legible.operators.versions import current_rows
@@ -22,7 +22,7 @@ _SCHEMA = f"table_name string, {ID} string, label_column string, label string"
 def label_hops(mapping: DataFrame, tables: Tables) -> LabelHops:
     """The hops of each of ``tables`` that stores the label column its mapping row names."""
     hops = {}
-    for row in mapping.where(F.col("table").isin(*tables)).collect():
+    for row in mapping.where(is_in("table", tables)).collect():
         if row.element in tables[row.table].columns:
             own = Hop(row.table, row.element)
             second = Hop(row.reference_table_for_display_value, row.display_value)
@@ -66,7 +66,7 @@ def resolve_by_link(table: DataFrame, field: str, index: DataFrame) -> DataFrame
     status = (
         F.when(F.col("ref_key").isNull(), "no_key")
         .when(F.col("record").isNotNull(), "found")
-        .when(F.col("linked_table").isin(*indexed_tables), "dangling")
+        .when(is_in("linked_table", indexed_tables), "dangling")
         .otherwise("no_table")
     )
     return found.select(ID, "ref_key", "linked_table", status.alias("status"), "record.label")

@@ -2,14 +2,16 @@
 
 A display table needs one left join per reference field. Written naively, each join against a
 large target shuffles the whole wide table again, and all rows with a null or popular key meet
-in one task. ``look_up`` gives the same rows as those joins, in one of two ways:
+in one task. ``look_up`` gives the same rows as those joins, and picks the plan by size:
 
 * A lookup that fits Spark's broadcast threshold is joined in place, without any shuffle.
-* All larger lookups are joined to the distinct combinations of keys, which are narrow. The
-  wide rows are shuffled once, however many fields there are, and hot keys are salted.
+* A single large lookup is joined on its key, with null and hot keys salted.
+* Several large lookups are joined to the distinct combinations of keys, which are narrow, so the
+  wide rows are shuffled once however many fields there are. A small frame goes this way too:
+  Spark then sends its keys to the large lookups, which are not shuffled at all.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ _SALT = "__salt"
 
 
 def look_up(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """Replace the text keys in some columns of ``frame`` by the values they lead to.
+    """Replace the keys in some columns of ``frame`` by the values they lead to.
 
     Args:
         frame: Keeps its columns, their order and all its rows.
@@ -43,7 +45,12 @@ def look_up(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> Data
     }
     values = {name: f"__value_{number}" for number, name in enumerate(routes)}
 
-    joined = _join_large(frame, large, values) if large else frame
+    joined = frame
+    if len(large) == 1 and not fits_broadcast(frame.select(*map(quoted, large))):
+        [(name, lookup)] = large.items()
+        joined = _join_salted(frame, name, lookup, values[name])
+    elif large:
+        joined = _join_by_combination(frame, large, values)
     for name, route in routes.items():
         if name not in large:
             joined = _join_small(joined, name, route, values[name])
@@ -67,19 +74,25 @@ def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: s
     return frame
 
 
-def _join_large(
+def _join_salted(frame: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
+    salting = Salting.measure(frame, [key])
+    offered = lookup.toDF(key, value).withColumn(_SALT, salting.copies(key))
+    return frame.withColumn(_SALT, salting.spread(key)).join(offered, [key, _SALT], "left")
+
+
+def _join_by_combination(
     frame: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
 ) -> DataFrame:
     keys = {name: f"key_{number}" for number, name in enumerate(lookups)}
     combinations = materialize(
         frame.groupBy(*(column(name).alias(key) for name, key in keys.items()))
         .count()
-        .withColumn(_COMBINATION, _combination_id(list(keys.values())))
+        .withColumn(_COMBINATION, _combination_id(keys.values()))
     )
     salting = Salting.measure(combinations, [_COMBINATION, *keys.values()], "count")
 
     # Every join below has the same two keys on the wide side, which therefore moves only once.
-    joined = frame.withColumn(_COMBINATION, _combination_id(list(keys)))
+    joined = frame.withColumn(_COMBINATION, _combination_id(keys))
     joined = joined.withColumn(_SALT, salting.spread(_COMBINATION))
     for name, lookup in lookups.items():
         asked = combinations.select(
@@ -93,9 +106,7 @@ def _join_large(
     return joined
 
 
-def _combination_id(keys: Sequence[str]) -> Column:
-    """One value that stands for a row's keys: the key itself, or a digest of several."""
-    if len(keys) == 1:
-        return column(keys[0])
-    encoded = F.to_json(F.array(*(column(key).cast("binary") for key in keys)))
+def _combination_id(keys: Iterable[str]) -> Column:
+    """A digest that stands for a row's keys, and that a repeated task computes again alike."""
+    encoded = F.to_json(F.array(*(column(key).cast("string").cast("binary") for key in keys)))
     return F.unhex(F.sha2(encoded, 256))

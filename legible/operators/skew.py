@@ -6,12 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legible.functions.text import column, quoted
+
 HOT_KEY_ROWS = 10_000
 """A key with fewer rows than this is never worth spreading."""
 
 SALTED_KEYS = 1_000
 """How many of the heaviest keys are spread. Lighter ones are joined unsalted, just as exactly."""
 
+MIN_WAYS = 64
+"""Salts are hashed to partitions, and with only a few of them some partitions would get several."""
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -24,22 +29,25 @@ class Salting:
     ways: int
 
     @classmethod
-    def measure(cls, counted: DataFrame, keys: Sequence[str], rows: str) -> "Salting":
-        """Find the heaviest values of the ``keys`` columns, each row weighing ``rows``.
+    def measure(cls, frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> "Salting":
+        """Find the heaviest values of the ``keys`` columns, by exact counts of their hashes.
 
         Null is counted like any other value. At most ``SALTED_KEYS`` hashes are collected.
+
+        Args:
+            rows: A column that says how many rows each row of ``frame`` stands for.
         """
-        hashes = F.explode(F.array(*map(F.xxhash64, keys))).alias("hash")
+        hashes = F.explode(F.array(*(F.xxhash64(column(key)) for key in keys))).alias("hash")
         heaviest = (
-            counted.select(hashes, rows)
+            frame.select(hashes, (F.col(rows) if rows else F.lit(1)).alias("rows"))
             .groupBy("hash")
-            .agg(F.sum(rows).alias("weight"))
-            .where(F.col("weight") >= HOT_KEY_ROWS)
-            .orderBy(F.desc("weight"))
+            .agg(F.sum("rows").alias("rows"))
+            .where(F.col("rows") >= HOT_KEY_ROWS)
+            .orderBy(F.desc("rows"))
             .limit(SALTED_KEYS)
         )
-        ways = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(row.hash for row in heaviest.collect()), ways)
+        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(tuple(row.hash for row in heaviest.collect()), max(partitions, MIN_WAYS))
 
     def spread(self, key: str) -> Column:
         """The salt for the side that has the hot keys.
@@ -57,4 +65,5 @@ class Salting:
     def _is_hot(self, key: str) -> Column:
         if not self.hot_hashes:
             return F.lit(False)
-        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return F.expr(f"xxhash64({quoted(key)}) IN ({hashes})")

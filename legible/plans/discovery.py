@@ -1,15 +1,18 @@
 """Discovery: which tables have to be loaded before the base tables can be labelled."""
 
 from collections.abc import Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legible.frames import literal_frame, union_all
-from legible.functions.text import is_blank
+from legible.frames import literal_frame
+from legible.functions.text import is_blank, is_in
 from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
-from legible.sources.scratch import materialize, materialize_counting
+from legible.sources.scratch import checkpoint, materialize
+
+_HOPS_PER_JOB = 5
 
 
 def declared_references(metadata: Metadata, tables: TableSet = None) -> DataFrame:
@@ -79,36 +82,40 @@ def discover_with_parents(metadata: Metadata, base_tables: Sequence[str]) -> Dat
 def discover_transitive(metadata: Metadata, settings: Settings) -> DataFrame:
     """``table_name, hops, reached_from``: all that the base tables depend on, at any distance.
 
-    A breadth-first search with one job per distance. Excluded tables are neither listed nor
-    followed.
+    A breadth-first search that takes one shuffle per hop, and is stored after every few of them.
+    Excluded tables are neither listed nor followed.
     """
     edges = materialize(
         referenced_tables(metadata)
-        .where(~F.col("target_table").isin(*settings.excluded_tables))
-        .selectExpr("table_name AS reached_from", "target_table AS table_name")
+        .where(~is_in("target_table", settings.excluded_tables))
+        .selectExpr("table_name AS source_table", "target_table")
         .distinct()
     )
     start = [(name, 0, None) for name in settings.base_tables]
-    layers = [
-        literal_frame(metadata.spark, start, "table_name string, hops int, reached_from string")
-    ]
-    while True:
-        frontier = layers[-1].selectExpr("table_name AS reached_from")
-        layer, counts = materialize_counting(
-            edges.join(frontier, "reached_from")
+    schema = "table_name string, hops int, reached_from string"
+    reached = literal_frame(metadata.spark, start, schema)
+    for distance in count(1):
+        on_frontier = F.expr(f"table_name = source_table AND hops = {distance - 1}")
+        reached = (
+            reached.join(edges, on_frontier, "left")
+            .selectExpr(
+                """stack(2, table_name, hops, reached_from, target_table, hops + 1, table_name)
+                   AS (table_name, hops, reached_from)"""
+            )
+            .where("table_name IS NOT NULL")
             .groupBy("table_name")
-            .agg(F.lit(len(layers)).alias("hops"), F.min("reached_from").alias("reached_from"))
-            .join(union_all(layers), "table_name", "left_anti"),
-            tables="true",
+            .agg(F.expr("min(struct(hops, reached_from)) AS shortest"))
+            .select("table_name", "shortest.*")
         )
-        if not counts["tables"]:
-            return union_all(layers)
-        layers.append(layer)
+        if distance % _HOPS_PER_JOB == 0:
+            reached = checkpoint(reached)
+            if reached.where(F.col("hops") == distance).isEmpty():
+                return reached
 
 
 def exclude_tables(listed: DataFrame, excluded: Collection[str]) -> DataFrame:
     """Remove names from a table list and close the gaps in its positions."""
-    return _numbered(listed.where(~F.col("table_name").isin(*excluded)), "position")
+    return _numbered(listed.where(~is_in("table_name", excluded)), "position")
 
 
 def required_tables(metadata: Metadata, settings: Settings) -> DataFrame:
@@ -142,7 +149,7 @@ def new_tables(required: DataFrame, manifest: DataFrame | None) -> DataFrame:
 
 def stored_among(listed: DataFrame, tables: Collection[str]) -> list[str]:
     """The names in ``tables`` that a table list holds. No more than ``len(tables)`` come back."""
-    wanted = listed.select("table_name").where(F.col("table_name").isin(*tables))
+    wanted = listed.select("table_name").where(is_in("table_name", tables))
     return sorted(row.table_name for row in wanted.collect())
 
 

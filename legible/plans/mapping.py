@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from legible.conventions import FALLBACK_NAMES
 from legible.frames import Tables, column_kinds, literal_frame, open_tables, row_counts
+from legible.functions.text import is_in
 from legible.plans.labels import distinct_elements, label_choices
 from legible.plans.metadata import Metadata, TableSet
 from legible.profiling.links import representative_links
@@ -64,7 +65,7 @@ def classify_columns(metadata: Metadata, stored: Tables) -> DataFrame:
     An inherited column is looked for in the child, because that is where it is stored.
     """
     columns = stored_columns(metadata.spark, stored).toDF("table_name", "element", "kind")
-    missing = F.when(F.col("table_name").isin(*stored), "column_missing").otherwise("table_missing")
+    missing = F.when(is_in("table_name", stored), "column_missing").otherwise("table_missing")
     return (
         distinct_elements(metadata)
         .join(columns, ["table_name", "element"], "left")
@@ -85,7 +86,15 @@ def display_mapping(
     same one, or the second target's. ``is_display_reference_field`` is null where a flagged
     column is not stored, or is neither a reference nor text.
     """
-    return _checked_choices(metadata, stored, tables, fallback_names).selectExpr(
+    choices = checkpoint(label_choices(metadata, tables, fallback_names))
+    return mapping_from_choices(choices, metadata, stored, fallback_names)
+
+
+def mapping_from_choices(
+    choices: DataFrame, metadata: Metadata, stored: Tables, fallback_names: Sequence[str]
+) -> DataFrame:
+    """``display_mapping`` for rows of ``label_choices`` that have been computed already."""
+    return _checked_choices(choices, metadata, stored, fallback_names).selectExpr(
         "table_name AS `table`",
         "is_flagged AS display_flag",
         "element",
@@ -101,8 +110,9 @@ def chained_targets(
     metadata: Metadata, stored: Tables, fallback_names: Sequence[str] = FALLBACK_NAMES
 ) -> DataFrame:
     """The stored tables labelled by a reference, and whether links and dictionary agree on it."""
+    choices = checkpoint(label_choices(metadata, list(stored), fallback_names))
     return (
-        _checked_choices(metadata, stored, list(stored), fallback_names)
+        _checked_choices(choices, metadata, stored, fallback_names)
         .where("kind = 'struct'")
         .selectExpr(
             "table_name",
@@ -116,43 +126,30 @@ def chained_targets(
 
 
 def _checked_choices(
-    metadata: Metadata, stored: Tables, tables: TableSet, fallback_names: Sequence[str]
+    choices: DataFrame, metadata: Metadata, stored: Tables, fallback_names: Sequence[str]
 ) -> DataFrame:
-    """``label_choices`` with ``kind, second_target, second_element`` for flagged columns."""
-    choices = checkpoint(label_choices(metadata, tables, fallback_names))
-    findings = _inspect_flagged_columns(choices, stored)
-    inspected = literal_frame(
-        metadata.spark, findings, "table_name string, kind string, second_target string"
-    )
-    checked = choices.join(inspected, "table_name", "left")
+    """Add ``kind, second_target, second_element`` to the flagged choices of stored tables.
 
-    # A second target has a label column even if it is excluded or was not asked for.
-    second_targets = sorted({target for _, _, target in findings if target})
-    if not second_targets:
-        return checked.selectExpr("*", "CAST(NULL AS STRING) AS second_element")
-    second = label_choices(metadata, second_targets, fallback_names).selectExpr(
-        "table_name AS second_target", "element AS second_element"
-    )
-    # At most one row for each name in second_targets.
-    return checked.join(F.broadcast(second), "second_target", "left")
-
-
-def _inspect_flagged_columns(
-    choices: DataFrame, stored: Tables
-) -> list[tuple[str, str | None, str | None]]:
-    """For each stored table with a flagged label: its name, the column's kind, where it links.
-
-    The flags decide which columns have to be read, so they are collected first. That is at most
-    one row per stored table, and it spares a scan of every other reference column.
+    The flags decide which schemas and links have to be read, so they are collected first. That
+    is at most one row per stored table, and it spares a scan of every other reference column.
     """
-    spark = choices.sparkSession
-    wanted = choices.where(F.col("is_flagged") & F.col("table_name").isin(*stored))
+    spark = metadata.spark
+    wanted = choices.where(F.col("is_flagged") & is_in("table_name", stored))
     flagged = dict(wanted.select("table_name", "element").collect())
     frames = open_tables(spark, stored, flagged)
     kinds = {table: column_kinds(frames[table]).get(name) for table, name in flagged.items()}
-    chained = {table: [flagged[table]] for table, kind in kinds.items() if kind == "struct"}
-    linked = {}
-    if chained:
-        links = representative_links(spark, frames, chained)
-        linked = dict(links.select("table_name", "linked_table").collect())
-    return [(table, kind, linked.get(table)) for table, kind in kinds.items()]
+
+    targets, elements = {}, {}
+    if chained := {table: [flagged[table]] for table in kinds if kinds[table] == "struct"}:
+        links = representative_links(spark, frames, chained).where("link IS NOT NULL")
+        targets = dict(links.select("table_name", "linked_table").collect())
+        chosen = choices.where(is_in("table_name", targets.values()))
+        elements = dict(chosen.select("table_name", "element").collect())
+    # A second target has a label column even if it is excluded or was not asked for.
+    if others := sorted(set(targets.values()) - {"", *elements}):
+        chosen = label_choices(metadata, others, fallback_names)
+        elements.update(chosen.select("table_name", "element").collect())
+
+    findings = [(t, kinds[t], targets.get(t), elements.get(targets.get(t))) for t in flagged]
+    schema = "table_name string, kind string, second_target string, second_element string"
+    return choices.join(literal_frame(spark, findings, schema), "table_name", "left")

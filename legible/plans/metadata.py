@@ -7,6 +7,7 @@ of tables in one plan; the number of Spark jobs does not depend on the number of
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class Metadata:
     def __init__(self, registry: DataFrame, dictionary: DataFrame) -> None:
         self.spark = registry.sparkSession
         self._exported = (registry, dictionary)
+        self._computing_parents = Lock()
         self.registry = registry.selectExpr(
             "sys_id AS registry_id", "name AS table_name", "super_class.value AS parent_id"
         )
@@ -58,7 +60,7 @@ class Metadata:
         names = self.registry.select("table_name").union(self.dictionary.select("declared_on"))
         return names.where("table_name != ''").distinct()
 
-    @cached_property
+    @property
     def parents(self) -> DataFrame:
         """``table_name, parent_table, registrations, parent_dangles`` for each registered table.
 
@@ -66,6 +68,11 @@ class Metadata:
         joins to this frame, so it is computed once. It has no more rows than the registry, and
         is broadcast only if the registry itself fits the broadcast threshold.
         """
+        with self._computing_parents:
+            return self._parents
+
+    @cached_property
+    def _parents(self) -> DataFrame:
         pointers = (
             self.registry.where("table_name != ''")
             .groupBy("table_name")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legible.conventions import SCOPE_DEPTH
-from legible.frames import Fields, Tables, literal_frame, open_tables
+from legible.frames import Fields, Tables, as_literal, literal_frame, open_tables, side_by_side
+from legible.functions.text import is_in
 from legible.operators.routes import Hop, Route
 from legible.plans.discovery import required_tables, stored_among
-from legible.plans.mapping import display_mapping, stored_columns
+from legible.plans.labels import label_choices
+from legible.plans.mapping import mapping_from_choices, stored_columns
 from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
 
@@ -109,11 +111,14 @@ def plan_routes(tables: Tables, settings: Settings, only: Sequence[str] | None =
         only: The base tables to plan for, if not all. The others still count in discovery.
     """
     metadata = Metadata.read(tables)
+    spark = metadata.spark
     wanted = [name for name in only or settings.base_tables if name in tables]
-    names = stored_among(required_tables(metadata, settings), tables)
-    ingested = open_tables(metadata.spark, tables, names)
-    mapping = display_mapping(metadata, ingested, names, settings.fallback_names)
-    references = resolvable_references(metadata, wanted, settings.inherit_depth)
+    required, (references, mapping) = side_by_side(
+        spark,
+        lambda: stored_among(required_tables(metadata, settings), tables),
+        lambda: _references_with_mapping(metadata, tables, wanted, settings),
+    )
+    ingested = open_tables(spark, tables, required)
     return routes_of(field_statuses(references, mapping, ingested), wanted)
 
 
@@ -147,6 +152,30 @@ def with_targets(cells: DataFrame, plan: Plan) -> DataFrame:
     return cells.join(targets, ["table_name", "field"])
 
 
+def _references_with_mapping(
+    metadata: Metadata, tables: Tables, wanted: Sequence[str], settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """The references from stored columns to stored tables, and the mapping of those targets.
+
+    Both are bounded by the stored schemas. Tables that nothing refers to are not read.
+    """
+    spark, fallback_names = metadata.spark, settings.fallback_names
+    readable = [name for name in tables if name not in settings.excluded_tables]
+
+    def references_and_targets() -> tuple[DataFrame, Tables]:
+        fields = {f for base in open_tables(spark, tables, wanted).values() for f in base.columns}
+        declared = resolvable_references(metadata, wanted, settings.inherit_depth)
+        stored = as_literal(declared.where(is_in("field", fields) & is_in("target_table", readable)))
+        return stored, open_tables(spark, tables, (row.target_table for row in stored.collect()))
+
+    (references, targets), choices = side_by_side(
+        spark,
+        references_and_targets,
+        lambda: as_literal(label_choices(metadata, readable, fallback_names)),
+    )
+    return references, mapping_from_choices(choices, metadata, targets, fallback_names)
+
+
 def _target_labels(mapping: DataFrame) -> DataFrame:
     """What resolution needs of a mapping. ``display_value`` stands in for a missing element."""
     return mapping.selectExpr(

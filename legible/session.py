@@ -1,19 +1,19 @@
 """A session for the command line and the tests. The library itself takes any session."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
+# Settings that suit these jobs. Sizes and the master are left to the cluster.
 DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh runs several hundred small plans; the default of 100 would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
-def start_session(name: str = "legible", **overrides: str) -> SparkSession:
-    """Start or reuse a session. ``overrides`` maps Spark settings to values."""
-    conf = SparkConf()
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list(overrides.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``DEFAULTS`` and ``settings``, or reuse the running one."""
+    builder = SparkSession.builder.appName("legible")
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

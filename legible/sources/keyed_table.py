@@ -22,9 +22,6 @@ from legible.sources.files import SharedPath
 CHANGE_FOLDERS = 16
 """With more folders of changes than this, they are folded into one."""
 
-CHANGE_SHARE = 0.5
-"""Once the changes outweigh this share of the snapshot's bytes, a new snapshot is written."""
-
 
 class _Commit(NamedTuple):
     number: int
@@ -90,8 +87,9 @@ class KeyedTable:
         return _Commit(**json.loads((self._commits / str(self._last_seen)).read_text()))
 
     def _compacted(self, commit: _Commit) -> _Commit:
+        """Rewrite the table only once the changes outweigh it, so that the cost stays linear."""
         changed_bytes = sum((self._folder / name).size() for name in commit.changes)
-        if changed_bytes > CHANGE_SHARE * (self._folder / commit.snapshot).size():
+        if changed_bytes > (self._folder / commit.snapshot).size():
             return commit._replace(snapshot=self._write(self._rows(commit)), changes=[])
         if len(commit.changes) > CHANGE_FOLDERS:
             return commit._replace(changes=[self._write(self._changed_rows(commit))])

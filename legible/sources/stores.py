@@ -32,9 +32,9 @@ class TableSource(ABC):
     def read(self, name: str) -> DataFrame:
         """Open a table with its own schema."""
 
-    def tables(self) -> Tables:
+    def tables(self) -> "OpenTables":
         """The tables that exist now, each opened on first use. Ask again after a write."""
-        return _OpenTables(self)
+        return OpenTables(self)
 
 
 class TableStore(TableSource):
@@ -51,7 +51,9 @@ class TableStore(TableSource):
         """Add rows to a table, creating it if need be."""
 
 
-class _OpenTables(Mapping):
+class OpenTables(Mapping):
+    """The tables that a source held at one moment. Each is opened once, on first use."""
+
     def __init__(self, source: TableSource) -> None:
         self._source = source
         self._frames: dict[str, DataFrame | None] = dict.fromkeys(source.names())
@@ -72,6 +74,10 @@ class _OpenTables(Mapping):
     def __len__(self) -> int:
         return len(self._frames)
 
+    def update(self, written: Tables) -> None:
+        """Take note of tables that were written since."""
+        self._frames.update(written)
+
 
 class FrameSource(TableSource):
     """Frames that the caller has opened, for example over JDBC."""

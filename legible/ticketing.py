@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from legible.conventions import METADATA_TABLES
 from legible.frames import Tables, open_tables
+from legible.jobs.stages import Stages
 from legible.plans.metadata import Metadata
 from legible.settings import Settings
 from legible.sources.scratch import new_folder
@@ -78,3 +79,9 @@ def export_metadata(spark: SparkSession, folder: str) -> Metadata:
 def empty_destination(spark: SparkSession) -> FolderStore:
     """A new folder on shared storage, for what a ready-made query writes."""
     return FolderStore(spark, new_folder(spark, "destination"))
+
+
+def export_stages(spark: SparkSession, folder: str) -> Stages:
+    """Stages that write to an empty destination, and can each start from the export itself."""
+    source = export_store(spark, folder)
+    return Stages(empty_destination(spark), SETTINGS, source, landed=source.tables())
