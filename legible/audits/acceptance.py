@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.conventions import LOW_MATCH_RATE, MAPPING, display_name
+from legible.conventions import LOW_MATCH_RATE, MAPPING, METADATA_TABLES, display_name
 from legible.frames import (
     Tables,
     literal_frame,
@@ -55,13 +55,11 @@ class Acceptance:
         columns = self.stored[MAPPING].columns if MAPPING in self.stored else []
         mapping = self.stored[MAPPING] if columns else self.spark.range(0)
         table = F.col("table") if "table" in columns else F.lit(None)
-        coverage = (
-            F.struct(F.lit(name).alias("table_name"), (F.count_if(table == name) > 0).alias("is_mapped"))
-            for name in self.settings.base_tables
-        )
+        coverage = (F.count_if(table == name) > 0 for name in self.settings.base_tables)
+        is_mapped = F.map_from_arrays(F.lit(list(self.settings.base_tables)), F.array(*coverage))
         return (
-            mapping.agg(F.array(*coverage).alias("coverage"), F.count("*").alias("mapping_rows"))
-            .select(F.inline("coverage"), "mapping_rows")
+            mapping.agg(is_mapped.alias("coverage"), F.count("*").alias("mapping_rows"))
+            .select(F.explode("coverage").alias("table_name", "is_mapped"), "mapping_rows")
             .withColumn("columns_ok", F.lit(sorted(columns) == sorted(MAPPING_COLUMNS)))
             .withColumn("passed", F.expr("is_mapped AND columns_ok AND mapping_rows > 0"))
         )
@@ -75,8 +73,8 @@ class Acceptance:
         displays = row_counts(self.spark, self._displays)
         return (
             self._base_names()
-            .join(bases.selectExpr("table_name", "row_count AS base_rows"), "table_name", "left")
-            .join(displays.selectExpr("table_name", "row_count AS display_rows"), "table_name", "left")
+            .join(bases.withColumnRenamed("row_count", "base_rows"), "table_name", "left")
+            .join(displays.withColumnRenamed("row_count", "display_rows"), "table_name", "left")
             .selectExpr(
                 "table_name",
                 "display_rows IS NOT NULL AS display_exists",
@@ -99,7 +97,7 @@ class Acceptance:
             .withColumn("is_resolved", F.expr("coalesce(shown_as != 'struct', false)"))
         )
         # These are names of one table's columns, so the list is short.
-        unresolved = F.collect_list(F.when(F.expr("is_declared AND NOT is_resolved"), F.col("field")))
+        unresolved = F.expr("collect_list(field) FILTER (WHERE is_declared AND NOT is_resolved)")
         return (
             self._base_names()
             .join(fields, "table_name", "left")
@@ -146,19 +144,7 @@ class Acceptance:
             "audit_resolved_columns": self.resolved_columns(),
             "audit_match_rate": self.match_rate(),
         }
-        failed = ~F.col("passed")
-        failed_tables = F.sort_array(F.collect_set(F.when(failed, F.col("table_name"))))
-        return union_all(
-            checks.select(
-                F.lit(name).alias("audit"),
-                F.count("*").alias("checked"),
-                F.count_if(failed).alias("failed"),
-                F.count_if("warned" if "warned" in checks.columns else F.lit(False)).alias("warned"),
-                F.array_join(failed_tables, ",").alias("failed_tables"),
-                (F.count_if(failed) == 0).alias("passed"),
-            )
-            for name, checks in audits.items()
-        )
+        return union_all(_verdict(name, checks) for name, checks in audits.items())
 
     def _base_names(self) -> DataFrame:
         return literal_frame(self.spark, zip(self.settings.base_tables), "table_name string")
@@ -183,6 +169,22 @@ class Acceptance:
     @cached_property
     def _declared(self) -> DataFrame:
         """``table_name, field``: the base tables' fields that have a target on any ancestor."""
+        if not all(name in self.stored for name in METADATA_TABLES):
+            return literal_frame(self.spark, [], "table_name string, field string")
         declarations = Metadata.read(self.stored).declarations(self.settings.base_tables)
         fields = declarations.where("has_target").selectExpr("table_name", "element AS field")
         return checkpoint(fields.distinct())
+
+
+def _verdict(audit: str, checks: DataFrame) -> DataFrame:
+    failed = ~F.col("passed")
+    warned = F.col("warned") if "warned" in checks.columns else F.lit(False)
+    failed_tables = F.sort_array(F.collect_set(F.when(failed, F.col("table_name"))))
+    return checks.select(
+        F.lit(audit).alias("audit"),
+        F.count("*").alias("checked"),
+        F.count_if(failed).alias("failed"),
+        F.count_if(warned).alias("warned"),
+        F.array_join(failed_tables, ",").alias("failed_tables"),
+        (F.count_if(failed) == 0).alias("passed"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from legible.conventions import SCOPE_DEPTH
 from legible.frames import Tables, non_null_counts, union_all
 from legible.functions.text import is_blank
+from legible.operators.lookups import look_up
 from legible.plans.mapping import stored_columns
 from legible.plans.metadata import Metadata
 from legible.sources.scratch import checkpoint
@@ -34,11 +35,11 @@ def metadata_faults(metadata: Metadata) -> DataFrame:
         .count()
         .select("table_name", _findings(several_flags="count > 1"), no_element)
     )
-    targets = metadata.parents.selectExpr("table_name AS target_table", "registrations")
+    named = metadata.dictionary.where((F.col("declared_on") != "") & ~is_blank("element"))
+    targeted = named.withColumn("registrations", F.col("target_table"))
     no_target = is_blank("target_table")
     columns = (
-        metadata.dictionary.where((F.col("declared_on") != "") & ~is_blank("element"))
-        .join(targets, "target_table", "left")
+        look_up(targeted, {"registrations": [metadata.registry.groupBy("table_name").count()]})
         .groupBy(F.col("declared_on").alias("table_name"), "element")
         .agg(
             F.count("*").alias("declarations"),

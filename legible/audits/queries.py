@@ -94,8 +94,8 @@ def audit_inherited_rows(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("child_version").isNull(), "missing_in_incident")
         .otherwise("differs")
     )
-    differences = inherited_row_differences(export["incident"], export["task"], "incident", compared)
-    return differences.select(
+    found = inherited_row_differences(export["incident"], export["task"], "incident", compared)
+    return found.select(
         ID,
         finding.alias("finding"),
         "differing",

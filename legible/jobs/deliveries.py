@@ -1,5 +1,7 @@
 """Keeping an ingested table current by merging deliveries, instead of copying it whole."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,14 @@ def merge_by_period(table: KeyedTable, export: DataFrame, period: str = "quarter
         return F.lit(text).cast(export.schema[ARRIVED].dataType)
 
     if (merged_until := table.progress()) is not None:
-        export = export.where(arrived > moment(merged_until))
-    periods = export.groupBy(F.date_trunc(period, arrived).alias("period")).agg(
-        F.min(arrived).cast("string").alias("first"), F.max(arrived).cast("string").alias("last")
-    )
-    deliveries = sorted(periods.collect())
-    for _, first, last in deliveries:
-        merge_delivery(table, export.where(arrived.between(moment(first), moment(last))), last)
+        # Rows of that very moment are taken again: more of them may have come, and repeats are
+        # harmless.
+        export = export.where(arrived >= moment(merged_until))
+    periods = export.groupBy(F.date_trunc(period, arrived)).agg(F.max(arrived).cast("string"))
+    ends = sorted(end for _, end in periods.collect() if end != merged_until)
+    for start, end in pairwise([None, *ends]):
+        delivery = export if start is None else export.where(arrived > moment(start))
+        merge_delivery(table, delivery.where(arrived <= moment(end)), end)
     if table.read() is None:
         table.upsert(export.limit(0))
-    return len(deliveries)
+    return len(ends)

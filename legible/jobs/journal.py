@@ -18,7 +18,8 @@ from legible.sources.stores import TableStore
 
 STAGES = ("metadata", "manifest", "ingest", "mapping", "display")
 
-_SCHEMA = "number int, run int, stage string, finished boolean, tables array<string>, settings string"
+_SCHEMA = """number int, run int, stage string, finished boolean, tables array<string>,
+             settings string"""
 
 
 class Entry(NamedTuple):

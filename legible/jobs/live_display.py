@@ -4,7 +4,7 @@ A label goes stale in two ways: its own record gets a new version, or its target
 renamed. To find the second kind, each label is stored with its key, as ``<label>_key``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,7 @@ class LiveDisplay:
         self.routes = list(routes)
 
     def merge(
-        self,
-        arrivals: DataFrame,
-        targets: Tables,
-        changed: Mapping[str, DataFrame] | None = None,
+        self, arrivals: DataFrame, targets: Tables, changed: Tables | None = None
     ) -> DataFrame:
         """Take in raw rows, and correct the labels that they or ``changed`` made stale.
 
@@ -55,23 +52,16 @@ class LiveDisplay:
         Returns:
             The labels corrected in records that got no new version, as in ``stale_labels``.
         """
-        stored = self.table.read()
-        changed = dict(changed or {})
-        keys = {_key(route.field): key_of(route.field) for route in self.routes}
-        blanks = {route.field: F.lit(None).cast("string") for route in self.routes}
-        fresh = materialize(newer_rows(arrivals.withColumns(keys).withColumns(blanks), stored))
-        others = None if stored is None else stored.join(fresh.select(ID), ID, "left_anti")
-
-        own_columns = {r.hops[0].column for r in self.routes if r.target == self.name}
-        if own_columns:
-            parts = [fresh] if others is None else [fresh, others]
-            itself = union_all(part.select(ID, *map(quoted, own_columns)) for part in parts)
-            targets = {r.target: itself if r.target == self.name else targets[r.target] for r in self.routes}
+        stored, changed = self.table.read(), dict(changed or {})
+        fresh = materialize(newer_rows(self._keyed(arrivals), stored))
+        others = fresh.limit(0) if stored is None else stored.join(fresh, ID, "left_anti")
+        targets = self._with_itself(targets, fresh, others)
+        if self.name in targets:
             changed[self.name] = fresh
 
         rows = self._labelled(fresh, targets)
         stale = literal_frame(self.table.spark, [], _NO_CHANGES)
-        if others is not None and changed:
+        if stored is not None and changed.keys() & targets.keys():
             stale = materialize(self._stale(others, targets, changed))
             rows = rows.unionByName(self._corrected(stored, stale, targets))
         self.table.upsert(rows)
@@ -82,11 +72,26 @@ class LiveDisplay:
 
         Only ids, keys and labels are read. Records are told apart by key, never by label.
         """
-        return self._stale(self.table.read(), targets, None)
+        stored = self.table.read()
+        return self._stale(stored, self._with_itself(targets, stored), None)
 
     def correct(self, stale: DataFrame, targets: Tables) -> None:
         """Rewrite the records that ``stale_labels`` listed, and no others."""
-        self.table.upsert(self._corrected(self.table.read(), stale, targets))
+        stored = self.table.read()
+        self.table.upsert(self._corrected(stored, stale, self._with_itself(targets, stored)))
+
+    def _keyed(self, raw: DataFrame) -> DataFrame:
+        """Raw rows in the stored layout, with their labels still empty."""
+        keys = {_key(route.field): key_of(route.field) for route in self.routes}
+        labels = {route.field: F.lit(None).cast("string") for route in self.routes}
+        return raw.withColumns(keys | labels)
+
+    def _with_itself(self, targets: Tables, *own_rows: DataFrame) -> Tables:
+        """The tables that the routes read, with ``own_rows`` standing for this table."""
+        needed = {r.target: targets[r.target] for r in self.routes if r.target != self.name}
+        if read := {quoted(r.hops[0].column) for r in self.routes if r.target == self.name}:
+            needed[self.name] = union_all(part.select(ID, *read) for part in own_rows)
+        return needed
 
     def _labelled(self, rows: DataFrame, targets: Tables) -> DataFrame:
         keyed = rows.withColumns({r.field: column(_key(r.field)) for r in self.routes})
@@ -95,26 +100,25 @@ class LiveDisplay:
     def _corrected(self, stored: DataFrame, stale: DataFrame, targets: Tables) -> DataFrame:
         return self._labelled(stored.join(stale.select(ID), ID, "left_semi"), targets)
 
-    def _stale(
-        self, stored: DataFrame, targets: Tables, changed: Mapping[str, DataFrame] | None
-    ) -> DataFrame:
+    def _stale(self, stored: DataFrame, targets: Tables, changed: Tables | None) -> DataFrame:
         """Check the labels whose key is among the ``changed`` rows; without those, all labels."""
-        routes = [r for r in self.routes if changed is None or r.target in changed]
         checked = []
-        for hops in dict.fromkeys(route.hops for route in routes):
-            route, fields = Route("ref_key", hops), [r.field for r in routes if r.hops == hops]
-            cells = stored.select(ID, F.inline(F.array(*map(_cell, fields))))
-            cells = cells.where("ref_key IS NOT NULL").selectExpr("*", "ref_key AS new_label")
-            if changed is None:
-                checked.append(follow_keys(cells, {"new_label": route}, targets, current=True))
-                continue
-            rows = targets[route.target].join(changed[route.target].select(ID), ID, "left_semi")
-            labels = label_lookup(rows, hops[0].column, current=True)
-            found = look_up(cells, {"new_label": [labels.selectExpr("ref_key", "struct(label)")]})
-            found = found.where("new_label IS NOT NULL")
-            checked.append(found.withColumn("new_label", F.col("new_label.label")))
-        as_text = (part.withColumn("new_label", F.col("new_label").cast("string")) for part in checked)
-        return union_all(as_text).where("old_label IS DISTINCT FROM new_label")
+        for hop in dict.fromkeys(route.hops[0] for route in self.routes):
+            target = targets[hop.table]
+            if changed is not None:
+                if hop.table not in changed:
+                    continue
+                target = target.join(changed[hop.table].select(ID).distinct(), ID, "left_semi")
+            labels = label_lookup(target, hop.column, current=True)
+            cells = (_cell(route.field) for route in self.routes if route.hops[0] == hop)
+            shown = stored.select(ID, F.inline(F.array(*cells))).where("ref_key IS NOT NULL")
+            found = look_up(
+                shown.selectExpr("*", "ref_key AS record"),
+                {"record": [labels.selectExpr("ref_key", "struct(string(label) AS new_label)")]},
+            )
+            checked.append(found if changed is None else found.where("record IS NOT NULL"))
+        compared = union_all(checked).selectExpr("* EXCEPT (record)", "record.new_label")
+        return compared.where("old_label IS DISTINCT FROM new_label")
 
 
 def propagate_labels(display: LiveDisplay, targets: Tables, logs: TableStore) -> DataFrame:

@@ -38,6 +38,7 @@ from legible.settings import Settings
 from legible.sources.keyed_table import KeyedTable
 from legible.sources.scratch import new_folder
 from legible.ticketing import (
+    FIELD_TARGETS,
     SETTINGS,
     empty_destination,
     export_stages,
@@ -87,7 +88,8 @@ def materialize_display_tables(spark: SparkSession, folder: str) -> DataFrame:
     written = export_stages(spark, folder).store_labels()
     displays = {table: written[display_name(table)] for table in SETTINGS.base_tables}
     fields = {table: list(label_sources(display)) for table, display in displays.items()}
-    labels = reference_cells(spark, displays, fields, lambda f: column(f).cast("string"), "label")
+    as_text = {table: flattened(display) for table, display in displays.items()}
+    labels = reference_cells(spark, as_text, fields, column, "label")
     return labels.groupBy("table_name", "field", "label").agg(F.count("*").alias("row_count"))
 
 
@@ -175,7 +177,7 @@ def refresh_display_incremental(
     """
     tables = export_tables(spark, folder)
     columns = [ID, VERSION, "number", "state", "assigned_to", "parent"]
-    routes = [Route.direct("assigned_to", "sys_user", "name"), Route.direct("parent", "task", "number")]
+    routes = [Route.dotted(path, FIELD_TARGETS) for path in ("assigned_to.name", "parent.number")]
     live = LiveDisplay("task", KeyedTable(spark, new_folder(spark, "task_display"), [ID]), routes)
     is_old = F.col(ARRIVED) < F.lit(since).cast("timestamp_ntz")
 

@@ -88,7 +88,7 @@ class Refresh:
         spark, entries = self.destination.spark, Journal(self.destination).finished()
         names = (name for entry in entries for name in entry.tables)
         stored = open_tables(spark, self.destination.tables(), names)
-        measures = [_measure(entry, name, stored[name]) for entry in entries for name in entry.tables]
+        measures = [_measure(e, name, stored[name]) for e in entries for name in e.tables]
         schema = """stage string, table_name string, row_count bigint, resolved_fields int,
                     label_count bigint, written_in int"""
         return union_all(measures or [literal_frame(spark, [], schema)])
@@ -131,7 +131,8 @@ def _is_outdated(table: str, routes: Sequence[Route], stages: Stages, last: Entr
     if last.setting("current_rows_only") != settings.current_rows_only:
         return True
     labels = label_columns(routes, settings.keep_references)
-    return label_sources(stages.stored[name]) != {c: route.describe() for c, route in labels.items()}
+    planned = {label: route.describe() for label, route in labels.items()}
+    return label_sources(stages.stored[name]) != planned
 
 
 def _measure(entry: Entry, name: str, table: DataFrame) -> DataFrame:

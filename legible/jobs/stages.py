@@ -70,8 +70,8 @@ class Stages:
 
     def store_mapping(self) -> Tables:
         """Store the label column of each table of the stored manifest."""
-        listed, fallback_names = manifest_tables(self.stored[MANIFEST]), self.settings.fallback_names
-        mapping = display_mapping(self._metadata(), self.ingested, listed, fallback_names)
+        listed, metadata = manifest_tables(self.stored[MANIFEST]), self._metadata()
+        mapping = display_mapping(metadata, self.ingested, listed, self.settings.fallback_names)
         return self._store({MAPPING: mapping})
 
     def store_display_tables(self, plan: Plan | None = None) -> Tables:
@@ -162,12 +162,3 @@ def ingestion_report(manifest: DataFrame, copies: Tables) -> DataFrame:
             "* EXCEPT (table_name)",
         )
     )
-
-
-def _copy(source: TableSource, destination: TableStore, names: Iterable[str]) -> Tables:
-    if source.location == destination.location:
-        raise ValueError(f"{source.location} cannot be both source and destination")
-    available = source.tables()
-    # All tables are opened before the first is written, so a missing one replaces nothing.
-    frames = in_parallel(destination.spark, lambda name: available[name], names)
-    return in_parallel(destination.spark, lambda name: destination.write(name, frames[name]), frames)

@@ -17,7 +17,7 @@ def as_weight(value: Column) -> Column:
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
-    """``tested, correct, accuracy`` of suggestions with the columns ``split`` and ``is_correct``."""
+    """``tested, correct, accuracy`` of suggestions that have ``split`` and ``is_correct``."""
     return (
         suggestions.where("split = 'test'")
         .selectExpr("count(*) AS tested", "count_if(is_correct) AS correct")

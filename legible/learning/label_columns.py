@@ -43,7 +43,8 @@ def suggest_label_columns(dictionary: DataFrame) -> DataFrame:
             F.expr("round(max(odds) / sum(odds), 6) AS score"),
             F.expr("max(element) FILTER (WHERE is_flagged) AS flagged_element"),
         )
-        .selectExpr("* EXCEPT (flagged_element)", "suggested_element = flagged_element AS is_correct")
+        .withColumn("is_correct", F.expr("suggested_element = flagged_element"))
+        .drop("flagged_element")
     )
 
 

@@ -1,8 +1,8 @@
 """Proposing a target for records whose reference is missing, from the words of a text.
 
-Each word votes for the targets that it was seen with, the more strongly the more it keeps to
-one of them. A word that is spread over many targets, such as "please", says nothing and has no
-vote. That also keeps the model sparse: no word votes for more than 1 / ``MIN_SHARE`` targets.
+Each word votes for the targets that it makes likelier, the more strongly the more it does so. A
+word that occurs with all targets alike, such as "please", has no vote, even if one target takes
+most records. That also keeps the model sparse: no word has more than 1 / ``MIN_GAIN`` votes.
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,11 @@ from legible.operators.routes import label_lookup
 from legible.operators.versions import current_rows
 from legible.sources.scratch import materialize
 
-MIN_SHARE = 0.05
-"""A word speaks for a target if at least this share of its examples point there."""
+MIN_GAIN = 0.05
+"""A word speaks for a target if it raises the target's share of the examples by this much."""
 
 UNSEEN_EXAMPLES = 2
-"""Added to each word's examples, so that a word seen once is not taken for a sure sign."""
+"""Ordinary examples imagined for each word, so that one seen once is no sure sign."""
 
 
 def predict_targets(
@@ -46,17 +46,20 @@ def predict_targets(
         )
     )
     examples = records.where("split = 'train'")
-    commonest = examples.groupBy("actual").count().orderBy(F.desc("count"), "actual").first()
+    sizes = materialize(examples.groupBy("actual").count())
+    largest = F.expr("min_by(actual, struct(-count, actual))")
+    total, commonest = sizes.agg(F.sum("count"), largest).first()
+    votes = _votes(examples, sizes.select("actual", F.col("count") / F.lit(total)))
 
     asked = records.where("split != 'train'").withColumn("vote", F.explode_outer("words"))
     tallies = (
-        look_up(asked.drop("words"), {"vote": [materialize(_votes(examples))]})
+        look_up(asked.drop("words"), {"vote": [materialize(votes)]})
         .groupBy(ID, "split", "actual", "vote.target_id")
         .agg(F.coalesce(F.sum("vote.weight"), F.lit(0)).alias("weight"))
     )
     winner = F.expr("min_by(target_id, struct(-weight, target_id))")
     predicted = tallies.groupBy(ID, "split", "actual").agg(
-        F.coalesce(winner, F.lit(commonest and commonest.actual)).alias("target_id")
+        F.coalesce(winner, F.lit(commonest)).alias("target_id")
     )
     named = predicted.selectExpr(
         ID, "split", "target_id", "target_id AS label", "target_id = actual AS is_correct"
@@ -64,15 +67,14 @@ def predict_targets(
     return look_up(named, {"label": [labels]})
 
 
-def _votes(examples: DataFrame) -> DataFrame:
+def _votes(examples: DataFrame, usual_shares: DataFrame) -> DataFrame:
     """The model: ``word, vote``, where a vote is a ``target_id`` and its ``weight``."""
     seen = examples.select(F.explode("words").alias("word"), F.col("actual").alias("target_id"))
     pairs = materialize(seen.groupBy("word", "target_id").count())
-    totals = pairs.groupBy("word").agg(F.sum("count"))
-    share = F.col("count") / (F.col("total") + UNSEEN_EXAMPLES)
-    vote = F.struct("target_id", as_weight(share * share).alias("weight"))
-    return (
-        look_up(pairs.selectExpr("*", "word AS total"), {"total": [totals]})
-        .where(share >= MIN_SHARE)
-        .select("word", vote.alias("vote"))
+    compared = look_up(
+        pairs.selectExpr("*", "word AS with_word", "target_id AS usual_share"),
+        {"with_word": [pairs.groupBy("word").sum("count")], "usual_share": [usual_shares]},
     )
+    gain = F.expr(f"(count - with_word * usual_share) / (with_word + {UNSEEN_EXAMPLES})")
+    vote = F.struct("target_id", as_weight(gain * gain).alias("weight"))
+    return compared.where(gain >= MIN_GAIN).select("word", vote.alias("vote"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import DOMAIN, ID, MAX_DEPTH, VERSION, display_name
-from legible.frames import Tables, literal_frame, open_tables, union_all
+from legible.frames import Tables, open_tables, union_all
 from legible.functions.references import json_key_of, key_of
 from legible.operators import label_index as indexing
 from legible.operators.cells import reference_edges, struct_fields
@@ -16,7 +16,7 @@ from legible.operators.record_chains import ancestor_labels, root_labels
 from legible.operators.routes import Hop, Route, follow, follow_records, label_lookup
 from legible.plans.mapping import display_mapping
 from legible.plans.metadata import Metadata
-from legible.plans.resolution import plan_routes, routes_from_mapping
+from legible.plans.resolution import plan_routes
 from legible.sources.scratch import materialize
 from legible.ticketing import (
     FIELD_TARGETS,
@@ -37,8 +37,9 @@ def reference_key(spark: SparkSession, folder: str) -> DataFrame:
 def unwrap_json_reference(spark: SparkSession, folder: str) -> DataFrame:
     """The tenant id of every row whose tenant arrives as JSON text."""
     tables = open_tables(spark, export_tables(spark, folder), VERSIONED_TABLES)
+    tenant = json_key_of(DOMAIN).alias(DOMAIN)
     return union_all(
-        table.select(F.lit(name).alias("table_name"), ID, VERSION, json_key_of(DOMAIN).alias(DOMAIN))
+        table.select(F.lit(name).alias("table_name"), ID, VERSION, tenant)
         for name, table in tables.items()
     )
 
@@ -65,27 +66,6 @@ def resolve_chained_reference(spark: SparkSession, folder: str) -> DataFrame:
     return follow(incidents, {field: route}, tables)
 
 
-def effective_display_element(spark: SparkSession, folder: str) -> DataFrame:
-    """Tickets under a hand-written mapping: users by mail, devices by number, companies by tier."""
-    mapping = literal_frame(
-        spark,
-        [
-            ("sys_user", None, None, "email"),
-            ("cmdb_ci", "number", None, "name"),
-            ("core_company", "u_tier", None, "u_tier"),
-            ("sys_user_group", None, None, None),
-        ],
-        """`table` string, element string, reference_table_for_display_value string,
-           display_value string""",
-    )
-    fields = ["assigned_to", "cmdb_ci", "company", "assignment_group"]
-    targets = {field: FIELD_TARGETS[field] for field in fields}
-    tables = open_tables(spark, export_tables(spark, folder), ["task", *targets.values()])
-    routes = {r.field: r for r in routes_from_mapping("task", targets, mapping, tables)}
-    shown = (field if field in routes else key_of(field).alias(field) for field in fields)
-    return follow(tables["task"], routes, tables).select(ID, VERSION, *shown)
-
-
 def append_display_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets with each reference kept, and its label in a new column beside it."""
     tables = export_tables(spark, folder)

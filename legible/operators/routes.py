@@ -1,6 +1,7 @@
 """Routes from a reference field to a column one or more references away."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ class Route(NamedTuple):
             raise ValueError(f"the path {path!r} follows no reference")
         if unknown := [field for field in steps[:-1] if field not in targets]:
             raise ValueError(f"no target is given for {unknown} in the path {path!r}")
-        hops = (Hop(targets[field], read) for field, read in zip(steps, steps[1:]))
+        hops = (Hop(targets[field], read) for field, read in pairwise(steps))
         return cls(steps[0], tuple(hops))
 
     @property
@@ -65,8 +66,10 @@ def label_lookup(
         current: Use the newest version of each record only, so that no key comes twice.
     """
     label = (key_of(label_column) if as_key else column(label_column)).alias("label")
-    key = F.col(ID).cast("string").alias("ref_key")
-    return current_rows(target, label).select(key, "label") if current else target.select(key, label)
+    key = F.expr(f"CAST({ID} AS STRING) AS ref_key")
+    if current:
+        return current_rows(target, label).select(key, "label")
+    return target.select(key, label)
 
 
 def follow_keys(

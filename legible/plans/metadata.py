@@ -7,6 +7,7 @@ of tables in one plan; the number of Spark jobs does not depend on the number of
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -136,8 +137,11 @@ class Metadata:
         edges = self.parents.select("table_name", "parent_table")
         levels = ["table_name", *(f"ancestor_{level}" for level in range(1, depth + 1))]
         walked = tables
-        for child, parent in zip(levels, levels[1:]):
-            walked = walked.join(edges.toDF(child, parent), child, "left")
+        for child, parent in pairwise(levels):
+            # Most paths end early. Such rows travel under their own name, or a shuffle would
+            # bring them all to one task. A popular parent is split by Spark's skew join.
+            on = f"coalesce({child}, table_name) = below_{parent} AND {child} IS NOT NULL"
+            walked = walked.join(edges.toDF(f"below_{parent}", parent), F.expr(on), "left")
         return walked.selectExpr(
             *tables.columns, f"array_compact(array({', '.join(levels)})) AS path"
         )

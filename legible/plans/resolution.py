@@ -165,7 +165,8 @@ def _references_with_mapping(
     def references_and_targets() -> tuple[DataFrame, Tables]:
         fields = {f for base in open_tables(spark, tables, wanted).values() for f in base.columns}
         declared = resolvable_references(metadata, wanted, settings.inherit_depth)
-        stored = as_literal(declared.where(is_in("field", fields) & is_in("target_table", readable)))
+        is_stored = is_in("field", fields) & is_in("target_table", readable)
+        stored = as_literal(declared.where(is_stored))
         return stored, open_tables(spark, tables, (row.target_table for row in stored.collect()))
 
     (references, targets), choices = side_by_side(

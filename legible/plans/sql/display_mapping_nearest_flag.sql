@@ -6,7 +6,8 @@ WITH winners AS (
     WHERE is_named AND (display OR element IN ('name', 'u_name', 'number'))
     QUALIFY row_number() OVER (
         PARTITION BY table_name
-        ORDER BY if(display, 0, list_position(['name', 'u_name', 'number'], element)), level, element
+        ORDER BY if(display, 0, list_position(['name', 'u_name', 'number'], element)),
+            level, element
     ) = 1)
 SELECT table_name, coalesce(chosen_by, 'none') AS chosen_by, element, declared_on, level
 FROM known_tables LEFT JOIN winners USING (table_name)

@@ -103,4 +103,5 @@ def match_rates(
 
 def _keys_in_groups(spark: SparkSession, tables: Tables, fields: Fields) -> GroupedData:
     keys = reference_cells(spark, tables, fields).where("ref_key IS NOT NULL")
-    return keys.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*_FIELD, "group")
+    grouped = keys.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy(*_FIELD, "group")

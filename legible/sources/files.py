@@ -4,6 +4,7 @@ PySpark has no API for these, so this is the one module that talks to Hadoop's `
 """
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,6 @@ class SharedPath:
     """A file or folder on the cluster's storage: HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self._location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,7 +21,9 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        child = copy(self)
+        child._location, child._path = f"{self}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def qualified(self) -> str:
         """The absolute URI, so that two spellings of one location compare equal."""
@@ -30,9 +32,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def holds(self, name: str) -> bool:
-        """Whether this folder has a file or folder at the relative path ``name``."""
-        return self._fs.exists(self._path.suffix(f"/{name}"))
+    def is_empty(self) -> bool:
+        """Whether this is a folder without entries."""
+        return not self._fs.listStatusIterator(self._path).hasNext()
 
     def names(self) -> list[str]:
         """The sorted names of this folder's entries. A missing folder has none."""

@@ -39,7 +39,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def load_json_lines(folder: str, schema: StructType, destination: TableStore, name: str) -> JsonLoad:
+def load_json_lines(
+    folder: str, schema: StructType, destination: TableStore, name: str
+) -> JsonLoad:
     """Replace the table ``name`` with the lines in ``folder``; broken ones go to a quarantine.
 
     The quarantine is the table ``<name>_quarantine``. The load fails unless the two tables, as

@@ -80,7 +80,7 @@ class KeyedTable:
         return [str(self._folder / name) for name in written if name not in used]
 
     def _last_commit(self) -> _Commit | None:
-        while self._commits.holds(str(self._last_seen + 1)):
+        while (self._commits / str(self._last_seen + 1)).exists():
             self._last_seen += 1
         if not self._last_seen:
             return None

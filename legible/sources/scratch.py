@@ -62,8 +62,8 @@ def materialize_counting(frame: DataFrame, **conditions: str) -> tuple[DataFrame
     a task that is run twice cannot distort.
     """
     stored = materialize(frame)
-    counts = stored.selectExpr(*(f"count_if({test}) AS {name}" for name, test in conditions.items()))
-    return stored, counts.first().asDict()
+    counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
+    return stored, stored.selectExpr(*counts).first().asDict()
 
 
 @contextmanager

@@ -124,11 +124,8 @@ class FolderStore(TableStore):
         suffix = f".{self.file_format}"
         entries = [entry for entry in self._folder.names() if entry.endswith(suffix)]
         names = [entry.removesuffix(suffix) for entry in entries]
-        return [
-            name
-            for name in names
-            if (self._only is None or name in self._only) and not self._is_unfinished(name + suffix)
-        ]
+        own = (name for name in names if self._only is None or name in self._only)
+        return [name for name in own if _is_finished(self._folder / f"{name}{suffix}")]
 
     def read(self, name: str) -> DataFrame:
         return self._reader().load(self.path(name))
@@ -144,11 +141,6 @@ class FolderStore(TableStore):
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format)
 
-    def _is_unfinished(self, entry: str) -> bool:
-        """Whether the first write to a table began and never committed."""
-        holds = self._folder.holds
-        return holds(f"{entry}/_temporary") and not holds(f"{entry}/_SUCCESS")
-
 
 class CatalogStore(TableStore):
     """The tables of one database, given as ``schema`` or ``catalog.schema``."""
@@ -177,6 +169,13 @@ class CatalogStore(TableStore):
         return f"{self.location}.{quoted(name)}"
 
 
+def _is_finished(table: SharedPath) -> bool:
+    """False for what a failed or killed write leaves. Other tools need not mark their success."""
+    if (table / "_SUCCESS").exists():
+        return True
+    return not (table.is_empty() or (table / "_temporary").exists())
+
+
 def _replacing(frame: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that leaves no old partition behind, whatever the session's overwrite mode."""
     writer = frame.write.format(file_format).mode("overwrite")

@@ -128,7 +128,8 @@ class ApiSource(TableSource):
             for batch in batches:
                 for number in batch["id"].to_pylist():
                     for page in client.pages(table, bounds[number], bounds[number + 1]):
-                        yield pa.record_batch([pa.array(map(json.dumps, page), pa.string())], ["line"])
+                        lines = pa.array(map(json.dumps, page), pa.string())
+                        yield pa.record_batch([lines], ["line"])
 
         slices = len(bounds) - 1
         return self._spark.range(slices, numPartitions=slices).mapInArrow(pull, "line string")

@@ -58,9 +58,9 @@ def registry(spark: SparkSession, *entries: tuple[str, str | None, str | None])
 
 def dictionary(spark: SparkSession, *columns: Declared) -> DataFrame:
     def row(number: int, c: Declared) -> tuple:
-        field_type = c.field_type or ("string" if c.target is None else "reference")
+        field_type = ref("type", c.field_type or ("string" if c.target is None else "reference"))
         target = None if c.target is None else ref("sys_db_object", c.target)
-        return f"d{number}", c.table, c.element, c.flagged, ref("type", field_type), target, c.created
+        return f"d{number}", c.table, c.element, c.flagged, field_type, target, c.created
 
     schema = f"""sys_id string, name string, element string, display boolean,
                  internal_type {REF}, reference {REF}, sys_created_on timestamp_ntz"""
@@ -72,10 +72,15 @@ def metadata_tables(
 ) -> dict[str, DataFrame]:
     """Both metadata tables, from each registered table's parent and the declared columns."""
     entries = ((f"id-{name}", name, parent and f"id-{parent}") for name, parent in parents.items())
-    return {"sys_db_object": registry(spark, *entries), "sys_dictionary": dictionary(spark, *columns)}
+    return {
+        "sys_db_object": registry(spark, *entries),
+        "sys_dictionary": dictionary(spark, *columns),
+    }
 
 
-def metadata(spark: SparkSession, parents: Mapping[str, str | None], *columns: Declared) -> Metadata:
+def metadata(
+    spark: SparkSession, parents: Mapping[str, str | None], *columns: Declared
+) -> Metadata:
     return Metadata.read(metadata_tables(spark, parents, *columns))
 
 

@@ -13,7 +13,7 @@ DEEP = {f"t{i}": f"t{i + 1}" for i in range(12)} | {"t12": None}
 def shop(spark):
     return metadata(
         spark,
-        {"order": "document", "document": "record", "record": None, "client": "party", "party": None},
+        dict(order="document", document="record", record=None, client="party", party=None),
         Declared("record", "author", "user"),
         Declared("document", "archive", "vault"),
         Declared("order", "payer", "client"),

@@ -77,7 +77,8 @@ def test_text_keys_meet_integer_ids_without_an_error(spark):
 def test_a_lookup_reads_only_the_id_and_the_label(spark, export):
     clocks = spark.read.parquet(f"{export}/task_sla.parquet")
     plan = physical_plan(label_lookup(clocks, "task", as_key=True))
-    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<sys_id:string,task:struct<value:string>>"]
+    scanned = re.findall(r"ReadSchema: (\S+)", plan)
+    assert scanned == ["struct<sys_id:string,task:struct<value:string>>"]
 
 
 def test_dotted_paths_follow_current_rows(tables, either_size):
@@ -103,7 +104,9 @@ def test_the_current_row_is_the_highest_version_with_its_nulls(spark):
 
 def test_only_new_records_and_higher_versions_are_newer(spark):
     stored = frame(spark, VERSIONED, ("a", 2, "a2"), ("b", 2, "b2"), ("c", 2, "c2"))
-    arrivals = frame(spark, VERSIONED, ("a", 1, "a1"), ("b", 2, "b2"), ("c", 3, None), ("d", 0, "d0"))
+    arrivals = frame(
+        spark, VERSIONED, ("a", 1, "a1"), ("b", 2, "b2"), ("c", 3, None), ("d", 0, "d0")
+    )
     assert rows(newer_rows(arrivals, stored)) == expect(("c", 3, None), ("d", 0, "d0"))
 
 

@@ -65,7 +65,8 @@ def test_ancestors_equal_those_of_a_plain_walk(spark, graph):
 
 
 def test_walks_through_a_hot_parent_without_broadcasts(spark, at_scale):
-    parents = {f"leaf{i}": "hub" for i in range(9)} | {"hub": "top", "top": None, "a": "b", "b": "a"}
+    parents = {f"leaf{i}": "hub" for i in range(9)}
+    parents |= {"hub": "top", "top": None, "a": "b", "b": "a"}
     assert_roots(spark, parents)
     assert_ancestors(spark, parents)
 

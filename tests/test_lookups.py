@@ -1,6 +1,6 @@
-import itertools
 import re
 from collections import Counter
+from itertools import chain, product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -37,8 +37,8 @@ def test_lookups_equal_left_joins(spark, either_size, base, first, second):
     base = base * 2
     one, two = (frame(spark, "key string, value string", *pairs) for pairs in (first, second))
     result = look_up(frame(spark, "x string, y string", *base), {"x": [one], "y": [one, two]})
-    expected = (itertools.product(matches(x, [first]), matches(y, [first, second])) for x, y in base)
-    assert rows(result) == Counter(itertools.chain.from_iterable(expected))
+    expected = (product(matches(x, [first]), matches(y, [first, second])) for x, y in base)
+    assert rows(result) == Counter(chain.from_iterable(expected))
 
 
 def test_columns_keep_their_place_and_values_their_type(spark, either_size):

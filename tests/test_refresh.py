@@ -104,10 +104,12 @@ def test_resuming_trusts_only_what_finished_last_and_under_the_same_settings(sou
 def test_extending_writes_only_what_the_new_base_table_changes(source, destination):
     Refresh(source, destination, DESK_SETTINGS).run()
     watched = Watched(destination)
-    job = Refresh(source, watched, replace(DESK_SETTINGS, base_tables=("ticket", "person", "visit")))
+    with_visits = replace(DESK_SETTINGS, base_tables=("ticket", "person", "visit"))
+    job = Refresh(source, watched, with_visits)
     job.extend()
     # Visits bring in the teams, and so a person's team can be resolved as well.
-    assert watched.written == {MANIFEST, MAPPING, "visit", "team", "visit_display", "person_display"}
+    displays = {"visit_display", "person_display"}
+    assert watched.written == {MANIFEST, MAPPING, "visit", "team", *displays}
     assert rows(destination.read("person_display"), "team") == expect(("Night shift",), (None,))
     assert rows(job.report(), "table_name") == expect(*zip(set(destination.names()) - {JOURNAL}))
 
