@@ -148,7 +148,7 @@ def export_display_by_domain(spark: SparkSession, folder: str) -> DataFrame:
     display = display_table(tables["task"], routes, tables)
     exported = export_by_tenant(display, empty_destination(spark), "task_by_tenant")
     domain = F.when(F.col(FOLDER) != QUARANTINE, F.col(DOMAIN)).alias("domain")
-    folders = exported.groupBy(FOLDER, domain).agg(
+    folders = flattened(exported).groupBy(FOLDER, domain).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(ID).alias("ticket_count"),
         F.count("assigned_to").alias("assigned_count"),
