@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import LOW_MATCH_RATE, MAPPING, METADATA_TABLES, display_name
-from legible.frames import (
-    Tables,
-    literal_frame,
-    non_null_counts,
-    open_tables,
-    row_counts,
-    union_all,
-)
-from legible.functions.references import key_of
+from legible.frames import Tables, literal_frame, open_tables, row_counts, union_all
+from legible.functions.references import KEY_SQL
 from legible.functions.text import percentage
-from legible.operators.cells import struct_fields
+from legible.operators.cells import field_summaries, struct_fields
 from legible.operators.display import labels_in_place
 from legible.operators.versions import current_rows
 from legible.plans.mapping import MAPPING_COLUMNS, stored_columns
@@ -123,12 +116,11 @@ class Acceptance:
             table: [name for name in fields.get(table, ()) if name in display.columns]
             for table, display in self._displays.items()
         }
-        key_counts = non_null_counts(self.spark, self._bases, fields, key_of)
-        label_counts = non_null_counts(self.spark, self._displays, shown)
+        labels = field_summaries(self.spark, self._displays, shown, label_count="count({field})")
         return (
-            key_counts.toDF(*keys, "key_count")
+            field_summaries(self.spark, self._bases, fields, key_count=f"count({KEY_SQL})")
             .join(self._declared, keys, "left_semi")
-            .join(label_counts.toDF(*keys, "label_count"), keys, "left")
+            .join(labels, keys, "left")
             .fillna({"label_count": 0})
             .withColumn("match_rate", percentage("label_count", "key_count"))
             .withColumn("warned", F.col("match_rate") < LOW_MATCH_RATE)

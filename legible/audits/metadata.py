@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.conventions import SCOPE_DEPTH
-from legible.frames import Tables, non_null_counts, union_all
+from legible.frames import Tables, union_all
 from legible.functions.text import is_blank
+from legible.operators.cells import field_summaries
 from legible.operators.lookups import look_up
 from legible.plans.mapping import stored_columns
 from legible.plans.metadata import Metadata
@@ -85,7 +86,8 @@ def dictionary_drift(metadata: Metadata, tables: Tables) -> DataFrame:
     affected: dict[str, list[str]] = {}
     for row in findings.where("finding != 'not_stored'").collect():
         affected.setdefault(row.table_name, []).append(row.column_name)
-    return findings.join(non_null_counts(spark, tables, affected), keys, "left")
+    counts = field_summaries(spark, tables, affected, non_null_count="count({field})")
+    return findings.join(counts.withColumnRenamed("field", "column_name"), keys, "left")
 
 
 def _findings(**conditions: str) -> Column:

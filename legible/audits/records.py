@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legible.conventions import ARRIVED, ID, VERSION
 from legible.frames import Tables, struct_columns, union_all
-from legible.functions.references import key_of, linked_table
+from legible.functions.references import key_of, link_of, linked_table, names_a_table
 from legible.functions.text import column
-from legible.operators.cells import reference_edges
+from legible.operators.cells import field_summaries
 from legible.operators.lookups import look_up
+from legible.operators.routes import Route
 from legible.operators.versions import current_rows
-from legible.plans.resolution import Plan, planned_fields, with_targets
+from legible.plans.resolution import Plan, planned_fields
 from legible.sources.scratch import materialize
 
 _VERSIONS_PER_BLOCK = 65_536
@@ -58,19 +59,21 @@ def link_consistency(spark: SparkSession, tables: Tables, plan: Plan) -> DataFra
 
     Returns ``table_name, field, verdict, row_count, example_id`` for each verdict that occurs.
     """
-    key, linked = F.col("ref_key"), linked_table(F.col("link"))
-    verdict = (
-        F.when(key.isNull() | (key == ""), "no_key")
-        .when(linked.isNull(), "no_link")
-        .when(linked != F.col("target_table"), "other_table")
-        .when(~F.col("link").endswith(F.concat(F.lit("/"), key)), "other_id")
-        .otherwise("ok")
-    )
+    judged = {
+        table: tables[table].select(ID, *(_link_verdict(r).alias(r.field) for r in routes))
+        for table, routes in plan.items()
+    }
+    # A count and an example for each verdict; grouping by it would sort every reference.
+    tallies = {
+        verdict: f"""struct(count_if({{field}} = '{verdict}') AS row_count,
+                            min(if({{field}} = '{verdict}', {ID}, NULL)) AS example_id)"""
+        for verdict in ("no_key", "no_link", "other_table", "other_id", "ok")
+    }
     return (
-        reference_edges(spark, tables, planned_fields(plan))
-        .transform(with_targets, plan)
-        .groupBy("table_name", "field", verdict.alias("verdict"))
-        .agg(F.count("*").alias("row_count"), F.min(ID).alias("example_id"))
+        field_summaries(spark, judged, planned_fields(plan), **tallies)
+        .unpivot(["table_name", "field"], None, "verdict", "tally")
+        .select("table_name", "field", "verdict", "tally.*")
+        .where("row_count > 0")
     )
 
 
@@ -105,6 +108,18 @@ def inherited_row_differences(
     )
 
 
+def _link_verdict(route: Route) -> Column:
+    key, link = key_of(route.field), link_of(route.field)
+    return (
+        F.when(column(route.field).isNull(), None)
+        .when(key.isNull() | (key == ""), "no_key")
+        .when(link.isNull() | ~names_a_table(link), "no_link")
+        .when(linked_table(link) != route.target, "other_table")
+        .when(~link.endswith(F.concat(F.lit("/"), key)), "other_id")
+        .otherwise("ok")
+    )
+
+
 def _merge_spans(spans: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge runs of versions that share ``keys``, noting any that overtook an earlier run."""
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -11,10 +11,13 @@ from legible.functions.text import column, quoted
 
 TABLE_MARKER = "/table/"
 
+KEY_SQL = "CAST({field}.value AS STRING)"
+"""``key_of`` as SQL, for jobs that apply it to hundreds of columns in one expression."""
+
 
 def key_of(field: str) -> Column:
     """The id that a reference column points to, as text. Null if the struct is null."""
-    return F.expr(f"CAST({quoted(field)}.value AS STRING)")
+    return F.expr(KEY_SQL.format(field=quoted(field)))
 
 
 def link_of(field: str) -> Column:

@@ -95,7 +95,7 @@ class LiveDisplay:
 
     def _labelled(self, rows: DataFrame, targets: Tables) -> DataFrame:
         keyed = rows.withColumns({r.field: column(_key(r.field)) for r in self.routes})
-        return follow_keys(keyed, {r.field: r for r in self.routes}, targets, current=True)
+        return follow_keys(keyed, {r.field: r for r in self.routes}, targets)
 
     def _corrected(self, stored: DataFrame, stale: DataFrame, targets: Tables) -> DataFrame:
         return self._labelled(stored.join(stale.select(ID), ID, "left_semi"), targets)

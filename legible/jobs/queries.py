@@ -23,7 +23,6 @@ from legible.conventions import (
     display_name,
 )
 from legible.functions.references import key_of
-from legible.functions.text import column
 from legible.jobs.deliveries import merge_by_period
 from legible.jobs.live_display import LiveDisplay
 from legible.jobs.refresh import refresh
@@ -89,7 +88,7 @@ def materialize_display_tables(spark: SparkSession, folder: str) -> DataFrame:
     displays = {table: written[display_name(table)] for table in SETTINGS.base_tables}
     fields = {table: list(label_sources(display)) for table, display in displays.items()}
     as_text = {table: flattened(display) for table, display in displays.items()}
-    labels = reference_cells(spark, as_text, fields, column, "label")
+    labels = reference_cells(spark, as_text, fields, "{field}", "label")
     return labels.groupBy("table_name", "field", "label").agg(F.count("*").alias("row_count"))
 
 

@@ -1,16 +1,22 @@
-"""Reference columns of many tables as one long list, so that one job can examine them all."""
+"""Examining many columns of many tables in one job, with a single scan of each table.
 
-from collections.abc import Callable, Sequence
+What to take from each column is given as SQL, in which ``{field}`` stands for the column.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import ID, UPDATED
-from legible.frames import Fields, Tables, literal_frame, struct_columns, union_all
-from legible.functions.references import key_of, link_of
-from legible.functions.text import column, quoted
+from legible.frames import Tables, literal_frame, struct_columns, union_all
+from legible.functions.references import KEY_SQL
+from legible.functions.text import quoted
 from legible.operators.versions import current_rows
 
+Fields = Mapping[str, Sequence[str]]
+"""Column names by table."""
+
 _NO_REFERENCES = f"{ID} string, {UPDATED} timestamp_ntz, none struct<link: string, value: string>"
 
 
@@ -29,37 +35,59 @@ def reference_cells(
     spark: SparkSession,
     tables: Tables,
     fields: Fields,
-    part: Callable[[str], Column] = key_of,
+    part: str = KEY_SQL,
     name: str = "ref_key",
     *,
     current: bool = False,
 ) -> DataFrame:
     """``table_name, sys_id, sys_updated_on, field, <name>``: one row per table row and field.
 
-    Each table is scanned once, however many fields it has. Null cells are kept.
+    Null cells are kept.
 
     Args:
-        part: What to take from a reference, given the column's name. Nothing else is read.
+        part: What to take from each field. Nothing else of it is read.
         current: Use the newest version of each record only.
     """
 
     def cells(table: str, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         updated = UPDATED if UPDATED in frame.columns else F.lit(None).alias(UPDATED)
-        columns = [updated, *(part(field).alias(field) for field in names)]
-        narrow = current_rows(frame, *columns) if current else frame.select(ID, *columns)
+        parts = [updated, *(F.expr(f"{part.format(field=f)} AS {f}") for f in map(quoted, names))]
+        narrow = current_rows(frame, *parts) if current else frame.select(ID, *parts)
         long = narrow.unpivot([ID, UPDATED], list(map(quoted, names)), "field", name)
         return long.select(F.lit(table).alias("table_name"), "*")
 
-    parts = [cells(table, tables[table], names) for table, names in fields.items() if names]
-    return union_all(parts or [cells("", literal_frame(spark, [], _NO_REFERENCES), ["none"])])
+    return union_all(cells(*chosen) for chosen in _chosen(spark, tables, fields))
 
 
 def reference_edges(spark: SparkSession, tables: Tables, fields: Fields) -> DataFrame:
     """``table_name, sys_id, field, ref_key, link`` for each reference that is not null."""
+    parts = "if({field} IS NULL, NULL, struct(" + KEY_SQL + " AS ref_key, {field}.link))"
+    cells = reference_cells(spark, tables, fields, parts, "parts")
+    return cells.where("parts IS NOT NULL").select("table_name", ID, "field", "parts.*")
 
-    def both_parts(field: str) -> Column:
-        parts = F.struct(key_of(field).alias("ref_key"), link_of(field).alias("link"))
-        return F.when(column(field).isNotNull(), parts)
 
-    cells = reference_cells(spark, tables, fields, both_parts, "parts")
-    return cells.where("parts IS NOT NULL").select("table_name", ID, "field", "parts.*")
+def field_summaries(
+    spark: SparkSession, tables: Tables, fields: Fields, **aggregates: str
+) -> DataFrame:
+    """``table_name, field`` and the named aggregates: one row for each field.
+
+    Each task reduces its part of a table to a single row, so nothing is sorted or grouped.
+    """
+    summary = "struct(" + ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items()) + ")"
+
+    def summaries(table: str, frame: DataFrame, names: Sequence[str]) -> DataFrame:
+        columns = list(map(quoted, names))
+        wide = frame.selectExpr(*(f"{summary.format(field=c)} AS {c}" for c in columns))
+        return wide.unpivot([F.lit(table).alias("table_name")], columns, "field", "summary")
+
+    long = union_all(summaries(*chosen) for chosen in _chosen(spark, tables, fields))
+    return long.where("table_name != ''").select("table_name", "field", "summary.*")
+
+
+def _chosen(
+    spark: SparkSession, tables: Tables, fields: Fields
+) -> Iterator[tuple[str, DataFrame, Sequence[str]]]:
+    """The tables that have fields. Failing those an empty one, to give the result its schema."""
+    yield from ((table, tables[table], names) for table, names in fields.items() if names)
+    if not any(fields.values()):
+        yield "", literal_frame(spark, [], _NO_REFERENCES), ["none"]

@@ -8,8 +8,7 @@ from legible.conventions import DOMAIN, display_name
 from legible.frames import Tables, column_kinds
 from legible.functions.references import json_key_of, key_of
 from legible.functions.text import column, quoted
-from legible.operators.routes import Route, follow
-from legible.operators.versions import current_rows
+from legible.operators.routes import Route, follow, follow_records
 
 LABEL_SOURCE = "label_source"
 """Column metadata that marks a label and says where it came from. It is stored with the table."""
@@ -43,7 +42,7 @@ def display_table(
     # Decided on the input: a tenant that is a true reference becomes a label, which is no JSON.
     if column_kinds(base).get(DOMAIN) == "string":
         base = base.withColumn(DOMAIN, json_key_of(DOMAIN))
-    resolved = follow(current_rows(base) if current else base, labels, tables, current=current)
+    resolved = follow_records(base, labels, tables) if current else follow(base, labels, tables)
     marked = {
         name: column(name).alias(name, metadata={LABEL_SOURCE: route.describe()})
         for name, route in labels.items()

@@ -7,9 +7,12 @@ log *d* jobs. Each pass handles only the unfinished walks and is written to shar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.frames import union_all
+from legible.frames import fits_broadcast, union_all
 from legible.operators.lookups import look_up
-from legible.sources.scratch import materialize, materialize_counting
+from legible.sources.scratch import materialize_counting
+
+# Where a jump is a broadcast join, a pass takes several, since they cost less than another job.
+_JUMPS_WITHOUT_SHUFFLE = 7
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -17,13 +20,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 
     Args:
         nodes: Two text columns: a distinct node, and its parent. A walk ends at a node whose
-            parent is null or is no node.
+            parent is null or is no node. The frame is read more than once.
 
     Returns:
         ``node, root, depth, stopped_at``. If the walk never ends, root and depth are null and
         ``stopped_at`` is where it was given up. All such walks took the same number of steps.
     """
-    nodes = materialize(nodes.toDF("node", "parent"))
+    nodes = nodes.toDF("node", "parent")
     linked = look_up(nodes, {"parent": [nodes.selectExpr("node", "node AS parent")]})
     walks = linked.selectExpr(
         "node",
@@ -33,16 +36,17 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
     ended = []
     while True:
-        walks, counts = materialize_counting(walks, ended="ended", open="NOT ended")
+        walks, counts = materialize_counting(walks, ended="count_if(ended)", all="count(*)")
         ended.append(walks.where("ended"))
         walks = walks.where("NOT ended")
         # While any open walk can still end, each pass ends at least the shortest of them.
-        if not counts["open"] or not counts["ended"]:
+        if counts["ended"] in (0, counts["all"]):
             break
         known = union_all([walks, *ended]).selectExpr("node", "struct(reached, steps, ended)")
-        walks = look_up(walks, {"reached": [known]}).selectExpr(
-            "node", "reached.reached", "steps + reached.steps AS steps", "reached.ended"
-        )
+        for _ in range(_JUMPS_WITHOUT_SHUFFLE if fits_broadcast(known) else 1):
+            walks = look_up(walks, {"reached": [known]}).selectExpr(
+                "node", "reached.reached", "steps + reached.steps AS steps", "reached.ended"
+            )
     return union_all([walks, *ended]).selectExpr(
         "node",
         "if(ended, reached, NULL) AS root",
@@ -54,17 +58,19 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 def nodes_on_loops(roots: DataFrame) -> DataFrame:
     """``node`` for the walks of ``find_roots`` that lie on a loop, not merely lead into one.
 
-    Nodes that no walk arrives at are dropped until none is left to drop.
+    Nodes at which no walk stopped are dropped, until every walk stops at a node of its own.
     """
-    endless = roots.where("root IS NULL").select("node", "stopped_at")
-    walks, before = materialize_counting(endless, nodes="true")
+    walks = roots.where("root IS NULL").select("node", "stopped_at")
     while True:
-        arrived_at = walks.selectExpr("stopped_at AS node").distinct()
-        further = look_up(walks.join(arrived_at, "node", "left_semi"), {"stopped_at": [walks]})
-        walks, after = materialize_counting(further, nodes="true")
-        if after == before:
+        stops = walks.selectExpr("stopped_at AS node").distinct()
+        walks, counts = materialize_counting(
+            walks.join(stops, "node", "left_semi"),
+            nodes="count(*)",
+            stops="count(DISTINCT stopped_at)",
+        )
+        if counts["nodes"] == counts["stops"]:
             return walks.select("node")
-        before = after
+        walks = look_up(walks, {"stopped_at": [walks]})
 
 
 def list_ancestors(nodes: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def list_ancestors(nodes: DataFrame) -> DataFrame:
     found = linked.where("ancestor != node").selectExpr("node", "1 AS level", "ancestor")
     layers, reach = [], 1
     while True:
-        found, counts = materialize_counting(found, open=f"level = {reach}")
+        found, counts = materialize_counting(found, open=f"count_if(level = {reach})")
         layers.append(found)
         known = union_all(layers)
         if not counts["open"]:

@@ -10,7 +10,7 @@ from legible.frames import Tables, column_kinds, literal_frame, union_all
 from legible.functions.references import key_of, link_of, linked_table
 from legible.functions.text import column, is_in
 from legible.operators.lookups import look_up
-from legible.operators.routes import Hop, Route, follow_keys
+from legible.operators.routes import Hop, Route, follow_records
 from legible.operators.versions import current_rows
 
 LabelHops = Mapping[str, tuple[Hop, ...]]
@@ -83,5 +83,4 @@ def _labels(tables: Tables, own: Hop, second: Hop | None = None) -> DataFrame:
         return current_rows(tables[own.table], column(own.column).alias("label"))
     if second is None or not is_plain(second):
         return current_rows(tables[own.table], F.lit(None).cast("string").alias("label"))
-    keys = current_rows(tables[own.table], key_of(own.column).alias("label"))
-    return follow_keys(keys, {"label": Route(own.column, (second,))}, tables, current=True)
+    return follow_records(tables[own.table], {"label": Route(own.column, (second,))}, tables)

@@ -25,13 +25,17 @@ _COMBINATION = "__combination"
 _SALT = "__salt"
 
 
-def look_up(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+def look_up(
+    frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Replace the keys in some columns of ``frame`` by the values they lead to.
 
     Args:
         frame: Keeps its columns, their order and all its rows.
         routes: For each column to replace, one or more lookups. A lookup has two columns, a key
             and a value, and each value is the key into the next lookup.
+        keys_from: Large lookups need a first pass over the keys. If ``frame`` is costly, this is
+            a cheaper one to take them from, whose rows include all rows of ``frame``.
 
     As with left joins, a null or unmatched key gives null, and a key that a lookup holds several
     times gives one row for each. With a large lookup this runs jobs before it returns.
@@ -46,11 +50,10 @@ def look_up(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> Data
     values = {name: f"__value_{number}" for number, name in enumerate(routes)}
 
     joined = frame
-    if len(large) == 1 and not fits_broadcast(frame.select(*map(quoted, large))):
-        [(name, lookup)] = large.items()
-        joined = _join_salted(frame, name, lookup, values[name])
-    elif large:
-        joined = _join_by_combination(frame, large, values)
+    if large:
+        keys = (frame if keys_from is None else keys_from).select(*map(quoted, large))
+        join = _join_salted if len(large) == 1 and not fits_broadcast(keys) else _join_combined
+        joined = join(frame, keys, large, values)
     for name, route in routes.items():
         if name not in large:
             joined = _join_small(joined, name, route, values[name])
@@ -74,30 +77,29 @@ def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: s
     return frame
 
 
-def _join_salted(frame: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
-    salting = Salting.measure(frame, [key])
-    offered = lookup.toDF(key, value).withColumn(_SALT, salting.copies(key))
-    return frame.withColumn(_SALT, salting.spread(key)).join(offered, [key, _SALT], "left")
+def _join_salted(
+    frame: DataFrame, keys: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
+) -> DataFrame:
+    [(name, lookup)] = lookups.items()
+    salting = Salting.measure(keys, [name])
+    offered = lookup.toDF(name, values[name]).withColumn(_SALT, salting.copies(name))
+    return frame.withColumn(_SALT, salting.spread(name)).join(offered, [name, _SALT], "left")
 
 
-def _join_by_combination(
-    frame: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
+def _join_combined(
+    frame: DataFrame, keys: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
 ) -> DataFrame:
-    keys = {name: f"key_{number}" for number, name in enumerate(lookups)}
-    combinations = materialize(
-        frame.groupBy(*(column(name).alias(key) for name, key in keys.items()))
-        .count()
-        .withColumn(_COMBINATION, _combination_id(keys.values()))
-    )
-    salting = Salting.measure(combinations, [_COMBINATION, *keys.values()], "count")
+    places = {name: f"key_{number}" for number, name in enumerate(lookups)}
+    counted = keys.toDF(*places.values()).groupBy(*places.values()).count()
+    combinations = materialize(counted.withColumn(_COMBINATION, _combination_id(places.values())))
+    salting = Salting.measure(combinations, [_COMBINATION, *places.values()], "count")
 
     # Every join below has the same two keys on the wide side, which therefore moves only once.
-    joined = frame.withColumn(_COMBINATION, _combination_id(keys))
+    joined = frame.withColumn(_COMBINATION, _combination_id(lookups))
     joined = joined.withColumn(_SALT, salting.spread(_COMBINATION))
     for name, lookup in lookups.items():
-        asked = combinations.select(
-            _COMBINATION, F.col(keys[name]).alias("key"), salting.spread(keys[name]).alias(_SALT)
-        )
+        asked = combinations.selectExpr(_COMBINATION, f"{places[name]} AS key")
+        asked = asked.where("key IS NOT NULL").withColumn(_SALT, salting.spread("key"))
         offered = lookup.toDF("key", values[name]).withColumn(_SALT, salting.copies("key"))
         answers = asked.join(offered, ["key", _SALT]).select(
             _COMBINATION, salting.copies(_COMBINATION).alias(_SALT), values[name]

@@ -9,6 +9,7 @@ from legible.functions.text import column
 from legible.operators.hierarchy import find_roots, list_ancestors
 from legible.operators.lookups import look_up
 from legible.operators.versions import current_rows
+from legible.sources.scratch import materialize
 
 
 def root_labels(table: DataFrame, parent_field: str, label_column: str) -> DataFrame:
@@ -45,4 +46,4 @@ def ancestor_labels(table: DataFrame, parent_field: str, label_column: str) -> D
 
 def _records(table: DataFrame, parent_field: str, label_column: str) -> DataFrame:
     parent, label = key_of(parent_field).alias("parent"), column(label_column).alias("label")
-    return current_rows(table, parent, label)
+    return materialize(current_rows(table, parent, label))

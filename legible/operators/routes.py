@@ -1,6 +1,7 @@
 """Routes from a reference field to a column one or more references away."""
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -72,43 +73,46 @@ def label_lookup(
     return target.select(key, label)
 
 
-def follow_keys(
-    frame: DataFrame, routes: Mapping[str, Route], tables: Tables, *, current: bool = False
-) -> DataFrame:
-    """Replace each named column, which holds keys as text, by the value at its route's end."""
-    shared: dict[tuple[Hop, bool], DataFrame] = {}
-
-    def lookup(hop: Hop, as_key: bool) -> DataFrame:
-        if (hop, as_key) not in shared:
-            target = tables[hop.table]
-            shared[hop, as_key] = label_lookup(target, hop.column, as_key=as_key, current=current)
-        return shared[hop, as_key]
-
-    def lookups(route: Route) -> list[DataFrame]:
-        return [*(lookup(hop, True) for hop in route.hops[:-1]), lookup(route.hops[-1], False)]
-
-    return look_up(frame, {name: lookups(route) for name, route in routes.items()})
-
-
-def follow(
-    frame: DataFrame, routes: Mapping[str, Route], tables: Tables, *, current: bool = False
-) -> DataFrame:
+def follow(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> DataFrame:
     """Set each named column to the value at the end of its route, keeping the value's type.
 
-    A null or dangling key at any hop gives null for that route alone, and no row is lost. With
-    ``current`` no row is added either; without it, each version of a target gives its own row.
+    A null or dangling key at any hop gives null for that route alone, and no row is lost. Every
+    exported row counts, so each version or copy of a target gives a row of its own.
     """
-    keyed = frame.withColumns({name: key_of(route.field) for name, route in routes.items()})
-    return follow_keys(keyed, routes, tables, current=current)
+    return look_up(_keyed(frame, routes), _lookups(routes, tables, current=False))
 
 
 def follow_records(
     table: DataFrame, routes: Mapping[str, Route], tables: Tables, where: str = "true"
 ) -> DataFrame:
-    """``follow`` on current rows throughout, for reports that count each record exactly once.
+    """``follow`` on current rows throughout, which gives exactly one row per record.
 
     Args:
         where: A SQL condition on the current rows, applied before any join.
     """
-    keyed = table.withColumns({name: key_of(route.field) for name, route in routes.items()})
-    return follow_keys(current_rows(keyed).where(where), routes, tables, current=True)
+    keyed, lookups = _keyed(table, routes), _lookups(routes, tables, current=True)
+    return look_up(current_rows(keyed).where(where), lookups, keys_from=keyed.where(where))
+
+
+def follow_keys(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> DataFrame:
+    """Replace each named column, which holds keys as text, by its route's current value."""
+    return look_up(frame, _lookups(routes, tables, current=True))
+
+
+def _keyed(frame: DataFrame, routes: Mapping[str, Route]) -> DataFrame:
+    return frame.withColumns({name: key_of(route.field) for name, route in routes.items()})
+
+
+def _lookups(
+    routes: Mapping[str, Route], tables: Tables, current: bool
+) -> dict[str, list[DataFrame]]:
+    """The lookups of each route. Fields with the same target share one, and Spark reads it once."""
+
+    @cache
+    def lookup(hop: Hop, as_key: bool) -> DataFrame:
+        return label_lookup(tables[hop.table], hop.column, as_key=as_key, current=current)
+
+    return {
+        name: [*(lookup(hop, True) for hop in route.hops[:-1]), lookup(route.hops[-1], False)]
+        for name, route in routes.items()
+    }

@@ -21,7 +21,7 @@ def inheritance_roots(metadata: Metadata) -> DataFrame:
     'below_cycle'. The last two have neither root nor depth.
     """
     tables = metadata.known_tables().join(metadata.parents, "table_name", "left")
-    roots = find_roots(tables.select("table_name", "parent_table"))
+    roots = find_roots(materialize(tables.select("table_name", "parent_table")))
     loops = nodes_on_loops(roots).withColumn("on_loop", F.lit(True))
     status = (
         F.when(F.col("depth") <= MAX_DEPTH, "ok")
@@ -46,7 +46,7 @@ def label_chains(metadata: Metadata, fallback_names: Sequence[str] = FALLBACK_NA
     known = metadata.known_tables()
     # An unknown target is a node too: it is where its chain ends.
     nodes = known.union(links.select("target_table")).distinct().join(links, "table_name", "left")
-    ends = find_roots(nodes).selectExpr(
+    ends = find_roots(materialize(nodes)).selectExpr(
         "node AS table_name", "depth AS hops", "root AS final_table", "root AS final_element"
     )
     status = (

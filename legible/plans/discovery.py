@@ -3,11 +3,12 @@
 from collections.abc import Collection, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.frames import literal_frame
 from legible.functions.text import is_blank, is_in
+from legible.operators.ordering import numbered
 from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
 from legible.sources.scratch import checkpoint, materialize
@@ -44,39 +45,25 @@ def discover_tables(metadata: Metadata, base_tables: Sequence[str]) -> DataFrame
     Targets are ordered by base table, by how near the declaring ancestor is, and by field, so
     the list does not depend on the order of rows. They are not expanded in turn.
     """
-    bases = literal_frame(metadata.spark, enumerate(base_tables), "place int, table_name string")
-    themselves = bases.selectExpr("place", "table_name AS target_table", "false AS is_target")
-    targets = referenced_tables(metadata, base_tables).select(
-        F.array_position(F.lit(list(base_tables)), F.col("table_name")).alias("place"),
-        F.lit(True).alias("is_target"),
-        "level",
-        "field",
-        "target_table",
-    )
-    first_mentions = (
-        targets.unionByName(themselves, allowMissingColumns=True)
-        .groupBy(F.col("target_table").alias("table_name"))
-        .agg(F.expr("min(struct(is_target, place, level, field)) AS mention"))
-    )
-    return _numbered(first_mentions, "mention", "table_name").selectExpr(
-        "table_name", "position", "NOT mention.is_target AS is_base"
-    )
+    return _in_order(_first_mentions(metadata, base_tables))
 
 
 def discover_with_parents(metadata: Metadata, base_tables: Sequence[str]) -> DataFrame:
     """``table_name, position, origin``: ``discover_tables``, then the ancestors of its tables."""
+    reached = "struct(level > 0 AS is_ancestor, mention AS child, table_name, level)"
     first_mentions = (
-        metadata.lineage(discover_tables(metadata, base_tables))
-        .groupBy(F.col("declared_on").alias("table_name"))
-        .agg(F.expr("min(struct(level > 0 AS inherited, position, level, is_base)) AS mention"))
+        metadata.lineage(_first_mentions(metadata, base_tables))
+        .groupBy("declared_on")
+        .agg(F.expr(f"min({reached}) AS mention"))
     )
     origin = (
-        F.when(F.col("mention.inherited"), "ancestor")
-        .when(F.col("mention.is_base"), "base")
-        .otherwise("target")
+        F.when(F.col("mention.is_ancestor"), "ancestor")
+        .when(F.col("mention.child.is_target"), "target")
+        .otherwise("base")
+    )
+    return numbered(first_mentions, "mention").select(
+        F.col("declared_on").alias("table_name"), "position", origin.alias("origin")
     )
-    listed = _numbered(first_mentions, "mention")
-    return listed.select("table_name", "position", origin.alias("origin"))
 
 
 def discover_transitive(metadata: Metadata, settings: Settings) -> DataFrame:
@@ -114,13 +101,19 @@ def discover_transitive(metadata: Metadata, settings: Settings) -> DataFrame:
 
 
 def exclude_tables(listed: DataFrame, excluded: Collection[str]) -> DataFrame:
-    """Remove names from a table list and close the gaps in its positions."""
-    return _numbered(listed.where(~is_in("table_name", excluded)), "position")
+    """Remove names from a table list. They are compared exactly."""
+    return listed.where(~is_in("table_name", excluded))
 
 
 def required_tables(metadata: Metadata, settings: Settings) -> DataFrame:
     """``table_name, position, is_base``: the discovered tables that are not excluded."""
-    discovered = discover_tables(metadata, settings.base_tables)
+    discovered = _first_mentions(metadata, settings.base_tables)
+    return _in_order(exclude_tables(discovered, settings.excluded_tables))
+
+
+def required_names(metadata: Metadata, settings: Settings) -> DataFrame:
+    """``table_name`` of each of the ``required_tables``, where their order doesn't matter."""
+    discovered = _first_mentions(metadata, settings.base_tables).select("table_name")
     return exclude_tables(discovered, settings.excluded_tables)
 
 
@@ -153,10 +146,23 @@ def stored_among(listed: DataFrame, tables: Collection[str]) -> list[str]:
     return sorted(row.table_name for row in wanted.collect())
 
 
-def _numbered(listed: DataFrame, *order: str) -> DataFrame:
-    """Number a table list from 1.
+def _first_mentions(metadata: Metadata, base_tables: Sequence[str]) -> DataFrame:
+    """``table_name, mention``: each discovered table, with a key for sorting the list."""
+    bases = literal_frame(metadata.spark, enumerate(base_tables), "place int, table_name string")
+    targets = referenced_tables(metadata, base_tables).select(
+        F.array_position(F.lit(list(base_tables)), F.col("table_name")).alias("place"),
+        F.col("target_table").alias("table_name"),
+        "level",
+        "field",
+    )
+    return (
+        targets.unionByName(bases, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.expr("min(struct(level IS NOT NULL AS is_target, place, level, field)) AS mention"))
+    )
 
-    The list has been reduced to distinct names by now: at most one for each reference column
-    of a base table, and their ancestors. Its size does not depend on any table's rows.
-    """
-    return listed.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+def _in_order(first_mentions: DataFrame) -> DataFrame:
+    return numbered(first_mentions, "mention", "table_name").selectExpr(
+        "table_name", "position", "NOT mention.is_target AS is_base"
+    )

@@ -126,7 +126,7 @@ def resolution_plan(spark: SparkSession, folder: str) -> DataFrame:
     """For each reference field of the base tables, where its label comes from."""
     tables = export_tables(spark, folder)
     metadata = Metadata.read(tables)
-    required = discovery.required_tables(metadata, SETTINGS).select("table_name")
+    required = discovery.required_names(metadata, SETTINGS)
     return resolution.resolution_plan(
         resolution.resolvable_references(metadata, SETTINGS.base_tables),
         mapping.display_mapping(metadata, tables, required),
@@ -137,7 +137,7 @@ def skip_unresolvable(spark: SparkSession, folder: str) -> DataFrame:
     """Which reference fields of the base tables get resolved, and why the others don't."""
     tables = export_tables(spark, folder)
     metadata = Metadata.read(tables)
-    required = checkpoint(discovery.required_tables(metadata, SETTINGS).select("table_name"))
+    required = checkpoint(discovery.required_names(metadata, SETTINGS))
     statuses = resolution.field_statuses(
         resolution.resolvable_references(metadata, SETTINGS.base_tables),
         mapping.display_mapping(metadata, tables, required),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legible.conventions import SCOPE_DEPTH
-from legible.frames import Fields, Tables, as_literal, literal_frame, open_tables, side_by_side
+from legible.frames import Tables, as_literal, literal_frame, open_tables, side_by_side
 from legible.functions.text import is_in
+from legible.operators.cells import Fields
 from legible.operators.routes import Hop, Route
-from legible.plans.discovery import required_tables, stored_among
+from legible.plans.discovery import required_names, stored_among
 from legible.plans.labels import label_choices
 from legible.plans.mapping import mapping_from_choices, stored_columns
 from legible.plans.metadata import Metadata, TableSet
@@ -115,7 +116,7 @@ def plan_routes(tables: Tables, settings: Settings, only: Sequence[str] | None =
     wanted = [name for name in only or settings.base_tables if name in tables]
     required, (references, mapping) = side_by_side(
         spark,
-        lambda: stored_among(required_tables(metadata, settings), tables),
+        lambda: stored_among(required_names(metadata, settings), tables),
         lambda: _references_with_mapping(metadata, tables, wanted, settings),
     )
     ingested = open_tables(spark, tables, required)

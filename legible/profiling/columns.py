@@ -4,7 +4,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from legible.frames import column_kinds, literal_frame, non_null_counts
+from legible.frames import column_kinds, literal_frame
+from legible.operators.cells import field_summaries
 
 
 def column_profile(table: DataFrame, earlier_columns: Collection[str] = ()) -> DataFrame:
@@ -15,5 +16,7 @@ def column_profile(table: DataFrame, earlier_columns: Collection[str] = ()) -> D
         for position, (name, kind) in enumerate(column_kinds(table).items(), start=1)
     ]
     schema = "column_name string, position int, kind string, is_new boolean"
-    counts = non_null_counts(spark, {"profiled": table}, {"profiled": table.columns})
-    return literal_frame(spark, described, schema).join(counts.drop("table_name"), "column_name")
+    counts = field_summaries(
+        spark, {"profiled": table}, {"profiled": table.columns}, non_null_count="count({field})"
+    ).selectExpr("field AS column_name", "non_null_count")
+    return literal_frame(spark, described, schema).join(counts, "column_name")

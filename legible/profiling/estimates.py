@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from legible.frames import Fields, Tables, literal_frame, non_null_counts
-from legible.functions.references import key_of
+from legible.frames import Tables, as_literal
+from legible.functions.references import KEY_SQL
 from legible.functions.text import percentage
-from legible.operators.cells import field_list, reference_cells
+from legible.operators.cells import Fields, field_list, field_summaries, reference_cells
 from legible.plans.resolution import Plan, planned_fields, with_targets
 from legible.profiling.keys import target_ids
 from legible.sources.scratch import materialize
@@ -75,8 +75,7 @@ def match_rates(
     """
     fields = planned_fields(plan)
     # One row per planned field.
-    sizes = non_null_counts(spark, tables, fields, key_of).collect()
-    sizes = literal_frame(spark, sizes, "table_name string, field string, key_count bigint")
+    sizes = as_literal(field_summaries(spark, tables, fields, key_count=f"count({KEY_SQL})"))
     sample = materialize(
         reference_cells(spark, tables, fields)
         .where("ref_key IS NOT NULL")

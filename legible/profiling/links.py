@@ -1,37 +1,23 @@
 """Where reference columns point, going by their links rather than by the dictionary."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.frames import Fields, Tables, literal_frame, union_all
-from legible.functions.references import link_of, linked_table, names_a_table
-from legible.operators.cells import reference_edges
+from legible.frames import Tables
+from legible.functions.references import TABLE_MARKER, linked_table
+from legible.operators.cells import Fields, field_summaries, reference_edges
 
 
 def representative_links(spark: SparkSession, tables: Tables, fields: Fields) -> DataFrame:
     """``table_name, field, usable_links, link, linked_table`` for each field.
 
     The representative is the smallest link that names a table, so it does not depend on the
-    order of rows. Each table takes one scan of its links, reduced to one row per task.
+    order of rows.
     """
-
-    def summary(field: str) -> Column:
-        usable = F.when(names_a_table(link_of(field)), link_of(field))
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.count(usable).alias("usable_links"),
-            F.min(usable).alias("link"),
-        )
-
-    summaries = [
-        tables[table]
-        .agg(F.array(*map(summary, names)).alias("fields"))
-        .select(F.lit(table).alias("table_name"), F.inline("fields"))
-        for table, names in fields.items()
-        if names
-    ]
-    schema = "table_name string, field string, usable_links bigint, link string"
-    links = union_all(summaries or [literal_frame(spark, [], schema)])
+    usable = f"if(contains({{field}}.link, '{TABLE_MARKER}'), {{field}}.link, NULL)"
+    links = field_summaries(
+        spark, tables, fields, usable_links=f"count({usable})", link=f"min({usable})"
+    )
     return links.withColumn("linked_table", linked_table(F.col("link")))
 
 

@@ -55,15 +55,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_counting(frame: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, and count the rows that meet each SQL condition.
+def materialize_counting(frame: DataFrame, **counts: str) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, and compute some counts, each given as a SQL aggregate.
 
-    The counts decide when an iterative job stops. They are taken from the written table, which
-    a task that is run twice cannot distort.
+    Counts decide when an iterative job stops. They are taken from the written table, which a
+    task that is run twice cannot distort.
     """
     stored = materialize(frame)
-    counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
-    return stored, stored.selectExpr(*counts).first().asDict()
+    counted = stored.selectExpr(*(f"{sql} AS {name}" for name, sql in counts.items()))
+    return stored, counted.first().asDict()
 
 
 @contextmanager

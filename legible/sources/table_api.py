@@ -115,9 +115,9 @@ class ApiSource(TableSource):
         """
         before = self._client.count(name)
         parsed = parse_lines(self._records(name), self._schemas[name]).select("row")
-        pulled, counts = materialize_counting(parsed, sound="row IS NOT NULL", broken="row IS NULL")
+        pulled, counts = materialize_counting(parsed, records="count(*)", readable="count(row)")
         least, most = sorted([before, self._client.count(name)])
-        if counts["broken"] or not least <= counts["sound"] <= most:
+        if counts["readable"] < counts["records"] or not least <= counts["records"] <= most:
             raise IncompleteLoadError(f"{name} has {before} records, but the load got {counts}")
         return pulled.select("row.*")
 

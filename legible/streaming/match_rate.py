@@ -68,7 +68,7 @@ def _daily_counts(versions: DataFrame, routes: Sequence[Route], targets: Tables)
         for name, route in labels.items()
     )
     return (
-        follow_keys(keyed, labels, targets, current=True)
+        follow_keys(keyed, labels, targets)
         .groupBy("update_day")
         .agg(F.array(*counts).alias("fields"))
         .select("update_day", F.inline("fields"))

@@ -1,10 +1,11 @@
 import pytest
 
+from legible.operators.ordering import numbered
 from legible.plans import discovery
 from legible.plans.chains import inheritance_roots
 from legible.plans.metadata import Metadata
 from legible.settings import Settings
-from tests.examples import Declared, dictionary, expect, metadata, registry, rows
+from tests.examples import Declared, dictionary, expect, metadata, registry, rows, session_setting
 
 DEEP = {f"t{i}": f"t{i + 1}" for i in range(12)} | {"t12": None}
 
@@ -116,3 +117,11 @@ def test_transitive_discovery_has_no_limit_and_survives_cycles(spark):
     ring = metadata(spark, {}, *(Declared(f"t{i}", "next", f"t{(i + 1) % 11}") for i in range(11)))
     found = discovery.discover_transitive(ring, Settings(("t0",)))
     assert rows(found, "table_name", "hops") == expect(*((f"t{i}", i) for i in range(11)))
+
+
+@pytest.mark.parametrize("size", [0, 3, 1_000])
+def test_positions_run_on_across_partitions(spark, size):
+    backwards = spark.range(size).selectExpr("id", "-id AS turn")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = numbered(backwards, "turn")
+    assert rows(found, "id", "position") == expect(*((n, size - n) for n in range(size)))
