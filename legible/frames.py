@@ -1,7 +1,7 @@
 """Small helpers for building, combining and sizing DataFrames."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -103,6 +103,8 @@ def in_parallel(
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
             for item in items
         }
+        for future in as_completed(futures.values()):
+            future.result()
         return {item: future.result() for item, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -48,7 +48,7 @@ def label_index(spark: SparkSession, tables: Tables, hops: LabelHops) -> DataFra
     return union_all(parts or [literal_frame(spark, [], _SCHEMA)])
 
 
-def resolve_by_link(table: DataFrame, field: str, index: DataFrame) -> DataFrame:
+def labels_by_link(table: DataFrame, field: str, index: DataFrame) -> DataFrame:
     """Label a reference whose target differs from row to row, by the table its link names.
 
     Returns ``sys_id, ref_key, linked_table, status, label`` for each current record. The status

@@ -9,6 +9,8 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
 * Several large lookups are joined to the distinct combinations of keys, which are narrow, so the
   wide rows are shuffled once however many fields there are. A small frame goes this way too:
   Spark then sends its keys to the large lookups, which are not shuffled at all.
+
+``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,7 +18,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legible.frames import fits_broadcast
+from legible.frames import fits_broadcast, in_parallel
 from legible.functions.text import column, quoted
 from legible.operators.skew import Salting
 from legible.sources.scratch import materialize
@@ -62,6 +64,32 @@ def look_up(
     )
 
 
+def look_up_copies(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """``look_up`` for raw targets, in which copies of one record can be much of the table.
+
+    Every reference to such a record becomes as many rows, and a plain join would have one task
+    write them all. Fields whose large lookups have such keys are resolved apart, hop by hop.
+    """
+    lookups = {id(lookup): lookup for route in routes.values() for lookup in route}
+    large = (key for key, lookup in lookups.items() if not fits_broadcast(lookup))
+
+    def measure(key: int) -> Salting:
+        return Salting.measure(lookups[key], lookups[key].columns[:1])
+
+    measured = in_parallel(frame.sparkSession, measure, large)
+    crowded = {key: salting for key, salting in measured.items() if salting.hot_hashes}
+    apart = [name for name, route in routes.items() if crowded.keys() & map(id, route)]
+
+    frame = look_up(frame, {name: route for name, route in routes.items() if name not in apart})
+    for name in apart:
+        for lookup in routes[name]:
+            if salting := crowded.get(id(lookup)):
+                frame = _join_crowded(materialize(frame), name, lookup, salting)
+            else:
+                frame = look_up(frame, {name: [lookup]})
+    return frame
+
+
 def _as_one_lookup(route: Sequence[DataFrame]) -> DataFrame:
     """Join the narrow lookups of a route to each other, so that wide rows need only one hop."""
     first, *rest = route
@@ -108,7 +136,25 @@ def _join_combined(
     return joined
 
 
+def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, salting: Salting) -> DataFrame:
+    """Spread the lookup's hot keys over tasks, and send the rows that ask for them to each."""
+    offered = lookup.toDF(name, "__value")
+    # One key for each of the hot hashes, of which there is a fixed maximum.
+    hot_keys = offered.where(salting.is_hot(name)).select(column(name)).distinct().collect()
+    is_hot = column(name).isin([key for (key,) in hot_keys]).eqNullSafe(True)
+
+    spread = offered.where(is_hot).withColumn(_SALT, salting.spread(name))
+    asking = frame.where(is_hot).withColumn(_SALT, salting.copies(name))
+    multiplied = asking.join(spread, [name, _SALT]).withColumn(name, F.col("__value"))
+    others = look_up(frame.where(~is_hot), {name: [offered.where(~is_hot)]})
+    return others.unionByName(multiplied.drop(_SALT, "__value"))
+
+
 def _combination_id(keys: Iterable[str]) -> Column:
-    """A digest that stands for a row's keys, and that a repeated task computes again alike."""
-    encoded = F.to_json(F.array(*(column(key).cast("string").cast("binary") for key in keys)))
-    return F.unhex(F.sha2(encoded, 256))
+    """128 bits of a SHA-256 digest of a row's keys, which a repeated task computes again alike.
+
+    Each key is preceded by its length, so no two combinations give the same text.
+    """
+    texts = (f"string({quoted(key)})" for key in keys)
+    parts = ", ".join(f"concat_ws(':', string(octet_length({text})), {text})" for text in texts)
+    return F.expr(f"unhex(left(sha2(concat_ws(',', {parts}), 256), 32))")

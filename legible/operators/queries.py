@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import DOMAIN, ID, MAX_DEPTH, VERSION, display_name
-from legible.frames import Tables, open_tables, union_all
+from legible.frames import open_tables, union_all
 from legible.functions.references import json_key_of, key_of
-from legible.operators import label_index as indexing
 from legible.operators.cells import reference_edges, struct_fields
 from legible.operators.display import display_table, flattened
+from legible.operators.label_index import labels_by_link
 from legible.operators.lists import resolve_list
 from legible.operators.record_chains import ancestor_labels, root_labels
 from legible.operators.routes import Hop, Route, follow, follow_records, label_lookup
-from legible.plans.mapping import display_mapping
-from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
 from legible.sources.scratch import materialize
 from legible.ticketing import (
     FIELD_TARGETS,
     SETTINGS,
     VERSIONED_TABLES,
+    all_labels,
     empty_destination,
     entity_tables,
     export_tables,
@@ -128,12 +127,5 @@ def resolve_by_link(spark: SparkSession, folder: str) -> DataFrame:
     """The label of what each answer rates, which is in a different table from row to row."""
     tables = export_tables(spark, folder)
     index = materialize(all_labels(spark, tables))
-    rated = indexing.resolve_by_link(tables["asmt_metric_result"], "source_id", index)
+    rated = labels_by_link(tables["asmt_metric_result"], "source_id", index)
     return rated.withColumnsRenamed({"ref_key": "source_key", "linked_table": "source_table"})
-
-
-def all_labels(spark: SparkSession, export: Tables) -> DataFrame:
-    """The label index over the entity tables of an export."""
-    entities = entity_tables(spark, export)
-    mapping = display_mapping(Metadata.read(export), export, list(entities))
-    return indexing.label_index(spark, export, indexing.label_hops(mapping, entities))

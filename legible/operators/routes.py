@@ -12,7 +12,7 @@ from legible.conventions import ID
 from legible.frames import Tables
 from legible.functions.references import key_of
 from legible.functions.text import column
-from legible.operators.lookups import look_up
+from legible.operators.lookups import look_up, look_up_copies
 from legible.operators.versions import current_rows
 
 
@@ -24,7 +24,7 @@ class Hop(NamedTuple):
 
 
 class Route(NamedTuple):
-    """Start at the reference ``field`` and take ``hops``. All but the last read a reference."""
+    """Start with the key in ``field`` and take ``hops``. All but the last read a reference."""
 
     field: str
     hops: tuple[Hop, ...]
@@ -79,7 +79,7 @@ def follow(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> Dat
     A null or dangling key at any hop gives null for that route alone, and no row is lost. Every
     exported row counts, so each version or copy of a target gives a row of its own.
     """
-    return look_up(_keyed(frame, routes), _lookups(routes, tables, current=False))
+    return look_up_copies(_keyed(frame, routes), _lookups(routes, tables, current=False))
 
 
 def follow_records(

@@ -55,14 +55,15 @@ class Salting:
         It is the number of the input partition. That parts even identical rows, and unlike a
         random number it comes out the same when a lost task is run again.
         """
-        return F.when(self._is_hot(key), F.spark_partition_id() % self.ways).otherwise(0)
+        return F.when(self.is_hot(key), F.spark_partition_id() % self.ways).otherwise(0)
 
     def copies(self, key: str) -> Column:
         """The salt for the other side, which repeats a hot key's rows once for each salt."""
-        last = F.when(self._is_hot(key), self.ways - 1).otherwise(0)
+        last = F.when(self.is_hot(key), self.ways - 1).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
-    def _is_hot(self, key: str) -> Column:
+    def is_hot(self, key: str) -> Column:
+        """Whether a key has the hash of a hot one. Never null."""
         if not self.hot_hashes:
             return F.lit(False)
         hashes = ", ".join(f"{value}L" for value in self.hot_hashes)

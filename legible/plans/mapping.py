@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from legible.conventions import FALLBACK_NAMES
 from legible.frames import Tables, column_kinds, literal_frame, open_tables, row_counts
 from legible.functions.text import is_in
+from legible.operators.links import representative_links
 from legible.plans.labels import distinct_elements, label_choices
 from legible.plans.metadata import Metadata, TableSet
-from legible.profiling.links import representative_links
 from legible.sources.scratch import checkpoint
 
 # The columns of the stored mapping, in order.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legible.frames import open_tables
+from legible.operators import links
 from legible.operators.cells import struct_fields
-from legible.operators.queries import all_labels
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
-from legible.profiling import estimates, keys, links
-from legible.ticketing import SETTINGS, empty_destination, entity_tables, export_tables
+from legible.profiling import estimates, keys
+from legible.ticketing import SETTINGS, all_labels, empty_destination, entity_tables, export_tables
 
 
 def sample_reference_link(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,12 @@ class PagedClient:
         return page
 
 
+def slice_bounds(slices: int) -> list[str]:
+    """Where the slices begin and end. Ids are random hex digits, so equal steps do."""
+    steps = (f"{number * 0x10000 // slices:04x}" for number in range(1, slices))
+    return [LOWEST_ID, *steps, HIGHEST_ID]
+
+
 class ApiSource(TableSource):
     """The tables of a live system, as the source of a refresh.
 
@@ -100,9 +106,7 @@ class ApiSource(TableSource):
         self._spark = spark
         self._client = client
         self._schemas = schemas
-        # Ids are random hex digits, so equal steps give slices of equal size.
-        steps = (f"{number * 0x10000 // slices:04x}" for number in range(1, slices))
-        self._bounds = [LOWEST_ID, *steps, HIGHEST_ID]
+        self._bounds = slice_bounds(slices)
 
     def names(self) -> list[str]:
         return list(self._schemas)

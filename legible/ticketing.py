@@ -3,11 +3,13 @@
 The operators and jobs themselves know none of these names; they take any tables and settings.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from legible.conventions import METADATA_TABLES
 from legible.frames import Tables, open_tables
 from legible.jobs.stages import Stages
+from legible.operators.label_index import label_hops, label_index
+from legible.plans.mapping import display_mapping
 from legible.plans.metadata import Metadata
 from legible.settings import Settings
 from legible.sources.scratch import new_folder
@@ -76,6 +78,13 @@ def export_metadata(spark: SparkSession, folder: str) -> Metadata:
     return Metadata.read(export_tables(spark, folder))
 
 
+def all_labels(spark: SparkSession, export: Tables) -> DataFrame:
+    """The label index over the entity tables of an export."""
+    entities = entity_tables(spark, export)
+    mapping = display_mapping(Metadata.read(export), export, list(entities))
+    return label_index(spark, export, label_hops(mapping, entities))
+
+
 def empty_destination(spark: SparkSession) -> FolderStore:
     """A new folder on shared storage, for what a ready-made query writes."""
     return FolderStore(spark, new_folder(spark, "destination"))

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from legible.operators.display import display_table, flattened, label_sources, labels_in_place
-from legible.operators.label_index import label_index, resolve_by_link
+from legible.operators.label_index import label_index, labels_by_link
 from legible.operators.lists import resolve_list
 from legible.operators.routes import Hop, Route, follow_records, label_lookup
 from legible.operators.versions import current_rows, newer_rows, require_unique_ids
@@ -142,7 +142,7 @@ def test_links_choose_the_table_row_by_row(spark, tables):
     hops = {name: (Hop(name, "name"),) for name in ("person", "team")}
     things = [("person", "p1"), ("team", "g1"), ("team", "p1"), ("site", "p1"), ("team", None)]
     rated = frame(spark, f"sys_id int, thing {REF}", *enumerate(ref(*thing) for thing in things))
-    resolved = resolve_by_link(rated, "thing", label_index(spark, tables, hops))
+    resolved = labels_by_link(rated, "thing", label_index(spark, tables, hops))
     assert rows(resolved, "sys_id", "status", "label") == expect(
         (0, "found", "Ash"),
         (1, "found", "Night shift"),

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from legible.operators import skew
-from legible.operators.lookups import look_up
+from legible.operators.lookups import look_up, look_up_copies
 from legible.operators.skew import Salting
 from tests.examples import expect, frame, physical_plan, rows, session_setting
 
@@ -101,3 +101,24 @@ def test_identical_rows_with_a_hot_key_are_spread_over_tasks(spark, at_scale, fi
     sizes = Counter(row.task for row in tasks)
     assert sizes.total() == 8_000
     assert max(sizes.values()) < 2_000
+
+
+def test_crowded_targets_give_the_rows_of_left_joins(spark, at_scale):
+    base = [("a", "a"), ("a", "b"), ("b", None), (None, "gone"), ("gone", "a")]
+    first = [("a", "p"), ("a", "p"), ("a", None), ("a", "q"), ("b", "p"), *[(None, "p")] * 3]
+    second = [("p", "1"), ("p", "2"), ("p", "2"), ("q", "3")]
+    one, two = (frame(spark, "key string, value string", *pairs) for pairs in (first, second))
+    routes = {"x": [one], "y": [one, two]}
+    result = look_up_copies(frame(spark, "x string, y string", *base), routes)
+    expected = (product(matches(x, [first]), matches(y, [first, second])) for x, y in base)
+    assert rows(result) == Counter(chain.from_iterable(expected))
+
+
+def test_the_copies_of_one_target_record_are_spread_over_tasks(spark, at_scale):
+    base = spark.range(100).selectExpr("string(id) AS x")
+    names = spark.range(8_000, numPartitions=32).selectExpr("if(id % 2 = 0, '0', string(id))", "id")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        result = look_up_copies(base, {"x": [names]})
+        sizes = Counter(result.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 4_099
+    assert max(sizes.values()) < 1_500

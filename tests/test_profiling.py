@@ -1,8 +1,9 @@
 import pytest
 
+from legible.operators import links
 from legible.operators.cells import struct_fields
 from legible.operators.routes import Route
-from legible.profiling import columns, keys, links
+from legible.profiling import columns, keys
 from tests.examples import REF, Declared, expect, frame, metadata, physical_plan, ref, rows
 
 PLAN = {name: [Route.direct("owner", "person", "name")] for name in ("ticket", "empty")}

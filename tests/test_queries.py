@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on a whole export."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from legible.cli import ready_made_queries
@@ -19,9 +21,18 @@ APPROXIMATE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, export):
+    """The selected queries, run side by side: on so little data they mostly wait for planning."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, export) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in APPROXIMATE])
-def test_query_matches_its_statement(spark, export, name):
-    result = QUERIES[name](spark, export)
+def test_query_matches_its_statement(results, export, name):
+    result = results[name].result()
     plan = physical_plan(result)
     for slow_operator in ("Python", "CartesianProduct", "NestedLoopJoin"):
         assert slow_operator not in plan
