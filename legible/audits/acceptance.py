@@ -15,7 +15,6 @@ from legible.operators.versions import current_rows
 from legible.plans.mapping import MAPPING_COLUMNS, stored_columns
 from legible.plans.metadata import Metadata
 from legible.settings import Settings
-from legible.sources.scratch import checkpoint
 
 
 class Acceptance:
@@ -165,7 +164,7 @@ class Acceptance:
             return literal_frame(self.spark, [], "table_name string, field string")
         declarations = Metadata.read(self.stored).declarations(self.settings.base_tables)
         fields = declarations.where("has_target").selectExpr("table_name", "element AS field")
-        return checkpoint(fields.distinct())
+        return fields.distinct()
 
 
 def _verdict(audit: str, checks: DataFrame) -> DataFrame:

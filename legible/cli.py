@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def job(name: str, purpose: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
-        command.add_argument("--settings", required=True, help="a TOML file")
+        command.add_argument("--settings", required=True, type=_settings, help="a TOML file")
         command.add_argument("--destination", required=True, help=_LOCATION)
         command.set_defaults(run=run)
         return command
@@ -80,6 +80,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_toml(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _store(spark: SparkSession, location: str) -> TableStore:
     kind, _, rest = location.partition(":")
     if kind == "catalog":
@@ -88,9 +95,9 @@ def _store(spark: SparkSession, location: str) -> TableStore:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    settings, spark = Settings.from_toml(options.settings), start_session()
+    spark = start_session()
     source = _store(spark, options.source) if options.source else None
-    job = Refresh(source, _store(spark, options.destination), settings)
+    job = Refresh(source, _store(spark, options.destination), options.settings)
     if options.command == "resume":
         job.resume()
     elif options.command == "extend":
@@ -102,9 +109,9 @@ def _refresh(options: argparse.Namespace) -> int:
 
 
 def _validate(options: argparse.Namespace) -> int:
-    settings, spark = Settings.from_toml(options.settings), start_session()
+    spark = start_session()
     stored = _store(spark, options.destination).tables()
-    verdicts = as_literal(Acceptance(spark, stored, settings).verdicts())
+    verdicts = as_literal(Acceptance(spark, stored, options.settings).verdicts())
     verdicts.show(truncate=False)
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 

@@ -28,9 +28,9 @@ def is_in(name: str, values: Iterable[str]) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct lower-case runs of letters and digits in a text. A null text has none."""
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
+    """The distinct runs of letters and digits in a text, case-folded. A null text has none."""
+    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def percentage(part: str, whole: str) -> Column:

@@ -44,7 +44,9 @@ class Journal:
         self._destination = destination
         self._last: dict[str, Entry] = {}
         if JOURNAL in destination.names():
-            newest = latest(destination.read(JOURNAL), ["stage"], "number").select(*Entry._fields)
+            # A killed run's last entry can surface later, with a number that is taken by then.
+            entries = destination.read(JOURNAL).withColumn("turn", F.struct("run", "number"))
+            newest = latest(entries, ["stage"], "turn").select(*Entry._fields)
             self._last = {row.stage: Entry(*row) for row in newest.collect()}
         self._run = max((entry.run for entry in self._last.values()), default=0) + 1
 

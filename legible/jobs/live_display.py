@@ -59,12 +59,11 @@ class LiveDisplay:
         if self.name in targets:
             changed[self.name] = fresh
 
-        rows = self._labelled(fresh, targets)
-        stale = literal_frame(self.table.spark, [], _NO_CHANGES)
+        rewritten, stale = [fresh], literal_frame(self.table.spark, [], _NO_CHANGES)
         if stored is not None and changed.keys() & targets.keys():
             stale = materialize(self._stale(others, targets, changed))
-            rows = rows.unionByName(self._corrected(stored, stale, targets))
-        self.table.upsert(rows)
+            rewritten.append(_listed_rows(stored, stale))
+        self.table.upsert(self._labelled(rewritten, targets))
         return stale
 
     def stale_labels(self, targets: Tables) -> DataFrame:
@@ -78,7 +77,8 @@ class LiveDisplay:
     def correct(self, stale: DataFrame, targets: Tables) -> None:
         """Rewrite the records that ``stale_labels`` listed, and no others."""
         stored = self.table.read()
-        self.table.upsert(self._corrected(stored, stale, self._with_itself(targets, stored)))
+        targets = self._with_itself(targets, stored)
+        self.table.upsert(self._labelled([_listed_rows(stored, stale)], targets))
 
     def _keyed(self, raw: DataFrame) -> DataFrame:
         """Raw rows in the stored layout, with their labels still empty."""
@@ -93,23 +93,22 @@ class LiveDisplay:
             needed[self.name] = union_all(part.select(ID, *read) for part in own_rows)
         return needed
 
-    def _labelled(self, rows: DataFrame, targets: Tables) -> DataFrame:
-        keyed = rows.withColumns({r.field: column(_key(r.field)) for r in self.routes})
-        return follow_keys(keyed, {r.field: r for r in self.routes}, targets)
-
-    def _corrected(self, stored: DataFrame, stale: DataFrame, targets: Tables) -> DataFrame:
-        return self._labelled(stored.join(stale.select(ID), ID, "left_semi"), targets)
+    def _labelled(self, parts: Sequence[DataFrame], targets: Tables) -> DataFrame:
+        keys = {route.field: column(_key(route.field)) for route in self.routes}
+        keyed = union_all(part.withColumns(keys) for part in parts)
+        return follow_keys(keyed, {route.field: route for route in self.routes}, targets)
 
     def _stale(self, stored: DataFrame, targets: Tables, changed: Tables | None) -> DataFrame:
         """Check the labels whose key is among the ``changed`` rows; without those, all labels."""
         checked = []
         for hop in dict.fromkeys(route.hops[0] for route in self.routes):
-            target = targets[hop.table]
+            labels = label_lookup(targets[hop.table], hop.column, current=True)
             if changed is not None:
                 if hop.table not in changed:
                     continue
-                target = target.join(changed[hop.table].select(ID).distinct(), ID, "left_semi")
-            labels = label_lookup(target, hop.column, current=True)
+                # Stored, so that Spark sees how few they are and leaves the table where it lies.
+                ids = changed[hop.table].selectExpr(f"{ID} AS ref_key").distinct()
+                labels = materialize(labels.join(ids, "ref_key", "left_semi"))
             cells = (_cell(route.field) for route in self.routes if route.hops[0] == hop)
             shown = stored.select(ID, F.inline(F.array(*cells))).where("ref_key IS NOT NULL")
             found = look_up(
@@ -132,6 +131,11 @@ def propagate_labels(display: LiveDisplay, targets: Tables, logs: TableStore) ->
     return changes
 
 
+def _listed_rows(stored: DataFrame, stale: DataFrame) -> DataFrame:
+    """The records that have a stale label, stored apart so that Spark sees how few they are."""
+    return materialize(stored.join(stale.select(ID), ID, "left_semi"))
+
+
 def _key(field: str) -> str:
     return f"{field}_key"
 

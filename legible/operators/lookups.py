@@ -7,8 +7,9 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
 * A lookup that fits Spark's broadcast threshold is joined in place, without any shuffle.
 * A single large lookup is joined on its key, with null and hot keys salted.
 * Several large lookups are joined to the distinct combinations of keys, which are narrow, so the
-  wide rows are shuffled once however many fields there are. A small frame goes this way too:
-  Spark then sends its keys to the large lookups, which are not shuffled at all.
+  wide rows are shuffled once however many fields there are.
+* A small frame, such as a batch of a stream, first cuts large lookups down to the rows that it
+  asks for. They are then scanned but not shuffled.
 
 ``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
 """
@@ -23,77 +24,93 @@ from legible.functions.text import column, quoted
 from legible.operators.skew import Salting
 from legible.sources.scratch import materialize
 
+Routes = Mapping[str, Sequence[DataFrame]]
+"""For each column, one or more lookups. A lookup has two columns, a key and a value, and each
+value is the key into the next lookup. Columns that share a lookup should be given one object."""
+
 _COMBINATION = "__combination"
 _SALT = "__salt"
 
 
-def look_up(
-    frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]], keys_from: DataFrame | None = None
-) -> DataFrame:
+def look_up(frame: DataFrame, routes: Routes, keys_from: DataFrame | None = None) -> DataFrame:
     """Replace the keys in some columns of ``frame`` by the values they lead to.
 
+    As with left joins, no row is lost, a null or unmatched key gives null, and a key that a
+    lookup holds several times gives one row for each. With a large lookup this runs jobs before
+    it returns.
+
     Args:
-        frame: Keeps its columns, their order and all its rows.
-        routes: For each column to replace, one or more lookups. A lookup has two columns, a key
-            and a value, and each value is the key into the next lookup.
         keys_from: Large lookups need a first pass over the keys. If ``frame`` is costly, this is
             a cheaper one to take them from, whose rows include all rows of ``frame``.
-
-    As with left joins, a null or unmatched key gives null, and a key that a lookup holds several
-    times gives one row for each. With a large lookup this runs jobs before it returns.
     """
-    lookups = {id(lookup): lookup for route in routes.values() for lookup in route}
-    small = {key for key, lookup in lookups.items() if fits_broadcast(lookup)}
-    large = {
-        name: _as_one_lookup(route)
-        for name, route in routes.items()
-        if not small.issuperset(map(id, route))
-    }
-    values = {name: f"__value_{number}" for number, name in enumerate(routes)}
-
-    joined = frame
-    if large:
-        keys = (frame if keys_from is None else keys_from).select(*map(quoted, large))
-        join = _join_salted if len(large) == 1 and not fits_broadcast(keys) else _join_combined
-        joined = join(frame, keys, large, values)
-    for name, route in routes.items():
-        if name not in large:
-            joined = _join_small(joined, name, route, values[name])
-    return joined.selectExpr(
-        *(f"{quoted(values.get(name, name))} AS {quoted(name)}" for name in frame.columns)
-    )
+    keys = frame if keys_from is None else keys_from
+    return _join(frame, keys, _narrowed(keys, routes))
 
 
-def look_up_copies(frame: DataFrame, routes: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+def look_up_copies(frame: DataFrame, routes: Routes) -> DataFrame:
     """``look_up`` for raw targets, in which copies of one record can be much of the table.
 
     Every reference to such a record becomes as many rows, and a plain join would have one task
     write them all. Fields whose large lookups have such keys are resolved apart, hop by hop.
     """
-    lookups = {id(lookup): lookup for route in routes.values() for lookup in route}
-    large = (key for key, lookup in lookups.items() if not fits_broadcast(lookup))
-
-    def measure(key: int) -> Salting:
-        return Salting.measure(lookups[key], lookups[key].columns[:1])
-
-    measured = in_parallel(frame.sparkSession, measure, large)
-    crowded = {key: salting for key, salting in measured.items() if salting.hot_hashes}
-    apart = [name for name, route in routes.items() if crowded.keys() & map(id, route)]
+    routes = _narrowed(frame, routes)
+    large = (lookup for route in routes.values() for lookup in route if not fits_broadcast(lookup))
+    measured = in_parallel(
+        frame.sparkSession, lambda lookup: Salting.measure(lookup, lookup.columns[:1]), large
+    )
+    crowded = {lookup: salting for lookup, salting in measured.items() if salting.hot_hashes}
+    apart = [name for name, route in routes.items() if crowded.keys() & route]
 
-    frame = look_up(frame, {name: route for name, route in routes.items() if name not in apart})
+    frame = _join(frame, frame, {name: routes[name] for name in routes if name not in apart})
     for name in apart:
         for lookup in routes[name]:
-            if salting := crowded.get(id(lookup)):
-                frame = _join_crowded(materialize(frame), name, lookup, salting)
+            if lookup in crowded:
+                frame = _join_crowded(materialize(frame), name, lookup, crowded[lookup])
             else:
                 frame = look_up(frame, {name: [lookup]})
     return frame
 
 
+def _narrowed(frame: DataFrame, routes: Routes) -> Routes:
+    """Where the keys are few enough to broadcast, keep only the rows they match of each lookup."""
+
+    def narrow(route: tuple[DataFrame, ...]) -> list[DataFrame]:
+        names = (name for name in routes if tuple(routes[name]) == route)
+        asked = union_all(frame.select(column(name).alias("key")) for name in names)
+        narrowed = []
+        for lookup in route:
+            lookup = lookup.toDF("key", "value")
+            if not fits_broadcast(lookup) and fits_broadcast(asked):
+                lookup = materialize(lookup.join(asked.distinct(), "key", "left_semi"))
+            narrowed.append(lookup)
+            asked = lookup.selectExpr("value AS key")
+        return narrowed
+
+    large = (tuple(route) for route in routes.values() if not all(map(fits_broadcast, route)))
+    narrowed = in_parallel(frame.sparkSession, narrow, large)
+    return {name: narrowed.get(tuple(route), route) for name, route in routes.items()}
+
+
+def _join(frame: DataFrame, keys: DataFrame, routes: Routes) -> DataFrame:
+    values = {name: f"__value_{number}" for number, name in enumerate(routes)}
+    small = [name for name, route in routes.items() if all(map(fits_broadcast, route))]
+    large = {name: _as_one_lookup(route) for name, route in routes.items() if name not in small}
+
+    joined = frame
+    if large:
+        join_large = _join_salted if len(large) == 1 else _join_combined
+        joined = join_large(frame, keys.select(*map(quoted, large)), large, values)
+    for name in small:
+        joined = _join_small(joined, name, routes[name], values[name])
+    return joined.selectExpr(
+        *(f"{quoted(values.get(name, name))} AS {quoted(name)}" for name in frame.columns)
+    )
+
+
 def _as_one_lookup(route: Sequence[DataFrame]) -> DataFrame:
     """Join the narrow lookups of a route to each other, so that wide rows need only one hop."""
-    first, *rest = route
-    return look_up(first.toDF("key", "value"), {"value": rest}) if rest else first
+    first = route[0].toDF("key", "value")
+    return _join(first, first, {"value": route[1:]}) if route[1:] else first
 
 
 def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Builders for small tables. All names and ids in the tests are made up."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
@@ -140,3 +140,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes Spark shuffles while ``work`` runs."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before

@@ -1,3 +1,5 @@
+import pytest
+
 from legible.cli import main
 from legible.sources.stores import FolderStore
 from tests.examples import desk
@@ -25,3 +27,11 @@ def test_queries_are_listed_and_run_by_name(spark, export, tmp_path, capsys):
     assert "backlog_by_group: Open tickets" in capsys.readouterr().out
     assert main(["query", "backlog_by_group", export, "--output", str(tmp_path / "out")]) == 0
     assert "open_count" in spark.read.parquet(str(tmp_path / "out")).columns
+
+
+def test_bad_settings_are_a_usage_error(tmp_path, capsys):
+    settings = tmp_path / "settings.toml"
+    settings.write_text('base_tables = ["task", "task"]')
+    with pytest.raises(SystemExit, match="2"):
+        main(["refresh", "--settings", str(settings), "--destination", str(tmp_path)])
+    assert "base tables are repeated" in capsys.readouterr().err

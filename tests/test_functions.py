@@ -50,6 +50,7 @@ def test_only_ascii_white_space_is_blank(spark):
 
 def test_words_are_distinct_and_lower_case_in_any_script(spark):
     cases = {"Störung: VPN, vpn 7": ["störung", "vpn", "7"], "⚠ 障害": ["障害"], None: []}
+    cases["Straße STRASSE"] = ["strasse"]
     assert applied(spark, words(F.col("text")), cases) == cases
 
 

@@ -7,7 +7,7 @@ from legible.jobs.live_display import LiveDisplay, propagate_labels
 from legible.operators.routes import Route
 from legible.sources import keyed_table
 from legible.sources.keyed_table import KeyedTable
-from tests.examples import REF, expect, frame, ref, rows
+from tests.examples import REF, expect, frame, ref, rows, session_setting, shuffled_bytes
 
 TICKETS = f"sys_id string, sys_mod_count int, number string, parent {REF}, owner {REF}"
 PEOPLE = "sys_id string, name string"
@@ -101,3 +101,20 @@ def test_renames_and_removals_reach_the_right_rows_only(spark, open_table, desti
     assert rows(live.table.read(), "sys_id", "owner") == expect(
         *zip("01234", ["Ashley", "Ash", None, None, None])
     )
+
+
+def test_a_small_delivery_does_not_shuffle_a_large_table(spark, open_table):
+    people = {"person": frame(spark, PEOPLE, ("p", "Ash"))}
+    tickets = spark.range(50_000).selectExpr(
+        "md5(string(id)) AS sys_id",
+        "0 AS sys_mod_count",
+        "string(id) AS number",
+        "struct('' AS link, if(id = 0, 'late', md5(string(id - 1))) AS value) AS parent",
+        f"CAST(NULL AS {REF}) AS owner",
+    )
+    delivery = frame(spark, TICKETS, ticket("late", 0, "L"))
+    live = LiveDisplay("ticket", open_table(), ROUTES)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        assert shuffled_bytes(spark, lambda: live.merge(tickets, people)) > 1_000_000
+        assert shuffled_bytes(spark, lambda: live.merge(delivery, people)) < 10_000
+    assert rows(live.table.read().where("number = '0'"), "parent") == expect(("L",))

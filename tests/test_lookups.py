@@ -7,10 +7,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from legible.frames import fits_broadcast
 from legible.operators import skew
 from legible.operators.lookups import look_up, look_up_copies
 from legible.operators.skew import Salting
-from tests.examples import expect, frame, physical_plan, rows, session_setting
+from tests.examples import expect, frame, physical_plan, rows, session_setting, shuffled_bytes
 
 KEYS = st.sampled_from([None, "", "a", "A", "a ", "b", 'b","c'])
 PAIRS = st.lists(st.tuples(KEYS, KEYS), max_size=12)
@@ -83,10 +84,16 @@ def test_wide_rows_are_shuffled_once_for_many_large_lookups(spark, at_scale):
     assert len(re.findall("Exchange", above_base)) == 1
 
 
-def test_a_small_frame_does_not_shuffle_a_large_lookup(spark):
-    huge = spark.range(10**10).selectExpr("string(id)", "id")
-    plan = physical_plan(look_up(frame(spark, "x string", ("7",)), {"x": [huge]}))
-    assert re.search("BroadcastHashJoin .* Inner, BuildLeft", plan)
+def test_a_small_frame_does_not_shuffle_large_lookups(spark):
+    large = spark.range(1_500_000).selectExpr("string(id) AS key", "string(id + 1) AS value")
+    current = large.groupBy("key").agg(F.max("value"))
+    assert not fits_broadcast(large) and not fits_broadcast(current)
+
+    def resolve():
+        found = look_up_copies(frame(spark, "x string", ("7",)), {"x": [large, current]})
+        assert rows(found) == expect(("9",))
+
+    assert 0 < shuffled_bytes(spark, resolve) < 1_000
 
 
 @pytest.mark.parametrize("fields", [["x"], ["x", "y"]])
