@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legible.frames import fits_broadcast, in_parallel
+from legible.frames import fits_broadcast, in_parallel, union_all
 from legible.functions.text import column, quoted
 from legible.operators.skew import Salting
 from legible.sources.scratch import materialize
