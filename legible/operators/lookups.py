@@ -29,7 +29,6 @@ Routes = Mapping[str, Sequence[DataFrame]]
 value is the key into the next lookup. Columns that share a lookup should be given one object."""
 
 _COMBINATION = "__combination"
-_SALT = "__salt"
 
 
 def look_up(frame: DataFrame, routes: Routes, keys_from: DataFrame | None = None) -> DataFrame:
@@ -126,9 +125,7 @@ def _join_salted(
     frame: DataFrame, keys: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
 ) -> DataFrame:
     [(name, lookup)] = lookups.items()
-    salting = Salting.measure(keys, [name])
-    offered = lookup.toDF(name, values[name]).withColumn(_SALT, salting.copies(name))
-    return frame.withColumn(_SALT, salting.spread(name)).join(offered, [name, _SALT], "left")
+    return Salting.measure(keys, [name]).join(frame, lookup.toDF(name, values[name]), name, "left")
 
 
 def _join_combined(
@@ -139,18 +136,25 @@ def _join_combined(
     combinations = materialize(counted.withColumn(_COMBINATION, _combination_id(places.values())))
     salting = Salting.measure(combinations, [_COMBINATION, *places.values()], "count")
 
-    # Every join below has the same two keys on the wide side, which therefore moves only once.
-    joined = frame.withColumn(_COMBINATION, _combination_id(lookups))
-    joined = joined.withColumn(_SALT, salting.spread(_COMBINATION))
+    answers = []
     for name, lookup in lookups.items():
         asked = combinations.selectExpr(_COMBINATION, f"{places[name]} AS key")
-        asked = asked.where("key IS NOT NULL").withColumn(_SALT, salting.spread("key"))
-        offered = lookup.toDF("key", values[name]).withColumn(_SALT, salting.copies("key"))
-        answers = asked.join(offered, ["key", _SALT]).select(
-            _COMBINATION, salting.copies(_COMBINATION).alias(_SALT), values[name]
-        )
-        joined = joined.join(answers, [_COMBINATION, _SALT], "left")
-    return joined
+        found = salting.join(asked.dropna(), lookup.toDF("key", values[name]), "key", "inner")
+        answers.append(found.drop("key"))
+    identified = frame.withColumn(_COMBINATION, _combination_id(lookups))
+    return salting.join(identified, _gathered(answers), _COMBINATION, "left")
+
+
+def _gathered(answers: Sequence[DataFrame]) -> DataFrame:
+    """Join the fields' values on their combination, pairwise.
+
+    A chain of left joins would run in one stage, whose tasks then hold a sort for every field
+    and run out of memory on a table with dozens of them.
+    """
+    if len(answers) == 1:
+        return answers[0]
+    half = len(answers) // 2
+    return _gathered(answers[:half]).join(_gathered(answers[half:]), _COMBINATION, "full")
 
 
 def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, salting: Salting) -> DataFrame:
@@ -160,11 +164,9 @@ def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, salting: Salti
     hot_keys = offered.where(salting.is_hot(name)).select(column(name)).distinct().collect()
     is_hot = column(name).isin([key for (key,) in hot_keys]).eqNullSafe(True)
 
-    spread = offered.where(is_hot).withColumn(_SALT, salting.spread(name))
-    asking = frame.where(is_hot).withColumn(_SALT, salting.copies(name))
-    multiplied = asking.join(spread, [name, _SALT]).withColumn(name, F.col("__value"))
+    multiplied = salting.join(offered.where(is_hot), frame.where(is_hot), name, "inner")
     others = look_up(frame.where(~is_hot), {name: [offered.where(~is_hot)]})
-    return others.unionByName(multiplied.drop(_SALT, "__value"))
+    return others.unionByName(multiplied.drop(name).withColumnRenamed("__value", name))
 
 
 def _combination_id(keys: Iterable[str]) -> Column:

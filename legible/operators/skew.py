@@ -17,13 +17,12 @@ SALTED_KEYS = 1_000
 MIN_WAYS = 64
 """Salts are hashed to partitions, and with only a few of them some partitions would get several."""
 
+_SALT = "__salt"
+
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads hot keys over ``ways`` join partitions. It changes where rows meet, not which do.
-
-    One side of a join takes ``spread`` as an extra key and the other takes ``copies``.
-    """
+    """Spreads hot keys over ``ways`` join partitions. It changes where rows meet, not which do."""
 
     hot_hashes: tuple[int, ...]
     ways: int
@@ -49,18 +48,17 @@ class Salting:
         partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(tuple(row.hash for row in heaviest.collect()), max(partitions, MIN_WAYS))
 
-    def spread(self, key: str) -> Column:
-        """The salt for the side that has the hot keys.
+    def join(self, skewed: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+        """An 'inner' or 'left' join on ``key``, for which ``other`` repeats its hot keys' rows.
 
-        It is the number of the input partition. That parts even identical rows, and unlike a
-        random number it comes out the same when a lost task is run again.
+        The salt of a hot row is the number of its input partition. That parts even identical
+        rows, and unlike a random number it comes out the same when a lost task is run again.
         """
-        return F.when(self.is_hot(key), F.spark_partition_id() % self.ways).otherwise(0)
-
-    def copies(self, key: str) -> Column:
-        """The salt for the other side, which repeats a hot key's rows once for each salt."""
-        last = F.when(self.is_hot(key), self.ways - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last))
+        is_hot = self.is_hot(key)
+        own_salt = F.when(is_hot, F.spark_partition_id() % self.ways).otherwise(0)
+        all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.ways - 1).otherwise(0)))
+        spread, repeated = skewed.withColumn(_SALT, own_salt), other.withColumn(_SALT, all_salts)
+        return spread.join(repeated, [key, _SALT], how).drop(_SALT)
 
     def is_hot(self, key: str) -> Column:
         """Whether a key has the hash of a hot one. Never null."""

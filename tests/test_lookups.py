@@ -80,10 +80,21 @@ def test_wide_rows_are_shuffled_once_for_many_large_lookups(spark, at_scale):
     plan = physical_plan(look_up(base, dict.fromkeys(fields, [names])))
     # The wide table is the leftmost input, so everything above it is printed before it.
     above_base = plan[: plan.index("Range (0, 100")]
-    assert len(re.findall("Join", above_base)) == len(fields)
+    assert len(re.findall("Join", above_base)) == 1
     assert len(re.findall("Exchange", above_base)) == 1
 
 
+def test_dozens_of_large_lookups_fit_in_the_memory_of_a_task(spark, at_scale):
+    fields = {f"f{n}": n for n in range(30)}
+    base = spark.range(500).selectExpr(*(f"string(id + {n}) AS {f}" for f, n in fields.items()))
+    names = spark.range(500).selectExpr("string(id)", "id")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = rows(look_up(base, dict.fromkeys(fields, [names])))
+    assert found == Counter(
+        tuple(row + n if row + n < 500 else None for n in fields.values()) for row in range(500)
+    )
+
+
 def test_a_small_frame_does_not_shuffle_large_lookups(spark):
     large = spark.range(1_500_000).selectExpr("string(id) AS key", "string(id + 1) AS value")
     current = large.groupBy("key").agg(F.max("value"))
