@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.add_argument("--settings", required=True, type=_settings, help="a TOML file")
         command.add_argument("--destination", required=True, help=_LOCATION)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, source=None)
         return command
 
     refresh = job("refresh", "run all stages, or some of them", _refresh)
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     extend = job("extend", "take on base tables that were added to the settings", _refresh)
     for command in (refresh, resume, extend):
         command.add_argument("--source", help=_LOCATION)
+    job("label", "label raw tables that are in the destination already", _refresh)
     job("validate", "audit a refreshed destination; the status is 1 if an audit fails", _validate)
 
     query = commands.add_parser("query", help="run a ready-made query on an export folder")
@@ -98,12 +99,10 @@ def _refresh(options: argparse.Namespace) -> int:
     spark = start_session()
     source = _store(spark, options.source) if options.source else None
     job = Refresh(source, _store(spark, options.destination), options.settings)
-    if options.command == "resume":
-        job.resume()
-    elif options.command == "extend":
-        job.extend()
-    else:
+    if options.command == "refresh":
         job.run(options.first, options.last)
+    else:
+        {"resume": job.resume, "extend": job.extend, "label": job.run_in_place}[options.command]()
     job.report().show(_REPORT_ROWS, truncate=False)
     return 0
 

@@ -1,12 +1,12 @@
 """The whole job: from source tables to stored display tables, resumable at any stage."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.conventions import display_name
+from legible.conventions import METADATA_TABLES, display_name
 from legible.frames import literal_frame, open_tables, union_all
 from legible.functions.text import column
 from legible.jobs.journal import STAGES, Entry, Journal
@@ -18,8 +18,8 @@ from legible.sources.stores import TableSource, TableStore
 
 log = logging.getLogger(__name__)
 
-_Steps = Mapping[str, Callable[[], Iterable[str]]]
-"""For each stage, a function that runs it and names the tables that the stage now stands for."""
+_Step = Callable[[], Iterable[str]]
+"""Runs a stage, and names the tables that the stage stands for from then on."""
 
 
 class Refresh:
@@ -45,13 +45,24 @@ class Refresh:
         chosen = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
         if not chosen:
             raise ValueError(f"the stage {first!r} comes after {last!r}")
-        self._run(Journal(self.destination), chosen, _steps(self._stages()))
+        self._run(Journal(self.destination), chosen, self._stages())
+
+    def run_in_place(self) -> None:
+        """Label raw tables that a connector keeps in the destination. Nothing is copied."""
+        stages = self._stages()
+        self._run(
+            Journal(self.destination),
+            STAGES,
+            stages,
+            metadata=lambda: [name for name in METADATA_TABLES if name in stages.stored],
+            ingest=lambda: stages.listed(stages.stored),
+        )
 
     def resume(self) -> None:
         """Go on from the first stage that has not finished under these settings."""
         journal = Journal(self.destination)
         unfinished = STAGES[len(journal.finished(self.settings)) :]
-        self._run(journal, unfinished, _steps(self._stages()))
+        self._run(journal, unfinished, self._stages())
 
     def extend(self) -> None:
         """Take on the base tables that were added to the settings since the last refresh.
@@ -63,20 +74,20 @@ class Refresh:
         finished = journal.finished()
         if len(finished) < len(STAGES):
             raise RuntimeError("the last refresh has not finished; resume it first")
+        self._require_source()
         copied_before = stages.listed(stages.stored)
 
         def copy_new_tables() -> Iterable[str]:
             stages.copy_listed_tables(keep=copied_before)
             return stages.listed(stages.stored)
 
-        def store_outdated_display_tables() -> Iterable[str]:
+        def store_outdated() -> Iterable[str]:
             plan = stages.plan()
             outdated = {t: r for t, r in plan.items() if _is_outdated(t, r, stages, finished[-1])}
             stages.store_display_tables(outdated)
             return map(display_name, plan)
 
-        steps = {"ingest": copy_new_tables, "display": store_outdated_display_tables}
-        self._run(journal, STAGES[1:], {**_steps(stages), **steps})
+        self._run(journal, STAGES[1:], stages, ingest=copy_new_tables, display=store_outdated)
 
     def report(self) -> DataFrame:
         """One row for each table of the finished stages, measured as it is stored.
@@ -96,14 +107,27 @@ class Refresh:
     def _stages(self) -> Stages:
         return Stages(self.destination, self.settings, self.source)
 
-    def _run(self, journal: Journal, chosen: Sequence[str], steps: _Steps) -> None:
-        if self.source is None and {"metadata", "ingest"}.intersection(chosen):
+    def _require_source(self) -> None:
+        if self.source is None:
             raise ValueError("the metadata and ingest stages need a source")
+
+    def _run(self, journal: Journal, chosen: Sequence[str], stages: Stages, **own: _Step) -> None:
+        """Run the chosen stages and record each. ``own`` replaces the usual step of some."""
+        if {"metadata", "ingest"}.intersection(chosen).difference(own):
+            self._require_source()
+        usual = {
+            "metadata": stages.copy_metadata,
+            "manifest": stages.store_manifest,
+            "ingest": stages.copy_listed_tables,
+            "mapping": stages.store_mapping,
+            "display": stages.store_display_tables,
+        }
         if chosen:
             journal.start(chosen[0], self.settings)
         for stage in chosen:
             log.info("running the %s stage", stage)
-            journal.finish(stage, list(steps[stage]()), self.settings)
+            step = own.get(stage, usual[stage])
+            journal.finish(stage, list(step()), self.settings)
 
 
 def refresh(source: TableSource, destination: TableStore, settings: Settings) -> DataFrame:
@@ -113,16 +137,6 @@ def refresh(source: TableSource, destination: TableStore, settings: Settings) ->
     return job.report().drop("written_in")
 
 
-def _steps(stages: Stages) -> _Steps:
-    return {
-        "metadata": stages.copy_metadata,
-        "manifest": stages.store_manifest,
-        "ingest": stages.copy_listed_tables,
-        "mapping": stages.store_mapping,
-        "display": stages.store_display_tables,
-    }
-
-
 def _is_outdated(table: str, routes: Sequence[Route], stages: Stages, last: Entry) -> bool:
     """Whether the display table that the ``last`` display stage left differs from the plan."""
     name, settings = display_name(table), stages.settings

@@ -140,3 +140,17 @@ def test_the_copies_of_one_target_record_are_spread_over_tasks(spark, at_scale):
         sizes = Counter(result.select(F.spark_partition_id()).collect())
     assert sizes.total() == 4_099
     assert max(sizes.values()) < 1_500
+
+
+def test_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark, at_scale):
+    base = spark.range(900).repartition(5, "id")
+    base = base.selectExpr("id", "string(id % 3) AS x", "string(id % 2) AS y")
+    names = spark.range(3).selectExpr("string(id)", "id")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        result = look_up(base, {"x": [names], "y": [names]}).rdd
+
+    # Half of the tasks finish; the rest run on shuffles that have to be computed again.
+    found = spark.sparkContext.runJob(result, list, range(4))
+    result.cleanShuffleDependencies(blocking=True)
+    found += spark.sparkContext.runJob(result, list, range(4, result.getNumPartitions()))
+    assert sorted(found) == [(n, n % 3, n % 2) for n in range(900)]

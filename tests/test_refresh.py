@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from legible.conventions import JOURNAL, MANIFEST, MAPPING
+from legible.frames import in_parallel
 from legible.jobs.journal import STAGES
 from legible.jobs.refresh import Refresh, refresh
 from legible.jobs.stages import Stages, ingestion_report
@@ -119,6 +120,15 @@ def test_an_unfinished_installation_cannot_be_extended(source, destination):
         Refresh(source, destination, DESK_SETTINGS).extend()
 
 
+def test_tables_that_a_connector_landed_are_labelled_in_place(spark, tables, destination):
+    in_parallel(spark, lambda name: destination.write(name, tables[name]), tables)
+    watched = Watched(destination)
+    job = Refresh(None, watched, DESK_SETTINGS)
+    job.run_in_place()
+    assert watched.written == {MANIFEST, MAPPING, "ticket_display", "person_display"}
+    assert rows(job.report().drop("written_in")) == REPORT
+
+
 def test_a_catalog_database_serves_as_the_destination(spark, source):
     spark.sql("CREATE DATABASE refreshed")
     assert rows(refresh(source, CatalogStore(spark, "refreshed"), DESK_SETTINGS)) == REPORT
