@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from legible.conventions import ID, MANIFEST, MAPPING, METADATA_TABLES, UPDATED, display_name
 from legible.frames import Tables, in_parallel, literal_frame, open_tables, union_all
 from legible.operators.display import display_table
-from legible.plans.discovery import ingestion_manifest, manifest_tables, stored_among
+from legible.plans.discovery import (
+    ingestion_manifest,
+    manifest_tables,
+    new_tables,
+    required_tables,
+    stored_among,
+)
 from legible.plans.mapping import display_mapping
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import Plan, field_statuses, resolvable_references, routes_of
@@ -110,6 +116,11 @@ class Stages:
         ingested = open_tables(self.destination.spark, self.ingested, names)
         return routes_of(field_statuses(references, mapping, ingested), bases)
 
+    def new_tables(self) -> DataFrame:
+        """The required tables that the stored manifest, if there is one, doesn't list yet."""
+        required = required_tables(self._metadata(), self.settings)
+        return new_tables(required, self.stored.get(MANIFEST))
+
     def listed(self, tables: Collection[str]) -> list[str]:
         """Those of ``tables`` that the stored manifest lists."""
         return stored_among(manifest_tables(self.stored[MANIFEST]), tables)

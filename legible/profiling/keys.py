@@ -77,10 +77,11 @@ def most_referenced(spark: SparkSession, tables: Tables, plan: Plan, top: int =
     """
     ranking = Window.partitionBy("target_table").orderBy(F.desc("reference_count"), "ref_key")
     return (
-        _key_usage(spark, tables, plan)
+        reference_cells(spark, tables, planned_fields(plan), current=True)
+        .transform(with_targets, plan)
         .groupBy(*_RECORD)
         .agg(
-            F.sum("uses").alias("reference_count"),
+            F.count("*").alias("reference_count"),
             F.count_distinct("table_name").alias("table_count"),
         )
         .join(_target_labels(spark, tables, plan), _RECORD)
