@@ -7,7 +7,7 @@ rather than to executor memory or disks, so that losing an executor loses none o
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,10 +49,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a true size for choosing joins, and its columns can be
     read one by one.
     """
-    spark = frame.sparkSession
-    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, _new_table_path(frame.sparkSession))
 
 
 def materialize_counting(frame: DataFrame, **counts: str) -> tuple[DataFrame, dict[str, int]]:
@@ -76,3 +73,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folder.reset(token)
         folder.discard()
+
+
+def without_intermediates(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a job, and discard the tables that it wrote on the way."""
+    path = _new_table_path(spark)
+    with temporary_tables(spark):
+        return _stored(job(), path)
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
