@@ -1,9 +1,10 @@
 """What all operators mean by a document and a word, and DataFrame helpers that they share."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -11,6 +12,11 @@ BLANK = r"[\x20\x09-\x0D]"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+BITMAP_WORDS = 1 << 20
+"""A bitmap of keys is broadcast as at most so many rows of two longs."""
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text() -> Column:
     """A document's text, where null counts as empty."""
@@ -58,3 +64,32 @@ def with_group_totals(
         {name: function(F.col(name)).over(group) for name, (function, _) in totals.items()}
     )
     return salted.join(parts, [*keys, "__salt"]).drop("__salt")
+
+
+def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a column that is true for all rows whose keys a member has, and for a few others.
+
+    The members are broadcast as a bitmap of fixed size, so the rows are not shuffled. The more
+    members there are, the more other rows are flagged with them; no member's row is ever missed.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_WORDS * 64))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = members.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    looked_up = rows.withColumn("__word", word).join(F.broadcast(bitmap), "__word", "left")
+    is_set = F.coalesce("__bits", F.lit(0)).bitwiseAND(bit) != 0
+    return looked_up.withColumn(flag, is_set).drop("__word", "__bits")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not when the JVM next collects garbage.
+
+    This suits jobs whose steps each end in a written table: their disk needs no longer add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -16,14 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legible.llm.corpus import BLANK, whole_text, with_group_totals
+from legible.llm.corpus import BLANK, flag_members, whole_text, with_group_totals
 from legible.sources.scratch import materialize
 
 PREFIX_CHARS = 64
 
-BITMAP_WORDS = 1 << 20
-"""A bitmap is broadcast as at most so many rows of two longs."""
-
 
 def normalised(text: Column) -> Column:
     """The text with one space for each run of white space. Single spaces are not even matched."""
@@ -86,11 +83,5 @@ def _refine(docs: DataFrame, row: Column) -> DataFrame:
 
 def _flag_shared(rows: DataFrame, population: DataFrame, *keys: str) -> DataFrame:
     """Add ``survives``, which is true at least where two rows of the population have the keys."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_WORDS * 64))
-    word = F.shiftright(slot, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     shared = population.groupBy(*keys).count().where("count > 1")
-    bitmap = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    looked_up = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    survives = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
-    return looked_up.withColumn("survives", survives).drop("word", "bits")
+    return flag_members(rows, shared, keys, "survives")

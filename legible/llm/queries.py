@@ -1,14 +1,20 @@
 """The operators with their production settings, applied to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legible.llm import chat, exact_dedup, packing, quality, sentence_pieces, token_files
+from legible.llm import chat, exact_dedup, jaccard, packing, quality, sentence_pieces, token_files
 from legible.llm.corpus import whole_text
+from legible.llm.ngram_fitting import fit_language_model
+from legible.llm.pii.patterns import PATTERN_KINDS
+from legible.llm.pii.scanning import find_spans
+from legible.llm.shingles import Similarity
 from legible.llm.tokenizing import DocumentTokenizer, vocabulary_file
+from legible.llm.toxicity import fit_toxicity
 from legible.sources.scratch import materialize, new_folder
 
 SEQUENCE_TOKENS = 4096
+TOXIC_FROM = 0.7
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +22,12 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     return chat.format_conversations(_table(spark, folder, "conversations"))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: those linked at 0.85 on four-word shingles."""
+    similarity = Similarity(words=4, threshold=0.85)
+    return jaccard.similar_groups(_table(spark, folder, "documents"), similarity)
+
+
 def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     model = vocabulary_file("piece_bpe_32k.model")
@@ -58,6 +70,44 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the standard forms."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(standard, lambda span: span.kind == kind)).cast("long")
+
+    standard = F.filter("spans", lambda span: span.by_pattern)
+    return find_spans(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(standard), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    docs, held_out = _table(spark, folder, "documents"), _is_held_out(one_in=3)
+    model = fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of four fifths of the documents."""
+    docs, held_out = _table(spark, folder, "documents"), _is_held_out(one_in=5)
+    model = fit_language_model(docs.where(~held_out), new_folder(spark, "language-model"))
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score"),
+    )
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of some documents, with a checksum instead of its ids."""
     tokenizer = DocumentTokenizer(vocabulary_file("word_bpe_49k.json"), end_id=1)
@@ -66,5 +116,10 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def _is_held_out(one_in: int) -> Column:
+    """A split that depends only on the id. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -159,18 +159,16 @@ class PieceCodec:
     def decode(self, ids: Ragged) -> pa.Array:
         if ((ids.values < 0) | (ids.values >= len(self._surfaces))).any():
             raise ValueError("an id lies outside the vocabulary")
-        ids = ids.where((self._surfaces.lengths > 0)[ids.values])
-        texts = self._surfaces.take(ids.values).joined(ids.offsets).as_binary()
-        filled = ids.lengths > 0
-        led_by_space = np.zeros(len(ids), bool)
-        led_by_space[filled] = self._opens_word[ids.values[ids.offsets[:-1][filled]]]
-        texts = pc.if_else(led_by_space, pc.binary_replace_slice(texts, 0, 1, b""), texts)
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            # As in the library, each byte that is not part of a character becomes U+FFFD.
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([text.translate(_STRAY_BYTES) for text in escaped])
+        is_visible = (self._surfaces.lengths > 0)[ids.values]
+        # Bytes form no character across a control id, so the runs between those are checked apart.
+        bounds = np.union1d(ids.offsets, np.flatnonzero(~is_visible))
+        runs = _as_strings(self._surfaces.take(ids.values).joined(bounds).as_binary())
+        texts = pc.binary_join(Ragged(runs, np.searchsorted(bounds, ids.offsets)).as_lists(), "")
+        visible = ids.where(is_visible)
+        led_by_space = visible.lengths > 0
+        firsts = visible.values[visible.offsets[:-1][led_by_space]]
+        led_by_space[led_by_space.copy()] = self._opens_word[firsts]
+        return pc.if_else(led_by_space, pc.utf8_replace_slice(texts, 0, 1, ""), texts)
 
     def _ids_of(self, segment: str) -> list[int]:
         ids = []
@@ -188,6 +186,15 @@ class PieceCodec:
         return "".join(blank for blank in ASCII_BLANKS if blank not in inner)
 
 
+def _as_strings(runs: pa.Array) -> pa.Array:
+    """As in the library, each byte that is not part of a character becomes U+FFFD."""
+    try:
+        return runs.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (run.decode(errors="surrogateescape") for run in runs.to_pylist())
+        return pa.array([run.translate(_STRAY_BYTES) for run in escaped])
+
+
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)

@@ -20,6 +20,8 @@ SLICE_SIZE = 2 << 20
 Columns = Sequence[pa.Array | np.ndarray | list]
 """Some rows of a result, as one array for each column of its schema."""
 
+Schema = str | StructType
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into slices in which ``column`` has about ``SLICE_SIZE``."""
@@ -33,7 +35,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: Schema
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows."""
     as_batch = _prepare(rows, schema)
@@ -41,14 +43,14 @@ def map_partitions(
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, column: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: Schema, column: str = "text"
 ) -> DataFrame:
     """Turn each slice of the rows into rows of the result."""
     return map_partitions(rows, lambda batches: map(work, slices(batches, column)), schema)
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str | StructType
+    rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: Schema
 ) -> DataFrame:
     """Turn each group into rows of the result. The caller has to bound the groups' size."""
     as_batch = _prepare(rows, schema)
@@ -62,7 +64,7 @@ def map_group_pairs(
     right: DataFrame,
     key: str,
     work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
-    schema: str,
+    schema: Schema,
 ) -> DataFrame:
     """Like ``map_groups``, for the groups of two frames that have the same key."""
     as_batch = _prepare(left, schema)
@@ -72,7 +74,7 @@ def map_group_pairs(
     )
 
 
-def _prepare(rows: DataFrame, schema: str | StructType) -> Callable[[Columns], pa.RecordBatch]:
+def _prepare(rows: DataFrame, schema: Schema) -> Callable[[Columns], pa.RecordBatch]:
     """Let workers import this package from a checkout too, and say how they build a batch."""
     environment = rows.sparkSession.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
