@@ -77,14 +77,14 @@ class Ragged:
         values = np.insert(self.values, self.offsets[1:], value)
         return Ragged(values, self.offsets + np.arange(len(self.offsets)))
 
-    def distinct(self) -> "Ragged":
-        """Each row as a sorted set."""
+    def counted(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often each of its values was in the row."""
         ordered = self.holding(self.values.copy())
         for row in ordered:
             row.sort()
         first = starts_of_runs(ordered.values)
         first[self.offsets[:-1][self.lengths > 0]] = True
-        return ordered.where(first)
+        return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
 
     def sums(self) -> np.ndarray:
         """The sum of each row. Values may be vectors, and booleans are counted."""

@@ -95,7 +95,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
         rolled += padded.values[step : step + len(rolled)]
     lengths = indices.lengths
     starts = ranges(padded.offsets[:-1], np.maximum(lengths - width + 1, lengths > 0))
-    return starts.holding(mixed(rolled[starts.values])).distinct()
+    return starts.holding(mixed(rolled[starts.values])).counted()[0]
 
 
 def cheapest_matches(partners: np.ndarray, probe_length: int) -> int:

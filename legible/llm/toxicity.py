@@ -1,14 +1,15 @@
 """A toxicity classifier: a factorization machine over hashed terms.
 
-Terms are the words of a text, in lower case and without punctuation, and their stems. Those that
-differ between the classes by more than chance become features. The machine weighs each of them
-and each pair, so that an insult next to the mention of a group can count when neither does alone.
-It is trained on shards of the examples side by side, whose parameters are then averaged.
+Terms are the words of a text, in lower case and without punctuation, and their stems. A term that
+recurs all through a text counts again as a term of its own. Those that differ between the classes
+by more than chance become features. The machine weighs each of them and each pair, so that an
+insult with the mention of a group can count when neither does alone. It is trained on shards of
+the examples side by side, whose parameters are then averaged.
 
 Only the text is an input, and all of it is read. A null text counts as empty and gets the score
 of a text without features. Every row is scored, also if it is repeated or has a null id. Rows with
 a null id or label teach nothing, and without examples all scores are 0.5. An id or a text with
-several labels counts once, as toxic if one says so. Other columns are ignored.
+several labels is toxic if one says so. Other columns are ignored.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from legible.llm import factorization
 from legible.llm.corpus import ids_and_texts, parts_for, releasing_shuffles
-from legible.llm.ragged import Ragged
+from legible.llm.ragged import Ragged, ranges
 from legible.llm.tasks import Columns, map_groups, map_slices
 from legible.llm.words import hashes_of, split_words
 from legible.sources.scratch import materialize, materialize_counting, temporary_tables
@@ -36,7 +37,10 @@ MIN_EVIDENCE = 10.8
 """The G-statistic that a term needs. Chance gives one term in a thousand as much."""
 
 FACTORS = 8
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
+
+RECURRING_EVERY = 500
+"""A term recurs if it comes at least twice, and at least once in so many words."""
 
 _EXAMPLES_PER_SHARD = 16_000
 _MIXINGS = 3
@@ -54,8 +58,9 @@ class ToxicityModel:
         """``doc_id`` and ``score``, the probability that the text is toxic. Nothing is shuffled."""
 
         def score_slice(rows: pa.RecordBatch) -> Columns:
-            terms, words = _terms_by_word(rows["text"])
-            features = _spread(_features_among(terms, self.terms), words)
+            by_word, words = _terms_by_word(rows["text"])
+            by_word = by_word.where(_is_in(by_word.values, self.terms & ~1))
+            features = _features_among(_terms_of_texts(by_word, words), self.terms)
             return [rows["doc_id"], factorization.probabilities(self.parameters, features)]
 
         return map_slices(ids_and_texts(docs), score_slice, "doc_id long, score double")
@@ -97,7 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
     def hash_terms(rows: pa.RecordBatch) -> Columns:
-        terms = _spread(*_terms_by_word(rows["text"]))
+        terms = _terms_of_texts(*_terms_by_word(rows["text"]))
         return [rows["fingerprint"], rows["toxic"], terms.as_lists()]
 
     labelled = texts.join(F.broadcast(materialize(originals)), ["doc_id", "fingerprint"])
@@ -159,20 +164,28 @@ def _mix(shards: DataFrame, parameters: np.ndarray, total: int, seed: int) -> np
 
 
 def _terms_by_word(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """The two hashed terms of each distinct word, and each text as indices of those words."""
+    """The terms of each distinct word, as even hashes, and each text as indices of those words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     words, indices = split_words(plain)
-    stems = [word[:STEM_BYTES] + b"-" if len(word) > STEM_BYTES else word for word in words]
-    terms = np.column_stack([hashes_of(words), hashes_of(stems)]).astype(np.int32)
-    return Ragged(terms.ravel(), np.arange(0, terms.size + 1, 2)), indices
+    stems = (hashes_of([word[:size] + b"-" for word in words]) for size in STEM_BYTES)
+    terms = np.column_stack([hashes_of(words), *stems]).astype(np.int32) & ~1
+    is_term = np.fromiter(map(len, words), np.int64)[:, None] > (0, *STEM_BYTES)
+    return Ragged.of_lengths(terms[is_term], is_term.sum(axis=1)), indices
+
+
+def _terms_of_texts(by_word: Ragged, texts: Ragged) -> Ragged:
+    """The distinct terms of each text. One that recurs is followed by the next, odd, number."""
+    terms, counts = by_word.take(texts.values).joined(texts.offsets).counted()
+    recurs = (counts > 1) & (counts * RECURRING_EVERY >= texts.lengths[terms.owners()])
+    forms = ranges(terms.values, 1 + recurs).joined(terms.offsets)
+    return forms.holding(forms.values.astype(np.int32))
 
 
 def _features_among(hashed: Ragged, terms: np.ndarray) -> Ragged:
     """Keep the hashed terms that are features, as their numbers."""
-    kept = hashed.where(pc.is_in(hashed.values, pa.array(terms)).to_numpy(zero_copy_only=False))
+    kept = hashed.where(_is_in(hashed.values, terms))
     return kept.holding(np.searchsorted(terms, kept.values).astype(np.int32))
 
 
-def _spread(by_word: Ragged, texts: Ragged) -> Ragged:
-    """For each text, the distinct values of its words."""
-    return by_word.take(texts.values).joined(texts.offsets).distinct()
+def _is_in(values: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return pc.is_in(values, pa.array(terms)).to_numpy(zero_copy_only=False)
