@@ -16,7 +16,7 @@ The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from legible.sources.scratch import materialize
@@ -67,7 +67,7 @@ def _clean_turns(logged: DataFrame, turns_per_part: int) -> DataFrame:
         text.alias("text"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
     ).withColumn("range", F.expr(f"turn DIV {turns_per_part}"))
-    last_ranges = turns.groupBy("conversation").agg(F.coalesce(F.max("range"), F.lit(0)).alias("range"))
+    last_ranges = turns.groupBy("conversation").agg(F.expr("coalesce(max(range), 0) AS range"))
     unnumbered = turns.where("turn IS NULL").drop("range").join(last_ranges, "conversation")
     return turns.where("turn IS NOT NULL").unionByName(
         unnumbered.withColumn("turn", F.lit(_LAST_TURN))
@@ -110,7 +110,7 @@ def _accumulate(
     return turns.join(carried, _PART).withColumns(running).select(*turns.columns)
 
 
-def _turns_so_far():
+def _turns_so_far() -> WindowSpec:
     in_order = Window.partitionBy(*_PART).orderBy("turn", "digest")
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

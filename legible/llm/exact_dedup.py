@@ -28,7 +28,7 @@ def normalised(text: Column) -> Column:
 
 
 def mark_copies(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``carry`` columns."""
+    """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``carry`` columns."""
     rows = materialize(_refine(docs, F.struct("doc_id", *carry)))
     alone = rows.where("full_hash IS NULL").withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}

@@ -46,7 +46,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     ``component_id`` is the smallest ``doc_id`` that can be reached through similar documents.
     """
-    return _groups(docs, similarity).select("doc_id", "n_shingles", "component_id", "component_size")
+    return _groups(docs, similarity).drop("text_hash", "is_first")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,8 +93,11 @@ def _name_groups(profiles: DataFrame, originals: DataFrame, components: DataFram
         placed, ["root"], "node", first=(F.min, rank), component_size=(F.sum, F.lit(1))
     )
     return named.select(
-        *("doc_id", "text_hash", "n_shingles", "component_size"),
+        "doc_id",
+        "text_hash",
+        "n_shingles",
         F.col("first.doc_id").alias("component_id"),
+        "component_size",
         (F.col("first.node") == F.col("node")).alias("is_first"),
     )
 

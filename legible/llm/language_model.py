@@ -169,14 +169,10 @@ class LanguageModel:
             yield [rows["doc_ids"].flatten(), rows["text_hashes"].flatten(), steps]
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(keys: np.ndarray | Column, shards: int) -> np.ndarray | Column:
     """The shard of each n-gram, which its first two words decide."""
-    return (keys >> ID_BITS) % _SHARDING_PRIME * _SHARDING_FACTOR % _SHARDING_PRIME % shards
-
-
-def shard_column(key: Column, shards: int) -> Column:
-    """``shard_of`` as an expression."""
-    return F.shiftright(key, ID_BITS) % _SHARDING_PRIME * _SHARDING_FACTOR % _SHARDING_PRIME % shards
+    pairs = F.shiftright(keys, ID_BITS) if isinstance(keys, Column) else keys >> ID_BITS
+    return pairs % _SHARDING_PRIME * _SHARDING_FACTOR % _SHARDING_PRIME % shards
 
 
 @lru_cache(maxsize=1)

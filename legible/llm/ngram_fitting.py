@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from legible.llm import parcels
 from legible.llm.array_files import write_arrays
 from legible.llm.corpus import parts_for, releasing_shuffles, shuffle_width, whole_text
-from legible.llm.language_model import LanguageModel, shard_column
+from legible.llm.language_model import LanguageModel, shard_of
 from legible.llm.ngram_trie import ID_BITS, NO_WORD, NgramTrie, key_of, words_of
 from legible.llm.tasks import Columns, map_groups, map_slices
 from legible.llm.vocabulary import END, RARE, count_words, most_frequent, summed
@@ -111,7 +111,7 @@ def _build_tries(ngrams: DataFrame, model: LanguageModel, discount: float) -> Da
     ending = F.shiftleft(F.col("key") % (1 << 2 * ID_BITS), ID_BITS) + NO_WORD
     suffix = F.when(F.expr(_IS_BIGRAM), F.col("key")).otherwise(ending)
     counted = ngrams.withColumn("suffix_count", F.max("count").over(Window.partitionBy(suffix)))
-    dealt = counted.withColumn("shard", shard_column(F.col("key"), model.shards))
+    dealt = counted.withColumn("shard", shard_of(F.col("key"), model.shards))
     return map_groups(dealt, "shard", build, "shard int, file string")
 
 

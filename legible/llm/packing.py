@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from legible.llm.corpus import ids_and_texts, parts_for
 from legible.llm.ragged import Ragged, ranges
@@ -53,12 +53,12 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
     columns are carried along, so leave out ``ids`` if only the plan is wanted.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     stored, counts = materialize_counting(pieces, pieces="count(*)")
     groups = parts_for(counts["pieces"], group_pieces)
 
     def place(group: pa.Table) -> Columns:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("__hash", "ascending")])
+        group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "__hash")])
         sequences, offsets = best_two_fit(group["length"].to_pylist(), capacity)
         sequence_ids = sequences * groups + group["__group"][0].as_py()
         return [*group.drop_columns(["__hash", "__group"]).columns, sequence_ids, offsets]
@@ -130,7 +130,7 @@ class _Unpacked:
         return ((self._stock & ((2 << room) - 1)) >> 1).bit_length()
 
     def best_pair(self, least: int, most: int) -> tuple[int, int] | None:
-        """Two lengths with the greatest sum in a range; the most even ones, to spare short items."""
+        """Two lengths with the greatest sum in a range; the most even, to spare short items."""
         for total in range(most, least - 1, -1):
             half = total // 2 if len(self._items[total // 2]) > 1 else (total - 1) // 2
             partners = self._stock & (self._mirrored >> (self._capacity - total))

@@ -74,11 +74,15 @@ _CHOICES = {
     "domain": ("com", "org", "net", "edu", "de", "fr", "es"),
     "phone_cue": ("Tel.", "tel:", "Phone:", "call", "fax"),
     "secret_cue": ("password", "Password", "passwd", "secret", "token", "api_key", "access_key"),
-    "title": ("Mr", "Mr.", "Mrs.", "Ms.", "Dr", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr.", "Sra."),
+    "title": ("Mr", "Mr.", "Mrs.", "Ms.", "Dr", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr."),
     "name_cue": ("Dear", "Name:", "my name is", "her name is", "his name is"),
     "street": ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave"),
     "common": ("the", "of", "and", "to", "in", "is", "at", "for", "on", "de", "la", "der", "und"),
 }
+
+# Countries, with the number of letters and digits in their account numbers.
+_IBAN_FORMS = (("DE", 0, 18), ("ES", 0, 20), ("GB", 4, 14), ("NL", 4, 10))
+
 _ALPHABETS = {
     "#": string.digits,
     "^": string.ascii_uppercase,
@@ -152,8 +156,8 @@ class _Filler(Random):
         return self._spaced_card().replace(" ", "-")
 
     def _iban(self) -> str:
-        form = self.choice(("DE" + "#" * 18, "ES" + "#" * 20, "GB^^^^" + "#" * 14, "NL^^^^" + "#" * 10))
-        country, account = form[:2], self.fill(form[2:])
+        country, letters, digits = self.choice(_IBAN_FORMS)
+        account = self.fill("^" * letters + "#" * digits)
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}"
 
     def _spaced_iban(self) -> str:

@@ -87,7 +87,7 @@ def spans_in(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
     certain = sorted(pattern_spans(text), key=lambda span: span.start)
     starts = [span.start for span in certain]
     reach = [0, *accumulate((span.end for span in certain), max)]
-    added = (span for span in model.spans(text) if span.end > reach[bisect_right(starts, span.start)])
+    added = (new for new in model.spans(text) if new.end > reach[bisect_right(starts, new.start)])
     spans = [*((*span, True) for span in certain), *((*span, False) for span in added)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

@@ -25,7 +25,7 @@ FEATURE_SLOTS = 1 << 16
 # Written so that both Python and RE2 read it alike. A match ends in the anchor.
 ANCHOR = (
     r"[0-9]+|@|[\[(]at[\])]"
-    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|Name:|name is)\.? +[^\x00-\x40\x5B-\x7F]"
+    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Dear|Name:|name is)\.? +[^\x00-\x40\x5B-\x7F]"
     r"|(?:assword|asswd|ecret|oken|_key)[\"']? *[=:] *[\"']?[A-Za-z]"
 )
 

@@ -168,7 +168,7 @@ def _repeat_words(words: Column) -> Column:
     keys = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
     suspects = _with_equals(keys, lambda key: F.shiftright(key, 32))
     repeats = _with_equals(F.transform(suspects, spelled), lambda suspect: suspect["text"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    covered = F.transform(repeats["start"], lambda at: F.sequence(at, at + WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

@@ -149,7 +149,7 @@ class PieceCodec:
         self._opens_word = np.array([piece.startswith(SPACE_SIGN) for piece in pieces])
 
         if self.encode(pa.array([_PROBE]), add_end=False)[0].tolist() != library.encode(_PROBE):
-            raise ValueError("only BPE models with byte fallback and no normalisation are supported")
+            raise ValueError("the model has to be BPE, with byte fallback and no normalisation")
 
     def encode(self, texts: pa.Array, add_end: bool) -> Ragged:
         led_by_space = pc.binary_replace_slice(texts, 0, 0, " ")

@@ -67,7 +67,8 @@ WITH RECURSIVE lowered AS (
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), numbered AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS total
     FROM (SELECT doc_id, {_WORDS} AS words FROM lowered)
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle

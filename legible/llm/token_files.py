@@ -43,7 +43,7 @@ def write_tokens(
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         partition = TaskContext.get().partitionId()
-        encoded = ((rows["doc_id"].to_pylist(), tokenizer(rows["text"])) for rows in slices(batches))
+        encoded = ((s["doc_id"].to_pylist(), tokenizer(s["text"])) for s in slices(batches))
         for number, (doc_ids, ids) in enumerate(_gather(encoded, shard_ids)):
             stem = f"tokens-{partition:08d}-{number:06d}"
             name = write_arrays(shard_folder, stem, TokenShard.arrays_of(doc_ids, ids))

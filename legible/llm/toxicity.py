@@ -86,7 +86,7 @@ def fit_toxicity(
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``(terms, toxic)`` with a ``fingerprint``, once for each distinct labelled text."""
     chosen = (
-        labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") != 0).alias("toxic"))
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) != 0 AS toxic")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
@@ -114,7 +114,7 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, min_evidence: fl
 
     def information(*counts: Column) -> Column:
         whole = sum(counts)
-        return sum(F.when(count > 0, count * F.ln(whole / count)).otherwise(0.0) for count in counts)
+        return sum(F.when(n > 0, n * F.ln(whole / n)).otherwise(0.0) for n in counts)
 
     in_toxic, in_clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     evidence = 2 * (

@@ -100,7 +100,9 @@ def test_elias_fano_is_compact():
 @pytest.mark.parametrize("options", [{}, {"discount": 0.75, "vocabulary_size": 12}], ids=str)
 def test_matches_a_plain_model_on_odd_rows(spark, tmp_path, options):
     learned = [*ODD_ROWS, *((n, prose(n, n % 40, vocabulary=8)) for n in range(100, 200))]
-    given = [*learned, *((n, prose(n, 30, vocabulary=10).upper() + " unseen") for n in range(20, 40))]
+    given = [
+        *learned, *((n, prose(n, 30, vocabulary=10).upper() + " unseen") for n in range(20, 40))
+    ]
     fit_language_model(documents(spark, learned), str(tmp_path), **options)
     scored = LanguageModel.open(spark, str(tmp_path)).score(documents(spark, given))
     PlainModel([text for _, text in learned], **options).assert_gives(scored.collect(), given)

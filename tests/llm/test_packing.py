@@ -86,7 +86,9 @@ def test_sequences_hold_every_id_of_odd_rows(spark):
         (piece.doc_id, piece.piece, bytes(row.ids[4 * piece.offset :][: 4 * piece.length]))
         for row in sequences
         for piece in row.pieces
-    ) == Counter((doc_id, piece, ids.tobytes()) for doc_id, piece, _, ids in pieces_of(ODD_ROWS, 512))
+    ) == Counter(
+        (doc_id, piece, ids.tobytes()) for doc_id, piece, _, ids in pieces_of(ODD_ROWS, 512)
+    )
     assert pack_sequences(documents(spark, []), tokenizer, 512).collect() == []
 
 

@@ -18,7 +18,9 @@ def measured(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     duplicates = len(lines) - len(set(lines))
     return doc_id, len(words), len("".join(words)), symbols, duplicates, len(covered)
@@ -58,7 +60,8 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
         "doc_id long, n_words long, failure_bits long",
         *[(1, 100, 0), (2, 10, 0b1), (3, 20, 0b101), (4, 70, 0b100), (5, 90, 1 << 7), (6, 5, 0b1)],
     )
-    for policy, kept in (quality.BASE, [1, 4, 5]), (quality.STANDARD, [1, 5]), (quality.STRICT, [1]):
+    kept_by = {quality.BASE: [1, 4, 5], quality.STANDARD: [1, 5], quality.STRICT: [1]}
+    for policy, kept in kept_by.items():
         verdicts = quality.apply_policy(entries, policy).where("kept")
         assert rows(verdicts, "doc_id", "policy") == expect(*((n, policy.version) for n in kept))
     assert rows(quality.ablations(entries).where("n_failed > 0")) == expect(
@@ -82,7 +85,8 @@ def test_keeps_good_rows_whole_and_measures_each_once(spark):
 
 def test_no_rows_give_no_rows(spark):
     nothing = documents(spark, [])
-    assert rows(quality.keep_good(nothing)) == rows(quality.ablations(quality.ledger(nothing))) == {}
+    assert rows(quality.keep_good(nothing)) == {}
+    assert rows(quality.ablations(quality.ledger(nothing))) == {}
 
 
 def test_query_matches_its_statement(spark, export):

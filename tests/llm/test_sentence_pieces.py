@@ -39,8 +39,8 @@ def codec(model):
 )
 def test_the_table_equals_merging_for_any_scores_and_ties(scores, text):
     parts = list(text)
-    while merges := [(scores[a + b], -n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-        place = -max(merges)[1]
+    while places := [n for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+        place = max(places, key=lambda n: scores[parts[n] + parts[n + 1]])
         parts[place : place + 2] = ["".join(parts[place : place + 2])]
     assert PrefixTable({"a": 0, "b": 0, **scores}).split(text) == parts
 
@@ -61,20 +61,28 @@ def test_decodes_ids_that_no_text_gives(codec, library, ids):
 
 
 def test_runs_of_spaces_whose_merges_all_tie(codec, library):
-    texts = [f"{left}{' ' * count}{right}" for count in range(70) for left, right in ("a.", "  ", " t")]
-    assert codec.encode(pa.array(texts), add_end=False).as_lists().to_pylist() == library.encode(texts)
+    texts = [
+        f"{left}{' ' * count}{right}" for count in range(70) for left, right in ("a.", "  ", " t")
+    ]
+    assert codec.encode(pa.array(texts), add_end=False).as_lists().to_pylist() == library.encode(
+        texts
+    )
 
 
 def test_odd_rows_go_there_and_back(spark, model, library):
     encoded = sentence_pieces.encode(documents(spark, ODD_ROWS), model)
-    expected = [(doc_id, tuple(library.encode(text or "", add_eos=True))) for doc_id, text in ODD_ROWS]
+    expected = [
+        (doc_id, tuple(library.encode(text or "", add_eos=True))) for doc_id, text in ODD_ROWS
+    ]
     assert Counter((row.doc_id, tuple(row.ids)) for row in encoded.collect()) == Counter(expected)
     decoded = Counter((doc_id, library.decode(list(ids))) for doc_id, ids in expected)
     assert rows(sentence_pieces.decode(encoded, model)) == decoded
 
 
 def test_null_lists_and_no_rows(spark, model, library):
-    lists = frame(spark, "doc_id long, ids array<int>", (1, None), (2, [None, *library.encode("a")]))
+    lists = frame(
+        spark, "doc_id long, ids array<int>", (1, None), (2, [None, *library.encode("a")])
+    )
     assert rows(sentence_pieces.decode(lists, model)) == expect((1, ""), (2, "a"))
     assert rows(sentence_pieces.round_trip(documents(spark, []), model)) == {}
 

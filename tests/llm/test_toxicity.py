@@ -25,11 +25,15 @@ def test_the_machine_equals_its_definition_by_pairs():
         for row in features
     ]
     given = Ragged.of_lengths(np.array([0, 2, 5, 3]), np.array([3, 0, 1]))
-    assert np.allclose(factorization.probabilities(parameters, given), 1 / (1 + np.exp(-np.array(logits))))
+    assert np.allclose(
+        factorization.probabilities(parameters, given), 1 / (1 + np.exp(-np.array(logits)))
+    )
 
 
 @pytest.mark.parametrize(("factors", "least", "most"), [(toxicity.FACTORS, 0.99, 1), (0, 0, 0.9)])
-def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, monkeypatch, factors, least, most):
+def test_pairs_are_learned_that_no_sum_of_weights_can_express(
+    spark, monkeypatch, factors, least, most
+):
     monkeypatch.setattr(toxicity, "_EXAMPLES_PER_SHARD", 500)
     # Each word insults one group, and is harmless next to the other.
     insults = ["snarp vorlanders", "glub quennish"]
@@ -57,7 +61,8 @@ def test_odd_rows_and_labels(spark):
 
 def test_without_examples_nothing_is_known(spark):
     docs = documents(spark, ODD_ROWS)
-    assert set(rows(toxicity.fit_toxicity(docs, frame(spark, LABELS)).score(docs), "score")) == {(0.5,)}
+    model = toxicity.fit_toxicity(docs, frame(spark, LABELS))
+    assert set(rows(model.score(docs), "score")) == {(0.5,)}
 
 
 def test_query_is_right_on_held_out_labels(spark, data_dir):
