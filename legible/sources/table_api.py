@@ -20,8 +20,8 @@ from legible.sources.json_lines import parse_lines
 from legible.sources.scratch import materialize_counting
 from legible.sources.stores import TableSource
 
-# Bounds that lie below and above every id.
-LOWEST_ID, HIGHEST_ID = "", "~"
+OPEN_END = ""
+"""Stands for a bound that a slice does not have, so that no id lies outside all slices."""
 
 
 class IncompleteLoadError(RuntimeError):
@@ -35,7 +35,7 @@ class ApiClient(Protocol):
         """How many records the system says that the table has."""
 
     def pages(self, table: str, low: str, high: str) -> Iterator[list[dict]]:
-        """The records with ``low <= id < high``, a page at a time."""
+        """The records with ``low <= id < high``, a page at a time. An empty bound is no bound."""
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,7 @@ class PagedClient:
 
     Attributes:
         url: The first page of a slice, with the placeholders ``{table}``, ``{low}``, ``{high}``.
+            The system has to take an empty bound as no bound.
         headers: Sent with every request, for example to authenticate; never to another host.
     """
 
@@ -55,7 +56,7 @@ class PagedClient:
     timeout_seconds: float = 120
 
     def count(self, table: str) -> int:
-        return int(self._get(self._first_page(table, LOWEST_ID, HIGHEST_ID))["total"])
+        return int(self._get(self._first_page(table, OPEN_END, OPEN_END))["total"])
 
     def pages(self, table: str, low: str, high: str) -> Iterator[list[dict]]:
         url = self._first_page(table, low, high)
@@ -84,7 +85,7 @@ class PagedClient:
 def slice_bounds(slices: int) -> list[str]:
     """Where the slices begin and end. Ids are random hex digits, so equal steps do."""
     steps = (f"{number * 0x10000 // slices:04x}" for number in range(1, slices))
-    return [LOWEST_ID, *steps, HIGHEST_ID]
+    return [OPEN_END, *steps, OPEN_END]
 
 
 class ApiSource(TableSource):
