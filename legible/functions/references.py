@@ -37,5 +37,20 @@ def linked_table(link: Column) -> Column:
 
 
 def json_key_of(field: str) -> Column:
-    """The id in a reference that arrived as JSON text. Null if the text holds none."""
-    return F.get_json_object(column(field), "$.value")
+    """The id in a reference that arrived as JSON text. Null unless the text is one JSON object.
+
+    Spark's parsers stop after the first value. So the text is parsed as the start of a list whose
+    second element, the text's own hash, is reached only if nothing stands between the two.
+    """
+    text = column(field)
+    seal = F.xxhash64(text)
+
+    def key_in(parsed: Column) -> Column:
+        value = F.try_variant_get(parsed, "$[0].value", "variant")
+        # A variant keeps all digits of a number, but not the order of an object's members.
+        is_nested = F.substring(F.to_json(value), 1, 1).isin("{", "[")
+        key = F.when(is_nested, F.get_json_object(text, "$.value")).otherwise(value.cast("string"))
+        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, key)
+
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.transform(F.array(F.try_parse_json(sealed)), key_in)[0]

@@ -34,7 +34,15 @@ def test_json_key_is_the_top_level_value_or_null(spark):
         '{"Value":"g"}': None,
         '{"x":{"value":"g"}}': None,
         '[{"value":"g"}]': None,
-        # Cut off on purpose.
+        '{"value":{"b":1,"a":"x"}}': '{"b":1,"a":"x"}',
+        '{"value":12345678901234567890.12345}': "12345678901234567890.12345",
+        '{"value":true}': "true",
+        '{"value":"[a"}': "[a",
+        # Corrupted on purpose.
+        "{'value':'x'}": None,
+        '{"value":"x"} junk': None,
+        '{"value":"x"}{"value":"y"': None,
+        '{"value":"x"},1]': None,
         '{"value":"g"': None,
         "global": None,
         "": None,
