@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from legible.frames import Tables, as_literal
-from legible.functions.references import KEY_SQL
+from legible.frames import Tables
 from legible.functions.text import percentage
-from legible.operators.cells import Fields, field_list, field_summaries, reference_cells
-from legible.plans.resolution import Plan, planned_fields, with_targets
+from legible.operators.cells import Fields, field_list, reference_cells
+from legible.plans.resolution import Plan, planned_fields, planned_targets, with_targets
 from legible.profiling.keys import target_ids
 from legible.sources.scratch import materialize
 
@@ -63,40 +62,30 @@ def hot_keys(
     )
 
 
-def match_rates(
-    spark: SparkSession, tables: Tables, plan: Plan, sample_size: int = 40_000
-) -> DataFrame:
+def match_rates(spark: SparkSession, tables: Tables, plan: Plan) -> DataFrame:
     """``table_name, field, target_table, key_count, match_rate`` for each planned field.
 
-    ``match_rate`` estimates the percentage of a field's keys that its target holds. It comes
-    from a uniform sample of about ``sample_size`` keys, drawn from all rows, which is small
-    enough to meet the targets without a shuffle. The default has a standard error of at most
-    0.25 points, and a field with fewer keys is measured exactly.
+    ``match_rate`` is the percentage of a field's keys that its target holds. All keys count, but
+    they are compared as 64-bit hashes, each counted before it is shuffled. The rate can only be
+    too high, by the chance that a dangling key has the hash of a record.
     """
-    fields = planned_fields(plan)
-    # One row per planned field.
-    sizes = as_literal(field_summaries(spark, tables, fields, key_count=f"count({KEY_SQL})"))
-    sample = materialize(
-        reference_cells(spark, tables, fields)
-        .where("ref_key IS NOT NULL")
-        .join(F.broadcast(sizes), _FIELD)
-        .where(F.rand(seed=1) * F.col("key_count") < sample_size)
-        .groupBy(*_FIELD, "ref_key")
+    record = F.xxhash64("target_table", "ref_key").alias("record")
+    keys = reference_cells(spark, tables, planned_fields(plan)).where("ref_key IS NOT NULL")
+    held = target_ids(spark, tables, plan).select(record).distinct().withColumn("held", F.lit(1))
+    counts = (
+        with_targets(keys, plan)
+        .groupBy(*_FIELD, record)
         .count()
-        .transform(with_targets, plan)
-    )
-    record = ["target_table", "ref_key"]
-    found = target_ids(spark, tables, plan).join(sample.select(*record), record, "left_semi")
-    rates = (
-        sample.join(found.distinct().withColumn("is_found", F.lit(True)), record, "left")
+        .join(held, "record", "left")
         .groupBy(*_FIELD)
-        .agg(F.sum("count").alias("tried"), F.expr("sum(if(is_found, count, 0)) AS matched"))
+        .agg(F.sum("count").alias("key_count"), F.expr("sum(count * held) AS matched"))
     )
     return (
-        with_targets(sizes, plan)
-        .join(rates, _FIELD, "left")
-        .withColumn("match_rate", percentage("matched", "tried"))
-        .select(*_FIELD, "target_table", "key_count", "match_rate")
+        planned_targets(spark, plan)
+        .join(counts, _FIELD, "left")
+        .fillna(0)
+        .withColumn("match_rate", percentage("matched", "key_count"))
+        .drop("matched")
     )
 
 

@@ -63,9 +63,11 @@ def test_hot_keys_among_many_keys(spark, tables):
     )
 
 
-def test_match_rates_of_many_keys(spark, tables):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_match_rates_count_all_keys_under_any_partitioning(spark, tables, partitions):
     plan = {"event": [Route.direct(field, "device", "name") for field in ("device", "unused")]}
-    found = estimates.match_rates(spark, tables, plan).drop("table_name", "target_table")
+    dealt = {name: table.repartition(partitions) for name, table in tables.items()}
+    found = estimates.match_rates(spark, dealt, plan).drop("table_name", "target_table")
     assert by_key(found.collect()) == pytest.approx(
-        {("device", 300_000): 100 / 3, ("unused", 0): 100}, abs=2
+        {("device", 300_000): 100 / 3, ("unused", 0): 100}
     )
