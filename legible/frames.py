@@ -1,17 +1,22 @@
 """Small helpers for building, combining and sizing DataFrames."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructType
 
+from legible.session import require_classic
+
 Tables = Mapping[str, DataFrame]
 """Tables by name: a plain dict, or what ``TableSource.tables`` returns."""
 
@@ -31,20 +36,29 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def literal_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A short dictionary as a constant. Unlike a join to a frame, looking in it costs no job."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+
+
 def as_literal(frame: DataFrame) -> DataFrame:
     """Compute a frame and make its rows part of the plan. The caller has to know it is short."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union one or more frames by name, pairwise, so that long lists stay cheap to analyse."""
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Union one or more frames by name, pairwise, so that long lists stay cheap to analyse.
+
+    Args:
+        fill: Give a frame nulls for the columns that only others have.
+    """
     frames = list(frames)
     if not frames:
         raise ValueError("there is nothing to union")
     if len(frames) == 1:
         return frames[0]
     half = len(frames) // 2
-    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
+    return union_all(frames[:half], fill).unionByName(union_all(frames[half:], fill), fill)
 
 
 def kind_of(data_type: DataType) -> str:
@@ -83,6 +97,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     The estimate comes from file sizes and costs no job. A frame of unknown size never fits.
     """
+    require_classic(frame.sparkSession)
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
@@ -115,6 +130,17 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return list(in_parallel(spark, lambda step: step(), steps).values())
 
 
+def once(work: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember results by their arguments. A thread waits for work that another has begun."""
+    remembered, locks = cache(work), {}
+
+    def guarded(*arguments: object) -> Result:
+        with locks.setdefault(arguments, Lock()):
+            return remembered(*arguments)
+
+    return guarded
+
+
 def open_tables(spark: SparkSession, tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """Open those of the named tables that exist, reading their schemas side by side."""
     return in_parallel(spark, lambda name: tables[name], (n for n in names if n in tables))

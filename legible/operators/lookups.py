@@ -6,28 +6,31 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
 
 * A lookup that fits Spark's broadcast threshold is joined in place, without any shuffle.
 * A single large lookup is joined on its key, with null and hot keys salted.
-* Several large lookups are joined to the distinct combinations of keys, which are narrow, so the
-  wide rows are shuffled once however many fields there are.
+* Several large lookups are each joined once, to the bare keys of all fields that use them. One
+  aggregate gathers a row's values, so wide rows are shuffled once however many fields there are.
 * A small frame, such as a batch of a stream, first cuts large lookups down to the rows that it
   asks for. They are then scanned but not shuffled.
 
 ``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.frames import fits_broadcast, in_parallel, union_all
 from legible.functions.text import column, quoted
-from legible.operators.skew import Salting
+from legible.operators.skew import Copies, Salting, has_hash, join_in_grid
 from legible.sources.scratch import materialize
 
 Routes = Mapping[str, Sequence[DataFrame]]
 """For each column, one or more lookups. A lookup has two columns, a key and a value, and each
 value is the key into the next lookup. Columns that share a lookup should be given one object."""
 
+_Measured = Mapping[DataFrame, Copies]
+
 _COMBINATION = "__combination"
 
 
@@ -43,30 +46,33 @@ def look_up(frame: DataFrame, routes: Routes, keys_from: DataFrame | None = None
             a cheaper one to take them from, whose rows include all rows of ``frame``.
     """
     keys = frame if keys_from is None else keys_from
-    return _join(frame, keys, _narrowed(keys, routes))
+    return _join(frame, keys, _narrowed(keys, routes), {})
 
 
-def look_up_copies(frame: DataFrame, routes: Routes) -> DataFrame:
+def look_up_copies(
+    frame: DataFrame, routes: Routes, measure: Callable[[DataFrame], Copies] = Copies.measure
+) -> DataFrame:
     """``look_up`` for raw targets, in which copies of one record can be much of the table.
 
-    Every reference to such a record becomes as many rows, and a plain join would have one task
-    write them all. Fields whose large lookups have such keys are resolved apart, hop by hop.
+    A join makes references times copies rows of a key, so keys are spread by that product. Fields
+    whose large lookups have crowded keys are resolved apart, hop by hop.
+
+    Args:
+        measure: Measures a large lookup. Jobs pass one that remembers its results.
     """
     routes = _narrowed(frame, routes)
     large = (lookup for route in routes.values() for lookup in route if not fits_broadcast(lookup))
-    measured = in_parallel(
-        frame.sparkSession, lambda lookup: Salting.measure(lookup, lookup.columns[:1]), large
-    )
-    crowded = {lookup: salting for lookup, salting in measured.items() if salting.hot_hashes}
-    apart = [name for name, route in routes.items() if crowded.keys() & route]
+    copies = in_parallel(frame.sparkSession, measure, large)
+    crowded = {lookup for lookup in copies if copies[lookup].crowded}
+    together = {name: route for name, route in routes.items() if crowded.isdisjoint(route)}
 
-    frame = _join(frame, frame, {name: routes[name] for name in routes if name not in apart})
-    for name in apart:
+    frame = _join(frame, frame, together, copies)
+    for name in (name for name in routes if name not in together):
         for lookup in routes[name]:
             if lookup in crowded:
-                frame = _join_crowded(materialize(frame), name, lookup, crowded[lookup])
+                frame = _join_crowded(materialize(frame), name, lookup, copies[lookup])
             else:
-                frame = look_up(frame, {name: [lookup]})
+                frame = _join(frame, frame, {name: [lookup]}, copies)
     return frame
 
 
@@ -78,11 +84,10 @@ def _narrowed(frame: DataFrame, routes: Routes) -> Routes:
         asked = union_all(frame.select(column(name).alias("key")) for name in names)
         narrowed = []
         for lookup in route:
-            lookup = lookup.toDF("key", "value")
             if not fits_broadcast(lookup) and fits_broadcast(asked):
-                lookup = materialize(lookup.join(asked.distinct(), "key", "left_semi"))
+                lookup = materialize(_named(lookup).join(asked.distinct(), "key", "left_semi"))
             narrowed.append(lookup)
-            asked = lookup.selectExpr("value AS key")
+            asked = _named(lookup).selectExpr("value AS key")
         return narrowed
 
     large = (tuple(route) for route in routes.values() if not all(map(fits_broadcast, route)))
@@ -90,15 +95,15 @@ def _narrowed(frame: DataFrame, routes: Routes) -> Routes:
     return {name: narrowed.get(tuple(route), route) for name, route in routes.items()}
 
 
-def _join(frame: DataFrame, keys: DataFrame, routes: Routes) -> DataFrame:
+def _join(frame: DataFrame, keys: DataFrame, routes: Routes, copies: _Measured) -> DataFrame:
     values = {name: f"__value_{number}" for number, name in enumerate(routes)}
     small = [name for name, route in routes.items() if all(map(fits_broadcast, route))]
-    large = {name: _as_one_lookup(route) for name, route in routes.items() if name not in small}
+    large = {name: tuple(route) for name, route in routes.items() if name not in small}
 
     joined = frame
     if large:
         join_large = _join_salted if len(large) == 1 else _join_combined
-        joined = join_large(frame, keys.select(*map(quoted, large)), large, values)
+        joined = join_large(frame, keys.select(*map(quoted, large)), large, values, copies)
     for name in small:
         joined = _join_small(joined, name, routes[name], values[name])
     return joined.selectExpr(
@@ -106,10 +111,19 @@ def _join(frame: DataFrame, keys: DataFrame, routes: Routes) -> DataFrame:
     )
 
 
-def _as_one_lookup(route: Sequence[DataFrame]) -> DataFrame:
+def _named(lookup: DataFrame) -> DataFrame:
+    return lookup.toDF("key", "value")
+
+
+def _as_one_lookup(route: Sequence[DataFrame], copies: _Measured) -> DataFrame:
     """Join the narrow lookups of a route to each other, so that wide rows need only one hop."""
-    first = route[0].toDF("key", "value")
-    return _join(first, first, {"value": route[1:]}) if route[1:] else first
+    first = _named(route[0])
+    return _join(first, first, {"value": route[1:]}, copies) if route[1:] else first
+
+
+def _most_rows(route: Sequence[DataFrame], copies: _Measured) -> int:
+    """The most rows that the measured lookups of a route make of one."""
+    return math.prod(copies[lookup].most for lookup in route if lookup in copies)
 
 
 def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: str) -> DataFrame:
@@ -122,58 +136,62 @@ def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: s
 
 
 def _join_salted(
-    frame: DataFrame, keys: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
+    frame: DataFrame, keys: DataFrame, routes: Routes, values: Mapping[str, str], copies: _Measured
 ) -> DataFrame:
-    [(name, lookup)] = lookups.items()
-    return Salting.measure(keys, [name]).join(frame, lookup.toDF(name, values[name]), name, "left")
+    [(name, route)] = routes.items()
+    salting = Salting.measure(keys, [name], _most_rows(route, copies))
+    return salting.join(frame, _as_one_lookup(route, copies).toDF(name, values[name]), name, "left")
 
 
 def _join_combined(
-    frame: DataFrame, keys: DataFrame, lookups: Mapping[str, DataFrame], values: Mapping[str, str]
+    frame: DataFrame, keys: DataFrame, routes: Routes, values: Mapping[str, str], copies: _Measured
 ) -> DataFrame:
-    places = {name: f"key_{number}" for number, name in enumerate(lookups)}
-    counted = keys.toDF(*places.values()).groupBy(*places.values()).count()
-    combinations = materialize(counted.withColumn(_COMBINATION, _combination_id(places.values())))
-    salting = Salting.measure(combinations, [_COMBINATION, *places.values()], "count")
-
-    answers = []
-    for name, lookup in lookups.items():
-        asked = combinations.selectExpr(_COMBINATION, f"{places[name]} AS key")
-        found = salting.join(asked.dropna(), lookup.toDF("key", values[name]), "key", "inner")
-        answers.append(found.drop("key"))
-    identified = frame.withColumn(_COMBINATION, _combination_id(lookups))
-    return salting.join(identified, _gathered(answers), _COMBINATION, "left")
-
-
-def _gathered(answers: Sequence[DataFrame]) -> DataFrame:
-    """Join the fields' values on their combination, pairwise.
-
-    A chain of left joins would run in one stage, whose tasks then hold a sort for every field
-    and run out of memory on a table with dozens of them.
-    """
-    if len(answers) == 1:
-        return answers[0]
-    half = len(answers) // 2
-    return _gathered(answers[:half]).join(_gathered(answers[half:]), _COMBINATION, "full")
+    """Unless a route's keys are known to be unique, its values travel as one list for each key."""
+    keys = keys.withColumn(_COMBINATION, _combination_id(routes))
+    most = {route: _most_rows(route, copies) for route in routes.values()}
+    unique = {route for route in most if most[route] == 1 and copies.keys() >= set(route)}
+    salting = Salting.measure(keys, keys.columns, max(most.values()))
+
+    def answers(route: tuple[DataFrame, ...]) -> DataFrame:
+        names = [name for name in routes if routes[name] == route]
+        cells = F.posexplode(F.array(*map(column, names))).alias("place", "key")
+        asked = keys.select(_COMBINATION, cells).where("key IS NOT NULL")
+        offered = _as_one_lookup(route, copies)
+        if route not in unique:
+            offered = _named(offered.groupBy("key").agg(F.collect_list(F.struct("value")).value))
+        found = salting.join(asked, offered, "key", "inner")
+        own = (f"if(place = {n}, value, NULL) AS {values[name]}" for n, name in enumerate(names))
+        return found.selectExpr(_COMBINATION, *own)
+
+    gathered = (
+        union_all(in_parallel(frame.sparkSession, answers, most).values(), fill=True)
+        .groupBy(_COMBINATION)
+        .agg(*(F.first(values[name], ignorenulls=True).alias(values[name]) for name in routes))
+    )
+    identified = frame.withColumn(_COMBINATION, _combination_id(routes))
+    joined = salting.join(identified, gathered, _COMBINATION, "left")
+    for listed in (values[name] for name in routes if routes[name] not in unique):
+        joined = joined.withColumn(listed, F.explode_outer(listed))
+    return joined
 
 
-def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, salting: Salting) -> DataFrame:
-    """Spread the lookup's hot keys over tasks, and send the rows that ask for them to each."""
+def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, copies: Copies) -> DataFrame:
     offered = lookup.toDF(name, "__value")
-    # One key for each of the hot hashes, of which there is a fixed maximum.
-    hot_keys = offered.where(salting.is_hot(name)).select(column(name)).distinct().collect()
-    is_hot = column(name).isin([key for (key,) in hot_keys]).eqNullSafe(True)
+    # One key for each of the crowded hashes, of which there is a fixed maximum.
+    keys = offered.where(has_hash(name, copies.crowded)).select(column(name)).distinct().collect()
+    is_crowded = column(name).isin([key for (key,) in keys]).eqNullSafe(True)
 
-    multiplied = salting.join(offered.where(is_hot), frame.where(is_hot), name, "inner")
-    others = look_up(frame.where(~is_hot), {name: [offered.where(~is_hot)]})
+    multiplied = join_in_grid(frame.where(is_crowded), offered.where(is_crowded), name)
+    rest, ordinary = frame.where(~is_crowded), offered.where(~is_crowded)
+    others = _join(rest, rest, {name: [ordinary]}, {ordinary: copies})
     return others.unionByName(multiplied.drop(name).withColumnRenamed("__value", name))
 
 
 def _combination_id(keys: Iterable[str]) -> Column:
-    """128 bits of a SHA-256 digest of a row's keys, which a repeated task computes again alike.
+    """A 128-bit hash of a row's keys, which a repeated task computes again alike.
 
-    Each key is preceded by its length, so no two combinations give the same text.
+    The hash function passes over nulls, so it is also told which keys are null.
     """
-    texts = (f"string({quoted(key)})" for key in keys)
-    parts = ", ".join(f"concat_ws(':', string(octet_length({text})), {text})" for text in texts)
-    return F.expr(f"unhex(left(sha2(concat_ws(',', {parts}), 256), 32))")
+    parts = ", ".join(f"{quoted(key)}, {quoted(key)} IS NULL" for key in keys)
+    halves = " || ".join(f"lpad(hex(xxhash64({seed}, {parts})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({halves})")

@@ -1,7 +1,7 @@
 """Routes from a reference field to a column one or more references away."""
 
+from collections import ChainMap
 from collections.abc import Mapping
-from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.conventions import ID
-from legible.frames import Tables
+from legible.frames import Tables, once
 from legible.functions.references import key_of
 from legible.functions.text import column
 from legible.operators.lookups import look_up, look_up_copies
+from legible.operators.skew import Copies
 from legible.operators.versions import current_rows
 
 
@@ -73,13 +74,34 @@ def label_lookup(
     return target.select(key, label)
 
 
+class Targets(ChainMap):
+    """Tables that remember their lookups, for jobs that label many frames from the same ones.
+
+    Each lookup is then built and measured once. The tables must not change meanwhile.
+    """
+
+    def __init__(self, tables: Tables) -> None:
+        super().__init__(tables)
+        self.lookup = once(self._lookup)
+        self.copies = once(Copies.measure)
+
+    @classmethod
+    def of(cls, tables: Tables) -> "Targets":
+        return tables if isinstance(tables, cls) else cls(tables)
+
+    def _lookup(self, hop: Hop, as_key: bool, current: bool) -> DataFrame:
+        return label_lookup(self.maps[0][hop.table], hop.column, as_key=as_key, current=current)
+
+
 def follow(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> DataFrame:
     """Set each named column to the value at the end of its route, keeping the value's type.
 
     A null or dangling key at any hop gives null for that route alone, and no row is lost. Every
     exported row counts, so each version or copy of a target gives a row of its own.
     """
-    return look_up_copies(_keyed(frame, routes), _lookups(routes, tables, current=False))
+    targets = Targets.of(tables)
+    lookups = _lookups(routes, targets, current=False)
+    return look_up_copies(_keyed(frame, routes), lookups, targets.copies)
 
 
 def follow_records(
@@ -107,12 +129,8 @@ def _lookups(
     routes: Mapping[str, Route], tables: Tables, current: bool
 ) -> dict[str, list[DataFrame]]:
     """The lookups of each route. Fields with the same target share one, and Spark reads it once."""
-
-    @cache
-    def lookup(hop: Hop, as_key: bool) -> DataFrame:
-        return label_lookup(tables[hop.table], hop.column, as_key=as_key, current=current)
-
+    lookup = Targets.of(tables).lookup
     return {
-        name: [*(lookup(hop, True) for hop in route.hops[:-1]), lookup(route.hops[-1], False)]
+        name: [lookup(hop, n < len(route.hops), current) for n, hop in enumerate(route.hops, 1)]
         for name, route in routes.items()
     }

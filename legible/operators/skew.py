@@ -1,5 +1,6 @@
 """Salting for joins in which a few keys hold a large part of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.functions.text import column, quoted
+from legible.sources.scratch import materialize
 
 HOT_KEY_ROWS = 10_000
-"""A key with fewer rows than this is never worth spreading."""
+"""A key for which a join puts out fewer rows than this is never worth spreading."""
+
+CROWDED_COPIES = 100
+"""A key that a lookup holds this often is spread on both sides of a join."""
 
 SALTED_KEYS = 1_000
-"""How many of the heaviest keys are spread. Lighter ones are joined unsalted, just as exactly."""
+"""How many keys are spread for each column. Lighter ones are joined unsalted, just as exactly."""
 
 MIN_WAYS = 64
 """Salts are hashed to partitions, and with only a few of them some partitions would get several."""
@@ -28,25 +33,16 @@ class Salting:
     ways: int
 
     @classmethod
-    def measure(cls, frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> "Salting":
+    def measure(cls, frame: DataFrame, keys: Sequence[str], copies: int = 1) -> "Salting":
         """Find the heaviest values of the ``keys`` columns, by exact counts of their hashes.
 
-        Null is counted like any other value. At most ``SALTED_KEYS`` hashes are collected.
+        Null is counted like any other value.
 
         Args:
-            rows: A column that says how many rows each row of ``frame`` stands for.
+            copies: How many rows the join may make of each row of ``frame``.
         """
-        hashes = F.explode(F.array(*(F.xxhash64(column(key)) for key in keys))).alias("hash")
-        heaviest = (
-            frame.select(hashes, (F.col(rows) if rows else F.lit(1)).alias("rows"))
-            .groupBy("hash")
-            .agg(F.sum("rows").alias("rows"))
-            .where(F.col("rows") >= HOT_KEY_ROWS)
-            .orderBy(F.desc("rows"))
-            .limit(SALTED_KEYS)
-        )
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(row.hash for row in heaviest.collect()), max(partitions, MIN_WAYS))
+        heaviest = _heaviest(frame, keys, HOT_KEY_ROWS / copies, SALTED_KEYS * len(keys))
+        return cls(tuple(heaviest), ways_to_spread(frame))
 
     def join(self, skewed: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
         """An 'inner' or 'left' join on ``key``, for which ``other`` repeats its hot keys' rows.
@@ -54,15 +50,64 @@ class Salting:
         The salt of a hot row is the number of its input partition. That parts even identical
         rows, and unlike a random number it comes out the same when a lost task is run again.
         """
-        is_hot = self.is_hot(key)
+        if not self.hot_hashes:
+            return skewed.join(other, key, how)
+        is_hot = has_hash(key, self.hot_hashes)
         own_salt = F.when(is_hot, F.spark_partition_id() % self.ways).otherwise(0)
         all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.ways - 1).otherwise(0)))
         spread, repeated = skewed.withColumn(_SALT, own_salt), other.withColumn(_SALT, all_salts)
         return spread.join(repeated, [key, _SALT], how).drop(_SALT)
 
-    def is_hot(self, key: str) -> Column:
-        """Whether a key has the hash of a hot one. Never null."""
-        if not self.hot_hashes:
-            return F.lit(False)
-        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
-        return F.expr(f"xxhash64({quoted(key)}) IN ({hashes})")
+
+@dataclass(frozen=True)
+class Copies:
+    """How often a lookup holds its keys: the ``crowded`` hashes, and the ``most`` of any other."""
+
+    crowded: tuple[int, ...]
+    most: int
+
+    @classmethod
+    def measure(cls, lookup: DataFrame) -> "Copies":
+        repeated = _heaviest(lookup, lookup.columns[:1], 2, SALTED_KEYS + 1)
+        limit = min(CROWDED_COPIES, HOT_KEY_ROWS)
+        crowded = tuple(key for key, rows in repeated.items() if rows >= limit)[:SALTED_KEYS]
+        return cls(crowded, max(list(repeated.values())[len(crowded) :], default=1))
+
+
+def ways_to_spread(frame: DataFrame) -> int:
+    return max(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_WAYS)
+
+
+def has_hash(key: str, hashes: Sequence[int]) -> Column:
+    """Whether a key has one of some hashes. Never null."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({quoted(key)}) IN ({listed})")
+
+
+def join_in_grid(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of keys that both sides may hold very often.
+
+    One side is dealt to the rows of a grid and the other to its columns, so each cell makes an
+    equal part of the pairs. Rows are numbered on shared storage, so a repeated task deals alike.
+    """
+    numbered = (side.withColumn(_SALT, F.monotonically_increasing_id()) for side in (left, right))
+    left, right = map(materialize, numbered)
+    ways = ways_to_spread(left)
+    high = min(ways, math.ceil(math.sqrt(ways * (left.count() + 1) / (right.count() + 1))))
+    wide = math.ceil(ways / high)
+
+    def dealt(side: DataFrame, own: str, own_size: int, other: str, other_size: int) -> DataFrame:
+        placed = side.withColumn(own, F.pmod(F.hash(_SALT), F.lit(own_size))).drop(_SALT)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_size - 1))))
+
+    # With a fixed number of partitions, Spark does not merge them for having small inputs.
+    cell = [key, "__row", "__column"]
+    left = dealt(left, "__row", high, "__column", wide).repartition(ways, *map(column, cell))
+    return left.join(dealt(right, "__column", wide, "__row", high), cell).drop(*cell[1:])
+
+
+def _heaviest(frame: DataFrame, keys: Sequence[str], least: float, limit: int) -> dict[int, int]:
+    """The rows of at most ``limit`` hashes that have at ``least`` so many, the heaviest first."""
+    hashes = F.explode(F.array(*(F.xxhash64(column(key)) for key in keys))).alias("hash")
+    counted = frame.select(hashes).groupBy("hash").count().where(F.col("count") >= least)
+    return dict(counted.orderBy(F.desc("count")).limit(limit).collect())

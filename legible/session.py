@@ -1,4 +1,4 @@
-"""A session for the command line and the tests. The library itself takes any session."""
+"""A session for the command line and the tests. The library takes any classic session."""
 
 from collections.abc import Mapping
 
@@ -17,3 +17,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``DEFAULTS`` and ``settings``, or reuse the running one."""
     builder = SparkSession.builder.appName("legible")
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def require_classic(spark: SparkSession) -> None:
+    """Refuse a Spark Connect session, which offers neither file systems nor size estimates."""
+    if not hasattr(spark, "sparkContext"):
+        raise TypeError("legible needs a classic session, not Spark Connect; use spark-submit")

@@ -8,10 +8,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from legible.frames import fits_broadcast
+from legible.jobs.stages import Stages
 from legible.operators import skew
 from legible.operators.lookups import look_up, look_up_copies
-from legible.operators.skew import Salting
-from tests.examples import expect, frame, physical_plan, rows, session_setting, shuffled_bytes
+from legible.operators.routes import Route
+from legible.operators.skew import Copies, Salting
+from tests.examples import (
+    DESK_SETTINGS,
+    desk,
+    expect,
+    frame,
+    physical_plan,
+    rows,
+    session_setting,
+    shuffled_bytes,
+)
 
 KEYS = st.sampled_from([None, "", "a", "A", "a ", "b", 'b","c'])
 PAIRS = st.lists(st.tuples(KEYS, KEYS), max_size=12)
@@ -142,6 +153,39 @@ def test_the_copies_of_one_target_record_are_spread_over_tasks(spark, at_scale):
     assert max(sizes.values()) < 1_500
 
 
+def test_a_key_is_spread_by_its_references_times_its_copies(spark):
+    keys = spark.range(6_000, numPartitions=1).selectExpr("if(id < 3000, '0', string(id)) AS x")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = look_up_copies(keys, {"x": [keys.withColumn("value", F.lit(1))]})
+        sizes = dict(result.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 3_000 * 3_000 + 3_000
+    assert max(sizes) < sum(sizes) / 10
+
+
+def test_a_few_copies_multiply_rows_across_fields(spark):
+    base = [("a", "a"), ("a", "b"), ("b", None), (None, "gone")] * 2
+    first, second = [("a", "p"), ("a", None), ("b", "q")], [("a", "1"), ("b", None)]
+    one, two = (frame(spark, "key string, value string", *pairs) for pairs in (first, second))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        keys = frame(spark, "x string, y string", *base).withColumn("z", F.col("y"))
+        result = rows(look_up_copies(keys, {"x": [one], "y": [one], "z": [two]}))
+    each = (
+        product(matches(x, [first]), matches(y, [first]), matches(y, [second])) for x, y in base
+    )
+    assert result == Counter(chain.from_iterable(each))
+
+
+def test_a_refresh_measures_each_lookup_once(spark, at_scale, destination, monkeypatch):
+    measured, measure = [], Copies.measure
+    monkeypatch.setattr(
+        Copies, "measure", lambda lookup: measured.append(lookup) or measure(lookup)
+    )
+    name = Route.direct("owner", "person", "name")
+    plan = {"ticket": [name], "person": [name._replace(field="boss")]}
+    Stages(destination, DESK_SETTINGS, landed=desk(spark)).store_display_tables(plan)
+    assert len(measured) == 1
+
+
 def test_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark, at_scale):
     base = spark.range(900).repartition(5, "id")
     base = base.selectExpr("id", "string(id % 3) AS x", "string(id % 2) AS y")
