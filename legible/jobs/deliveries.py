@@ -1,47 +1,58 @@
 """Keeping an ingested table current by merging deliveries, instead of copying it whole."""
 
-from itertools import pairwise
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.conventions import ARRIVED
+from legible.conventions import ARRIVED, ID, VERSION
 from legible.operators.versions import newer_rows
-from legible.sources.keyed_table import KeyedTable
+from legible.sources.keyed_table import KeyedTable, Progress
+from legible.sources.scratch import materialize, temporary_tables
 
+Merge = Callable[[KeyedTable, DataFrame, Progress], None]
+"""Merges a delivery into a table and records the progress, in one commit."""
 
-def merge_delivery(table: KeyedTable, delivery: DataFrame, progress: str | None = None) -> None:
+
+def merge_delivery(table: KeyedTable, delivery: DataFrame, progress: Progress = None) -> None:
     """Insert new records, and replace those of which the delivery has a higher version.
 
     Repeats and earlier versions that arrive late change nothing, and nothing is deleted. So the
     table ends up the same however its input is split, ordered or repeated.
     """
-    table.upsert(newer_rows(delivery, table.read()), progress)
+    with temporary_tables(table.spark):
+        table.upsert(new_versions(table, delivery), progress)
+
+
+def new_versions(table: KeyedTable, delivery: DataFrame) -> DataFrame:
+    """The rows of a delivery that would change a table. What is shuffled follows the delivery."""
+    if table.written_rows() is None:
+        return newer_rows(delivery, None)
+    # Stored, so that Spark sees how few the ids are even if they were filtered from a large file.
+    return newer_rows(delivery, table.read(among=materialize(delivery.select(ID).distinct())))
 
 
-def merge_by_period(table: KeyedTable, export: DataFrame, period: str = "quarter") -> int:
+def merge_by_period(
+    table: KeyedTable, export: DataFrame, period: str = "quarter", merge: Merge = merge_delivery
+) -> int:
     """Merge an export in one delivery per calendar period of arrival, oldest first.
 
-    Each delivery records the time of its last row, and a later call goes on with the rows that
-    arrived after that. Returns the number of deliveries merged.
+    Each delivery records its period with the number and a checksum of its rows. A later call
+    passes over a period only if it still holds the same rows, so it goes on after a stop, and
+    also takes in rows that were added to any period. Returns the number of deliveries merged.
 
     Args:
         period: A unit of ``date_trunc``, such as 'day', 'month' or 'quarter'.
     """
-    arrived = F.col(ARRIVED)
-
-    def moment(text: str) -> Column:
-        return F.lit(text).cast(export.schema[ARRIVED].dataType)
-
-    if (merged_until := table.progress()) is not None:
-        # Rows of that very moment are taken again: more of them may have come, and repeats are
-        # harmless.
-        export = export.where(arrived >= moment(merged_until))
-    periods = export.groupBy(F.date_trunc(period, arrived)).agg(F.max(arrived).cast("string"))
-    ends = sorted(end for _, end in periods.collect() if end != merged_until)
-    for start, end in pairwise([None, *ends]):
-        delivery = export if start is None else export.where(arrived > moment(start))
-        merge_delivery(table, delivery.where(arrived <= moment(end)), end)
-    if table.read() is None:
-        table.upsert(export.limit(0))
-    return len(ends)
+    start = F.coalesce(F.date_trunc(period, ARRIVED).cast("string"), F.lit("undated"))
+    checksum = F.sum(F.xxhash64(ID, VERSION).cast("decimal(38, 0)"))
+    contents = export.groupBy(start).agg(F.concat_ws(":", F.count("*"), checksum)).collect()
+    recorded = table.progress()
+    finished = dict(recorded) if isinstance(recorded, dict) else {}
+    pending = sorted((name, content) for name, content in contents if finished.get(name) != content)
+    for name, content in pending:
+        finished[name] = content
+        merge(table, export.where(start == name), finished)
+    if table.written_rows() is None:
+        merge(table, export, finished)
+    return len(pending)

@@ -2,9 +2,11 @@
 
 A label goes stale in two ways: its own record gets a new version, or its target arrives or is
 renamed. To find the second kind, each label is stored with its key, as ``<label>_key``.
+
+The stored table is scanned for the rows that a change concerns, and only those are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,16 @@ from legible.conventions import ID
 from legible.frames import Tables, literal_frame, union_all
 from legible.functions.references import key_of
 from legible.functions.text import column, quoted
+from legible.jobs.deliveries import new_versions
 from legible.operators.lookups import look_up
-from legible.operators.routes import Route, follow_keys, label_lookup
-from legible.operators.versions import newer_rows
+from legible.operators.routes import Hop, Route, follow_keys, label_lookup
 from legible.sources.keyed_table import KeyedTable
-from legible.sources.scratch import materialize
+from legible.sources.scratch import materialize, temporary_tables, without_intermediates
 from legible.sources.stores import TableStore
 
+LiveTargets = Mapping[str, DataFrame | KeyedTable]
+"""The tables that routes read. Of a ``KeyedTable`` only the rows that are asked for are read."""
+
 _NO_CHANGES = f"{ID} string, field string, ref_key string, old_label string, new_label string"
 
 
@@ -39,7 +44,7 @@ class LiveDisplay:
         self.routes = list(routes)
 
     def merge(
-        self, arrivals: DataFrame, targets: Tables, changed: Tables | None = None
+        self, arrivals: DataFrame, targets: LiveTargets, changed: Tables | None = None
     ) -> DataFrame:
         """Take in raw rows, and correct the labels that they or ``changed`` made stale.
 
@@ -52,33 +57,38 @@ class LiveDisplay:
         Returns:
             The labels corrected in records that got no new version, as in ``stale_labels``.
         """
-        stored, changed = self.table.read(), dict(changed or {})
-        fresh = materialize(newer_rows(self._keyed(arrivals), stored))
-        others = fresh.limit(0) if stored is None else stored.join(fresh, ID, "left_anti")
-        targets = self._with_itself(targets, fresh, others)
-        if self.name in targets:
-            changed[self.name] = fresh
-
-        rewritten, stale = [fresh], literal_frame(self.table.spark, [], _NO_CHANGES)
-        if stored is not None and changed.keys() & targets.keys():
-            stale = materialize(self._stale(others, targets, changed))
-            rewritten.append(_listed_rows(stored, stale))
-        self.table.upsert(self._labelled(rewritten, targets))
-        return stale
-
-    def stale_labels(self, targets: Tables) -> DataFrame:
+        spark, changed = self.table.spark, dict(changed or {})
+        concerned = {route.target for route in self.routes} & {self.name, *changed}
+        if self.table.written_rows() is None or not concerned:
+            with temporary_tables(spark):
+                fresh = materialize(new_versions(self.table, self._keyed(arrivals)))
+                self.table.upsert(self._labelled([fresh], targets, fresh))
+            return literal_frame(spark, [], _NO_CHANGES)
+
+        def merge_and_correct() -> DataFrame:
+            fresh = materialize(new_versions(self.table, self._keyed(arrivals)))
+            stale = materialize(self._stale(targets, {**changed, self.name: fresh}, fresh))
+            corrected = materialize(self.table.read(among=stale))
+            self.table.upsert(self._labelled([fresh, corrected], targets, fresh))
+            return stale
+
+        return without_intermediates(spark, merge_and_correct)
+
+    def stale_labels(self, targets: LiveTargets, changed: Tables | None = None) -> DataFrame:
         """``sys_id, field, ref_key, old_label, new_label`` for each label that is out of date.
 
         Only ids, keys and labels are read. Records are told apart by key, never by label.
+
+        Args:
+            changed: By target, the rows that may have changed or gone. Without it, they are found
+                by comparing each distinct stored label with its target.
         """
-        stored = self.table.read()
-        return self._stale(stored, self._with_itself(targets, stored), None)
+        return without_intermediates(self.table.spark, lambda: self._stale(targets, changed))
 
-    def correct(self, stale: DataFrame, targets: Tables) -> None:
+    def correct(self, stale: DataFrame, targets: LiveTargets) -> None:
         """Rewrite the records that ``stale_labels`` listed, and no others."""
-        stored = self.table.read()
-        targets = self._with_itself(targets, stored)
-        self.table.upsert(self._labelled([_listed_rows(stored, stale)], targets))
+        with temporary_tables(self.table.spark):
+            self.table.upsert(self._labelled([materialize(self.table.read(among=stale))], targets))
 
     def _keyed(self, raw: DataFrame) -> DataFrame:
         """Raw rows in the stored layout, with their labels still empty."""
@@ -86,56 +96,96 @@ class LiveDisplay:
         labels = {route.field: F.lit(None).cast("string") for route in self.routes}
         return raw.withColumns(keys | labels)
 
-    def _with_itself(self, targets: Tables, *own_rows: DataFrame) -> Tables:
-        """The tables that the routes read, with ``own_rows`` standing for this table."""
-        needed = {r.target: targets[r.target] for r in self.routes if r.target != self.name}
-        if read := {quoted(r.hops[0].column) for r in self.routes if r.target == self.name}:
-            needed[self.name] = union_all(part.select(ID, *read) for part in own_rows)
-        return needed
-
-    def _labelled(self, parts: Sequence[DataFrame], targets: Tables) -> DataFrame:
+    def _labelled(
+        self, parts: Sequence[DataFrame], targets: LiveTargets, fresh: DataFrame | None = None
+    ) -> DataFrame:
         keys = {route.field: column(_key(route.field)) for route in self.routes}
         keyed = union_all(part.withColumns(keys) for part in parts)
-        return follow_keys(keyed, {route.field: route for route in self.routes}, targets)
-
-    def _stale(self, stored: DataFrame, targets: Tables, changed: Tables | None) -> DataFrame:
-        """Check the labels whose key is among the ``changed`` rows; without those, all labels."""
-        checked = []
+        rows = {}
+        for target in {route.target for route in self.routes}:
+            asked = F.array(*(keys[route.field] for route in self.routes if route.target == target))
+            ids = keyed.select(F.explode(asked).alias(ID))
+            rows[target] = self._target_rows(target, ids, targets, fresh)
+        return follow_keys(keyed, {route.field: route for route in self.routes}, rows)
+
+    def _target_rows(
+        self, name: str, ids: DataFrame, targets: LiveTargets, fresh: DataFrame | None
+    ) -> DataFrame:
+        """Rows of a target that include those with the ``ids``, once ``fresh`` is merged."""
+        target = self.table if name == self.name else targets[name]
+        if isinstance(target, DataFrame):
+            return target
+        labels = (route.hops[0].column for route in self.routes if route.target == name)
+        read = list(map(quoted, {ID, *labels}))
+        newer = fresh.select(*read) if target is self.table and fresh is not None else None
+        if newer is not None and target.written_rows() is None:
+            return newer
+        rows = target.read(among=materialize(ids.distinct())).select(*read)
+        if newer is not None:
+            rows = rows.join(newer, ID, "left_anti").unionByName(newer)
+        return materialize(rows)
+
+    def _stale(
+        self, targets: LiveTargets, changed: Tables | None, fresh: DataFrame | None = None
+    ) -> DataFrame:
+        """Rows that were replaced can only add suspects, so they are not filtered out at first."""
+        written, labels = self.table.written_rows(), {}
         for hop in dict.fromkeys(route.hops[0] for route in self.routes):
-            labels = label_lookup(targets[hop.table], hop.column, current=True)
-            if changed is not None:
-                if hop.table not in changed:
-                    continue
-                # Stored, so that Spark sees how few they are and leaves the table where it lies.
-                ids = changed[hop.table].selectExpr(f"{ID} AS ref_key").distinct()
-                labels = materialize(labels.join(ids, "ref_key", "left_semi"))
-            cells = (_cell(route.field) for route in self.routes if route.hops[0] == hop)
-            shown = stored.select(ID, F.inline(F.array(*cells))).where("ref_key IS NOT NULL")
-            found = look_up(
-                shown.selectExpr("*", "ref_key AS record"),
-                {"record": [labels.selectExpr("ref_key", "struct(string(label) AS new_label)")]},
+            if changed is None:
+                shown = self._cells(written, hop).select("ref_key", "old_label").distinct()
+                compared = self._with_new_labels(shown, hop, targets, fresh)
+                renamed = compared.where("old_label IS DISTINCT FROM new_label").drop("old_label")
+                labels[hop] = materialize(renamed.distinct())
+            elif hop.table in changed:
+                keys = changed[hop.table].selectExpr(f"{ID} AS ref_key").distinct()
+                labels[hop] = materialize(self._with_new_labels(keys, hop, targets, fresh))
+        if not labels:
+            return literal_frame(self.table.spark, [], _NO_CHANGES)
+        suspects = self._differing(written, labels).select(ID)
+        if fresh is not None:
+            suspects = suspects.join(fresh, ID, "left_anti")
+        return self._differing(self.table.read(among=materialize(suspects)), labels)
+
+    def _with_new_labels(
+        self, keys: DataFrame, hop: Hop, targets: LiveTargets, fresh: DataFrame | None
+    ) -> DataFrame:
+        keys = materialize(keys)
+        rows = self._target_rows(hop.table, keys.selectExpr(f"ref_key AS {ID}"), targets, fresh)
+        lookup = label_lookup(rows, hop.column, current=True).selectExpr("ref_key", "string(label)")
+        return look_up(keys.withColumn("new_label", F.col("ref_key")), {"new_label": [lookup]})
+
+    def _differing(self, rows: DataFrame, labels: Mapping[Hop, DataFrame]) -> DataFrame:
+        """The labels of ``rows`` for whose key ``labels`` has another one."""
+        compared = union_all(
+            look_up(
+                self._cells(rows, hop).selectExpr("*", "ref_key AS record"),
+                {"record": [known.selectExpr("ref_key", "struct(new_label)")]},
             )
-            checked.append(found if changed is None else found.where("record IS NOT NULL"))
-        compared = union_all(checked).selectExpr("* EXCEPT (record)", "record.new_label")
-        return compared.where("old_label IS DISTINCT FROM new_label")
+            for hop, known in labels.items()
+        )
+        differs = "record IS NOT NULL AND old_label IS DISTINCT FROM record.new_label"
+        return compared.where(differs).selectExpr("* EXCEPT (record)", "record.new_label")
 
+    def _cells(self, rows: DataFrame, hop: Hop) -> DataFrame:
+        cells = (_cell(route.field) for route in self.routes if route.hops[0] == hop)
+        return rows.select(ID, F.inline(F.array(*cells))).where("ref_key IS NOT NULL")
 
-def propagate_labels(display: LiveDisplay, targets: Tables, logs: TableStore) -> DataFrame:
-    """Bring all labels up to date with ``targets``, and return the log of those that changed.
+
+def propagate_labels(
+    display: LiveDisplay, targets: LiveTargets, logs: TableStore, changed: Tables | None = None
+) -> DataFrame:
+    """Bring the labels up to date with ``targets``, and return the log of those that changed.
 
     The log replaces ``<table>_label_changes``. It is written before the labels are corrected,
-    so no change is ever made without its record.
+    so no change is ever made without its record. ``changed`` is as for ``stale_labels``.
     """
-    changes = logs.write(f"{display.name}_label_changes", display.stale_labels(targets))
+    with temporary_tables(logs.spark):
+        stale = display.stale_labels(targets, changed)
+        changes = logs.write(f"{display.name}_label_changes", stale)
     display.correct(changes, targets)
     return changes
 
 
-def _listed_rows(stored: DataFrame, stale: DataFrame) -> DataFrame:
-    """The records that have a stale label, stored apart so that Spark sees how few they are."""
-    return materialize(stored.join(stale.select(ID), ID, "left_semi"))
-
-
 def _key(field: str) -> str:
     return f"{field}_key"
 

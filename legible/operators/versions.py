@@ -42,12 +42,10 @@ def require_unique_ids(frame: DataFrame) -> None:
 def newer_rows(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The current rows of ``arrivals`` that are new to ``stored`` or newer than its version.
 
-    ``stored`` has one row per record. Only its ids and versions are read, and they are narrowed
-    to the arrivals first, so that a small delivery does not shuffle a large table.
+    ``stored`` has one row per record, and only its ids and versions are read.
     """
     newest = current_rows(arrivals)
     if stored is None:
         return newest
-    known = stored.select(ID, VERSION).join(newest.select(ID), ID, "left_semi")
     outdated = (F.col(ID) == F.col("__id")) & (F.col(VERSION) <= F.col("__version"))
-    return newest.join(known.toDF("__id", "__version"), outdated, "left_anti")
+    return newest.join(stored.select(ID, VERSION).toDF("__id", "__version"), outdated, "left_anti")

@@ -20,7 +20,9 @@ from legible.operators.versions import latest
 from legible.sources.files import SharedPath
 
 CHANGE_FOLDERS = 16
-"""With more folders of changes than this, they are folded into one."""
+"""With more folders of changes than this, the latest ones are folded into one."""
+
+Progress = str | int | dict | None
 
 
 class _Commit(NamedTuple):
@@ -28,7 +30,7 @@ class _Commit(NamedTuple):
     snapshot: str
     changes: list[str]
     schema: dict
-    progress: str | int | None
+    progress: Progress
 
 
 class KeyedTable:
@@ -42,20 +44,30 @@ class KeyedTable:
         published = (name for name in self._commits.names() if name.isdigit())
         self._last_seen = max(map(int, published), default=0)
 
-    def read(self) -> DataFrame | None:
+    def read(self, among: DataFrame | None = None) -> DataFrame | None:
         """The table as last committed, or None before the first upsert.
 
         The frame stays valid, and keeps showing this state, while later upserts are made.
+
+        Args:
+            among: Read only the rows that match this frame in the key columns that it has. Each
+                folder is narrowed before they are reconciled, so if Spark knows the frame to be
+                small, the table is scanned but not shuffled, however many changes are pending.
         """
         commit = self._last_commit()
-        return commit and self._rows(commit)
+        return commit and self._rows(commit, among)
 
-    def progress(self) -> str | int | None:
+    def written_rows(self) -> DataFrame | None:
+        """The table's rows together with some that were replaced since. This needs no shuffle."""
+        commit = self._last_commit()
+        return commit and self._open(commit, [commit.snapshot, *commit.changes])
+
+    def progress(self) -> Progress:
         """What the last upsert recorded as the input that the table has taken in."""
         commit = self._last_commit()
         return commit and commit.progress
 
-    def upsert(self, rows: DataFrame, progress: str | int | None = None) -> None:
+    def upsert(self, rows: DataFrame, progress: Progress = None) -> None:
         """Insert ``rows``, which have distinct keys, replacing stored rows with the same keys.
 
         ``progress`` is committed together with them, so a job can tell where to go on.
@@ -64,7 +76,7 @@ class KeyedTable:
         if last is None:
             commit = _Commit(1, self._write(rows), [], rows.schema.jsonValue(), progress)
         else:
-            if dict(rows.dtypes) != dict(self._open(last, last.snapshot).dtypes):
+            if dict(rows.dtypes) != dict(self._open(last, [last.snapshot]).dtypes):
                 raise ValueError(f"the rows do not have the columns of the table {self._folder}")
             changes = [*last.changes, self._write(rows)]
             progress = last.progress if progress is None else progress
@@ -87,34 +99,42 @@ class KeyedTable:
         return _Commit(**json.loads((self._commits / str(self._last_seen)).read_text()))
 
     def _compacted(self, commit: _Commit) -> _Commit:
-        """Rewrite the table only once the changes outweigh it, so that the cost stays linear."""
-        changed_bytes = sum((self._folder / name).size() for name in commit.changes)
-        if changed_bytes > (self._folder / commit.snapshot).size():
+        """Rewrite a folder only once later ones outweigh it, so a row is rewritten log n times."""
+        sizes = [(self._folder / name).size() for name in commit.changes]
+        if sum(sizes) > (self._folder / commit.snapshot).size():
             return commit._replace(snapshot=self._write(self._rows(commit)), changes=[])
-        if len(commit.changes) > CHANGE_FOLDERS:
-            return commit._replace(changes=[self._write(self._changed_rows(commit))])
-        return commit
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        snapshot = self._open(commit, commit.snapshot)
+        if len(sizes) <= CHANGE_FOLDERS:
+            return commit
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        folded = self._changed_rows(commit._replace(changes=commit.changes[first:]))
+        return commit._replace(changes=[*commit.changes[:first], self._write(folded)])
+
+    def _rows(self, commit: _Commit, among: DataFrame | None = None) -> DataFrame:
+        snapshot = self._open(commit, [commit.snapshot], among)
         if not commit.changes:
             return snapshot
-        changed_keys = self._open(commit, *commit.changes).select(*self.keys)
+        changed_keys = self._open(commit, commit.changes, among).select(*self.keys)
         kept = snapshot.join(changed_keys, self.keys, "left_anti")
-        return kept.unionByName(self._changed_rows(commit)).select(*map(quoted, snapshot.columns))
+        rows = kept.unionByName(self._changed_rows(commit, among))
+        return rows.select(*map(quoted, StructType.fromJson(commit.schema).names))
 
-    def _changed_rows(self, commit: _Commit) -> DataFrame:
+    def _changed_rows(self, commit: _Commit, among: DataFrame | None = None) -> DataFrame:
         if len(commit.changes) == 1:
-            return self._open(commit, *commit.changes)
+            return self._open(commit, commit.changes, among)
         numbered = (
-            self._open(commit, name).withColumn("__change", F.lit(number))
+            self._open(commit, [name], among).withColumn("__change", F.lit(number))
             for number, name in enumerate(commit.changes)
         )
         return latest(union_all(numbered), self.keys, "__change").drop("__change")
 
-    def _open(self, commit: _Commit, *names: str) -> DataFrame:
+    def _open(self, commit: _Commit, names: list[str], among: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
+        rows = reader.parquet(*(f"{self._folder}/{name}" for name in names))
+        if among is None:
+            return rows
+        keys = [key for key in self.keys if key in among.columns]
+        return rows.join(among.select(*keys), keys, "left_semi").select(*map(quoted, rows.columns))
 
     def _write(self, rows: DataFrame) -> str:
         name = f"rows-{uuid.uuid4().hex}"

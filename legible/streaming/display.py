@@ -12,7 +12,7 @@ from legible.functions.text import column
 from legible.jobs.deliveries import merge_delivery
 from legible.jobs.live_display import LiveDisplay
 from legible.operators.display import display_table
-from legible.operators.routes import Route
+from legible.operators.routes import Route, Targets
 from legible.sources.keyed_table import KeyedTable
 from legible.streaming.arrivals import for_each_batch
 
@@ -31,6 +31,7 @@ def append_display(
 
     Each batch has a partition of its own, which a repeated batch replaces.
     """
+    targets = Targets(targets)
 
     def append(batch: DataFrame, number: int) -> None:
         display = display_table(batch, routes, targets)
@@ -107,4 +108,4 @@ class LateTargets:
         targets = batch.where("target IS NOT NULL").select("target.*")
         merge_delivery(self._targets, targets)
         rows = batch.where("row IS NOT NULL").select("row.*")
-        self._display.merge(rows, {"targets": self._targets.read()}, {"targets": targets})
+        self._display.merge(rows, {"targets": self._targets}, {"targets": targets})

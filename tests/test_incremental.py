@@ -1,12 +1,17 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from legible.jobs.deliveries import merge_by_period, merge_delivery
 from legible.jobs.live_display import LiveDisplay, propagate_labels
 from legible.operators.routes import Route
+from legible.operators.versions import current_rows
 from legible.sources import keyed_table
 from legible.sources.keyed_table import KeyedTable
+from legible.streaming.arrivals import arriving_files
+from legible.streaming.display import LateTargets
+from legible.ticketing import export_tables
 from tests.examples import REF, expect, frame, ref, rows, session_setting, shuffled_bytes
 
 TICKETS = f"sys_id string, sys_mod_count int, number string, parent {REF}, owner {REF}"
@@ -67,6 +72,33 @@ def test_deliveries_go_on_after_a_stop_and_ignore_late_versions(spark, open_tabl
     assert rows(open_table().read().drop("exported_at")) == expect(("a", 2, "a2"), ("b", 3, None))
 
 
+def test_rows_that_are_added_to_a_finished_period_are_merged(spark, open_table):
+    moment = datetime(2025, 2, 1)
+    schema = "sys_id string, sys_mod_count int, exported_at timestamp_ntz"
+    export = frame(
+        spark, schema, ("a", 0, moment), ("at that moment", 0, moment), ("undated", 0, None)
+    )
+    merge_by_period(open_table(), export.where("sys_id = 'a'"))
+    assert merge_by_period(open_table(), export) == 2
+    assert rows(open_table().read()) == rows(export)
+
+
+def test_half_of_an_export_and_then_all_of_it_give_every_record(spark, export, open_table):
+    tickets = export_tables(spark, export)["task"].select("sys_id", "sys_mod_count", "exported_at")
+    merge_by_period(open_table(), tickets.where("sys_id < '8'"), "year")
+    merge_by_period(open_table(), tickets, "year")
+    assert rows(open_table().read()) == rows(current_rows(tickets))
+
+
+def test_folding_leaves_a_large_folder_of_changes_alone(spark, open_table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGE_FOLDERS", 2)
+    for size in (5000, 1000, 1, 1):
+        open_table().upsert(
+            spark.range(size, numPartitions=1).selectExpr("md5(string(id)) sys_id", "id")
+        )
+    assert spark.read.parquet(*open_table().unused_folders()).count() == 2
+
+
 def test_stored_rows_are_relabelled_when_their_target_changes(spark, open_table, either_size):
     people = {"person": frame(spark, PEOPLE, ("p", "Ash"))}
     first = [ticket("a", 0, "A"), ticket("b", 0, "B", "a", "p"), ticket("c", 1, "C", "late")]
@@ -103,18 +135,51 @@ def test_renames_and_removals_reach_the_right_rows_only(spark, open_table, desti
     )
 
 
-def test_a_small_delivery_does_not_shuffle_a_large_table(spark, open_table):
-    people = {"person": frame(spark, PEOPLE, ("p", "Ash"))}
-    tickets = spark.range(50_000).selectExpr(
+def many_tickets(spark, count, version):
+    """Each is the parent of the next, and fifty have one owner."""
+    return spark.range(count).selectExpr(
         "md5(string(id)) AS sys_id",
-        "0 AS sys_mod_count",
+        f"{version} AS sys_mod_count",
         "string(id) AS number",
         "struct('' AS link, if(id = 0, 'late', md5(string(id - 1))) AS value) AS parent",
-        f"CAST(NULL AS {REF}) AS owner",
+        "struct('' AS link, string(id DIV 50) AS value) AS owner",
     )
-    delivery = frame(spark, TICKETS, ticket("late", 0, "L"))
+
+
+def test_small_changes_do_not_shuffle_a_large_table(spark, open_table, destination):
+    people = spark.range(1000).selectExpr("string(id) AS sys_id", "md5(string(id)) AS name")
     live = LiveDisplay("ticket", open_table(), ROUTES)
+
+    def merging(tickets):
+        return shuffled_bytes(spark, lambda: live.merge(tickets, {"person": people}))
+
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
-        assert shuffled_bytes(spark, lambda: live.merge(tickets, people)) > 1_000_000
-        assert shuffled_bytes(spark, lambda: live.merge(delivery, people)) < 10_000
+        assert merging(many_tickets(spark, 50_000, 0)) > 1_000_000
+        assert merging(frame(spark, TICKETS, ticket("late", 0, "K"))) < 10_000
+        # These changes stay pending, and are far too large to broadcast.
+        merging(many_tickets(spark, 10_000, 1))
+        assert live.table.unused_folders() == []
+        assert merging(frame(spark, TICKETS, ticket("late", 1, "L"))) < 10_000
+
+        renamed = frame(spark, PEOPLE, ("0", "Ashley"))
+        now = {"person": people.where("sys_id != '0'").union(renamed)}
+        renaming = partial(propagate_labels, live, now, destination, {"person": renamed})
+        assert shuffled_bytes(spark, renaming) < 50_000
     assert rows(live.table.read().where("number = '0'"), "parent") == expect(("L",))
+    assert live.table.read().where("owner = 'Ashley'").count() == 50
+
+
+def test_a_small_batch_of_late_targets_shuffles_neither_table(spark, tmp_path):
+    labelling = LateTargets(spark, str(tmp_path / "tables"), "parent", "number")
+
+    def streaming(tickets):
+        tickets.write.mode("append").parquet(str(tmp_path / "arrivals"))
+        stream = arriving_files(spark, str(tmp_path / "arrivals"), tickets.schema)
+        start = partial(labelling.start, stream, stream, str(tmp_path / "state"))
+        return shuffled_bytes(spark, lambda: start().awaitTermination())
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        assert streaming(many_tickets(spark, 50_000, 0)) > 1_000_000
+        streaming(many_tickets(spark, 10_000, 1))
+        assert streaming(frame(spark, TICKETS, ticket("late", 0, "L"))) < 10_000
+    assert rows(labelling.read().where("ref_key = 'late'"), "label") == expect(("L",))
