@@ -15,7 +15,7 @@ from legible.learning.evaluation import as_weight, is_held_out
 from legible.operators.lookups import look_up
 from legible.operators.routes import label_lookup
 from legible.operators.versions import current_rows
-from legible.sources.scratch import materialize
+from legible.sources.scratch import leaves_only_its_result, materialize
 
 MIN_GAIN = 0.05
 """A word speaks for a target if it raises the target's share of the examples by this much."""
@@ -24,6 +24,7 @@ UNSEEN_EXAMPLES = 2
 """Ordinary examples imagined for each word, so that one seen once is no sure sign."""
 
 
+@leaves_only_its_result
 def predict_targets(
     table: DataFrame, field: str, text_column: str, target: DataFrame, label_column: str
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from legible.frames import fits_broadcast, union_all
 from legible.operators.lookups import look_up
-from legible.sources.scratch import materialize_counting
+from legible.sources.scratch import leaves_only_its_result, materialize_counting
 
 # Where a jump is a broadcast join, a pass takes several, since they cost less than another job.
 _JUMPS_WITHOUT_SHUFFLE = 7
 
 
+@leaves_only_its_result
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Follow each node's parents to the end.
 
@@ -55,6 +56,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def nodes_on_loops(roots: DataFrame) -> DataFrame:
     """``node`` for the walks of ``find_roots`` that lie on a loop, not merely lead into one.
 
@@ -73,6 +75,7 @@ def nodes_on_loops(roots: DataFrame) -> DataFrame:
         walks = look_up(walks, {"stopped_at": [walks]})
 
 
+@leaves_only_its_result
 def list_ancestors(nodes: DataFrame) -> DataFrame:
     """``node, level, ancestor, is_last``: every node met on the way up, from level 1.
 

@@ -9,9 +9,10 @@ from legible.functions.text import column
 from legible.operators.hierarchy import find_roots, list_ancestors
 from legible.operators.lookups import look_up
 from legible.operators.versions import current_rows
-from legible.sources.scratch import materialize
+from legible.sources.scratch import leaves_only_its_result, materialize
 
 
+@leaves_only_its_result
 def root_labels(table: DataFrame, parent_field: str, label_column: str) -> DataFrame:
     """``sys_id, status, root_id, root_label, depth``: the top record above each current one.
 
@@ -35,6 +36,7 @@ def root_labels(table: DataFrame, parent_field: str, label_column: str) -> DataF
     )
 
 
+@leaves_only_its_result
 def ancestor_labels(table: DataFrame, parent_field: str, label_column: str) -> DataFrame:
     """``sys_id, level, ancestor_id, ancestor_label, is_last``: all records above each one."""
     records = _records(table, parent_field, label_column)

@@ -10,9 +10,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legible.session import require_classic
 from legible.sources.files import TemporaryFolder
 
 _temporary_folder: ContextVar[TemporaryFolder | None] = ContextVar("folder", default=None)
@@ -20,6 +22,7 @@ _temporary_folder: ContextVar[TemporaryFolder | None] = ContextVar("folder", def
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    require_classic(spark)
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -82,6 +85,16 @@ def without_intermediates(spark: SparkSession, job: Callable[[], DataFrame]) ->
         return _stored(job(), path)
 
 
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function, whose first argument is a frame, ``without_intermediates``."""
+
+    @wraps(job)
+    def tidy_job(frame: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        return without_intermediates(frame.sparkSession, lambda: job(frame, *arguments, **options))
+
+    return tidy_job
+
+
 def _new_table_path(spark: SparkSession) -> str:
     return f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
 
