@@ -28,7 +28,6 @@ _QUERY_PACKAGES = (
     "learning",
 )
 _LOCATION = "a folder of Parquet tables, orc:<folder> or catalog:<database>"
-_REPORT_ROWS = 10_000
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -66,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--first", choices=STAGES, default=STAGES[0])
     refresh.add_argument("--last", choices=STAGES, default=STAGES[-1])
     resume = job("resume", "go on with a refresh that stopped", _refresh)
-    extend = job("extend", "take on base tables that were added to the settings", _refresh)
+    extend = job("extend", "follow changes to the base tables and exclusions", _refresh)
     for command in (refresh, resume, extend):
         command.add_argument("--source", help=_LOCATION)
     job("label", "label raw tables that are in the destination already", _refresh)
@@ -103,7 +102,8 @@ def _refresh(options: argparse.Namespace) -> int:
         job.run(options.first, options.last)
     else:
         {"resume": job.resume, "extend": job.extend, "label": job.run_in_place}[options.command]()
-    job.report().show(_REPORT_ROWS, truncate=False)
+    report = as_literal(job.report())
+    report.show(report.count(), truncate=False)
     return 0
 
 

@@ -26,8 +26,14 @@ LOW_MATCH_RATE = 50
 MANIFEST = "ingestion_manifest"
 MAPPING = "display_value_mapping_table"
 JOURNAL = "refresh_journal"
+DELETION_CHANGES = "deletion_changes"
 
 
 def display_name(name: str) -> str:
     """The name of the readable counterpart of a table or a field."""
     return f"{name}_display"
+
+
+def display_comment(table: str) -> str:
+    """What a catalog says about the display table of a base table."""
+    return f"Display values extracted for {table}"

@@ -19,11 +19,14 @@ from legible.sources.stores import TableStore
 STAGES = ("metadata", "manifest", "ingest", "mapping", "display")
 
 _SCHEMA = """number int, run int, stage string, finished boolean, tables array<string>,
-             settings string"""
+             settings string, owned array<string>"""
 
 
 class Entry(NamedTuple):
-    """A run started at ``stage``, or finished it and left ``tables``."""
+    """A run started at ``stage``, or finished it and left ``tables``.
+
+    ``owned`` lists the tables that any run has written, and none has retired, up to then.
+    """
 
     number: int
     run: int
@@ -31,6 +34,7 @@ class Entry(NamedTuple):
     finished: bool
     tables: list[str]
     settings: str
+    owned: list[str]
 
     def setting(self, name: str) -> object:
         """The value that a setting had in that run."""
@@ -38,7 +42,11 @@ class Entry(NamedTuple):
 
 
 class Journal:
-    """Reads and extends the journal of one destination. Only one run may write at a time."""
+    """Reads and extends the journal of one destination. Only one run may write at a time.
+
+    Attributes:
+        owned: The tables that refreshes wrote. Changes to it are recorded with the next entry.
+    """
 
     def __init__(self, destination: TableStore) -> None:
         self._destination = destination
@@ -49,6 +57,7 @@ class Journal:
             newest = latest(entries, ["stage"], "turn").select(*Entry._fields)
             self._last = {row.stage: Entry(*row) for row in newest.collect()}
         self._run = max((entry.run for entry in self._last.values()), default=0) + 1
+        self.owned = set(max(self._last.values()).owned if self._last else ())
 
     def finished(self, settings: Settings | None = None) -> list[Entry]:
         """The leading stages whose tables can be trusted.
@@ -78,7 +87,8 @@ class Journal:
 
     def _append(self, stage: str, finished: bool, tables: list[str], settings: Settings) -> None:
         number = max((entry.number for entry in self._last.values()), default=0) + 1
-        entry = Entry(number, self._run, stage, finished, tables, _relevant(settings, stage))
+        relevant = _relevant(settings, stage)
+        entry = Entry(number, self._run, stage, finished, tables, relevant, sorted(self.owned))
         row = literal_frame(self._destination.spark, [entry], _SCHEMA)
         self._destination.append(JOURNAL, row.withColumn("recorded_at", F.current_timestamp()))
         self._last[stage] = entry

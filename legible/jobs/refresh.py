@@ -6,15 +6,15 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.conventions import METADATA_TABLES, display_name
-from legible.frames import literal_frame, open_tables, union_all
+from legible.conventions import MANIFEST, MAPPING, METADATA_TABLES, display_name
+from legible.frames import as_literal, literal_frame, open_tables, union_all
 from legible.functions.text import column
 from legible.jobs.journal import STAGES, Entry, Journal
 from legible.jobs.stages import Stages
 from legible.operators.display import label_columns, label_sources
 from legible.operators.routes import Route
 from legible.settings import Settings
-from legible.sources.stores import TableSource, TableStore
+from legible.sources.stores import CatalogStore, TableSource, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,9 @@ class Refresh:
     """Keeps the display tables of one destination.
 
     The stages are, in order: 'metadata', 'manifest', 'ingest', 'mapping' and 'display'. A stage
-    that fails raises its error, and no later stage runs.
+    that fails raises its error, and no later stage runs. Labels come only from the tables of the
+    last ingestion. Once the display tables are stored, tables that an earlier refresh wrote and
+    that are no longer required are retired; tables that no refresh wrote are never touched.
 
     Args:
         source: Where the raw tables come from. It is never written to, and only the 'metadata'
@@ -65,21 +67,20 @@ class Refresh:
         self._run(journal, unfinished, self._stages())
 
     def extend(self) -> None:
-        """Take on the base tables that were added to the settings since the last refresh.
+        """Follow changes to the base tables and the exclusions since the last refresh.
 
-        Tables that the stored manifest lists are not copied again. A display table is written
-        if it is new, or if a newly ingested target lets more of its fields be resolved.
+        Tables that are ingested already are not copied again. A display table is written if it
+        is new, or if a target that came or went changes which of its fields are resolved.
         """
         journal, stages = Journal(self.destination), self._stages()
         finished = journal.finished()
         if len(finished) < len(STAGES):
             raise RuntimeError("the last refresh has not finished; resume it first")
         self._require_source()
-        copied_before = stages.listed(stages.stored)
+        copied_before = finished[STAGES.index("ingest")].tables
 
         def copy_new_tables() -> Iterable[str]:
-            stages.copy_listed_tables(keep=copied_before)
-            return stages.listed(stages.stored)
+            return stages.listed([*copied_before, *stages.copy_listed_tables(keep=copied_before)])
 
         def store_outdated() -> Iterable[str]:
             plan = stages.plan()
@@ -96,13 +97,7 @@ class Refresh:
         ``label_count``, the non-null values in those fields; and ``written_in``, the number of
         the run that last finished the stage.
         """
-        spark, entries = self.destination.spark, Journal(self.destination).finished()
-        names = (name for entry in entries for name in entry.tables)
-        stored = open_tables(spark, self.destination.tables(), names)
-        measures = [_measure(e, name, stored[name]) for e in entries for name in e.tables]
-        schema = """stage string, table_name string, row_count bigint, resolved_fields int,
-                    label_count bigint, written_in int"""
-        return union_all(measures or [literal_frame(spark, [], schema)])
+        return measure_tables(self.destination, Journal(self.destination).finished())
 
     def _stages(self) -> Stages:
         return Stages(self.destination, self.settings, self.source)
@@ -122,12 +117,29 @@ class Refresh:
             "mapping": stages.store_mapping,
             "display": stages.store_display_tables,
         }
-        if chosen:
-            journal.start(chosen[0], self.settings)
+        if not chosen:
+            return
+        if STAGES.index(chosen[0]) > STAGES.index("ingest"):
+            ingestions = [entry for entry in journal.finished() if entry.stage == "ingest"]
+            if not ingestions:
+                raise RuntimeError(f"the {chosen[0]} stage needs a finished ingestion")
+            stages.rely_on(ingestions[0].tables)
+        journal.start(chosen[0], self.settings)
         for stage in chosen:
             log.info("running the %s stage", stage)
-            step = own.get(stage, usual[stage])
-            journal.finish(stage, list(step()), self.settings)
+            tables = list(own.get(stage, usual[stage])())
+            journal.owned.update(stages.written)
+            if stage == "ingest":
+                stages.rely_on(tables)
+            if stage == "display":
+                self._retire(journal, keep={MANIFEST, MAPPING, *stages.ingested, *tables})
+            journal.finish(stage, tables, self.settings)
+
+    def _retire(self, journal: Journal, keep: set[str]) -> None:
+        for name in sorted(journal.owned - keep):
+            log.info("retiring %s, which is no longer required", name)
+            self.destination.retire(name)
+        journal.owned &= keep
 
 
 def refresh(source: TableSource, destination: TableStore, settings: Settings) -> DataFrame:
@@ -137,6 +149,41 @@ def refresh(source: TableSource, destination: TableStore, settings: Settings) ->
     return job.report().drop("written_in")
 
 
+def measure_tables(destination: TableStore, entries: Sequence[Entry]) -> DataFrame:
+    """The rows of ``Refresh.report`` for the tables of some stages, as they are stored now."""
+    spark, names = destination.spark, (name for entry in entries for name in entry.tables)
+    stored = open_tables(spark, destination.tables(), names)
+    measures = [_measure(entry, name, stored[name]) for entry in entries for name in entry.tables]
+    schema = """stage string, table_name string, row_count bigint, resolved_fields int,
+                label_count bigint, written_in int"""
+    return union_all(measures or [literal_frame(spark, [], schema)])
+
+
+def publish(source: TableSource, destination: CatalogStore, settings: Settings) -> DataFrame:
+    """Refresh a catalog database, and report on each table as the catalog holds it.
+
+    Columns: ``stage, table_name, catalog_name, schema_name, row_count, table_comment``, and
+    ``in_manifest``: whether the stored manifest sends a table of that name to where it lies.
+    """
+    report = as_literal(refresh(source, destination, settings))
+    found = (destination.describe(row.table_name) for row in report.collect())
+    listing = literal_frame(
+        destination.spark,
+        ((table.name, table.catalog, table.database, table.description) for table in found),
+        "table_name string, catalog_name string, schema_name string, table_comment string",
+    )
+    place = ["table_name", "catalog_name", "schema_name"]
+    orders = destination.read(MANIFEST).select(
+        "source_table", "destination_catalog", "destination_schema", F.lit(True)
+    )
+    return (
+        report.join(listing, "table_name")
+        .join(orders.toDF(*place, "in_manifest"), place, "left")
+        .fillna(False)
+        .select("stage", *place, "row_count", "table_comment", "in_manifest")
+    )
+
+
 def _is_outdated(table: str, routes: Sequence[Route], stages: Stages, last: Entry) -> bool:
     """Whether the display table that the ``last`` display stage left differs from the plan."""
     name, settings = display_name(table), stages.settings

@@ -4,14 +4,24 @@ Stages talk to each other only through stored tables, so each can be run alone o
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legible.conventions import ID, MANIFEST, MAPPING, METADATA_TABLES, UPDATED, display_name
+from legible.conventions import (
+    ID,
+    MANIFEST,
+    MAPPING,
+    METADATA_TABLES,
+    UPDATED,
+    display_comment,
+    display_name,
+)
 from legible.frames import Tables, in_parallel, literal_frame, open_tables, union_all
+from legible.functions.text import is_in
 from legible.operators.display import display_table
+from legible.operators.routes import Targets
 from legible.plans.discovery import (
     ingestion_manifest,
     manifest_tables,
@@ -49,20 +59,27 @@ class Stages:
     ) -> None:
         if source is not None and source.location == destination.location:
             raise ValueError(f"{source.location} cannot be both source and destination")
+        self._address = settings.destination(destination.address)
         self.destination = destination
         self.settings = settings
         self.stored = destination.tables()
         self._source = source
         self.ingested = self.stored if landed is None else landed
+        self.written: set[str] = set()
         self._opened_metadata: Metadata | None = None
 
+    def rely_on(self, copies: Collection[str]) -> None:
+        """Take only these stored tables as ingested. Others may be left from an earlier run."""
+        self.ingested = self.stored.only({*METADATA_TABLES, *copies})
+
     def copy_metadata(self) -> Tables:
         """Copy the dictionary and the registry, so that discovery can run. Both have to exist."""
         return self._copy(METADATA_TABLES)
 
     def store_manifest(self) -> Tables:
         """Work out which tables the base tables need, and replace the stored list with them."""
-        return self._store({MANIFEST: ingestion_manifest(self._metadata(), self.settings)})
+        manifest = ingestion_manifest(self._metadata(), self.settings, self._address)
+        return self._store({MANIFEST: manifest})
 
     def copy_listed_tables(self, keep: Collection[str] = ()) -> Tables:
         """Copy each table of the stored manifest, whole and unchanged.
@@ -72,7 +89,11 @@ class Stages:
         Args:
             keep: Tables whose stored copy is to stay as it is.
         """
-        return self._copy(name for name in self.listed(self._source.names()) if name not in keep)
+        orders = self.stored[MANIFEST].where(is_in("source_table", self._source.names())).collect()
+        named = {(order.destination_catalog, order.destination_schema) for order in orders}
+        if elsewhere := named - {self._address}:
+            raise ValueError(f"the manifest sends tables to {elsewhere}, not to {self._address}")
+        return self._copy(sorted({order.source_table for order in orders}.difference(keep)))
 
     def store_mapping(self) -> Tables:
         """Store the label column of each table of the stored manifest."""
@@ -83,19 +104,20 @@ class Stages:
     def store_display_tables(self, plan: Plan | None = None) -> Tables:
         """Store ``<table>_display`` for each table of ``plan``, by default all base tables."""
         plan = self.plan() if plan is None else plan
-        spark, bases = self.destination.spark, {display_name(table): table for table in plan}
-
-        def display(name: str) -> DataFrame:
-            return display_table(
-                self.ingested[bases[name]],
-                plan[bases[name]],
-                self.ingested,
-                current=self.settings.current_rows_only,
-                keep_references=self.settings.keep_references,
-            )
+        bases, targets = {display_name(table): table for table in plan}, Targets(self.ingested)
 
-        with temporary_tables(spark):
-            return self._store(in_parallel(spark, display, bases))
+        def write(name: str) -> DataFrame:
+            with temporary_tables(self.destination.spark):
+                display = display_table(
+                    self.ingested[bases[name]],
+                    plan[bases[name]],
+                    targets,
+                    current=self.settings.current_rows_only,
+                    keep_references=self.settings.keep_references,
+                )
+                return self.destination.write(name, display, comment=display_comment(bases[name]))
+
+        return self._write_all(write, bases)
 
     def store_labels(self) -> Tables:
         """Store manifest, mapping and display tables, and return the last."""
@@ -137,11 +159,12 @@ class Stages:
             return self._store(in_parallel(spark, lambda name: available[name], names))
 
     def _store(self, frames: Tables) -> Tables:
-        def write(name: str) -> DataFrame:
-            return self.destination.write(name, frames[name])
+        return self._write_all(lambda name: self.destination.write(name, frames[name]), frames)
 
-        written = in_parallel(self.destination.spark, write, frames)
+    def _write_all(self, write: Callable[[str], DataFrame], names: Iterable[str]) -> Tables:
+        written = in_parallel(self.destination.spark, write, names)
         self.stored.update(written)
+        self.written.update(written)
         if written.keys() & METADATA_TABLES:
             self._opened_metadata = None
         return written

@@ -13,6 +13,9 @@ from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
 from legible.sources.scratch import checkpoint, materialize
 
+IS_FOREIGN_KEY = "field_type = 'reference'"
+"""The declarations whose targets have to be loaded."""
+
 _HOPS_PER_JOB = 5
 
 
@@ -20,7 +23,7 @@ def declared_references(metadata: Metadata, tables: TableSet = None) -> DataFram
     """Each table's columns of type 'reference', its own and those of any ancestor."""
     return (
         metadata.declarations(tables)
-        .where("field_type = 'reference'")
+        .where(IS_FOREIGN_KEY)
         .selectExpr(
             "table_name",
             "declaration_id",
@@ -117,14 +120,17 @@ def required_names(metadata: Metadata, settings: Settings) -> DataFrame:
     return exclude_tables(discovered, settings.excluded_tables)
 
 
-def ingestion_manifest(metadata: Metadata, settings: Settings) -> DataFrame:
+def ingestion_manifest(
+    metadata: Metadata, settings: Settings, address: tuple[str, str] | None = None
+) -> DataFrame:
     """The required tables as orders for ingestion: what to load, from where and to where."""
+    catalog, schema = settings.destination(address)
     return required_tables(metadata, settings).select(
         F.col("table_name").alias("source_table"),
         "position",
         F.lit(settings.source_schema).alias("source_schema"),
-        F.lit(settings.destination_catalog).alias("destination_catalog"),
-        F.lit(settings.destination_schema).alias("destination_schema"),
+        F.lit(catalog).alias("destination_catalog"),
+        F.lit(schema).alias("destination_schema"),
     )
 
 

@@ -19,7 +19,8 @@ class Settings:
         current_rows_only: Reduce tables to the newest version of each record before resolving.
         keep_references: Add ``<field>_display`` beside each reference instead of replacing it.
         source_schema: Recorded in the manifest, for connectors that read it.
-        destination_catalog: Likewise.
+        destination_catalog: Likewise. A destination in a catalog is recorded as what it is, and
+            these two may then only confirm it.
         destination_schema: Likewise.
     """
 
@@ -30,8 +31,8 @@ class Settings:
     current_rows_only: bool = False
     keep_references: bool = False
     source_schema: str = "default"
-    destination_catalog: str = "spark_catalog"
-    destination_schema: str = "default"
+    destination_catalog: str | None = None
+    destination_schema: str | None = None
 
     def __post_init__(self) -> None:
         for setting in ("base_tables", "excluded_tables", "fallback_names"):
@@ -48,9 +49,17 @@ class Settings:
         if not 0 <= self.inherit_depth <= MAX_DEPTH:
             raise ValueError(f"inherit_depth must lie between 0 and {MAX_DEPTH}")
         for setting in ("source_schema", "destination_catalog", "destination_schema"):
-            if not getattr(self, setting):
+            if getattr(self, setting) == "":
                 raise ValueError(f"{setting} is empty")
 
+    def destination(self, address: tuple[str, str] | None = None) -> tuple[str, str]:
+        """The catalog and schema for the manifest of a store with this ``address``."""
+        catalog, schema = address or ("spark_catalog", "default")
+        named = self.destination_catalog or catalog, self.destination_schema or schema
+        if address not in (None, named):
+            raise ValueError(f"the settings name the destination {named}, but it is {address}")
+        return named
+
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
         """Read settings from a TOML file whose keys are the attribute names."""

@@ -8,11 +8,14 @@ from copy import copy
 
 from pyspark.sql import SparkSession
 
+from legible.session import require_classic
+
 
 class SharedPath:
     """A file or folder on the cluster's storage: HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        require_classic(spark)
         self._location = str(location).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -64,12 +67,18 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._location)
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. The target must not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}")
+
 
 class TemporaryFolder(SharedPath):
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str = "temporary") -> None:
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)

@@ -1,14 +1,25 @@
-"""Namespaces of tables: a folder of files, a catalog database, or frames in hand."""
+"""Namespaces of tables: a folder of files, a catalog database, or frames in hand.
 
+A table is written beside its predecessor, which stays readable until the new one is complete and
+stays for good if the write fails. The files of a replaced table are set aside and never deleted.
+"""
+
+import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table
 from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 
 from legible.frames import Tables
 from legible.functions.text import quoted
-from legible.sources.files import SharedPath
+from legible.sources.files import SharedPath, TemporaryFolder
+
+_SET_ASIDE = re.compile(r".*__(draft|replaced)_[0-9a-f]{32}")
 
 
 class MissingTableError(KeyError):
@@ -40,16 +51,54 @@ class TableSource(ABC):
 class TableStore(TableSource):
     """Named tables that can be read and written."""
 
-    spark: SparkSession
+    address: tuple[str, str] | None = None
+    """The catalog and the schema, if the tables lie in one."""
+
+    def __init__(self, spark: SparkSession, file_format: str) -> None:
+        self.spark = spark
+        self.file_format = file_format
+        self._failed_drafts: list[TemporaryFolder] = []
 
     @abstractmethod
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table whole, schema included, and return it as read back."""
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), comment: str = ""
+    ) -> DataFrame:
+        """Replace a table whole, schema included, and return it as read back.
+
+        Args:
+            comment: Describes the table, where the store has a place for that.
+        """
 
     @abstractmethod
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
 
+    @abstractmethod
+    def retire(self, name: str) -> None:
+        """Take a table out of the namespace, if it is there. Its files are kept."""
+
+    @abstractmethod
+    def unused_folders(self) -> list[str]:
+        """What replaced tables and killed runs have left. Remove it when no job is running."""
+
+    @contextmanager
+    def _draft(self, parent: SharedPath) -> Iterator[TemporaryFolder]:
+        """A new folder for a table's files, which is discarded if the block fails."""
+        draft = TemporaryFolder(self.spark, str(parent), "table")
+        try:
+            yield draft
+        except BaseException:
+            self._failed_drafts.append(draft)
+            raise
+        finally:
+            # The tasks of a failed job stop a little later, and can make their folder again.
+            for failed in self._failed_drafts:
+                failed.discard()
+
+    def _writer(self, frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        writer = frame.write.format(self.file_format)
+        return writer.partitionBy(*partition_by) if partition_by else writer
+
 
 class OpenTables(Mapping):
     """The tables that a source held at one moment. Each is opened once, on first use."""
@@ -74,6 +123,12 @@ class OpenTables(Mapping):
     def __len__(self) -> int:
         return len(self._frames)
 
+    def only(self, names: Collection[str]) -> "OpenTables":
+        """Some of the tables. Those that are open already are not opened again."""
+        chosen = copy(self)
+        chosen._frames = {name: frame for name, frame in self._frames.items() if name in names}
+        return chosen
+
     def update(self, written: Tables) -> None:
         """Take note of tables that were written since."""
         self._frames.update(written)
@@ -96,6 +151,9 @@ class FrameSource(TableSource):
 class FolderStore(TableStore):
     """A folder in which each table is a file or subfolder called ``<table>.<format>``.
 
+    A table is switched by two renames. Where those copy the data, as on some object stores, a
+    ``CatalogStore`` is the better destination.
+
     Args:
         file_format: A format that carries its own nested schema: 'parquet' or 'orc'.
         only: The tables that belong to the namespace, if the folder holds others too.
@@ -108,8 +166,7 @@ class FolderStore(TableStore):
         file_format: str = "parquet",
         only: Collection[str] | None = None,
     ) -> None:
-        self.spark = spark
-        self.file_format = file_format
+        super().__init__(spark, file_format)
         self._folder = SharedPath(spark, folder)
         self._only = only
         self.location = self._folder.qualified()
@@ -130,41 +187,108 @@ class FolderStore(TableStore):
     def read(self, name: str) -> DataFrame:
         return self._reader().load(self.path(name))
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        _replacing(frame, self.file_format, partition_by).save(self.path(name))
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), comment: str = ""
+    ) -> DataFrame:
+        table = SharedPath(self.spark, self.path(name))
+        with self._draft(self._folder / "_drafts") as draft:
+            self._writer(frame, partition_by).save(str(draft))
+            earlier = self._set_aside(name)
+            try:
+                draft.move_to(table)
+            except Exception:
+                if earlier is not None:
+                    earlier.move_to(table)
+                raise
         stored = self._reader().schema(frame.schema).load(self.path(name))
         return stored.select(*map(quoted, frame.columns)) if partition_by else stored
 
     def append(self, name: str, frame: DataFrame) -> None:
         frame.write.format(self.file_format).mode("append").save(self.path(name))
 
+    def retire(self, name: str) -> None:
+        self._set_aside(name)
+
+    def unused_folders(self) -> list[str]:
+        parents = (self._folder / "_drafts", self._folder / "_replaced")
+        return [str(parent / name) for parent in parents for name in parent.names()]
+
+    def _set_aside(self, name: str) -> SharedPath | None:
+        table = SharedPath(self.spark, self.path(name))
+        if not table.exists():
+            return None
+        aside = self._folder / "_replaced" / f"{name}-{uuid.uuid4().hex}.{self.file_format}"
+        table.move_to(aside)
+        return aside
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format)
 
 
 class CatalogStore(TableStore):
-    """The tables of one database, given as ``schema`` or ``catalog.schema``."""
+    """The tables of one database, given as ``schema`` or ``catalog.schema``.
+
+    They are written as external tables under the database's location. Replacing one changes only
+    the catalog, so even a query that is running goes on to read the earlier files.
+    """
 
     def __init__(self, spark: SparkSession, database: str, file_format: str = "parquet") -> None:
-        self.spark = spark
-        self.file_format = file_format
-        found = spark.catalog.getDatabase(database)
-        self.location = f"{quoted(found.catalog)}.{quoted(found.name)}"
+        super().__init__(spark, file_format)
+        self._database = spark.catalog.getDatabase(database)
+        self.address = self._database.catalog, self._database.name
+        self.location = ".".join(map(quoted, self.address))
 
     def names(self) -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {self.location}").where("NOT isTemporary")
-        return sorted(row.tableName for row in listing.collect())
+        names = (row.tableName for row in listing.collect())
+        return sorted(name for name in names if not _SET_ASIDE.fullmatch(name))
+
+    def describe(self, name: str) -> Table:
+        """What the catalog holds on a table: where it lies, and its comment as ``description``."""
+        return self.spark.catalog.getTable(self._identifier(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.table(self._identifier(name))
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        _replacing(frame, self.file_format, partition_by).saveAsTable(self._identifier(name))
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), comment: str = ""
+    ) -> DataFrame:
+        draft = self._identifier(f"{name}__draft_{uuid.uuid4().hex}")
+        with self._draft(self._files()) as files:
+            self._writer(frame, partition_by).option("path", str(files)).saveAsTable(draft)
+        if comment:
+            self.spark.sql(f"COMMENT ON TABLE {draft} IS :comment", {"comment": comment})
+        self.retire(name)
+        self._rename(draft, name)
         return self.read(name).select(*map(quoted, frame.columns))
 
     def append(self, name: str, frame: DataFrame) -> None:
         frame.write.format(self.file_format).mode("append").saveAsTable(self._identifier(name))
 
+    def retire(self, name: str) -> None:
+        table = self._identifier(name)
+        if not self.spark.catalog.tableExists(table):
+            return
+        # Dropping an external table leaves its files. Dropping a managed one would not.
+        if self.describe(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table}")
+        else:
+            self._rename(table, f"{name}__replaced_{uuid.uuid4().hex}")
+
+    def unused_folders(self) -> list[str]:
+        listing = self.spark.sql(f"SHOW TABLE EXTENDED IN {self.location} LIKE '*'")
+        details, files = "".join(row.information for row in listing.collect()), self._files()
+        return [str(files / name) for name in files.names() if name not in details]
+
+    def _files(self) -> SharedPath:
+        if not self._database.locationUri:
+            raise ValueError(f"the database {self.location} has no location for its tables")
+        return SharedPath(self.spark, self._database.locationUri) / "_tables"
+
+    def _rename(self, table: str, name: str) -> None:
+        renamed = f"{quoted(self._database.name)}.{quoted(name)}"
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {renamed}")
+
     def _identifier(self, name: str) -> str:
         return f"{self.location}.{quoted(name)}"
 
@@ -174,11 +298,3 @@ def _is_finished(table: SharedPath) -> bool:
     if (table / "_SUCCESS").exists():
         return True
     return not (table.is_empty() or (table / "_temporary").exists())
-
-
-def _replacing(frame: DataFrame, file_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that leaves no old partition behind, whatever the session's overwrite mode."""
-    writer = frame.write.format(file_format).mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    return writer

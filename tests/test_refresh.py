@@ -6,7 +6,7 @@ import pytest
 from legible.conventions import JOURNAL, MANIFEST, MAPPING
 from legible.frames import in_parallel
 from legible.jobs.journal import STAGES
-from legible.jobs.refresh import Refresh, refresh
+from legible.jobs.refresh import Refresh, publish, refresh
 from legible.jobs.stages import Stages, ingestion_report
 from legible.settings import Settings
 from legible.sources.stores import CatalogStore, FolderStore, FrameSource, MissingTableError
@@ -33,12 +33,12 @@ class Watched(FolderStore):
         self.dies_in = dies_in
         self.written = set()
 
-    def write(self, name, frame, partition_by=()):
+    def write(self, name, frame, **options):
         if name == self.dies_in:
             super().write(name, frame.limit(0))
             raise OSError("made-up failure")
         self.written.add(name)
-        return super().write(name, frame, partition_by)
+        return super().write(name, frame, **options)
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +115,33 @@ def test_extending_writes_only_what_the_new_base_table_changes(source, destinati
     assert rows(job.report(), "table_name") == expect(*zip(set(destination.names()) - {JOURNAL}))
 
 
+def test_a_target_that_left_the_source_gives_no_labels(
+    spark, tables, source, destination, tmp_path
+):
+    shrunk = FrameSource({name: table for name, table in tables.items() if name != "badge"})
+    fresh = FolderStore(spark, str(tmp_path / "fresh"))
+    Refresh(source, destination, DESK_SETTINGS).run()
+    Refresh(shrunk, destination, DESK_SETTINGS).run(last="ingest")
+    Refresh(None, destination, DESK_SETTINGS).run("mapping")
+    Refresh(shrunk, fresh, DESK_SETTINGS).run()
+    assert destination.names() == fresh.names()
+    for name in (MAPPING, "ticket_display", "person_display"):
+        assert rows(destination.read(name)) == rows(fresh.read(name))
+
+
+def test_shrinking_retires_only_what_a_refresh_wrote(tables, source, destination):
+    destination.write("visit", tables["visit"])
+    Refresh(source, destination, DESK_SETTINGS).run()
+    Refresh(source, destination, replace(DESK_SETTINGS, base_tables=("person",))).extend()
+    lasting = {JOURNAL, MANIFEST, MAPPING, "sys_db_object", "sys_dictionary"}
+    assert set(destination.names()) == {*lasting, "person", "person_display", "visit"}
+
+
+def test_labelling_stages_need_a_finished_ingestion(destination):
+    with pytest.raises(RuntimeError, match="finished ingestion"):
+        Refresh(None, destination, DESK_SETTINGS).run("mapping")
+
+
 def test_an_unfinished_installation_cannot_be_extended(source, destination):
     with pytest.raises(RuntimeError, match="resume"):
         Refresh(source, destination, DESK_SETTINGS).extend()
@@ -134,6 +161,28 @@ def test_a_catalog_database_serves_as_the_destination(spark, source):
     assert rows(refresh(source, CatalogStore(spark, "refreshed"), DESK_SETTINGS)) == REPORT
     assert rows(spark.table("refreshed.person_display"), "boss") == expect((None,), ("Ash",))
 
+    published = publish(source, CatalogStore(spark, "refreshed"), DESK_SETTINGS)
+    comments = {f"{t}_display": f"Display values extracted for {t}" for t in ("ticket", "person")}
+    assert rows(published) == expect(
+        *(
+            (stage, name, "spark_catalog", "refreshed", size, comments.get(name), stage == "ingest")
+            for stage, name, size, _, _ in REPORT
+        )
+    )
+
+
+def test_tables_are_copied_only_to_where_the_manifest_sends_them(
+    spark, tables, source, destination
+):
+    spark.sql("CREATE DATABASE misnamed")
+    catalog = CatalogStore(spark, "misnamed")
+    with pytest.raises(ValueError, match="the settings name the destination"):
+        Stages(catalog, replace(DESK_SETTINGS, destination_schema="other"), source)
+    manifest = Stages(destination, DESK_SETTINGS, landed=tables).store_manifest()[MANIFEST]
+    catalog.write(MANIFEST, manifest)
+    with pytest.raises(ValueError, match="the manifest sends tables to"):
+        Stages(catalog, DESK_SETTINGS, source).copy_listed_tables()
+
 
 def test_display_tables_follow_a_corrected_mapping(tables, destination):
     stages = Stages(destination, DESK_SETTINGS, landed=tables)

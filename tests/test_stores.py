@@ -1,17 +1,28 @@
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 import pytest
 
 from legible.frames import in_parallel
 from legible.jobs.tenant_export import FOLDER, QUARANTINE, export_by_tenant
+from legible.operators.record_chains import root_labels
 from legible.sources.files import SharedPath
 from legible.sources.scratch import materialize, shared_folder, temporary_tables
 from legible.sources.stores import CatalogStore, FolderStore, MissingTableError
 from tests.examples import REF, expect, frame, ref, rows, session_setting
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def store(request, spark, destination):
+    if request.param == "folder":
+        return destination
+    database = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    return CatalogStore(spark, database)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_tables_survive_a_round_trip_with_nested_columns(spark, tmp_path, file_format):
     table = frame(spark, f"id string, up {REF}", ("a", ref("t", None)), ("b", None), ("b", None))
@@ -30,11 +41,64 @@ def test_a_namespace_holds_only_its_own_finished_tables(spark, tmp_path):
         tables["unfinished"]
 
 
-def test_a_table_whose_write_failed_does_not_exist(spark, destination):
+def test_a_write_that_fails_halfway_leaves_the_earlier_table_whole(spark, store):
+    earlier = rows(store.write("t", spark.range(3)))
+    failing = spark.range(1000, numPartitions=20).where(
+        "id < 900 OR raise_error('made-up') IS NULL"
+    )
+    for name in ("t", "new"):
+        with pytest.raises(Exception, match="made-up"):
+            store.write(name, failing.withColumn("other", failing.id))
+    assert store.names() == ["t"]
+    assert rows(store.read("t")) == earlier
+
+    assert rows(store.write("t", spark.range(1).toDF("renamed")), "renamed") == expect((0,))
+    [replaced] = store.unused_folders()
+    assert rows(spark.read.parquet(replaced)) == earlier
+
+
+def test_a_table_can_be_read_while_it_is_rewritten(spark, store):
+    store.write("t", spark.range(3))
+    store.write("t", store.read("t").selectExpr("id * 2 AS id", "id % 2 AS part"), ["part"])
+    assert rows(store.read("t")) == expect((0, 0), (2, 1), (4, 0))
+
+
+def test_a_retired_table_keeps_its_files(spark, store):
+    store.write("t", spark.range(2))
+    store.retire("t")
+    store.retire("never_there")
+    assert store.names() == []
+    assert rows(spark.read.parquet(*store.unused_folders())) == expect((0,), (1,))
+
+
+def test_a_failed_switch_puts_the_earlier_table_back(spark, destination, monkeypatch):
     destination.write("t", spark.range(1))
-    with pytest.raises(Exception, match="made-up"):
-        destination.write("t", spark.range(1).selectExpr("string(raise_error('made-up')) AS x"))
-    assert destination.names() == []
+    move = SharedPath.move_to
+
+    def refuse_drafts(path, target):
+        if "_drafts" in str(path):
+            raise OSError("made-up")
+        move(path, target)
+
+    monkeypatch.setattr(SharedPath, "move_to", refuse_drafts)
+    with pytest.raises(OSError, match="made-up"):
+        destination.write("t", spark.range(5))
+    assert rows(destination.read("t")) == expect((0,))
+
+
+def test_a_managed_table_is_not_dropped_when_it_is_replaced(spark):
+    spark.sql("CREATE DATABASE managed")
+    spark.range(2).write.saveAsTable("managed.t")
+    CatalogStore(spark, "managed").write("t", spark.range(1))
+    sizes = (
+        spark.table(f"managed.{t.name}").count() for t in spark.catalog.listTables("managed", "t*")
+    )
+    assert sorted(sizes) == [1, 2]
+
+
+def test_a_remote_session_is_refused_with_a_reason():
+    with pytest.raises(TypeError, match="Spark Connect"):
+        FolderStore(SimpleNamespace(), "/data")
 
 
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "*"])
@@ -64,6 +128,15 @@ def test_only_tables_made_inside_a_block_are_discarded(spark):
     assert not any(map(exists, temporary.values()))
 
 
+def test_a_walk_leaves_only_its_result_behind(spark):
+    chain = ((str(n), ref("t", str(n + 1)), f"N{n}") for n in range(20))
+    shared = SharedPath(spark, shared_folder(spark))
+    before = set(shared.names())
+    roots = root_labels(frame(spark, f"sys_id string, up {REF}, name string", *chain), "up", "name")
+    assert len(set(shared.names()) - before) == 1
+    assert rows(roots, "root_label") == {("N19",): 20}
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
