@@ -10,11 +10,9 @@ from legible.frames import Tables, struct_columns, union_all
 from legible.functions.references import key_of, link_of, linked_table, names_a_table
 from legible.functions.text import column
 from legible.operators.cells import field_summaries
-from legible.operators.lookups import look_up
 from legible.operators.routes import Route
 from legible.operators.versions import current_rows
 from legible.plans.resolution import Plan, planned_fields
-from legible.sources.scratch import materialize
 
 _VERSIONS_PER_BLOCK = 65_536
 
@@ -25,17 +23,14 @@ def duplicate_keys(tables: Tables) -> DataFrame:
     Returns ``table_name, sys_id, row_count, version_count, repeat_count, out_of_order``; the
     last is true if a version arrived after a higher one.
 
-    Most ids come once, and a count of hashes sets them aside cheaply. Versions of the others are
-    compared in blocks, and blocks with each other, so that no task has to order all versions of
-    a record that is updated all the time.
+    The tables are read once. Versions are compared in blocks, and blocks with each other, so that
+    no task has to order all versions of a record that is updated all the time.
     """
     record = ["table_name", ID]
     rows = union_all(
         frame.select(F.lit(name).alias("table_name"), ID, VERSION, ARRIVED)
         for name, frame in tables.items()
-    ).withColumn("alike", F.xxhash64(*record))
-    repeated = materialize(rows.groupBy("alike").count().where("count > 1"))
-    rows = look_up(rows, {"alike": [repeated]}).where("alike IS NOT NULL")
+    )
     versions = rows.groupBy(*record, VERSION).agg(
         F.count("*").alias("row_count"),
         F.lit(1).alias("version_count"),
