@@ -4,6 +4,7 @@ Each writes into a new destination on shared storage and returns what it reads b
 Those that run only the later stages take the export as the tables that are already ingested.
 """
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
@@ -22,24 +23,31 @@ from legible.conventions import (
     VERSION,
     display_name,
 )
+from legible.frames import in_parallel
 from legible.functions.references import key_of
+from legible.jobs.deletions import deleted_records, remove_records
 from legible.jobs.deliveries import merge_by_period
+from legible.jobs.history import History
 from legible.jobs.live_display import LiveDisplay
-from legible.jobs.refresh import refresh
+from legible.jobs.refresh import publish, refresh
 from legible.jobs.stages import Stages, ingestion_report
 from legible.jobs.tenant_export import FOLDER, QUARANTINE, export_by_tenant
 from legible.operators.cells import reference_cells
 from legible.operators.display import display_table, flattened, label_sources
 from legible.operators.routes import Route, label_lookup
-from legible.operators.versions import require_unique_ids
+from legible.operators.versions import current_rows, require_unique_ids
+from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
 from legible.settings import Settings
 from legible.sources.keyed_table import KeyedTable
 from legible.sources.scratch import new_folder
+from legible.sources.stores import CatalogStore
 from legible.ticketing import (
     FIELD_TARGETS,
     SETTINGS,
     empty_destination,
+    entity_tables,
+    export_log,
     export_stages,
     export_store,
     export_tables,
@@ -51,6 +59,14 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(export_store(spark, folder), empty_destination(spark), SETTINGS)
 
 
+def publish_to_catalog(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Run the whole job into a catalog database, by default a new one; one row for each table."""
+    if database is None:
+        database, path = f"published_{uuid.uuid4().hex}", new_folder(spark, "database")
+        spark.sql(f"CREATE DATABASE {database} LOCATION :path", {"path": path})
+    return publish(export_store(spark, folder), CatalogStore(spark, database), SETTINGS)
+
+
 def ingest_metadata_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the dictionary and the registry; one row for each copied row, with what it points to."""
     copies = export_stages(spark, folder).copy_metadata()
@@ -198,6 +214,33 @@ def refresh_display_incremental(
     )
 
 
+def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all current records and their display tables, then take out what the source deleted.
+
+    One row for each record that was removed, and for each label that was cleared because of it.
+    """
+    export, destination = export_tables(spark, folder), empty_destination(spark)
+    settings = replace(SETTINGS, current_rows_only=True)
+    plan = plan_routes(export, settings)
+    entities = entity_tables(spark, export)
+    in_parallel(spark, lambda name: destination.write(name, current_rows(entities[name])), entities)
+    Stages(destination, settings).store_display_tables(plan)
+    deleted = deleted_records(export_log(spark, folder, "deletion_log"), Metadata.read(export))
+    return remove_records(destination, list(entities), plan, deleted)
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every version of every ticket in readable form, with the time in which it was valid."""
+    tables = export_tables(spark, folder)
+    paths = ("assigned_to.name", "assignment_group.name", "parent.number")
+    routes = [Route.dotted(path, FIELD_TARGETS) for path in paths]
+    shown = ["number", "state", *(route.field for route in routes)]
+    stored = KeyedTable(spark, new_folder(spark, "task_history"), [ID, VERSION])
+    export = tables["task"].select(ID, VERSION, UPDATED, ARRIVED, *shown)
+    merge_by_period(stored, export, "quarter", History("task", routes, tables).merge)
+    return stored.read().select(ID, VERSION, F.col(UPDATED).alias("valid_from"), "valid_to", *shown)
+
+
 def _store_display(
     spark: SparkSession, folder: str, table: str, settings: Settings = SETTINGS
 ) -> DataFrame:

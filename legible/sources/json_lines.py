@@ -23,7 +23,7 @@ class JsonLoad(NamedTuple):
     quarantined: DataFrame
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, timestamp_format: str = "") -> DataFrame:
     """Add ``row``: the column ``line`` read with ``schema``, or null if it is broken.
 
     A line is sound if it is exactly one JSON object whose values have the schema's types.
@@ -32,6 +32,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     wrapper = StructType().add("rows", ArrayType(schema)).add("__broken", StringType())
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "__broken"}
+    if timestamp_format:
+        options["timestampNTZFormat"] = timestamp_format
     parsed = F.from_json(F.concat(F.lit('{"rows":['), "line", F.lit("]}")), wrapper, options)
     # A generator keeps the optimizer from parsing again for each filter and column.
     return lines.select("*", F.inline(F.array(parsed))).selectExpr(

@@ -2,10 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legible.frames import open_tables
 from legible.operators.display import flattened
-from legible.ticketing import export_tables
+from legible.sources.api_pages import best_pages, load_pages, missing_records
+from legible.ticketing import empty_destination, export_log, export_tables
 
 
 def scan_table(spark: SparkSession, folder: str, table: str = "task") -> DataFrame:
     """Every exported row and column of a table, with each reference shown as its key."""
     return flattened(export_tables(spark, folder)[table])
+
+
+def ingest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild tables from the recorded responses of the paged API, and say which are whole."""
+    export = export_tables(spark, folder)
+    schemas = {name: table.schema for name, table in open_tables(spark, export, export).items()}
+    return load_pages(export_log(spark, folder, "api_pages"), schemas, empty_destination(spark))
+
+
+def api_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of a recorded API load that never arrived, and have to be fetched again."""
+    responses = export_log(spark, folder, "api_pages")
+    return missing_records(responses, best_pages(responses))

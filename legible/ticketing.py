@@ -69,6 +69,11 @@ def export_tables(spark: SparkSession, folder: str) -> Tables:
     return export_store(spark, folder).tables()
 
 
+def export_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the logs that lie beside the export's tables."""
+    return FolderStore(spark, folder).read(name)
+
+
 def entity_tables(spark: SparkSession, tables: Tables) -> Tables:
     """The tables of an export that hold records rather than metadata."""
     return open_tables(spark, tables, ENTITY_TABLES)

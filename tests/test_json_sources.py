@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from legible.sources import table_api
+from legible.sources.api_pages import best_pages, load_pages, missing_records
 from legible.sources.json_lines import load_json_lines
 from legible.sources.table_api import ApiSource, IncompleteLoadError, PagedClient
-from tests.examples import REF, expect, rows
+from tests.examples import REF, expect, frame, rows
 
 SCHEMA = f"sys_id string, priority int, opened_at timestamp_ntz, owner {REF}"
 
@@ -48,10 +49,10 @@ def test_sound_lines_are_loaded_and_broken_ones_kept_whole(spark, tmp_path, dest
 def api_in_files(spark, folder, total=3, last_priority=3):
     """A system of two slices whose pages are files, so that no server is needed."""
     pages = {
-        "ticket..~": {"result": [], "total": total},
+        "ticket..": {"result": [], "total": total},
         "ticket..8000": {"result": [{"sys_id": "1", "priority": 1}], "next": "second-page"},
         "second-page": {"result": [{"sys_id": "2", "priority": 2}]},
-        "ticket.8000.~": {"result": [{"sys_id": "f", "priority": last_priority}]},
+        "ticket.8000.": {"result": [{"sys_id": "f", "priority": last_priority}]},
     }
     for name, page in pages.items():
         (folder / name).write_text(json.dumps(page))
@@ -86,7 +87,43 @@ def test_paging_by_headers_stays_on_its_host(monkeypatch):
     # The credential is made up for this test.
     client = PagedClient("https://desk.example.invalid/{table}", {"Authorization": "made-up"})
     assert client.count("t") == 2
-    pages = client.pages("t", "", "~")
+    pages = client.pages("t", "", "")
     assert [next(pages), next(pages)] == [[{}], [{}]]
     with pytest.raises(ValueError, match="another host"):
         next(pages)
+
+
+def test_recorded_pages_are_put_together_and_gaps_are_found(spark, destination):
+    def page(*ids):
+        return json.dumps(
+            {"result": [{"sys_id": i, "opened_at": "2025-03-09 14:05:00"} for i in ids]}
+        )
+
+    # The faults in these responses are made up for the test.
+    responses = [
+        ("whole", 1, 0, 200, 3, page("a")),
+        ("whole", 1, 0, 200, 3, page("a", "b")),
+        ("whole", 1, 0, 200, 3, page("a", "b")[:-3]),
+        ("whole", 1, 2, 503, None, "<html>"),
+        ("whole", 1, 2, 200, 3, page("c")),
+        ("whole", 2, 0, 200, 0, page()),
+        ("holed", 3, 0, 200, 6, '{"error": {}}'),
+        ("holed", 3, 2, 200, 6, page("x")),
+        ("holed", 4, 0, 429, None, ""),
+        ("mistyped", 5, 0, 200, 1, '{"result": [{"priority": "high"}]}'),
+        ("unwanted", 6, 0, 200, 1, page("y")),
+    ]
+    schema = """response_id long, table_name string, pull_id long, page_offset long,
+                http_status int, total_count long, body string"""
+    recorded = frame(spark, schema, *((number, *row) for number, row in enumerate(responses)))
+    assert rows(missing_records(recorded, best_pages(recorded))) == expect(
+        ("holed", 3, 0, 2), ("holed", 3, 3, 3), ("holed", 4, 0, None)
+    )
+    schemas = dict.fromkeys(["whole", "holed", "mistyped", "unasked"], StructType.fromDDL(SCHEMA))
+    assert rows(load_pages(recorded, schemas, destination)) == expect(
+        ("whole", "whole", 3, 0, 0),
+        ("holed", "holed_partial", 1, 0, 3),
+        ("mistyped", "mistyped_partial", 0, 1, 0),
+    )
+    opened = datetime(2025, 3, 9, 14, 5)
+    assert rows(destination.read("whole")) == expect(*((i, None, opened, None) for i in "abc"))

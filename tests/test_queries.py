@@ -11,12 +11,13 @@ from tests.examples import physical_plan
 
 QUERIES = ready_made_queries()
 
-# No SQL can state these; test_estimates.py and test_learning.py measure them instead.
-APPROXIMATE = {
+# No SQL can state these. Estimates and models are measured in their own tests.
+WITHOUT_STATEMENT = {
     "approx_hot_keys",
     "approx_match_rate",
     "approx_reference_cardinality",
     "predict_assignment_group",
+    "publish_to_catalog",
     "suggest_display_column",
 }
 
@@ -30,7 +31,7 @@ def results(request, spark, export):
         return {name: pool.submit(QUERIES[name], spark, export) for name in names}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in APPROXIMATE])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_query_matches_its_statement(results, export, name):
     result = results[name].result()
     plan = physical_plan(result)
@@ -44,3 +45,13 @@ def test_query_matches_its_statement(results, export, name):
 )
 def test_plans_for_large_tables_give_the_same_rows(spark, export, at_scale, name):
     assert_matches_sql(QUERIES[name](spark, export), export, statement(name))
+
+
+def test_a_published_refresh_has_the_tables_of_any_other(spark, export):
+    published = QUERIES["publish_to_catalog"](spark, export)
+    assert_matches_sql(
+        published.select("stage", "table_name", "row_count", "in_manifest"),
+        export,
+        "SELECT stage, table_name, row_count, stage = 'ingest' AS in_manifest "
+        f"FROM ({statement('refresh_all')})",
+    )
