@@ -42,7 +42,7 @@ def fallback_fields(
     The order of the names beats nearness: a parent's ``name`` wins over the table's ``number``.
     """
     scope = metadata.lineage(tables, SCOPE_DEPTH)
-    best = _best_candidates(scope, metadata.dictionary, fallback_names)
+    best = _best_candidates(scope, _offers(metadata.dictionary, fallback_names))
     return best.select("table_name", "fallback.element", "fallback.declared_on")
 
 
@@ -56,8 +56,9 @@ def label_choices(
     flagged column points to.
     """
     scope = metadata.lineage(tables, SCOPE_DEPTH)
+    offers = metadata.narrowed(_offers(metadata.dictionary, fallback_names), tables)
     return (
-        _best_candidates(scope, metadata.dictionary, fallback_names)
+        _best_candidates(scope, offers)
         .where("flag_count <= 1")
         .selectExpr(
             "table_name",
@@ -74,7 +75,7 @@ def nearest_flag_choices(
 ) -> DataFrame:
     """A more forgiving choice: all ancestors count, the nearest flag wins, no table is dropped."""
     named = metadata.dictionary.where(~is_blank("element"))
-    best = _best_candidates(metadata.lineage(tables, MAX_DEPTH), named, fallback_names)
+    best = _best_candidates(metadata.lineage(tables, MAX_DEPTH), _offers(named, fallback_names))
     chosen_by = (
         F.when(F.col("flagged").isNotNull(), "flag")
         .when(F.col("fallback").isNotNull(), "fallback")
@@ -109,16 +110,10 @@ def label_changes(
     return changes.where("change IS NOT NULL")
 
 
-def _best_candidates(
-    lineage: DataFrame, dictionary: DataFrame, fallback_names: Sequence[str]
-) -> DataFrame:
-    """Per table: ``flag_count``, and its best ``flagged`` and ``fallback`` declarations.
-
-    The dictionary is first reduced to one row per declaring table, so a parent's columns are
-    not repeated for each of its children.
-    """
+def _offers(dictionary: DataFrame, fallback_names: Sequence[str]) -> DataFrame:
+    """One row per declaring table, so that a parent's columns are not repeated for each child."""
     names = F.lit(list(fallback_names)).cast("array<string>")
-    offers = (
+    return (
         dictionary.withColumn("rank", F.array_position(names, F.col("element")))
         .where("display OR rank > 0")
         .groupBy("declared_on")
@@ -130,6 +125,10 @@ def _best_candidates(
             )
         )
     )
+
+
+def _best_candidates(lineage: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per table: ``flag_count``, and its best ``flagged`` and ``fallback`` declarations."""
     offered = look_up(lineage.selectExpr("*", "declared_on AS offer"), {"offer": [offers]})
     flagged = """struct(0L AS rank, level, declared_on, offer.flagged.element,
                         offer.flagged.target_table)"""

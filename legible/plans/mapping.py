@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legible.conventions import FALLBACK_NAMES
-from legible.frames import Tables, column_kinds, literal_frame, open_tables, row_counts
+from legible.frames import Tables, column_kinds, literal_frame, literal_map, open_tables, row_counts
 from legible.functions.text import is_in
 from legible.operators.links import representative_links
 from legible.plans.labels import distinct_elements, label_choices
@@ -134,22 +134,25 @@ def _checked_choices(
     is at most one row per stored table, and it spares a scan of every other reference column.
     """
     spark = metadata.spark
-    wanted = choices.where(F.col("is_flagged") & is_in("table_name", stored))
-    flagged = dict(wanted.select("table_name", "element").collect())
+    chosen = choices.where(is_in("table_name", stored)).collect()
+    flagged = {row.table_name: row.element for row in chosen if row.is_flagged}
     frames = open_tables(spark, stored, flagged)
     kinds = {table: column_kinds(frames[table]).get(name) for table, name in flagged.items()}
 
-    targets, elements = {}, {}
+    targets, elements = {}, {row.table_name: row.element for row in chosen}
     if chained := {table: [flagged[table]] for table in kinds if kinds[table] == "struct"}:
         links = representative_links(spark, frames, chained).where("link IS NOT NULL")
         targets = dict(links.select("table_name", "linked_table").collect())
-        chosen = choices.where(is_in("table_name", targets.values()))
-        elements = dict(chosen.select("table_name", "element").collect())
+    if unstored := set(targets.values()).difference(stored):
+        chosen = choices.where(is_in("table_name", unstored))
+        elements.update(chosen.select("table_name", "element").collect())
     # A second target has a label column even if it is excluded or was not asked for.
     if others := sorted(set(targets.values()) - {"", *elements}):
         chosen = label_choices(metadata, others, fallback_names)
         elements.update(chosen.select("table_name", "element").collect())
 
-    findings = [(t, kinds[t], targets.get(t), elements.get(targets.get(t))) for t in flagged]
-    schema = "table_name string, kind string, second_target string, second_element string"
-    return choices.join(literal_frame(spark, findings, schema), "table_name", "left")
+    second_elements = {table: elements.get(target) for table, target in targets.items()}
+    findings = {"kind": kinds, "second_target": targets, "second_element": second_elements}
+    return choices.withColumns(
+        {name: literal_map(found, "string")[choices.table_name] for name, found in findings.items()}
+    )

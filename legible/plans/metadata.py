@@ -4,7 +4,8 @@ Both grow with an installation, so they stay distributed. Every method answers f
 of tables in one plan; the number of Spark jobs does not depend on the number of tables.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
 from itertools import pairwise
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.conventions import DICTIONARY, MAX_DEPTH, REGISTRY
-from legible.frames import Tables, fits_broadcast, literal_frame
+from legible.frames import Tables, fits_broadcast, literal_frame, literal_map
+from legible.functions.text import is_in
 from legible.sources.scratch import checkpoint
 
 TableSet = Sequence[str] | DataFrame | None
@@ -34,6 +36,7 @@ class Metadata:
         self.spark = registry.sparkSession
         self._exported = (registry, dictionary)
         self._computing_parents = Lock()
+        self._walked: dict[str, list[str]] = {}
         self.registry = registry.selectExpr(
             "sys_id AS registry_id", "name AS table_name", "super_class.value AS parent_id"
         )
@@ -74,21 +77,29 @@ class Metadata:
 
     @cached_property
     def _parents(self) -> DataFrame:
+        return self._hinted(checkpoint(self._find_parents()))
+
+    def _hinted(self, parents: DataFrame) -> DataFrame:
+        return F.broadcast(parents) if fits_broadcast(self.registry) else parents
+
+    def _find_parents(self) -> DataFrame:
         pointers = (
             self.registry.where("table_name != ''")
             .groupBy("table_name")
             .agg(F.expr("min_by(parent_id, registry_id) AS id"), F.expr("count(*) AS rows"))
         )
         names = self.registry.selectExpr("registry_id", "table_name AS parent_name")
-        parents = checkpoint(
-            pointers.join(names, F.expr("id = registry_id"), "left").selectExpr(
-                "table_name",
-                "nullif(parent_name, '') AS parent_table",
-                "rows AS registrations",
-                "coalesce(id != '', false) AND registry_id IS NULL AS parent_dangles",
-            )
+        return pointers.join(names, F.expr("id = registry_id"), "left").selectExpr(
+            "table_name",
+            "nullif(parent_name, '') AS parent_table",
+            "rows AS registrations",
+            "coalesce(id != '', false) AND registry_id IS NULL AS parent_dangles",
         )
-        return F.broadcast(parents) if fits_broadcast(self.registry) else parents
+
+    def remember(self, names: Collection[str]) -> None:
+        """Walk up from some tables once, so that later questions about them skip the registry."""
+        listed = literal_frame(self.spark, zip(names), "table_name string")
+        self._walked.update(_walk(listed, self._hinted(self._find_parents()), MAX_DEPTH).collect())
 
     def declared_columns(self) -> DataFrame:
         """Every dictionary row, with whether its table is registered and that table's parent."""
@@ -122,26 +133,52 @@ class Metadata:
 
     def declarations(self, tables: TableSet = None, depth: int = MAX_DEPTH) -> DataFrame:
         """``lineage`` joined to the dictionary: each table's own and inherited declarations."""
+        if paths := self._remembered(tables, depth):
+            heirs = defaultdict(list)
+            for table, path in paths.items():
+                for level, ancestor in enumerate(dict.fromkeys(path)):
+                    heirs[ancestor].append({"table_name": table, "level": level})
+            by_ancestor = literal_map(heirs, "array<struct<table_name: string, level: int>>")
+            declared = self.dictionary.where(is_in("declared_on", heirs))
+            return declared.select(F.inline(by_ancestor[F.col("declared_on")]), "*")
         lineage = self.lineage(tables, depth)
         if isinstance(tables, Sequence):
             # At most depth + 1 rows for each name in the caller's list.
             lineage = F.broadcast(lineage)
         return lineage.join(self.dictionary, "declared_on")
 
+    def narrowed(self, summaries: DataFrame, tables: TableSet) -> DataFrame:
+        """Of one row for each ``declared_on``, at least those that the ``tables`` inherit from."""
+        if paths := self._remembered(tables, MAX_DEPTH):
+            needed = summaries.where(is_in("declared_on", set().union(*paths.values())))
+            return needed.coalesce(1).hint("merge")
+        return summaries
+
+    def _remembered(self, tables: TableSet, depth: int) -> dict[str, list[str]] | None:
+        if not isinstance(tables, Sequence) or not self._walked.keys() >= set(tables):
+            return None
+        return {table: self._walked[table][: depth + 1] for table in tables}
+
     def _paths(self, tables: TableSet, depth: int) -> DataFrame:
-        """Add ``path``: the table, its parent and so on, for at most ``depth`` steps."""
+        if paths := self._remembered(tables, depth):
+            # In one partition, these few rows are joined and grouped without a shuffle.
+            schema = "table_name string, path array<string>"
+            return literal_frame(self.spark, paths.items(), schema).coalesce(1)
         if tables is None:
             tables = self.known_tables()
         elif isinstance(tables, Sequence):
             tables = literal_frame(self.spark, zip(tables), "table_name string")
-        edges = self.parents.select("table_name", "parent_table")
-        levels = ["table_name", *(f"ancestor_{level}" for level in range(1, depth + 1))]
-        walked = tables
-        for child, parent in pairwise(levels):
-            # Most paths end early. Such rows travel under their own name, or a shuffle would
-            # bring them all to one task. A popular parent is split by Spark's skew join.
-            on = f"coalesce({child}, table_name) = below_{parent} AND {child} IS NOT NULL"
-            walked = walked.join(edges.toDF(f"below_{parent}", parent), F.expr(on), "left")
-        return walked.selectExpr(
-            *tables.columns, f"array_compact(array({', '.join(levels)})) AS path"
-        )
+        return _walk(tables, self.parents, depth)
+
+
+def _walk(tables: DataFrame, parents: DataFrame, depth: int) -> DataFrame:
+    """Add ``path``: the table, its parent and so on, for at most ``depth`` steps."""
+    edges = parents.select("table_name", "parent_table")
+    levels = ["table_name", *(f"ancestor_{level}" for level in range(1, depth + 1))]
+    walked = tables
+    for child, parent in pairwise(levels):
+        # Most paths end early. Such rows travel under their own name, or a shuffle would
+        # bring them all to one task. A popular parent is split by Spark's skew join.
+        on = f"coalesce({child}, table_name) = below_{parent} AND {child} IS NOT NULL"
+        walked = walked.join(edges.toDF(f"below_{parent}", parent), F.expr(on), "left")
+    return walked.selectExpr(*tables.columns, f"array_compact(array({', '.join(levels)})) AS path")

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legible.conventions import SCOPE_DEPTH
-from legible.frames import Tables, as_literal, literal_frame, open_tables, side_by_side
+from legible.frames import (
+    Tables,
+    as_literal,
+    column_kinds,
+    literal_frame,
+    literal_map,
+    open_tables,
+    side_by_side,
+)
 from legible.functions.text import is_in
 from legible.operators.cells import Fields
 from legible.operators.routes import Hop, Route
-from legible.plans.discovery import required_names, stored_among
+from legible.plans.discovery import IS_FOREIGN_KEY
 from legible.plans.labels import label_choices
-from legible.plans.mapping import mapping_from_choices, stored_columns
+from legible.plans.mapping import mapping_from_choices
 from legible.plans.metadata import Metadata, TableSet
 from legible.settings import Settings
 
@@ -58,14 +66,15 @@ def field_statuses(references: DataFrame, mapping: DataFrame, ingested: Tables)
         references: Rows of ``resolvable_references``.
         ingested: The tables that may be read: the referring ones and their targets.
     """
-    columns = stored_columns(references.sparkSession, ingested)
+    opened = open_tables(references.sparkSession, ingested, ingested)
+    kinds = literal_map({t: column_kinds(opened[t]) for t in opened}, "map<string, string>")
     checked = references.join(_target_labels(mapping), "target_table", "left")
     for table, name, kind in [
         ("table_name", "field", "field_kind"),
         ("target_table", "element", "label_kind"),
         ("second_target", "display_value", "second_kind"),
     ]:
-        checked = checked.join(columns.toDF(table, name, kind), [table, name], "left")
+        checked = checked.withColumn(kind, kinds[F.col(table)][F.col(name)])
 
     obstacle = """
         CASE WHEN field_kind IS NULL THEN 'field_missing'
@@ -113,14 +122,29 @@ def plan_routes(tables: Tables, settings: Settings, only: Sequence[str] | None =
     """
     metadata = Metadata.read(tables)
     spark = metadata.spark
+    readable = [name for name in tables if name not in settings.excluded_tables]
     wanted = [name for name in only or settings.base_tables if name in tables]
-    required, (references, mapping) = side_by_side(
+    _, bases = side_by_side(
+        spark,
+        lambda: metadata.remember({*readable, *wanted, *settings.base_tables}),
+        lambda: open_tables(spark, tables, wanted),
+    )
+
+    def references_and_tables() -> tuple[DataFrame, Tables]:
+        references, required = _stored_references(metadata, bases, readable, settings)
+        return references, open_tables(spark, tables, required)
+
+    (references, ingested), choices = side_by_side(
         spark,
-        lambda: stored_among(required_names(metadata, settings), tables),
-        lambda: _references_with_mapping(metadata, tables, wanted, settings),
+        references_and_tables,
+        lambda: as_literal(label_choices(metadata, readable, settings.fallback_names)),
     )
-    ingested = open_tables(spark, tables, required)
-    return routes_of(field_statuses(references, mapping, ingested), wanted)
+    targets = {row.target_table for row in references.collect()} & ingested.keys()
+    referred_to = {name: ingested[name] for name in targets}
+    mapping = mapping_from_choices(choices, metadata, referred_to, settings.fallback_names)
+    # Both are bounded by the stored schemas, and in one partition they meet in a single job.
+    statuses = field_statuses(references.coalesce(1), mapping.coalesce(1).hint("merge"), ingested)
+    return routes_of(statuses, wanted)
 
 
 def routes_from_mapping(
@@ -153,29 +177,25 @@ def with_targets(cells: DataFrame, plan: Plan) -> DataFrame:
     return cells.join(targets, ["table_name", "field"])
 
 
-def _references_with_mapping(
-    metadata: Metadata, tables: Tables, wanted: Sequence[str], settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """The references from stored columns to stored tables, and the mapping of those targets.
+def _stored_references(
+    metadata: Metadata, bases: Tables, stored: Sequence[str], settings: Settings
+) -> tuple[DataFrame, set[str]]:
+    """The ``resolvable_references`` of ``bases``, and the required tables, in one pass.
 
-    Both are bounded by the stored schemas. Tables that nothing refers to are not read.
+    Only stored columns and stored targets are told apart, which bounds what is collected.
     """
-    spark, fallback_names = metadata.spark, settings.fallback_names
-    readable = [name for name in tables if name not in settings.excluded_tables]
-
-    def references_and_targets() -> tuple[DataFrame, Tables]:
-        fields = {f for base in open_tables(spark, tables, wanted).values() for f in base.columns}
-        declared = resolvable_references(metadata, wanted, settings.inherit_depth)
-        is_stored = is_in("field", fields) & is_in("target_table", readable)
-        stored = as_literal(declared.where(is_stored))
-        return stored, open_tables(spark, tables, (row.target_table for row in stored.collect()))
-
-    (references, targets), choices = side_by_side(
-        spark,
-        references_and_targets,
-        lambda: as_literal(label_choices(metadata, readable, fallback_names)),
+    fields = {field for base in bases.values() for field in base.columns}
+    is_resolvable = is_in("table_name", bases) & (F.col("level") <= settings.inherit_depth)
+    field = F.when(is_resolvable & is_in("element", fields), F.col("element")).alias("field")
+    discovers = is_in("table_name", settings.base_tables) & F.expr(IS_FOREIGN_KEY)
+    found = as_literal(
+        metadata.declarations(list({*bases, *settings.base_tables}))
+        .where(is_in("target_table", stored))
+        .groupBy("table_name", field, "target_table")
+        .agg(F.min("level").alias("level"), F.bool_or(discovers).alias("discovers"))
     )
-    return references, mapping_from_choices(choices, metadata, targets, fallback_names)
+    required = {*settings.base_tables, *(r.target_table for r in found.collect() if r.discovers)}
+    return found.where("field IS NOT NULL").drop("discovers"), required
 
 
 def _target_labels(mapping: DataFrame) -> DataFrame:

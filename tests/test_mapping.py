@@ -1,12 +1,15 @@
 from datetime import date, datetime
+from uuid import uuid4
 
 import pytest
 
+from legible.frames import open_tables
 from legible.plans import labels
 from legible.plans.chains import label_chains
 from legible.plans.mapping import MAPPING_COLUMNS, display_mapping
 from legible.plans.resolution import field_statuses, plan_routes, resolvable_references
 from legible.settings import Settings
+from legible.ticketing import SETTINGS, export_tables
 from tests.examples import REF, Declared, expect, frame, metadata, metadata_tables, ref, rows
 
 # For each table, its mapping row without the name; None where it gets no row.
@@ -173,18 +176,28 @@ def test_routes_respect_depth_exclusions_and_discovery(spark, depth, fields):
     assert [route.field for route in plan["base"]] == fields
 
 
+def plan_with_job_count(spark, tables, settings):
+    group = f"planning {uuid4()}"
+    spark.sparkContext.setJobGroup(group, group)
+    plan = plan_routes(tables, settings)
+    spark.sparkContext.setJobGroup("", "")
+    return plan, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def test_planning_takes_no_more_jobs_for_more_tables(spark):
     def jobs(table_count: int) -> int:
         names = [f"t{i}" for i in range(table_count)]
         columns = (Declared(name, field, name) for name in names for field in ("name", "up"))
         tables = metadata_tables(spark, dict.fromkeys(names, "t0"), *columns)
         tables |= dict.fromkeys(names, frame(spark, f"name string, up {REF}"))
-        group = f"planning {table_count} tables"
-        spark.sparkContext.setJobGroup(group, group)
-        plan = plan_routes(tables, Settings(tuple(names)))
-        spark.sparkContext.setJobGroup("", "")
+        plan, count = plan_with_job_count(spark, tables, Settings(tuple(names)))
         assert all(plan[name][0].target == name for name in names)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return count
 
     # Adaptive execution may plan a stage or two differently from run to run.
     assert 0 < jobs(40) <= jobs(2) + 3
+
+
+def test_planning_a_whole_export_takes_a_dozen_jobs(spark, export):
+    stored = export_tables(spark, export)
+    assert plan_with_job_count(spark, open_tables(spark, stored, stored), SETTINGS)[1] <= 12
