@@ -66,7 +66,8 @@ _HARMLESS = (
     *("order #########", "ISBN 978-#-###-#####-#", "^^-####", "{word}#", "{word}_##", "^#", "#^"),
     *("commit ~~~~~~~", "sha1 {hash}", "{not_a_card}", "{not_a_card}", "@{word}", "{number} @ $#"),
     *("9##.{octet}.{octet}.{octet}", "{octet}.{octet}.4##.{octet}", "# ## ### ## #", "### ###"),
-    *("Dear Customer", "Dear Sir", "Dear All", "token: {word}", "secret: {word}", "+#", "+##.#"),
+    *("Dear Customer,", "Dear Sir,", "token: {word}", "secret: {word}", "+#", "+##.#", "#x#"),
+    *("{name} # {name} {name}", "# The {name}", "## {name} {name} {name}", "{spaced_non_card}"),
 )
 
 # Words that fill the braces above, and that stand between the forms.
@@ -125,7 +126,8 @@ class _Filler(Random):
         return self.fill("".join(["{common} "] * after_name + chosen))
 
     def _word(self) -> str:
-        return "".join(self.choices("aaeeiioubcdfghklmnprstvw", k=self.randint(2, 14)))
+        length = self.randint(2, self.choice((7, 14)))
+        return "".join(self.choices("aaeeiioubcdfghklmnprstvw", k=length))
 
     def _name(self) -> str:
         return self._word().capitalize()
@@ -152,6 +154,9 @@ class _Filler(Random):
     def _spaced_card(self) -> str:
         return _in_fours(self._card())
 
+    def _spaced_non_card(self) -> str:
+        return _in_fours(self._not_a_card())
+
     def _dashed_card(self) -> str:
         return self._spaced_card().replace(" ", "-")
 
