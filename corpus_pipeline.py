@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is stored as Parquet under ``spark.checkpoint.dir`` and read again by the next, so a lost
 executor costs at most a part of one stage. All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from legible.llm import exact_dedup, jaccard, quality
 from legible.llm.pii import scanning
 from legible.llm.queries import packing_plan
 from legible.llm.shingles import Similarity
+from legible.session import start_session
 from legible.sources.scratch import materialize, without_intermediates
 
 
@@ -63,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
     return without_intermediates(spark, all_stages)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the plan of sequences")
+    options = parser.parse_args()
+    run(start_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
