@@ -2,7 +2,8 @@
 
 If two sets have ``a`` shingles in common, the first ``m`` of those lie among the first
 ``size - a + m`` of each. Each document chooses its ``m`` by estimated cost (see ``shingles``), and
-is verified only against smaller documents that match it ``m`` times in such prefixes.
+is verified only against smaller documents that match it ``m`` times in such prefixes, and whose
+size and signature don't rule them out.
 
 Groups of copies are never expanded into pairs. Equal sets are reduced to one. Then each document
 is tried against one pivot of its prefix shingles, which ties most near copies together. Last, the
@@ -29,16 +30,17 @@ from legible.llm.corpus import (
     whole_text,
     with_group_totals,
 )
-from legible.llm.shingles import MAX_MATCHES, Similarity, shingle_profiles
+from legible.llm.shingles import MAX_MATCHES, SIGNATURE_WORDS, Similarity, shingle_profiles
 from legible.sources.scratch import materialize, materialize_counting, without_intermediates
 
-COMPARISONS_PER_TASK = 1_000_000
-"""A shingle with more pairs of postings to compare is split over several tasks."""
+DOCUMENTS_PER_SPLIT = 256
+"""The documents of a more frequent shingle are split over several tasks."""
 
+COMPARISONS_PER_TASK = 1_000_000
 COMPARISONS_PER_POSTING = 100
-"""While more are left for the exact join, and pivots still help, other pivots are tried first."""
+"""While the exact join would need more than both, and pivots still help, others are tried first."""
 
-_POSTING = ["shingle", "node", "size", "position", "matches"]
+_SET = ["node", "size", "unshared", "prefix", "frequencies", "matches", "signature"]
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,126 +72,142 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def job() -> DataFrame:
         profiles = materialize(shingle_profiles(docs, similarity))
         linkable = profiles.where("digest IS NOT NULL")
-        originals = with_group_totals(
-            linkable.select("node", "digest"), ["digest"], "node", original=(F.min, F.col("node"))
-        )
-        originals = materialize(originals.select("node", "original"))
-        distinct = linkable.join(originals.where("node = original"), "node", "left_semi")
+        first = F.min_by(F.struct(*_SET), "node").alias("first")
+        distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
         components = _Join(distinct, linkable, similarity).components()
-        return _name_groups(profiles, originals, components)
+        return _name_groups(profiles, _with_components(distinct, components))
 
     with releasing_shuffles(docs.sparkSession):
         return without_intermediates(docs.sparkSession, job)
 
 
-def _name_groups(profiles: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
-    rows = profiles.select("node", "doc_id", "text_hash", F.col("size").alias("n_shingles"))
-    of_original = components.withColumnRenamed("node", "original")
-    linked = originals.join(of_original, "original", "left")
-    placed = rows.join(linked, "node", "left")
-    placed = placed.select(*rows.columns, F.coalesce("component", "original", "node").alias("root"))
+def _with_components(sets: DataFrame, found: DataFrame) -> DataFrame:
+    return sets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _splits(frequency: Column, rows: DataFrame) -> tuple[Column, Column]:
+    """For a key of this frequency: the split of a row's node, and a row for each split."""
+    needed = F.ceil(frequency / DOCUMENTS_PER_SPLIT).cast("int")
+    splits = F.least(needed, F.lit(shuffle_width(rows)))
+    own, each = F.pmod(F.hash("node"), splits), F.explode(F.sequence(F.lit(0), splits - 1))
+    return own.alias("split"), each.alias("split")
+
+
+def _name_groups(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
+    known = ["doc_id", "text_hash", "size AS n_shingles"]
+    own, each = _splits(F.col("frequencies")[0], profiles)
+    placed = (
+        profiles.where("digest IS NOT NULL")
+        .select("digest", own, "doc_id", "text_hash", "size", "node")
+        .join(distinct.select("digest", each, "component"), ["digest", "split"])
+    )
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node")
     named = with_group_totals(
-        placed, ["root"], "node", first=(F.min, rank), component_size=(F.sum, F.lit(1))
-    )
-    return named.select(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        "component_size",
-        (F.col("first.node") == F.col("node")).alias("is_first"),
+        placed, ["component"], "node", first=(F.min, rank), members=(F.sum, F.lit(1))
     )
+    return named.selectExpr(
+        *known,
+        "first.doc_id AS component_id",
+        "members AS component_size",
+        "first.node = node AS is_first",
+    ).union(profiles.where("digest IS NULL").selectExpr(*known, "doc_id", "1", "true"))
 
 
 class _Join:
-    """Links the ``distinct`` profiles. ``sets`` has the shared shingles of at least all those."""
+    """Links the ``distinct`` sets. ``profiles`` has the shared shingles of at least all those."""
 
-    def __init__(self, distinct: DataFrame, sets: DataFrame, similarity: Similarity) -> None:
-        self._sets = sets.select("node", "size", "shared")
+    def __init__(self, distinct: DataFrame, profiles: DataFrame, similarity: Similarity) -> None:
+        self._distinct = distinct
+        self._profiles = profiles.select("node", "size", "shared")
         self._ratio = similarity.ratio
-        self._width = shuffle_width(sets)
-        listed = distinct.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        self._postings = listed.withColumn("position", F.expr("unshared + place")).select(*_POSTING)
 
     def components(self) -> DataFrame:
         """``(node, component)`` for the nodes that are not the smallest of their component."""
-        found = literal_frame(self._sets.sparkSession, [], "node long, component long")
-        postings, total, left = self._contested(self._postings, found)
-        for attempt in count():
+        found = literal_frame(self._distinct.sparkSession, [], "node long, component long")
+        shingles, postings, left = self._contested(found, attempt=0)
+        affordable = max(
+            COMPARISONS_PER_TASK * shuffle_width(found), COMPARISONS_PER_POSTING * postings
+        )
+        for attempt in count(1):
             if not left:
                 return found
-            found = self._extend(found, self._pivot_pairs(postings, attempt))
-            before = left
-            postings, _, left = self._contested(postings, found)
-            stalled = attempt > 0 and left > before / 2
-            if stalled or 0 < left <= COMPARISONS_PER_POSTING * total:
-                return self._extend(found, self._candidate_pairs(postings))
-
-    def _contested(self, postings: DataFrame, found: DataFrame) -> tuple[DataFrame, int, int]:
-        """The postings of shingles that several components have, their number, and their pairs.
-
-        ``in_majority`` marks those of the shingle's largest component, and ``minority`` counts the
-        others. Only pairs with one of the others can add a link.
+            found, before = self._extend(found, self._pivot_pairs(found, shingles)), left
+            shingles, _, left = self._contested(found, attempt)
+            if 0 < left <= affordable or attempt > 1 and left > before / 2:
+                return self._extend(found, self._candidate_pairs(found, shingles))
+
+    def _postings(self, found: DataFrame) -> DataFrame:
+        listed = F.posexplode("prefix").alias("place", "shingle")
+        return (
+            _with_components(self._distinct, found)
+            .select("*", listed)
+            .selectExpr(
+                *("shingle", "frequencies[place] AS frequency", "unshared + place AS position"),
+                *("node", "component", "size", "matches", "signature"),
+            )
+        )
+
+    def _contested(self, found: DataFrame, attempt: int) -> tuple[DataFrame, int, int]:
+        """The shingles that several components have, their postings, and the pairs left to compare.
+
+        Only a pair with a posting outside a shingle's ``majority`` component can add a link. At
+        first its ``pivot`` is the document in which it comes earliest: that one has the fewest
+        rarer shingles, and so lies near the middle of a group of copies.
         """
-        placed = postings.select(*_POSTING).join(found, "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.expr("position / size")
+        pivot = F.struct(merit.alias("merit"), "node", "size", "position", "component")
         shingles = (
-            placed.groupBy("shingle", "component")
-            .count()
-            .groupBy("shingle")
-            .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("top"))
-            .select("shingle", "total", "top", F.expr("total - top.count").alias("minority"))
+            self._postings(found)
+            .groupBy("shingle", "frequency", "component")
+            .agg(F.count("*").alias("count"), F.min(pivot).alias("pivot"))
+            .groupBy("shingle", "frequency")
+            .agg(
+                F.sum("count").alias("total"),
+                (F.sum("count") - F.max("count")).alias("minority"),
+                F.max(F.struct("count", "component"))["component"].alias("majority"),
+                F.min("pivot").alias("pivot"),
+            )
             .where("minority > 0")
         )
-        contested = placed.join(shingles, "shingle")
-        contested = contested.withColumn("in_majority", F.expr("component = top.component"))
         stored, counts = materialize_counting(
-            contested.drop("top"), postings="count(*)", pairs="coalesce(sum(double(minority)), 0)"
+            shingles, postings="sum(total)", pairs="sum(double(total) * minority)"
         )
-        return stored, counts["postings"], counts["pairs"]
+        return stored, counts["postings"] or 0, counts["pairs"] or 0
 
-    def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """Pair each document with the pivot that most of its prefix shingles have.
+    def _contested_postings(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
+        own, each = _splits(F.col("frequency"), shingles)
+        postings = flag_members(self._postings(found), shingles, ["shingle"], "is_contested")
+        by_split = shingles.select("shingle", each, "majority", "pivot")
+        return postings.where("is_contested").select("*", own).join(by_split, ["shingle", "split"])
 
-        At first a shingle's pivot is the document in which it comes earliest. That one has the
-        fewest rarer shingles, and so lies near the middle of a group of copies.
-        """
-        merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.expr("position / size")
-        pivot = F.min(F.struct(merit.alias("merit"), "node", "size", "position", "component"))
-        pivots = postings.groupBy("shingle").agg(pivot.alias("y"))
+    def _pivot_pairs(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
+        """Pair each document with the pivot that most of its prefix shingles have."""
+        posting = F.struct("node", "component", "size", "position", "matches")
         return (
-            postings.select("shingle", F.struct("*").alias("x"))
-            .join(pivots, "shingle")
+            self._contested_postings(found, shingles)
+            .select(posting.alias("x"), F.col("pivot").alias("y"))
             .where(self._prefixes_match())
-            .groupBy(F.col("x.node").alias("one"), F.col("y.node").alias("other"))
-            .count()
-            .groupBy("one")
-            .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+            .groupBy(F.col("x.node").alias("one"))
+            .agg(F.mode("y.node", deterministic=True).alias("other"))
         )
 
-    def _candidate_pairs(self, postings: DataFrame) -> DataFrame:
+    def _candidate_pairs(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
         """All pairs from different components with as many matches as the larger one asks for."""
-        splits = F.ceil(F.col("total") / COMPARISONS_PER_TASK * F.col("minority"))
-        splits = F.least(splits, F.lit(self._width)).cast("int")
+        postings = materialize(self._contested_postings(found, shingles).drop("pivot"))
+        posting = F.struct("node", "component", "size", "position", "matches", "signature")
+        in_majority = F.expr("component = majority")
         # A posting of the majority is joined to the minority only, and any other one to both.
-        meets = F.when(F.col("in_majority"), F.lit([False])).otherwise(F.lit([False, True]))
+        meets = F.when(in_majority, F.lit([False])).otherwise(F.lit([False, True]))
         probes = postings.select(
-            "shingle",
-            F.explode(meets).alias("side"),
-            F.pmod(F.hash("node"), splits).alias("split"),
-            F.struct("*").alias("x"),
-        )
-        least_overlap = self._overlap_needed("2 * size")
-        index = postings.where(f"position < size - {least_overlap} + {MAX_MATCHES}").select(
-            "shingle",
-            F.col("in_majority").alias("side"),
-            F.explode(F.sequence(F.lit(0), splits - 1)).alias("split"),
-            F.struct("*").alias("y"),
+            "shingle", "split", F.explode(meets).alias("side"), posting.alias("x")
         )
+        _, each = _splits(F.col("frequency"), postings)
+        index = postings.where(f"position < size - {self._overlap('2 * size')} + {MAX_MATCHES}")
+        index = index.select("shingle", each, in_majority.alias("side"), posting.alias("y"))
         return (
-            probes.join(index, ["shingle", "side", "split"])
-            .where(F.expr("(y.size, y.node) < (x.size, x.node)") & self._prefixes_match())
+            probes.join(index, ["shingle", "split", "side"])
+            .where("y.size < x.size OR y.size = x.size AND y.node < x.node")
+            .where(self._prefixes_match() & self._signatures_match())
             .groupBy(F.col("x.node").alias("one"), F.col("y.node").alias("other"), "x.matches")
             .count()
             .where("count >= matches")
@@ -198,14 +216,19 @@ class _Join:
 
     def _prefixes_match(self) -> Column:
         """Whether postings ``x`` and ``y`` lie early enough, in sets of close enough size."""
-        overlap = self._overlap_needed("x.size + y.size")
+        overlap = self._overlap("x.size + y.size")
         return F.expr(
             f"""x.component != y.component AND {overlap} <= least(x.size, y.size)
                 AND x.position < x.size - {overlap} + x.matches
                 AND y.position < y.size - {overlap} + x.matches"""
         )
 
-    def _overlap_needed(self, both_sizes: str) -> str:
+    def _signatures_match(self) -> Column:
+        flips = (f"bit_count(x.signature[{n}] ^ y.signature[{n}])" for n in range(SIGNATURE_WORDS))
+        both = "x.size + y.size"
+        return F.expr(f"{' + '.join(flips)} <= {both} - 2 * {self._overlap(both)}")
+
+    def _overlap(self, both_sizes: str) -> str:
         """SQL for the fewest common shingles with which two sets reach the threshold."""
         above, below = self._ratio.numerator, self._ratio.numerator + self._ratio.denominator
         return f"(({above} * ({both_sizes}) + {below - 1}) DIV {below})"
@@ -213,12 +236,9 @@ class _Join:
     def _extend(self, found: DataFrame, pairs: DataFrame) -> DataFrame:
         """Verify pairs on their whole sets, and merge the components of those that are similar."""
         pairs = materialize(pairs)
-
-        def sets_of(end: str) -> DataFrame:
-            sets = self._sets.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_set"))
-            return flag_members(sets, pairs, [end], "needed").where("needed").drop("needed")
-
-        compared = pairs.join(sets_of("one"), "one").join(sets_of("other"), "other")
-        overlap = F.size(F.array_intersect("one_set.shared", "other_set.shared"))
-        similar = overlap >= F.expr(self._overlap_needed("one_set.size + other_set.size"))
+        needed = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+        sets = flag_members(self._profiles, needed, ["node"], "is_needed").where("is_needed")
+        sets = sets.select("node", F.struct("size", "shared"))
+        compared = pairs.join(sets.toDF("one", "x"), "one").join(sets.toDF("other", "y"), "other")
+        similar = f"size(array_intersect(x.shared, y.shared)) >= {self._overlap('x.size + y.size')}"
         return connected_components(found.union(compared.where(similar).select("one", "other")))

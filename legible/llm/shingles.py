@@ -30,12 +30,17 @@ BLOCK_BYTES = 4 << 20
 MAX_MATCHES = 4
 """The most shared prefix shingles that a document may ask of its candidates."""
 
+SIGNATURE_WORDS = 8
+"""Each shingle flips one bit of so many longs. Two sets differ in at least as many shingles as
+their signatures do in bits (Sandes, Teodoro and Melo, 2020)."""
+
 _SHINGLES_VERIFIED_PER_POSTING = 8
 _GRADES_PER_DOUBLING = 6
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_PROFILE = """node long, doc_id long, text_hash long, size long, digest binary,
-              shared array<long>, prefix array<long>, unshared long, matches int"""
+_PROFILE = """node long, doc_id long, text_hash long, size long, unshared long, digest binary,
+              shared array<long>, prefix array<long>, frequencies array<long>, matches int,
+              signature array<long>"""
 
 
 @dataclass(frozen=True)
@@ -62,10 +67,10 @@ class Similarity:
 def shingle_profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each row of ``docs``.
 
-    All have a unique ``node``, ``doc_id``, ``text_hash`` and the ``size`` of their set. Those that
-    may have a partner also have a ``digest`` of the set, the ``shared`` shingles from rare to
-    frequent, the number of ``unshared`` ones that come before them, the shared part of the longest
-    ``prefix``, and how many ``matches`` in the prefix a candidate needs.
+    All have a unique ``node``, ``doc_id``, ``text_hash``, the ``size`` of their set, and how many
+    of its shingles are ``unshared``. Those that may have a partner also have a ``digest`` of the
+    set, the ``shared`` shingles from rare to frequent, the shared part of the longest ``prefix``
+    with its rough ``frequencies``, the ``matches`` that a candidate needs, and a ``signature``.
     """
     texts = ids_and_texts(docs, F.xxhash64(whole_text()).alias("text_hash"))
     total = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0]
@@ -142,15 +147,28 @@ def _profiles(block: pa.Table, answers: pa.Table, similarity: Similarity) -> Ite
     sizes = sets.lengths
     unshared = grades.holding(grades.values == 0).sums()
     shared_probes = similarity.probe_length(sizes) - unshared
-
-    digests, shared, prefixes, matches = ([None] * len(sets) for _ in range(4))
-    for row in np.flatnonzero((shared_probes > 0) & (sizes > 0)):
-        order = np.argsort(grades[row], kind="stable")[unshared[row] :]
-        partners = 2 ** (grades[row][order] / _GRADES_PER_DOUBLING) - 1
-        digests[row] = xxh3_128_digest(sets[row].tobytes())
-        shared[row] = sets[row][order].view(np.int64)
-        prefixes[row] = shared[row][: shared_probes[row] + MAX_MATCHES - 1]
-        matches[row] = cheapest_matches(partners, shared_probes[row])
+    linkable = (shared_probes > 0) & (sizes > 0)
+    details = (
+        _details(sets[row], grades[row], shared_probes[row]) if linkable[row] else [None] * 6
+        for row in range(len(sets))
+    )
     nodes = (block["block"][0].as_py() << 32) + np.arange(len(sets))
-    known = [nodes, block["doc_id"], block["text_hash"], sizes]
-    yield [*known, digests, shared, prefixes, unshared, matches]
+    yield [nodes, block["doc_id"], block["text_hash"], sizes, unshared, *map(list, zip(*details))]
+
+
+def _details(shingles: np.ndarray, grades: np.ndarray, shared_probes: int) -> list:
+    """The columns of a profile from ``digest`` on."""
+    order = np.argsort(grades, kind="stable")[np.count_nonzero(grades == 0) :]
+    shared = shingles[order].view(np.int64)
+    frequencies = np.round(2 ** (grades[order] / _GRADES_PER_DOUBLING)).astype(np.int64)
+    longest = shared_probes + MAX_MATCHES - 1
+    bits = 64 * SIGNATURE_WORDS
+    flips = np.bincount(shingles.view(np.int64) % bits, minlength=bits)
+    return [
+        xxh3_128_digest(shingles.tobytes()),
+        shared,
+        shared[:longest],
+        frequencies[:longest],
+        cheapest_matches(frequencies - 1, shared_probes),
+        np.packbits(flips % 2).view(np.int64),
+    ]

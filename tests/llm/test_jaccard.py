@@ -72,7 +72,7 @@ def test_matches_brute_force(spark, similarity):
 def test_the_exact_join_alone_finds_every_link_when_split(spark, monkeypatch):
     no_pairs = frame(spark, "one long, other long")
     monkeypatch.setattr(jaccard._Join, "_pivot_pairs", lambda *_: no_pairs)
-    monkeypatch.setattr(jaccard, "COMPARISONS_PER_TASK", 20)
+    monkeypatch.setattr(jaccard, "DOCUMENTS_PER_SPLIT", 3)
     given = families(7)
     assert rows(jaccard.similar_groups(documents(spark, given))) == brute_force(given, Similarity())
 
