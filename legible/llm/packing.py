@@ -52,20 +52,19 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
     The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Their other
     columns are carried along, so leave out ``ids`` if only the plan is wanted.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    stored, counts = materialize_counting(pieces, pieces="count(*)")
+    order = ["doc_id", "piece", "length"]
+    rows = pieces.drop("sequence_id", "offset").select(*order, F.struct("*").alias("row"))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
+    stored, counts = materialize_counting(rows, pieces="count(*)")
     groups = parts_for(counts["pieces"], group_pieces)
 
     def place(group: pa.Table) -> Columns:
-        group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "__hash")])
+        group = group.sort_by([(name, "ascending") for name in order])
         sequences, offsets = best_two_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = sequences * groups + group["__group"][0].as_py()
-        return [*group.drop_columns(["__hash", "__group"]).columns, sequence_ids, offsets]
+        return [group["row"], sequences * groups + group["group"][0].as_py(), offsets]
 
-    dealt = stored.withColumn("__hash", F.xxhash64("*"))
-    dealt = dealt.withColumn("__group", F.pmod("__hash", F.lit(groups)))
-    return map_groups(dealt, "__group", place, schema)
+    dealt = stored.withColumn("group", F.pmod(F.xxhash64(*order), F.lit(groups)))
+    return map_groups(dealt, "group", place, schema).select("row.*", "sequence_id", "offset")
 
 
 def pack_sequences(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:

@@ -72,6 +72,7 @@ def test_groups_are_packed_alike_under_any_partitioning(spark):
     lengths = np.random.default_rng(0).integers(1, 80, 3000).tolist()
     given = ((n, 0, length, "stale") for n, length in enumerate(lengths))
     pieces = frame(spark, "doc_id long, piece int, length long, offset string", *given)
+    pieces = pieces.withColumns(dict.fromkeys(["row", "group", "a.b"], pieces.length))
     placed = place_pieces(pieces, 100, group_pieces=500)
     sequences = sequences_of(placed.select("sequence_id", "offset", "length").collect(), 100)
     assert len(sequences) <= 1.01 * sum(lengths) / 100
