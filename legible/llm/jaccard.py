@@ -16,6 +16,7 @@ exact join looks only at pairs that lie in different components, so no link that
 - No rows give no rows. Other columns may have any name.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,8 @@ COMPARISONS_PER_TASK = 1_000_000
 COMPARISONS_PER_POSTING = 100
 """While the exact join would need more than both, and pivots still help, others are tried first."""
 
-_SET = ["node", "size", "unshared", "prefix", "frequencies", "matches", "signature"]
+_RANK = "struct(doc_id IS NULL, doc_id, text_hash, node)"
+_SET = ["node", "doc_id", "size", "unshared", "prefix", "frequencies", "matches", "signature"]
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -48,7 +50,27 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
     ``component_id`` is the smallest ``doc_id`` that can be reached through similar documents.
     """
-    return _groups(docs, similarity).drop("text_hash", "is_first")
+    return _joined(docs, similarity, _groups).drop("text_hash", "is_first")
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves: ``doc_id``, ``other_id`` and their ``jaccard`` similarity.
+
+    Of documents with equal sets, the smallest id stands for all, and each of the others has one
+    link, to it. Between those that stand for a set, every link is listed once, from the larger set
+    to the smaller. Unlike ``similar_groups``, this grows with the square of a group of near copies.
+    """
+
+    def link(profiles: DataFrame, distinct: DataFrame, join: _Join) -> DataFrame:
+        ids = distinct.select("node", "doc_id")
+        between = join.links().join(ids.toDF("one", "doc_id"), "one")
+        between = between.join(ids.toDF("other", "other_id"), "other")
+        copies = _of_each_copy(profiles, distinct, "node AS original", "doc_id AS other_id")
+        return between.select("doc_id", "other_id", "jaccard").union(
+            copies.where("node != original").selectExpr("doc_id", "other_id", "1D")
+        )
+
+    return _joined(docs, similarity, link)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -56,7 +78,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     verdicts = (
-        _groups(docs, similarity)
+        _joined(docs, similarity, _groups)
         .where("component_size > 1")
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.bool_or("is_first").alias("stays"))
@@ -68,14 +90,19 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return rows.where("NOT in_group").select("row.*").union(staying.select("row.*"))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _joined(
+    docs: DataFrame,
+    similarity: Similarity,
+    result: Callable[[DataFrame, DataFrame, "_Join"], DataFrame],
+) -> DataFrame:
+    """Store the ``result`` of all profiles, the distinct sets among them, and their join."""
+
     def job() -> DataFrame:
         profiles = materialize(shingle_profiles(docs, similarity))
         linkable = profiles.where("digest IS NOT NULL")
-        first = F.min_by(F.struct(*_SET), "node").alias("first")
+        first = F.min_by(F.struct(*_SET), F.expr(_RANK)).alias("first")
         distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-        components = _Join(distinct, linkable, similarity).components()
-        return _name_groups(profiles, _with_components(distinct, components))
+        return result(profiles, distinct, _Join(distinct, linkable, similarity))
 
     with releasing_shuffles(docs.sparkSession):
         return without_intermediates(docs.sparkSession, job)
@@ -93,18 +120,19 @@ def _splits(frequency: Column, rows: DataFrame) -> tuple[Column, Column]:
     return own.alias("split"), each.alias("split")
 
 
-def _name_groups(profiles: DataFrame, distinct: DataFrame) -> DataFrame:
-    known = ["doc_id", "text_hash", "size AS n_shingles"]
+def _of_each_copy(profiles: DataFrame, distinct: DataFrame, *columns: str) -> DataFrame:
+    """Hand some columns of each distinct set to all the rows that have that set."""
     own, each = _splits(F.col("frequencies")[0], profiles)
-    placed = (
-        profiles.where("digest IS NOT NULL")
-        .select("digest", own, "doc_id", "text_hash", "size", "node")
-        .join(distinct.select("digest", each, "component"), ["digest", "split"])
-    )
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node")
+    rows = profiles.select("digest", own, "doc_id", "text_hash", "size", "node")
+    return rows.join(distinct.select("digest", each, *map(F.expr, columns)), ["digest", "split"])
+
+
+def _groups(profiles: DataFrame, distinct: DataFrame, join: "_Join") -> DataFrame:
+    placed = _of_each_copy(profiles, _with_components(distinct, join.components()), "component")
     named = with_group_totals(
-        placed, ["component"], "node", first=(F.min, rank), members=(F.sum, F.lit(1))
+        placed, ["component"], "node", first=(F.min, F.expr(_RANK)), members=(F.sum, F.lit(1))
     )
+    known = ["doc_id", "text_hash", "size AS n_shingles"]
     return named.selectExpr(
         *known,
         "first.doc_id AS component_id",
@@ -123,7 +151,7 @@ class _Join:
 
     def components(self) -> DataFrame:
         """``(node, component)`` for the nodes that are not the smallest of their component."""
-        found = literal_frame(self._distinct.sparkSession, [], "node long, component long")
+        found = self._nothing_found()
         shingles, postings, left = self._contested(found, attempt=0)
         affordable = max(
             COMPARISONS_PER_TASK * shuffle_width(found), COMPARISONS_PER_POSTING * postings
@@ -136,6 +164,14 @@ class _Join:
             if 0 < left <= affordable or attempt > 1 and left > before / 2:
                 return self._extend(found, self._candidate_pairs(found, shingles))
 
+    def links(self) -> DataFrame:
+        """``(one, other, jaccard)`` for all similar nodes."""
+        found = self._nothing_found()
+        return self._verified(self._candidate_pairs(found, self._contested(found, attempt=0)[0]))
+
+    def _nothing_found(self) -> DataFrame:
+        return literal_frame(self._distinct.sparkSession, [], "node long, component long")
+
     def _postings(self, found: DataFrame) -> DataFrame:
         listed = F.posexplode("prefix").alias("place", "shingle")
         return (
@@ -234,11 +270,18 @@ class _Join:
         return f"(({above} * ({both_sizes}) + {below - 1}) DIV {below})"
 
     def _extend(self, found: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Verify pairs on their whole sets, and merge the components of those that are similar."""
+        return connected_components(found.union(self._verified(pairs).select("one", "other")))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar."""
         pairs = materialize(pairs)
         needed = pairs.select(F.explode(F.array("one", "other")).alias("node"))
         sets = flag_members(self._profiles, needed, ["node"], "is_needed").where("is_needed")
         sets = sets.select("node", F.struct("size", "shared"))
-        compared = pairs.join(sets.toDF("one", "x"), "one").join(sets.toDF("other", "y"), "other")
-        similar = f"size(array_intersect(x.shared, y.shared)) >= {self._overlap('x.size + y.size')}"
-        return connected_components(found.union(compared.where(similar).select("one", "other")))
+        return (
+            pairs.join(sets.toDF("one", "x"), "one")
+            .join(sets.toDF("other", "y"), "other")
+            .withColumn("common", F.size(F.array_intersect("x.shared", "y.shared")))
+            .where(f"common >= {self._overlap('x.size + y.size')}")
+            .selectExpr("one", "other", "common / (x.size + y.size - common) AS jaccard")
+        )

@@ -43,12 +43,14 @@ def components_of(nodes, links):
     return components
 
 
+def shingles_of(text, width):
+    words = words_of(text, lower=True)
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[start : start + width]) for start in starts)
+
+
 def brute_force(given, similarity):
-    width, sets = similarity.words, []
-    for _, text in given:
-        words = words_of(text, lower=True)
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
+    sets = [shingles_of(text, similarity.words) for _, text in given]
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
     links = (
         (a, b)
@@ -77,6 +79,18 @@ def test_the_exact_join_alone_finds_every_link_when_split(spark, monkeypatch):
     assert rows(jaccard.similar_groups(documents(spark, given))) == brute_force(given, Similarity())
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    given, originals, expected = families(3), {}, []
+    for doc_id, text in given:
+        original = originals.setdefault(shingles_of(text, 2), doc_id)
+        expected += [(original, doc_id, 1.0)] * (original != doc_id)
+    for (a, one), (b, other) in combinations(originals.items(), 2):
+        if 10 * len(a & b) >= 7 * len(a | b):
+            expected.append((one, other, len(a & b) / len(a | b)))
+    links = jaccard.similar_pairs(documents(spark, given), Similarity(2, 0.7)).collect()
+    assert sorted((*sorted(link[:2]), link.jaccard) for link in links) == sorted(expected)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def text(letter, count):
         return " ".join(f"{letter}{n}" for n in range(count))
