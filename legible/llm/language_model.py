@@ -137,8 +137,9 @@ class LanguageModel:
         schema = "shard int, doc_ids array<long>, text_hashes array<long>, parcel binary"
         questions = map_slices(texts, self._ask_shards, schema)
         # Each shard is read by several tasks, so that one with a very frequent pair holds none up.
+        # The sending task picks the reader: run again, it may fill its parcels differently.
         readers = max(4, 4 * shuffle_width(texts) // self.shards)
-        questions = questions.withColumn("reader", F.pmod(F.hash("text_hashes"), F.lit(readers)))
+        questions = questions.withColumn("reader", F.spark_partition_id() % readers)
         files = texts.sparkSession.read.parquet(f"{self.folder}/shards")
         files = files.withColumn("reader", F.explode(F.sequence(F.lit(0), F.lit(readers - 1))))
         routed = questions.join(files.hint("merge"), ["shard", "reader"])
