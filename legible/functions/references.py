@@ -14,6 +14,9 @@ TABLE_MARKER = "/table/"
 KEY_SQL = "CAST({field}.value AS STRING)"
 """``key_of`` as SQL, for jobs that apply it to hundreds of columns in one expression."""
 
+# The form that the source system writes, without escapes. It needs no parser.
+_USUAL_JSON = r'\A\{"link": ?"[^"\\\x00-\x1F]*", ?"value": ?"([^"\\\x00-\x1F]*)"\}\z'
+
 
 def key_of(field: str) -> Column:
     """The id that a reference column points to, as text. Null if the struct is null."""
@@ -53,4 +56,5 @@ def json_key_of(field: str) -> Column:
         return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, key)
 
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.transform(F.array(F.try_parse_json(sealed)), key_in)[0]
+    usual = F.nullif(F.regexp_extract(text, _USUAL_JSON, 1), F.lit(""))
+    return F.coalesce(usual, F.transform(F.array(F.try_parse_json(sealed)), key_in)[0])
