@@ -9,7 +9,7 @@ from legible.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for a frame of two columns of ids. A component is its smallest id.
 
-    That smallest node has no row. The edges never grow in number, and the rounds are few even for
+    That smallest node has no row. The edges never grow in number, and the passes are few even for
     long chains. Minima are taken before each shuffle; the one join that a node with very many
     edges makes uneven is of the kind that adaptive execution splits.
     """
