@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 Schema = str | StructType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into slices in which ``column`` has about ``SLICE_SIZE``."""
@@ -75,10 +77,8 @@ def map_group_pairs(
 
 
 def _prepare(rows: DataFrame, schema: Schema) -> Callable[[Columns], pa.RecordBatch]:
-    """Let workers import this package from a checkout too, and say how they build a batch."""
-    environment = rows.sparkSession.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    """Get the session ready for Python tasks, and say how they build a batch of the schema."""
+    _configure(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def as_batch(columns: Columns) -> pa.RecordBatch:
@@ -86,3 +86,13 @@ def _prepare(rows: DataFrame, schema: Schema) -> Callable[[Columns], pa.RecordBa
         return pa.RecordBatch.from_arrays(whole, schema=fields)
 
     return as_batch
+
+
+def _configure(spark: SparkSession) -> None:
+    # A task holds a batch several times over, on and off the heap. By default it may have 64 MB.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_SIZE)
+    # Workers on this machine can then import the package from a checkout.
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
