@@ -141,6 +141,12 @@ def _groups(profiles: DataFrame, distinct: DataFrame, join: "_Join") -> DataFram
     ).union(profiles.where("digest IS NULL").selectExpr(*known, "doc_id", "1", "true"))
 
 
+def _contested_postings(postings: DataFrame, shingles: DataFrame) -> DataFrame:
+    own, each = _splits(F.col("frequency"), shingles)
+    by_split = shingles.select("shingle", each, "majority", "pivot")
+    return postings.select("*", own).join(by_split, ["shingle", "split"])
+
+
 class _Join:
     """Links the ``distinct`` sets. ``profiles`` has the shared shingles of at least all those."""
 
@@ -210,17 +216,11 @@ class _Join:
         )
         return stored, counts["postings"] or 0, counts["pairs"] or 0
 
-    def _contested_postings(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
-        own, each = _splits(F.col("frequency"), shingles)
-        postings = flag_members(self._postings(found), shingles, ["shingle"], "is_contested")
-        by_split = shingles.select("shingle", each, "majority", "pivot")
-        return postings.where("is_contested").select("*", own).join(by_split, ["shingle", "split"])
-
     def _pivot_pairs(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
         """Pair each document with the pivot that most of its prefix shingles have."""
         posting = F.struct("node", "component", "size", "position", "matches")
         return (
-            self._contested_postings(found, shingles)
+            _contested_postings(self._postings(found), shingles)
             .select(posting.alias("x"), F.col("pivot").alias("y"))
             .where(self._prefixes_match())
             .groupBy(F.col("x.node").alias("one"))
@@ -229,7 +229,9 @@ class _Join:
 
     def _candidate_pairs(self, found: DataFrame, shingles: DataFrame) -> DataFrame:
         """All pairs from different components with as many matches as the larger one asks for."""
-        postings = materialize(self._contested_postings(found, shingles).drop("pivot"))
+        # The pivots leave few shingles contested, so most postings need not be shuffled.
+        flagged = flag_members(self._postings(found), shingles, ["shingle"], "likely")
+        postings = materialize(_contested_postings(flagged.where("likely"), shingles).drop("pivot"))
         posting = F.struct("node", "component", "size", "position", "matches", "signature")
         in_majority = F.expr("component = majority")
         # A posting of the majority is joined to the minority only, and any other one to both.
