@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from legible.sources.scratch import materialize
+from legible.sources.scratch import leaves_only_its_result, materialize
 
 TURNS_PER_PART = 1024
 """Turn numbers are worked on in ranges of this size, so no task needs a whole conversation."""
@@ -74,6 +74,7 @@ def _clean_turns(logged: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Each turn's ``position`` and the 128-bit hash, ``high`` and ``low``, of the turns up to it.
 
@@ -86,7 +87,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         {half: F.xxhash64(F.lit(half), "position", "digest") for half in ("high", "low")}
     )
     rolled = _accumulate(steps, ["high", "low"], F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return materialize(rolled.select(*_PART, *_PREFIX))
+    return rolled.select(*_PART, *_PREFIX)
 
 
 def _accumulate(

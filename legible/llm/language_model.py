@@ -33,7 +33,7 @@ from legible.llm.ragged import Ragged
 from legible.llm.tasks import Columns, map_partitions, map_slices, slices
 from legible.llm.vocabulary import END, RARE, tokens_of
 from legible.sources.files import SharedPath
-from legible.sources.scratch import materialize
+from legible.sources.scratch import materialize, without_intermediates
 
 _ROW = ["doc_id", "text_hash"]
 _SHARDING_PRIME, _SHARDING_FACTOR = 2**31 - 1, 1_327_217_885
@@ -71,22 +71,7 @@ class LanguageModel:
         ``n_known`` counts the tokens that were seen in training.
         """
         texts = ids_and_texts(docs, F.xxhash64(whole_text()).alias("text_hash"))
-        schema = """doc_id long, text_hash long, n_tokens long, n_known long, base_score double,
-                    backoff double, rare array<long>"""
-        frequent = materialize(map_slices(texts, self._score_frequent_words, schema))
-        parts = frequent.drop("rare").withColumn("repeats", F.lit(1))
-        for part in (self._score_rare_words(frequent), self._score_ngrams(texts)):
-            parts = parts.unionByName(part, allowMissingColumns=True)
-        names = [name for name in parts.columns if name not in _ROW]
-        sums = parts.groupBy(*_ROW).agg(*(F.sum(name).alias(name) for name in names))
-        return sums.selectExpr(
-            "doc_id",
-            "n_tokens DIV repeats AS n_tokens",
-            "n_known DIV repeats AS n_known",
-            "base_score / repeats AS base_score",
-            f"(base_score + backoff + coalesce(steps, 0) / {STEPS_PER_DECADE}) / repeats AS score",
-            "explode(sequence(1, repeats)) AS repeat",
-        ).drop("repeat")
+        return without_intermediates(docs.sparkSession, lambda: self._score(texts))
 
     def word_probability(self, count: np.ndarray | Column) -> np.ndarray | Column:
         """The probability of a word with this count, without regard to its context."""
@@ -109,6 +94,24 @@ class LanguageModel:
     def frequent_words(self) -> dict[str, np.ndarray]:
         return _vocabulary(self.array_folder, self.vocabulary)
 
+    def _score(self, texts: DataFrame) -> DataFrame:
+        schema = """doc_id long, text_hash long, n_tokens long, n_known long, base_score double,
+                    backoff double, rare array<long>"""
+        frequent = materialize(map_slices(texts, self._score_frequent_words, schema))
+        parts = frequent.drop("rare").withColumn("repeats", F.lit(1))
+        for part in (self._score_rare_words(frequent), self._score_ngrams(texts)):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        names = [name for name in parts.columns if name not in _ROW]
+        sums = parts.groupBy(*_ROW).agg(*(F.sum(name).alias(name) for name in names))
+        return sums.selectExpr(
+            "doc_id",
+            "n_tokens DIV repeats AS n_tokens",
+            "n_known DIV repeats AS n_known",
+            "base_score / repeats AS base_score",
+            f"(base_score + backoff + coalesce(steps, 0) / {STEPS_PER_DECADE}) / repeats AS score",
+            "explode(sequence(1, repeats)) AS repeat",
+        ).drop("repeat")
+
     def _score_frequent_words(self, rows: pa.RecordBatch) -> Columns:
         known = self.frequent_words()
         hashes, tokens = tokens_of(rows["text"])
