@@ -138,7 +138,7 @@ class PieceCodec:
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._end_id = library.eos_id()
         self._table = PrefixTable({piece: library.get_score(n) for piece, n in self._ids.items()})
-        self._segments = SegmentEncoder(lambda texts: map(self._ids_of, texts), self._safe_cuts())
+        self._segments = SegmentEncoder(self._ids_of, self._safe_cuts())
 
         surfaces = [library.decode([number]).encode() for number in range(len(pieces))]
         for piece, number in self._ids.items():

@@ -6,9 +6,10 @@ have been seen before, and so cost a lookup.
 """
 
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +19,18 @@ from tokenizers import Tokenizer
 from legible.llm.ragged import Ragged
 from legible.llm.words import is_blank
 
+Encode = Callable[[str], list[int]]
+
 ASCII_BLANKS = " \t\n\v\f\r"
 
 REMEMBERED_SEGMENTS = 600_000
 LONGEST_REMEMBERED = 32
 """A worker remembers so many segments of at most so many characters: about 100 MB."""
 
-_SEGMENTS_PER_CALL = 4096
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"( [{_LATIN}]+)([.,;:!?]{{0,2}})")
 
-# Pieces of text that tokenizers treat specially, for trying whether cuts change the ids.
+# Pieces of text that tokenizers treat specially, for trying whether a short cut changes the ids.
 _PROBES = ("a", "The", "it's", "12", "é", "日本", ".", "?!", " ", "  ", "\n", "\n\n", "\r\n", "\t")
 
 
@@ -39,13 +43,13 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class SegmentEncoder:
-    """Encodes texts through a function that encodes segments, and remembers what it returns.
+    """Encodes texts through a function that encodes a segment, and remembers what it returns.
 
     Args:
         cut_before: The blanks before which a text may be cut, when they follow no white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], cut_before: str) -> None:
+    def __init__(self, encode: Encode, cut_before: str) -> None:
         self._encode = encode
         self._cuts = np.isin(np.arange(256), list(cut_before.encode()))
         self._known: dict[str, bytes] = {}
@@ -76,10 +80,11 @@ class SegmentEncoder:
         # Frequent segments are met early, so the latest ones make room.
         for _ in range(min(len(known), len(known) + len(new) - REMEMBERED_SEGMENTS)):
             known.popitem()
-        for place, ids in zip(new, self._encode([segments[place] for place in new]), strict=True):
-            found[place] = array("i", ids).tobytes()
-            if len(segments[place]) <= LONGEST_REMEMBERED:
-                known[segments[place]] = found[place]
+        for place in new:
+            segment = segments[place]
+            found[place] = ids = array("i", self._encode(segment)).tobytes()
+            if len(segment) <= LONGEST_REMEMBERED:
+                known[segment] = ids
         return Ragged.of_buffers(found, np.int32)
 
 
@@ -105,13 +110,40 @@ def _library_encoder(definition: str) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(segments: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[first : first + _SEGMENTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    probes = [f"a {_LATIN}.", *(a + b + c for a in _PROBES for b in _PROBES for c in _PROBES)]
+    expected = list(map(whole, probes))
+    for encode in (_plain_words_first(tokenizer, whole), whole) if tokenizer.pre_tokenizer else ():
+        by_segment = SegmentEncoder(encode, ASCII_BLANKS)
+        if by_segment(pa.array(probes)).as_lists().to_pylist() == expected:
+            return by_segment
+    return SegmentEncoder(whole, "")
+
+
+def _plain_words_first(tokenizer: Tokenizer, whole: Encode) -> Encode:
+    """Hand words of Latin letters straight to the tokenizer's model.
+
+    Normalising and splitting take most of the library's time. For such a word they only respell
+    each letter, in a way that the tokenizer is asked for once.
+    """
+
+    def spelled(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if any(_PLAIN_WORD.fullmatch(f" a{token}") for token in added):
+        return whole
+    space = spelled(" a").removesuffix(spelled("a"))
+    spelling = str.maketrans({" ": space, **{letter: spelled(letter) for letter in _LATIN}})
+    merge, ids_of_marks = tokenizer.model.tokenize, cache(whole)
+
+    def encode(segment: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(segment):
+            word, marks = plain.groups()
+            return [token.id for token in merge(word.translate(spelling))] + ids_of_marks(marks)
+        return whole(segment)
 
-    by_segment = SegmentEncoder(encode, ASCII_BLANKS)
-    probes = [a + b + c for a in _PROBES for b in _PROBES for c in _PROBES]
-    agrees = by_segment(pa.array(probes)).as_lists().to_pylist() == list(encode(probes))
-    return by_segment if tokenizer.pre_tokenizer and agrees else SegmentEncoder(encode, "")
+    return encode

@@ -27,6 +27,7 @@ CLASHING_NAMES = (
 # Pieces of text that tokenizers and word splitters tend to get wrong.
 _AWKWARD = (
     *("a", "The", "the", "ing", "it's", "'ll", "12", ".", ";", "?!", "é", "é", "ß", "İ", "Σ"),
+    *(" word", " Éé", " ÿµ", "×", ",", "..."),
     *(" ", " ", "  ", "\n", "\r", "\t", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "　"),
     *("▁", "日本", "\U0001f600", "\U0001d11e", "�", "<|endoftext|>", "<s>", "<0x41>"),
 )
