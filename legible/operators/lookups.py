@@ -146,7 +146,7 @@ def _join_salted(
 def _join_combined(
     frame: DataFrame, keys: DataFrame, routes: Routes, values: Mapping[str, str], copies: _Measured
 ) -> DataFrame:
-    """Unless a route's keys are known to be unique, its values travel as one list for each key."""
+    """Unless a route's keys are known to be unique, a field's values travel as one list."""
     keys = keys.withColumn(_COMBINATION, _combination_id(routes))
     most = {route: _most_rows(route, copies) for route in routes.values()}
     unique = {route for route in most if most[route] == 1 and copies.keys() >= set(route)}
@@ -156,10 +156,11 @@ def _join_combined(
         names = [name for name in routes if routes[name] == route]
         cells = F.posexplode(F.array(*map(column, names))).alias("place", "key")
         asked = keys.select(_COMBINATION, cells).where("key IS NOT NULL")
-        offered = _as_one_lookup(route, copies)
+        asked = asked if route in unique else asked.distinct()
+        found = salting.join(asked, _as_one_lookup(route, copies), "key", "inner")
         if route not in unique:
-            offered = _named(offered.groupBy("key").agg(F.collect_list(F.struct("value")).value))
-        found = salting.join(asked, offered, "key", "inner")
+            listed = F.collect_list(F.struct("value")).value.alias("value")
+            found = found.groupBy(_COMBINATION, "place", "key").agg(listed)
         own = (f"if(place = {n}, value, NULL) AS {values[name]}" for n, name in enumerate(names))
         return found.selectExpr(_COMBINATION, *own)
 
