@@ -31,7 +31,7 @@ from legible.llm.corpus import ids_and_texts, shuffle_width, whole_text
 from legible.llm.ngram_trie import ID_BITS, NO_WORD, STEPS_PER_DECADE, NgramTrie, key_of, words_of
 from legible.llm.ragged import Ragged
 from legible.llm.tasks import Columns, map_partitions, map_slices, slices
-from legible.llm.vocabulary import END, RARE, tokens_of
+from legible.llm.vocabulary import END, RARE, ids_in, tokens_of
 from legible.sources.files import SharedPath
 from legible.sources.scratch import materialize, without_intermediates
 
@@ -77,17 +77,10 @@ class LanguageModel:
         """The probability of a word with this count, without regard to its context."""
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        known = self.frequent_words()
-        order = np.argsort(hashes)
-        places = np.empty(len(hashes), np.int64)
-        places[order] = np.searchsorted(known["hashes"][:-1], hashes[order])
-        return np.where(known["hashes"][places] == hashes, known["ids"][places], RARE)
-
     def neighbourhoods(self, texts: pa.Array) -> Ragged:
         """For each token, the key of the token before, itself and the one after in its text."""
-        hashes, tokens = tokens_of(texts)
-        ids = self.ids_of(hashes)[tokens.values]
+        tokens = tokens_of(texts)
+        ids = ids_in(self.frequent_words(), tokens.values)
         after = np.where(ids == END, NO_WORD, np.roll(ids, -1))
         return tokens.holding(key_of(np.roll(ids, 1), ids, after))
 
@@ -114,17 +107,16 @@ class LanguageModel:
 
     def _score_frequent_words(self, rows: pa.RecordBatch) -> Columns:
         known = self.frequent_words()
-        hashes, tokens = tokens_of(rows["text"])
-        ids = self.ids_of(hashes)
+        tokens = tokens_of(rows["text"])
+        ids = ids_in(known, tokens.values)
         counts = known["counts"][ids]
-        per_word = (
+        per_token = (
             (ids != RARE) & (counts > 0),
             (ids != RARE) * np.log10(self.word_probability(counts)),
             np.log10(known["backoff"][ids]),
         )
-        sums = (tokens.holding(values[tokens.values]).sums() for values in per_word)
-        rare = tokens.where((ids == RARE)[tokens.values])
-        rare = rare.holding(hashes[rare.values]).as_lists()
+        sums = (tokens.holding(values).sums() for values in per_token)
+        rare = tokens.where(ids == RARE).as_lists()
         return [rows["doc_id"], rows["text_hash"], tokens.lengths, *sums, rare]
 
     def _score_rare_words(self, frequent: DataFrame) -> DataFrame:

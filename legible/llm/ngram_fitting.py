@@ -24,7 +24,7 @@ from legible.sources.files import SharedPath
 from legible.sources.scratch import materialize_counting, temporary_tables
 
 VOCABULARY_SIZE = 1 << 20
-"""The most words that get an id. Every task maps their table, at 28 bytes a word."""
+"""The most words that get an id. Every task maps their table, at up to 44 bytes a word."""
 
 TOKENS_PER_BUCKET = 1 << 20
 NGRAMS_PER_SHARD = 1 << 20

@@ -5,6 +5,7 @@ instead sends all its records for one destination as one *parcel*, at about five
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import zstandard
@@ -21,10 +22,10 @@ def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]
 def wrap(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns of unsigned 32-bit integers, with bytes of like significance together."""
     planes = np.array(columns, "<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    stream = _compressor().compressobj(size=planes.size)
     blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in planes
+        stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column in np.ascontiguousarray(planes)
         for plane in column
     ]
     return b"".join(blocks) + stream.flush()
@@ -34,3 +35,10 @@ def unwrap(parcel: bytes, columns: int) -> np.ndarray:
     """The columns of a parcel, as the rows of a matrix."""
     planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(columns, 4, -1)
     return np.stack([planes[:, byte] for byte in range(4)], axis=-1).view("<u4")[:, :, 0]
+
+
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    """One for each worker. Such bytes are unevenly frequent, but seldom repeat in sequences."""
+    search = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    return zstandard.ZstdCompressor(compression_params=search)

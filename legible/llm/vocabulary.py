@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from legible.llm.ragged import Ragged
 from legible.llm.tasks import Columns, map_partitions, slices
-from legible.llm.words import hashes_of, split_words
+from legible.llm.words import hashed_words
 
 RARE, END = 0, 1
 """The id shared by all words without one of their own, and that of the end of a document."""
 
-_END_WORD = b""
-_END_HASH = int(hashes_of([_END_WORD]).view(np.int64)[0])
+_END_HASH = 0
 _COUNTS_HELD = 1 << 21
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
-    """The hashes of the distinct tokens, and each text as indices into them, with its end."""
-    words, indices = split_words(texts)
-    return hashes_of([*words, _END_WORD]).view(np.int64), indices.ending_in(len(words))
+def tokens_of(texts: pa.Array) -> Ragged:
+    """Each text as the hashes of its words and of its end."""
+    words = hashed_words(texts)
+    return words.holding(words.values.view(np.int64)).ending_in(_END_HASH)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -31,9 +30,9 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words, counts = [], []
         for rows in slices(batches):
-            hashes, tokens = tokens_of(rows["text"])
-            words.append(hashes)
-            counts.append(np.bincount(tokens.values))
+            distinct, repeats = np.unique(tokens_of(rows["text"]).values, return_counts=True)
+            words.append(distinct)
+            counts.append(repeats)
             if sum(map(len, words)) >= _COUNTS_HELD:
                 yield summed(np.concatenate(words), np.concatenate(counts))
                 words, counts = [], []
@@ -53,8 +52,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """Number at most ``limit`` words, the most frequent first. Equal counts are treated alike.
 
-    Returns the ascending ``hashes`` with their ``ids``, and the ``counts`` by id. The count of
-    ``RARE`` is left at 0.
+    Returns the arrays of an ``id_table``, and the ``counts`` by id. That of ``RARE`` is left at 0.
     """
     words = counts.where(F.col("word") != _END_HASH)
     # A corpus of n tokens has fewer than sqrt(2n) different counts.
@@ -64,10 +62,33 @@ def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
     chosen = words.where(F.col("count") > too_rare).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("word", "ascending")])
     documents = counts.where(F.col("word") == _END_HASH).agg(F.sum("count")).first()[0] or 0
-    hashes = np.append(_END_HASH, chosen["word"].to_numpy())
-    order = np.argsort(hashes)
+    table = id_table(np.append(_END_HASH, chosen["word"].to_numpy()))
+    return {**table, "counts": np.append([0, documents], chosen["count"].to_numpy())}
+
+
+def id_table(hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """Number distinct hashes from ``END`` on, for ``ids_in``.
+
+    The ``hashes`` ascend beside their ``ids``, and ``slots`` says where those with the same
+    leading bits begin. The largest possible hash comes last, so that every search ends.
+    """
+    hashes = hashes.view(np.uint64)
+    order, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+    lowest = np.arange(1 << bits, dtype=np.uint64) << 64 - bits
     return {
-        "hashes": hashes[order],
-        "ids": (order + END).astype(np.int32),
-        "counts": np.append([0, documents], chosen["count"].to_numpy()),
+        "hashes": np.append(hashes[order], np.uint64(2**64 - 1)),
+        "ids": np.append(order + END, RARE).astype(np.int32),
+        "slots": np.searchsorted(hashes[order], lowest).astype(np.int32),
     }
+
+
+def ids_in(table: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The id of each hash in an ``id_table``, or ``RARE``."""
+    known, hashes = table["hashes"], hashes.view(np.uint64)
+    bits = len(table["slots"]).bit_length() - 1
+    places = table["slots"][(hashes >> 64 - bits).view(np.int64)].astype(np.int64)
+    behind = np.flatnonzero(known[places] < hashes)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[known[places[behind]] < hashes[behind]]
+    return np.where(known[places] == hashes, table["ids"][places], RARE)

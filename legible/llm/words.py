@@ -6,6 +6,10 @@ from xxhash import xxh3_64_intdigest
 
 from legible.llm.ragged import Ragged
 
+_LONG_WORD_BYTES = 32
+_LENGTH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 def is_blank(data: np.ndarray) -> np.ndarray:
     """A mask of the bytes that are ASCII white space."""
@@ -15,20 +19,38 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 def split_words(texts: pa.Array) -> tuple[list[bytes], Ragged]:
     """The distinct words, with A to Z in lower case, and each text as indices into them."""
     text = Ragged.of_texts(texts)
-    data = text.values
-    inside = ~is_blank(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[text.offsets] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    lasts = np.flatnonzero(inside & ~continues[1:])
-    letters = data[inside]
-    letters += ((letters >= ord("A")) & (letters <= ord("Z"))) * np.uint8(ord("a") - ord("A"))
-    words = Ragged.of_lengths(letters, lasts + 1 - starts).as_binary().dictionary_encode()
+    inside = ~is_blank(text.values)
+    starts, lengths = _runs(text.holding(inside))
+    letters = _lower_case(text.values[inside])
+    words = Ragged.of_lengths(letters, lengths).as_binary().dictionary_encode()
     indices = Ragged(words.indices.to_numpy(), np.searchsorted(starts, text.offsets))
     return words.dictionary.to_numpy(zero_copy_only=False).tolist(), indices
 
 
+def hashed_words(texts: pa.Array) -> Ragged:
+    """Each text as unsigned 64-bit hashes of its whole words, with A to Z in lower case.
+
+    All words are hashed together, eight bytes a pass, so none becomes a Python object unless it is
+    unusually long. The hashes are the same on every machine, but not those of ``hashes_of``.
+    """
+    text = Ragged.of_texts(texts)
+    starts, lengths = _runs(text.holding(~is_blank(text.values)))
+    letters = np.append(_lower_case(text.values), np.zeros(8, np.uint8))
+    from_byte = np.ndarray(len(letters) - 7, "<u8", letters, strides=1)
+
+    def eight_bytes(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return from_byte[places] & _FIRST_BYTES.take(left, mode="clip")
+
+    hashes = mixed(eight_bytes(starts, lengths) + lengths.view(np.uint64) * _LENGTH_FACTOR)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mixed(hashes[longer] ^ eight_bytes(starts[longer] + done, left))
+        longer = longer[left > 8]
+    hashes[longer] = hashes_of([letters[starts[n] :][: lengths[n]].tobytes() for n in longer])
+    return Ragged(hashes, np.searchsorted(starts, text.offsets))
+
+
 def hashes_of(words: list[bytes]) -> np.ndarray:
     """An unsigned 64-bit hash of each word, the same on every machine."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
@@ -43,3 +65,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> 31
     return values
+
+
+def _runs(inside: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of true values. No run goes on into the next row."""
+    continues = np.zeros(len(inside.values) + 1, bool)
+    continues[1:-1] = inside.values[1:] & inside.values[:-1]
+    continues[inside.offsets] = False
+    starts = np.flatnonzero(inside.values & ~continues[:-1])
+    return starts, np.flatnonzero(inside.values & ~continues[1:]) + 1 - starts
+
+
+def _lower_case(data: np.ndarray) -> np.ndarray:
+    return data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(ord("a") - ord("A"))

@@ -3,19 +3,23 @@ from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from legible.llm import queries
+from legible.llm import parcels, queries
 from legible.llm.elias_fano import EliasFano
 from legible.llm.language_model import LanguageModel
 from legible.llm.ngram_fitting import fit_language_model
 from legible.llm.ngram_trie import STEPS_PER_DECADE
+from legible.llm.vocabulary import id_table, ids_in
+from legible.llm.words import hashed_words
 from tests.examples import rows
 from tests.llm.documents import ODD_ROWS, documents, prose, stored_rows, words_of
 
 END, RARE = " end", " rare"
+HASHES = st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)
 
 # Each token's score has up to three quantised terms.
 ERROR_PER_TOKEN = 1.5 / STEPS_PER_DECADE
@@ -97,6 +101,32 @@ def test_elias_fano_is_compact():
     assert bits / len(values) < 2 + 8 + 0.1
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aAbé\0 \n\u00a0") | st.text()))
+def test_words_have_the_same_hash_exactly_if_they_are_equal(texts):
+    each_byte_changed = ("a" * at + "b" + "a" * (n - at) for n in range(40) for at in range(n + 1))
+    texts = [" ".join(each_byte_changed), *texts]
+    hashed, seen = hashed_words(pa.array(texts, pa.string())), set()
+    for row, text in enumerate(texts):
+        seen.update(zip(words_of(text, lower=True), hashed[row].tolist(), strict=True))
+    words, hashes = zip(*seen)
+    assert len(seen) == len(set(words)) == len(set(hashes))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(HASHES, unique=True), st.lists(HASHES))
+def test_an_id_table_answers_like_a_dictionary(known, others):
+    ids, asked = {value: n for n, value in enumerate(known, start=1)}, [*others, *known]
+    found = ids_in(id_table(np.array(known, np.int64)), np.array(asked, np.int64))
+    assert found.tolist() == [ids.get(value, 0) for value in asked]
+
+
+@pytest.mark.parametrize("records", [1, 1_000, 300_000])
+def test_parcels_give_back_their_columns(records):
+    columns = np.random.default_rng(0).integers([[1], [300], [2**32]], size=(3, records))
+    assert np.array_equal(parcels.unwrap(parcels.wrap(list(columns)), 3), columns)
+
+
 @pytest.mark.parametrize("options", [{}, {"discount": 0.75, "vocabulary_size": 12}], ids=str)
 def test_matches_a_plain_model_on_odd_rows(spark, tmp_path, options):
     learned = [*ODD_ROWS, *((n, prose(n, n % 40, vocabulary=8)) for n in range(100, 200))]
