@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
+from legible.llm.ragged import ranges, starts_of_runs
+
 Arrays = Mapping[str, np.ndarray]
 
 # The place of the n-th set bit in each byte.
@@ -28,7 +30,11 @@ class PackedInts:
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         bit = places * self.width
-        return (self._from_byte[bit >> 3] >> (bit & 7)) & ((1 << self.width) - 1)
+        values = self._from_byte[bit >> 3]
+        bit &= 7
+        values >>= bit
+        values &= (1 << self.width) - 1
+        return values
 
 
 class EliasFano:
@@ -64,26 +70,19 @@ class EliasFano:
         return high << self._low.width | self._low[places]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value that is at least each target, and whether it is equal."""
+        """The place of the first value that is at least each target, and whether it is equal.
+
+        Only the buckets that the targets' high parts name are read, each of them once.
+        """
         high = np.minimum(targets >> self._low.width, self._zeros_before[-1] - 2)
-        low = targets & ((1 << self._low.width) - 1)
-        places = self._select(high, ones=False) - high
-        ends = self._select(high + 1, ones=False) - high - 1
-        searching = np.flatnonzero(places < ends)
-        first, size, wanted = places[searching], (ends - places)[searching], low[searching]
-        equal = np.zeros(len(targets), bool)
-        while len(searching):
-            for _ in range(3):
-                half = size >> 1
-                first += half * (self._low[first + half - (half > 0)] < wanted)
-                size -= half
-            done = size == 1
-            found = self._low[first[done]]
-            places[searching[done]] = first[done] + (found < wanted[done])
-            equal[searching[done]] = found == wanted[done]
-            rest = np.flatnonzero(~done)
-            searching, first, size, wanted = searching[rest], first[rest], size[rest], wanted[rest]
-        return places, equal
+        is_new = starts_of_runs(high)
+        buckets, which = np.unique(high[is_new], return_inverse=True)
+        begins = self._select(buckets, ones=False) - buckets
+        members = ranges(begins, self._select(buckets + 1, ones=False) - buckets - 1 - begins)
+        values = np.repeat(buckets << self._low.width, members.lengths) | self._low[members.values]
+        found = np.searchsorted(values, targets)
+        skipped = (begins - members.offsets[:-1])[which][np.cumsum(is_new) - 1]
+        return found + skipped, np.append(values, -1)[found] == targets
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place of the one, or the zero, that has so many of its kind before it."""

@@ -19,6 +19,8 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from legible.llm import parcels
 from legible.llm.array_files import read_arrays
 from legible.llm.corpus import ids_and_texts, shuffle_width, whole_text
 from legible.llm.ngram_trie import ID_BITS, NO_WORD, STEPS_PER_DECADE, NgramTrie, key_of, words_of
-from legible.llm.ragged import Ragged
+from legible.llm.ragged import Ragged, starts_of_runs
 from legible.llm.tasks import Columns, map_partitions, map_slices, slices
 from legible.llm.vocabulary import END, RARE, ids_in, tokens_of
 from legible.sources.files import SharedPath
@@ -142,27 +144,25 @@ class LanguageModel:
 
     def _ask_shards(self, rows: pa.RecordBatch) -> Columns:
         keys = self.neighbourhoods(rows["text"])
-        order = np.argsort(keys.values)
-        ordered, owners = keys.values[order], keys.owners()[order]
+        owners = keys.owners()
         shards, asking, wrapped = [], [], []
-        for shard, places in parcels.by_destination(shard_of(ordered, self.shards)):
-            asks = np.bincount(owners[places], minlength=len(keys)) > 0
+        for shard, places in parcels.by_destination(shard_of(keys.values, self.shards)):
+            is_new = starts_of_runs(owners[places])
             shards.append(shard)
-            asking.append(np.flatnonzero(asks).tobytes())
-            asker = (np.cumsum(asks) - 1)[owners[places]]
-            wrapped.append(parcels.wrap([*words_of(ordered[places]), asker]))
-        asking = Ragged.of_buffers(asking, np.int64)
+            asking.append(owners[places[is_new]].tobytes())
+            wrapped.append(parcels.wrap([*words_of(keys.values[places]), np.cumsum(is_new) - 1]))
+        asking = Ragged.of_buffers(asking, owners.dtype)
         lists = (asking.holding(rows[name].take(asking.values)).as_lists() for name in _ROW)
         return [shards, *lists, wrapped]
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in slices(batches, "parcel"):
-            sums = []
-            for file, parcel in zip(rows["file"].to_pylist(), rows["parcel"].to_pylist()):
-                *words, asker = parcels.unwrap(parcel, 4).astype(np.int64)
-                sums.append(np.bincount(asker, _trie(self.array_folder, file).steps(*words)))
-            steps = np.concatenate(sums).astype(np.int64)
-            yield [rows["doc_ids"].flatten(), rows["text_hashes"].flatten(), steps]
+            asked = zip(rows["file"].to_pylist(), rows["parcel"].to_pylist())
+            steps = [
+                _steps_by_asker(_trie(self.array_folder, file), [parcel for _, parcel in own])
+                for file, own in groupby(asked, key=itemgetter(0))
+            ]
+            yield [rows["doc_ids"].flatten(), rows["text_hashes"].flatten(), np.concatenate(steps)]
 
 
 def shard_of(keys: np.ndarray | Column, shards: int) -> np.ndarray | Column:
@@ -171,6 +171,19 @@ def shard_of(keys: np.ndarray | Column, shards: int) -> np.ndarray | Column:
     return pairs % _SHARDING_PRIME * _SHARDING_FACTOR % _SHARDING_PRIME % shards
 
 
+def _steps_by_asker(trie: NgramTrie, questions: list[bytes]) -> np.ndarray:
+    """A sum for each asker of each parcel. The parcels are merged, to walk the trie once."""
+    keys, askers, earlier = [], [], 0
+    for parcel in questions:
+        *words, asker = parcels.unwrap(parcel, 4)
+        keys.append(key_of(*words))
+        askers.append(asker + earlier)
+        earlier += int(asker.max()) + 1
+    keys, askers = np.concatenate(keys), np.concatenate(askers)
+    order = np.argsort(keys)
+    return np.bincount(askers[order], trie.steps(*words_of(keys[order]))).astype(np.int64)
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(folder: str, name: str) -> dict[str, np.ndarray]:
     return read_arrays(folder, name)
