@@ -7,25 +7,27 @@ have been seen before, and so cost a lookup.
 
 import os
 import re
-from array import array
 from collections.abc import Callable
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from legible.llm.ragged import Ragged
-from legible.llm.words import is_blank
+from legible.llm.ragged import Ragged, ranges
+from legible.llm.words import is_blank, mixed
 
 Encode = Callable[[str], list[int]]
 
 ASCII_BLANKS = " \t\n\v\f\r"
 
-REMEMBERED_SEGMENTS = 600_000
-LONGEST_REMEMBERED = 32
-"""A worker remembers so many segments of at most so many characters: about 100 MB."""
+REMEMBERED_SEGMENTS = 1 << 21
+"""A worker has so many slots of 64 bytes. Segments too long for one are encoded once a slice."""
+
+_KEY_BYTES, _SLOT_IDS = 24, 10
+_SLOT = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("ids", np.int32, _SLOT_IDS)])
 
 _LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f"( [{_LATIN}]+)([.,;:!?]{{0,2}})")
@@ -52,13 +54,13 @@ class SegmentEncoder:
     def __init__(self, encode: Encode, cut_before: str) -> None:
         self._encode = encode
         self._cuts = np.isin(np.arange(256), list(cut_before.encode()))
-        self._known: dict[str, bytes] = {}
+        self._known = np.zeros(REMEMBERED_SEGMENTS, _SLOT)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         text = Ragged.of_texts(texts)
         bounds = self._bounds(text)
         segments = Ragged(text.values, bounds).as_binary().view(pa.string()).dictionary_encode()
-        ids = self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self._ids_of(segments.dictionary)
         return ids.take(segments.indices.to_numpy()).joined(np.searchsorted(bounds, text.offsets))
 
     def _bounds(self, text: Ragged) -> np.ndarray:
@@ -73,19 +75,40 @@ class SegmentEncoder:
         is_bound[text.offsets] = True
         return np.flatnonzero(is_bound)
 
-    def _ids_of(self, segments: list[str]) -> Ragged:
-        known = self._known
-        found = list(map(known.get, segments))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        # Frequent segments are met early, so the latest ones make room.
-        for _ in range(min(len(known), len(known) + len(new) - REMEMBERED_SEGMENTS)):
-            known.popitem()
-        for place in new:
-            segment = segments[place]
-            found[place] = ids = array("i", self._encode(segment)).tobytes()
-            if len(segment) <= LONGEST_REMEMBERED:
-                known[segment] = ids
-        return Ragged.of_buffers(found, np.int32)
+    def _ids_of(self, segments: pa.Array) -> Ragged:
+        """A hash picks each segment's slot, and its bytes decide whether the slot is its own."""
+        spelled = Ragged.of_texts(segments)
+        keys = _keys_of(spelled)
+        hashes = reduce(lambda so_far, part: mixed(so_far ^ part), keys.T, 0)
+        slots = (hashes % len(self._known)).view(np.int64)
+        found = self._known.take(slots)
+        new = np.flatnonzero(reduce(np.bitwise_or, (found["key"] ^ keys).T))
+        unknown = segments.take(new).to_numpy(zero_copy_only=False)
+        encoded = Ragged.of_lists(pa.array(map(self._encode, unknown), pa.list_(pa.int32())))
+        fit = np.flatnonzero((spelled.lengths[new] < _KEY_BYTES) & (encoded.lengths <= _SLOT_IDS))
+        self._known.put(slots[new[fit]], _filled_slots(keys[new[fit]], encoded.take(fit)))
+
+        starts, lengths = np.arange(len(found)) * _SLOT_IDS, (found["ids"] >= 0).sum(axis=1)
+        starts[new], lengths[new] = found["ids"].size + encoded.offsets[:-1], encoded.lengths
+        places = ranges(starts, lengths)
+        return places.holding(np.append(found["ids"], encoded.values)[places.values])
+
+
+def _keys_of(segments: Ragged) -> np.ndarray:
+    """Each segment's first bytes and its length, which tell all that fit a slot from any other."""
+    padded = np.append(segments.values, np.zeros(_KEY_BYTES, np.uint8))
+    keys = sliding_window_view(padded, _KEY_BYTES)[segments.offsets[:-1]]
+    lengths = np.minimum(segments.lengths, _KEY_BYTES).astype(np.uint8)
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
+def _filled_slots(keys: np.ndarray, ids: Ragged) -> np.ndarray:
+    slots = np.empty(len(keys), _SLOT)
+    slots["key"], slots["ids"] = keys, -1
+    slots["ids"][np.arange(_SLOT_IDS) < ids.lengths[:, None]] = ids.values
+    return slots
 
 
 class DocumentTokenizer:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from legible.llm import queries, simple8b
+from legible.llm import queries, simple8b, tokenizing
 from legible.llm.token_files import read_tokens, write_tokens
 from legible.llm.tokenizing import DocumentTokenizer, vocabulary_file
 from tests.examples import rows
@@ -37,6 +37,19 @@ def test_encoding_by_segments_equals_the_library(name):
     check()
 
 
+@pytest.mark.parametrize("slots", [1, 7, 1_000])
+def test_segments_that_share_a_slot_or_a_beginning_keep_their_own_ids(monkeypatch, slots):
+    def encode(segment):
+        return [crc32(segment.encode()) >> 1] * (len(segment) % 13)
+
+    monkeypatch.setattr(tokenizing, "REMEMBERED_SEGMENTS", slots)
+    encoder = tokenizing.SegmentEncoder(encode, cut_before="")
+    texts = ["a" * length + last for length in range(40) for last in ("", "b", "é", "\0")]
+    for some in (texts, texts[::-1], texts[::3], [""], []):
+        ids = encoder(pa.array(some, pa.string()))
+        assert ids.as_lists().to_pylist() == list(map(encode, some))
+
+
 def test_a_tokenizer_that_cuts_would_change_gets_whole_texts(tmp_path):
     definition = json.loads(Path(vocabulary_file(BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
