@@ -5,10 +5,11 @@ and a context spreads what was given up by the next lower order. Words have the
 ``(count + 0.5) / (tokens + 0.5 * (distinct + 1))``. With the default discount of 1, an n-gram that
 was seen once has nothing left and needs no room, and a text gains little from having been learned.
 
-The most frequent words have ids. In n-grams the others share one, and divide its probability by
-their exact counts, which are joined from a table. A pair of words and its continuations lie in
-one shard, an ``NgramTrie`` in a file. Scoring sends each word's neighbourhood to its shard and
-adds up the answers, so no machine ever holds the model, which grows with the corpus.
+Every word has n-grams of its own. The most frequent words travel as short ids. The others travel
+as their hashes, are numbered within each shard, and have their counts and back-off weights joined
+from a table. A pair of words and its continuations lie in one shard, an ``NgramTrie`` in a file.
+Scoring sends each word's neighbourhood to its shard and adds up the answers, so no machine ever
+holds the model, which grows with the corpus.
 
 Words are split at ASCII white space, with A to Z in lower case, and each text ends in an end
 token. A null text counts as empty. Every row is learned from and scored, whole, also if it is
@@ -30,7 +31,8 @@ from pyspark.sql import functions as F
 from legible.llm import parcels
 from legible.llm.array_files import read_arrays
 from legible.llm.corpus import ids_and_texts, shuffle_width, whole_text
-from legible.llm.ngram_trie import ID_BITS, NO_WORD, STEPS_PER_DECADE, NgramTrie, key_of, words_of
+from legible.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie
+from legible.llm.ngrams import NO_WORD, key_of, numbered, unwrap_ngrams, wrap_ngrams
 from legible.llm.ragged import Ragged, starts_of_runs
 from legible.llm.tasks import Columns, map_partitions, map_slices, slices
 from legible.llm.vocabulary import END, RARE, ids_in, tokens_of
@@ -38,12 +40,12 @@ from legible.sources.files import SharedPath
 from legible.sources.scratch import materialize, without_intermediates
 
 _ROW = ["doc_id", "text_hash"]
-_SHARDING_PRIME, _SHARDING_FACTOR = 2**31 - 1, 1_327_217_885
+_SHARDING_PRIME, _SHARDING_FACTORS = 2**31 - 1, (889_516_853, 1_327_217_885)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. Its folder has ``words`` and ``shards`` as Parquet, and files of ``arrays``.
+    """A stored model. Its folder has ``rare_words`` and ``shards`` as Parquet, and ``arrays``.
 
     Attributes:
         tokens: How many tokens it was learned from.
@@ -79,12 +81,13 @@ class LanguageModel:
         """The probability of a word with this count, without regard to its context."""
         return (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
 
-    def neighbourhoods(self, texts: pa.Array) -> Ragged:
-        """For each token, the key of the token before, itself and the one after in its text."""
-        tokens = tokens_of(texts)
+    def neighbourhoods(self, tokens: Ragged) -> np.ndarray:
+        """For each token, the n-gram of the token before, itself and the one after in its text."""
         ids = ids_in(self.frequent_words(), tokens.values)
-        after = np.where(ids == END, NO_WORD, np.roll(ids, -1))
-        return tokens.holding(key_of(np.roll(ids, 1), ids, after))
+        words = np.where(ids == RARE, tokens.values, ids)
+        ngrams = np.stack([np.roll(words, 1), words, np.roll(words, -1)])
+        ngrams[2, ids == END] = NO_WORD
+        return ngrams
 
     def frequent_words(self) -> dict[str, np.ndarray]:
         return _vocabulary(self.array_folder, self.vocabulary)
@@ -122,12 +125,13 @@ class LanguageModel:
         return [rows["doc_id"], rows["text_hash"], tokens.lengths, *sums, rare]
 
     def _score_rare_words(self, frequent: DataFrame) -> DataFrame:
-        counts = frequent.sparkSession.read.parquet(f"{self.folder}/words")
+        counts = frequent.sparkSession.read.parquet(f"{self.folder}/rare_words")
         rare = frequent.select(*_ROW, F.explode("rare").alias("word")).join(counts, "word", "left")
         return rare.select(
             *_ROW,
             F.col("count").isNotNull().cast("long").alias("n_known"),
             F.log10(self.word_probability(F.coalesce("count", F.lit(0)))).alias("base_score"),
+            F.log10(F.coalesce("backoff", F.lit(1.0))).alias("backoff"),
         )
 
     def _score_ngrams(self, texts: DataFrame) -> DataFrame:
@@ -143,14 +147,14 @@ class LanguageModel:
         return map_partitions(routed, self._answer, "doc_id long, text_hash long, steps long")
 
     def _ask_shards(self, rows: pa.RecordBatch) -> Columns:
-        keys = self.neighbourhoods(rows["text"])
-        owners = keys.owners()
+        tokens = tokens_of(rows["text"])
+        ngrams, owners = self.neighbourhoods(tokens), tokens.owners()
         shards, asking, wrapped = [], [], []
-        for shard, places in parcels.by_destination(shard_of(keys.values, self.shards)):
+        for shard, places in parcels.by_destination(shard_of(*ngrams[:2], self.shards)):
             is_new = starts_of_runs(owners[places])
             shards.append(shard)
             asking.append(owners[places[is_new]].tobytes())
-            wrapped.append(parcels.wrap([*words_of(keys.values[places]), np.cumsum(is_new) - 1]))
+            wrapped.append(wrap_ngrams(ngrams.take(places, axis=1), np.cumsum(is_new) - 1))
         asking = Ragged.of_buffers(asking, owners.dtype)
         lists = (asking.holding(rows[name].take(asking.values)).as_lists() for name in _ROW)
         return [shards, *lists, wrapped]
@@ -159,29 +163,34 @@ class LanguageModel:
         for rows in slices(batches, "parcel"):
             asked = zip(rows["file"].to_pylist(), rows["parcel"].to_pylist())
             steps = [
-                _steps_by_asker(_trie(self.array_folder, file), [parcel for _, parcel in own])
+                _steps_by_asker(*_shard(self.array_folder, file), [parcel for _, parcel in own])
                 for file, own in groupby(asked, key=itemgetter(0))
             ]
             yield [rows["doc_ids"].flatten(), rows["text_hashes"].flatten(), np.concatenate(steps)]
 
 
-def shard_of(keys: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+def shard_of(
+    first: np.ndarray | Column, second: np.ndarray | Column, shards: int
+) -> np.ndarray | Column:
     """The shard of each n-gram, which its first two words decide."""
-    pairs = F.shiftright(keys, ID_BITS) if isinstance(keys, Column) else keys >> ID_BITS
-    return pairs % _SHARDING_PRIME * _SHARDING_FACTOR % _SHARDING_PRIME % shards
+    first, second = (
+        word.bitwiseAND(2**31 - 1) if isinstance(word, Column) else word & 2**31 - 1
+        for word in (first, second)
+    )
+    return (first * _SHARDING_FACTORS[0] + second * _SHARDING_FACTORS[1]) % _SHARDING_PRIME % shards
 
 
-def _steps_by_asker(trie: NgramTrie, questions: list[bytes]) -> np.ndarray:
+def _steps_by_asker(trie: NgramTrie, hashes: np.ndarray, questions: list[bytes]) -> np.ndarray:
     """A sum for each asker of each parcel. The parcels are merged, to walk the trie once."""
-    keys, askers, earlier = [], [], 0
-    for parcel in questions:
-        *words, asker = parcels.unwrap(parcel, 4)
-        keys.append(key_of(*words))
-        askers.append(asker + earlier)
-        earlier += int(asker.max()) + 1
-    keys, askers = np.concatenate(keys), np.concatenate(askers)
-    order = np.argsort(keys)
-    return np.bincount(askers[order], trie.steps(*words_of(keys[order]))).astype(np.int64)
+    received, earlier = [unwrap_ngrams(parcel) for parcel in questions], 0
+    for *_, askers in received:
+        askers += earlier
+        earlier = int(askers.max()) + 1
+    received = np.hstack(received)
+    ids, askers = numbered(received[:3], hashes), received[3]
+    # The order only saves work, so it does no harm that a shard's own ids overlap in a key.
+    order = np.argsort(key_of(*ids))
+    return np.bincount(askers[order], trie.steps(*ids.take(order, axis=1))).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -190,5 +199,7 @@ def _vocabulary(folder: str, name: str) -> dict[str, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _trie(folder: str, name: str) -> NgramTrie:
-    return NgramTrie(read_arrays(folder, name))
+def _shard(folder: str, name: str) -> tuple[NgramTrie, np.ndarray]:
+    """A shard's trie, and the hashes of the words that it has numbered itself."""
+    arrays = read_arrays(folder, name)
+    return NgramTrie(arrays), arrays["hashes"]

@@ -6,6 +6,7 @@ so no word or phrase is frequent enough to overload one.
 
 import json
 from dataclasses import asdict, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,26 @@ from legible.llm import parcels
 from legible.llm.array_files import write_arrays
 from legible.llm.corpus import parts_for, releasing_shuffles, shuffle_width, whole_text
 from legible.llm.language_model import LanguageModel, shard_of
-from legible.llm.ngram_trie import ID_BITS, NO_WORD, NgramTrie, key_of, words_of
-from legible.llm.tasks import Columns, map_groups, map_slices
-from legible.llm.vocabulary import END, RARE, count_words, most_frequent, summed
+from legible.llm.ngram_trie import NgramTrie
+from legible.llm.ngrams import NO_WORD, counted, is_hash, numbered, unwrap_ngrams, wrap_ngrams
+from legible.llm.tasks import Columns, map_group_pairs, map_groups, map_slices
+from legible.llm.vocabulary import END, count_words, most_frequent, tokens_of, without_id
 from legible.llm.words import mixed
 from legible.sources.files import SharedPath
-from legible.sources.scratch import materialize_counting, temporary_tables
+from legible.sources.scratch import materialize, materialize_counting, temporary_tables
 
 VOCABULARY_SIZE = 1 << 20
-"""The most words that get an id. Every task maps their table, at up to 44 bytes a word."""
+"""The most words that travel as short ids instead of hashes. It has no bearing on any score.
+
+Every task maps their table, at up to 44 bytes a word.
+"""
 
 TOKENS_PER_BUCKET = 1 << 20
 NGRAMS_PER_SHARD = 1 << 20
 LEAST_SHARDS = 16
 
-_IS_BIGRAM = f"key & {NO_WORD} = {NO_WORD}"
+_WORDS = ["first", "second", "third"]
+_IS_BIGRAM = f"third = {NO_WORD}"
 
 
 def fit_language_model(
@@ -43,101 +49,122 @@ def fit_language_model(
     root = SharedPath(spark, folder)
     texts = docs.select(whole_text().alias("text"))
     with temporary_tables(spark), releasing_shuffles(spark):
-        model = _fit_words(texts, root.qualified(), vocabulary_size)
+        words = materialize(count_words(texts))
+        model = _fit_words(words, root.qualified(), vocabulary_size)
         ngrams, sizes = materialize_counting(_count_ngrams(texts, model, discount), rows="count(*)")
         shards = max(LEAST_SHARDS, parts_for(sizes["rows"], NGRAMS_PER_SHARD))
         model = replace(model, vocabulary=_add_backoff(model, ngrams, discount), shards=shards)
+        _rare_words(words, ngrams, model, discount).write.parquet(f"{model.folder}/rare_words")
         _build_tries(ngrams, model, discount).write.parquet(f"{model.folder}/shards")
     (root / "model.json").publish_text(json.dumps(asdict(model)))
     return model
 
 
-def _fit_words(texts: DataFrame, folder: str, vocabulary_size: int) -> LanguageModel:
-    count_words(texts).write.parquet(f"{folder}/words")
-    counts = texts.sparkSession.read.parquet(f"{folder}/words")
+def _fit_words(counts: DataFrame, folder: str, vocabulary_size: int) -> LanguageModel:
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     frequent = most_frequent(counts, vocabulary_size)
-    frequent["counts"][RARE] = tokens - frequent["counts"].sum()
     file = write_arrays(f"{folder}/arrays", "word-ids", frequent)
     return LanguageModel(folder, tokens, distinct, vocabulary=file, shards=0)
 
 
 def _count_ngrams(texts: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
-    """``(key, count)`` of the bigrams and trigrams that have a count left after the discount."""
+    """The words and ``count`` of the bigrams and trigrams that the discount leaves a count."""
     buckets = max(parts_for(model.tokens, TOKENS_PER_BUCKET), shuffle_width(texts))
 
     def send(rows: pa.RecordBatch) -> Columns:
-        keys = model.neighbourhoods(rows["text"]).values
-        trigrams = keys[keys & NO_WORD != NO_WORD]
-        keys, counts = np.unique(np.append(trigrams, keys | NO_WORD), return_counts=True)
+        around = model.neighbourhoods(tokens_of(rows["text"]))
+        trigrams = around.compress(around[2] != NO_WORD, axis=1)
+        around[2] = NO_WORD
+        ngrams, counts = counted(np.hstack([around, trigrams]))
+        hashes = mixed((ngrams[0] * 1_000_003 + ngrams[1]) * 1_000_003 + ngrams[2])
         wrapped = {
-            bucket: parcels.wrap([*words_of(keys[places]), counts[places]])
-            for bucket, places in parcels.by_destination(mixed(keys) % buckets)
+            bucket: wrap_ngrams(ngrams.take(places, axis=1), counts[places])
+            for bucket, places in parcels.by_destination(hashes % buckets)
         }
         return [list(wrapped), list(wrapped.values())]
 
     def add_up(bucket: pa.Table) -> Columns:
-        received = np.hstack([parcels.unwrap(parcel, 4) for parcel in bucket["parcel"].to_pylist()])
-        keys, counts = summed(key_of(*received[:3]), received[3])
-        return [keys[counts > discount], counts[counts > discount]]
+        received = np.hstack([unwrap_ngrams(parcel) for parcel in bucket["parcel"].to_pylist()])
+        ngrams, counts = counted(received[:3], received[3])
+        return [*ngrams.compress(counts > discount, axis=1), counts[counts > discount]]
 
     sent = map_slices(texts, send, "bucket int, parcel binary")
-    return map_groups(sent, "bucket", add_up, "key long, count long")
+    return map_groups(sent, "bucket", add_up, "first long, second long, third long, count long")
+
+
+def _listed(ngrams: DataFrame, discount: float) -> DataFrame:
+    """How much of each ``word``'s count is ``listed`` in the bigrams that it begins."""
+    by_word = ngrams.where(_IS_BIGRAM).groupBy(F.col("first").alias("word"))
+    return by_word.agg(F.sum(F.col("count") - discount).alias("listed"))
 
 
 def _add_backoff(model: LanguageModel, ngrams: DataFrame, discount: float) -> str:
     """A vocabulary file that also says what share each word leaves to unlisted successors."""
-    first = F.shiftright("key", 2 * ID_BITS).alias("id")
-    listed = F.sum(F.col("count") - discount).alias("listed")
-    by_word = ngrams.where(_IS_BIGRAM).groupBy(first).agg(listed).toArrow()
-    frequent, ids = model.frequent_words(), by_word["id"].to_numpy()
+    by_word = _listed(ngrams.where(~is_hash(F.col("first"))), discount).toArrow()
+    frequent, ids = model.frequent_words(), by_word["word"].to_numpy()
     backoff = np.ones(len(frequent["counts"]))
     backoff[ids] -= by_word["listed"].to_numpy() / frequent["counts"][ids]
     return write_arrays(model.array_folder, "vocabulary", {**frequent, "backoff": backoff})
 
 
+def _rare_words(
+    words: DataFrame, ngrams: DataFrame, model: LanguageModel, discount: float
+) -> DataFrame:
+    """``(word, count, backoff)`` for all words that are not in the vocabulary file."""
+    listed = _listed(ngrams.where(is_hash(F.col("first"))), discount)
+    rare = without_id(words, model.frequent_words()).join(listed.hint("merge"), "word", "left")
+    return rare.selectExpr("word", "count", "1 - coalesce(listed, 0) / count AS backoff")
+
+
 def _build_tries(ngrams: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
     """Write each shard's trie, and return ``(shard, file)``."""
 
-    def build(shard: pa.Table) -> Columns:
-        shard = shard.sort_by("key")
-        columns = (shard[name].to_numpy() for name in ("key", "count", "suffix_count"))
-        arrays = _smoothed_trie(*columns, model, discount)
+    def build(shard: pa.Table, rare: pa.Table) -> list[Columns]:
+        arrays = _smoothed_trie(shard, rare.sort_by("word"), model, discount)
         number = shard["shard"][0].as_py()
-        return [[number], [write_arrays(model.array_folder, f"trie-{number:06d}", arrays)]]
+        return [[[number], [write_arrays(model.array_folder, f"trie-{number:06d}", arrays)]]]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", shard_of(F.col("first"), F.col("second"), model.shards))
 
     # A trigram is interpolated with the bigram that it ends in. No bigram ends more trigrams than
-    # there are word ids, which bounds the window.
-    ending = F.shiftleft(F.col("key") % (1 << 2 * ID_BITS), ID_BITS) + NO_WORD
-    suffix = F.when(F.expr(_IS_BIGRAM), F.col("key")).otherwise(ending)
-    counted = ngrams.withColumn("suffix_count", F.max("count").over(Window.partitionBy(suffix)))
-    dealt = counted.withColumn("shard", shard_of(F.col("key"), model.shards))
-    return map_groups(dealt, "shard", build, "shard int, file string")
+    # there are distinct words, which bounds the window.
+    suffix = (F.expr(f"if({_IS_BIGRAM}, {word}, {later})") for word, later in pairwise(_WORDS))
+    suffixed = ngrams.withColumn("suffix_count", F.max("count").over(Window.partitionBy(*suffix)))
+    used = dealt(ngrams).select("shard", F.explode(F.array(*_WORDS)).alias("word"))
+    known = ngrams.sparkSession.read.parquet(f"{model.folder}/rare_words")
+    rare = used.where(is_hash(F.col("word"))).distinct().join(known.hint("merge"), "word")
+    return map_group_pairs(dealt(suffixed), rare, "shard", build, "shard int, file string")
 
 
 def _smoothed_trie(
-    keys: np.ndarray,
-    counts: np.ndarray,
-    suffix_counts: np.ndarray,
-    model: LanguageModel,
-    discount: float,
+    shard: pa.Table, rare: pa.Table, model: LanguageModel, discount: float
 ) -> dict[str, np.ndarray]:
-    word_counts, backoff = (model.frequent_words()[name] for name in ("counts", "backoff"))
+    """The arrays of a shard, from its n-grams and the rare words in them, ordered by hash."""
+    frequent, hashes = model.frequent_words(), rare["word"].to_numpy()
+    word_counts = np.append(frequent["counts"], rare["count"].to_numpy())
+    backoff = np.append(frequent["backoff"], rare["backoff"].to_numpy())
     alone = model.word_probability(word_counts)
-    alone[RARE] = 1 - alone[END:].sum()
 
-    def pair_parts(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    def pair_parts(pairs: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
         """What a pair's probability has from its own count, and from backing off."""
+        first, second = pairs - (pairs > NO_WORD) * (NO_WORD + 1 - len(frequent["counts"]))
         return [(count - discount) / word_counts[first], backoff[first] * alone[second]]
 
-    is_bigram = keys & NO_WORD == NO_WORD
-    bigrams, bigram_counts, trigrams = keys[is_bigram], counts[is_bigram], keys[~is_bigram]
-    own, backed_off = pair_parts(*words_of(bigrams)[:2], bigram_counts)
+    ids = numbered(np.stack([shard[name].to_numpy() for name in _WORDS]), hashes)
+    _, pair_ranks = np.unique(ids[0] << 32 | ids[1], return_inverse=True)
+    order = np.argsort(pair_ranks << 32 | ids[2])
+    is_bigram = ids[2, order] == NO_WORD
+    bigrams, trigrams = order[is_bigram], order[~is_bigram]
+    counts, suffix_counts = shard["count"].to_numpy(), shard["suffix_count"].to_numpy()
+    own, backed_off = pair_parts(ids[:2, bigrams], counts[bigrams])
     bigram_gains = np.log10(1 + own / backed_off)
 
-    contexts = np.searchsorted(bigrams, trigrams | NO_WORD)
-    own = (counts[~is_bigram] - discount) / bigram_counts[contexts]
+    contexts = pair_ranks[trigrams]
+    own = (counts[trigrams] - discount) / counts[bigrams][contexts]
     left_over = 1 - np.bincount(contexts, own, minlength=len(bigrams))
-    lower = sum(pair_parts(*words_of(trigrams)[1:], suffix_counts[~is_bigram]))
+    lower = sum(pair_parts(ids[1:, trigrams], suffix_counts[trigrams]))
     trigram_gains = np.log10(1 + own / (left_over[contexts] * lower))
-    return NgramTrie.encode(bigrams, bigram_gains, -np.log10(left_over), trigrams, trigram_gains)
+    upper_level = ids[:2, bigrams], bigram_gains, -np.log10(left_over)
+    trie = NgramTrie.encode(*upper_level, contexts, ids[2, trigrams], trigram_gains)
+    return {**trie, "hashes": hashes}

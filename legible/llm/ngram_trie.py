@@ -14,24 +14,10 @@ import numpy as np
 from legible.llm.elias_fano import Arrays, EliasFano, PackedInts
 from legible.llm.ragged import offsets_of, starts_of_runs
 
-ID_BITS = 21
-
-NO_WORD = (1 << ID_BITS) - 1
-"""The third word of a bigram's key."""
-
 STEPS_PER_DECADE = 256
 """Gains and penalties are whole numbers of such steps of log10."""
 
 
-def key_of(first: np.ndarray, second: np.ndarray, third: np.ndarray | int) -> np.ndarray:
-    """Three word ids in one integer, which sorts like them."""
-    return (first.astype(np.int64) << ID_BITS | second) << ID_BITS | third
-
-
-def words_of(keys: np.ndarray) -> list[np.ndarray]:
-    return [keys >> 2 * ID_BITS, keys >> ID_BITS & NO_WORD, keys & NO_WORD]
-
-
 class NgramTrie:
     """Bigrams, each with all the trigrams that continue it."""
 
@@ -46,19 +32,22 @@ class NgramTrie:
         bigrams: np.ndarray,
         bigram_gains: np.ndarray,
         penalties: np.ndarray,
-        trigrams: np.ndarray,
+        contexts: np.ndarray,
+        thirds: np.ndarray,
         trigram_gains: np.ndarray,
     ) -> dict[str, np.ndarray]:
-        """The arrays of a trie, from ascending keys and their values in log10."""
-        first, second, _ = words_of(bigrams)
+        """The arrays of a trie, from ascending n-grams and their values in log10.
+
+        ``bigrams`` has two rows of ids. A trigram is the place of a bigram and a third id.
+        """
+        first, second = bigrams
         firsts, children = np.unique(first, return_counts=True)
-        contexts = np.searchsorted(bigrams, trigrams | NO_WORD)
-        continuations = np.bincount(contexts, minlength=len(bigrams))
+        continuations = np.bincount(contexts, minlength=len(first))
         return {
             **EliasFano.encode(firsts, "firsts"),
             **_Level.encode(children, second, bigram_gains, "bigrams"),
             **PackedInts.encode(_quantised(penalties), "penalties"),
-            **_Level.encode(continuations, trigrams & NO_WORD, trigram_gains, "trigrams"),
+            **_Level.encode(continuations, thirds, trigram_gains, "trigrams"),
         }
 
     def steps(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:

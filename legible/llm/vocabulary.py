@@ -12,7 +12,7 @@ from legible.llm.tasks import Columns, map_partitions, slices
 from legible.llm.words import hashed_words
 
 RARE, END = 0, 1
-"""The id shared by all words without one of their own, and that of the end of a document."""
+"""The mark of a word that has no id and goes by its hash, and the id of a document's end."""
 
 _END_HASH = 0
 _COUNTS_HELD = 1 << 21
@@ -66,6 +66,12 @@ def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
     return {**table, "counts": np.append([0, documents], chosen["count"].to_numpy())}
 
 
+def without_id(counts: DataFrame, frequent: dict[str, np.ndarray]) -> DataFrame:
+    """The counts of the words that ``most_frequent`` did not number."""
+    least = int(frequent["counts"][END + 1 :].min(initial=2**63 - 1))
+    return counts.where((F.col("word") != _END_HASH) & (F.col("count") < least))
+
+
 def id_table(hashes: np.ndarray) -> dict[str, np.ndarray]:
     """Number distinct hashes from ``END`` on, for ``ids_in``.
 

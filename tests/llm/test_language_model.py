@@ -18,7 +18,7 @@ from legible.llm.words import hashed_words
 from tests.examples import rows
 from tests.llm.documents import ODD_ROWS, documents, prose, stored_rows, words_of
 
-END, RARE = " end", " rare"
+END = " end"
 HASHES = st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)
 
 # Each token's score has up to three quantised terms.
@@ -28,18 +28,14 @@ ERROR_PER_TOKEN = 1.5 / STEPS_PER_DECADE
 class PlainModel:
     """Interpolated absolute discounting, with dictionaries."""
 
-    def __init__(self, texts, discount=1.0, vocabulary_size=10**6):
+    def __init__(self, texts, discount=1.0):
         self.counts = Counter(token for text in texts for token in self.tokens(text))
         self.total, self.discount = self.counts.total(), discount
-        ranked = sorted((n for word, n in self.counts.items() if word != END), reverse=True)
-        too_rare = ranked[vocabulary_size] if len(ranked) > vocabulary_size else 0
-        self.named = {END, *(word for word, n in self.counts.items() if n > too_rare)}
-        self.rare_share = 1 - sum(map(self.alone, self.named))
         self.after = defaultdict(Counter)
         for text in texts:
-            for _, name, contexts in self.steps(text):
+            for token, contexts in self.steps(text):
                 for context in contexts:
-                    self.after[context][name] += 1
+                    self.after[context][token] += 1
         self.sums = {
             context: (seen.total(), sum(min(n, discount) for n in seen.values()))
             for context, seen in self.after.items()
@@ -51,21 +47,20 @@ class PlainModel:
     def steps(self, text):
         history = (END,)
         for token in self.tokens(text):
-            name = token if token in self.named else RARE
-            yield token, name, sorted({history[-1:], history}, key=len)
-            history = (history[-1], name)
+            yield token, sorted({history[-1:], history}, key=len)
+            history = (history[-1], token)
 
     def alone(self, token):
         return (self.counts[token] + 0.5) / (self.total + 0.5 * (len(self.counts) + 1))
 
     def probabilities(self, text):
-        for token, name, contexts in self.steps(text):
-            probability = share = self.rare_share if name == RARE else self.alone(token)
+        for token, contexts in self.steps(text):
+            probability = self.alone(token)
             for context in filter(self.sums.get, contexts):
                 total, given_up = self.sums[context]
-                own = max(self.after[context][name] - self.discount, 0)
+                own = max(self.after[context][token] - self.discount, 0)
                 probability = (own + given_up * probability) / total
-            yield probability * self.alone(token) / share
+            yield probability
 
     def assert_gives(self, scored, given):
         def expected(doc_id, text):
@@ -135,11 +130,23 @@ def test_matches_a_plain_model_on_odd_rows(spark, tmp_path, options):
     ]
     fit_language_model(documents(spark, learned), str(tmp_path), **options)
     scored = LanguageModel.open(spark, str(tmp_path)).score(documents(spark, given))
-    PlainModel([text for _, text in learned], **options).assert_gives(scored.collect(), given)
+    plain = PlainModel([text for _, text in learned], options.get("discount", 1.0))
+    plain.assert_gives(scored.collect(), given)
+
+
+@pytest.mark.parametrize("vocabulary_size", [0, 1])
+def test_words_without_a_short_id_keep_their_own_ngrams(spark, tmp_path, vocabulary_size):
+    learned = ["the red fox", "the blue whale"] * 5
+    given = list(enumerate(["the red fox", "the red whale", "the never seen"]))
+    docs = documents(spark, list(enumerate(learned)))
+    model = fit_language_model(docs, str(tmp_path), vocabulary_size=vocabulary_size)
+    seen, crossed, unseen = scored = sorted(model.score(documents(spark, given)).collect())
+    assert seen.score > crossed.score + 1 and seen.score > unseen.score + 1
+    PlainModel(learned).assert_gives(scored, given)
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():
-    model = PlainModel([prose(n, 40, vocabulary=6) for n in range(30)], vocabulary_size=8)
+    model = PlainModel([prose(n, 40, vocabulary=6) for n in range(30)])
     for context in ("", "baba", "baba babe", "unseen", "babe unseen"):
         place = len(context.split())
         endings = ["", "unseen", *(model.counts.keys() - {END})]
