@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to the tokens of packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is stored as Parquet under ``spark.checkpoint.dir`` and read again by the next, so a lost
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from legible.llm import exact_dedup, jaccard, quality
 from legible.llm.pii import scanning
-from legible.llm.queries import packing_plan
+from legible.llm.queries import packed_tokens
 from legible.llm.shingles import Similarity
 from legible.session import start_session
 from legible.sources.scratch import materialize, without_intermediates
@@ -44,8 +44,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return packing_plan(docs)
+    """Tokenize the documents, and return each piece's ids with its place in a sequence."""
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the plan of sequences")
+    parser.add_argument("output", help="a new folder for the packed tokens")
     options = parser.parse_args()
     run(start_session(), options.folder).write.parquet(options.output)
 

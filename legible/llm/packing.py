@@ -22,7 +22,7 @@ from legible.llm.corpus import ids_and_texts, parts_for
 from legible.llm.ragged import Ragged, ranges
 from legible.llm.tasks import Columns, map_groups, map_slices
 from legible.llm.tokenizing import DocumentTokenizer
-from legible.sources.scratch import leaves_only_its_result, materialize_counting
+from legible.sources.scratch import leaves_only_its_result, materialize, materialize_counting
 
 GROUP_PIECES = 16_000
 """How many pieces one task packs together, on average."""
@@ -68,6 +68,15 @@ def place_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIE
     return map_groups(dealt, "group", place, schema).select("row.*", "sequence_id", "offset")
 
 
+@leaves_only_its_result
+def place_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``place_pieces``, but ``ids`` is joined afterwards, so no task holds a group's ids."""
+    # Neither ``doc_id`` nor the content tells repeated rows apart. Once stored, a number does.
+    stored = materialize(pieces.withColumn("__number", F.monotonically_increasing_id()))
+    plan = place_pieces(stored.drop("ids"), capacity).hint("shuffle_hash")
+    return plan.join(stored.select("__number", "ids"), "__number").drop("__number")
+
+
 def pack_sequences(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:
     """Training sequences: ``sequence_id``, ``length``, ``ids`` and the ``pieces`` in them."""
     placed = place_pieces(cut_pieces(docs, tokenizer, capacity), capacity)

@@ -110,10 +110,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of some documents, with a checksum instead of its ids."""
+    return packing.place_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of ``packing_plan``, each with the ``ids`` of its piece."""
+    return packing.place_with_ids(_pieces(docs), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
     tokenizer = DocumentTokenizer(vocabulary_file("word_bpe_49k.json"), end_id=1)
     pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out(one_in: int) -> Column:

@@ -40,6 +40,18 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_the_last_stage_keeps_the_ids_of_every_row(spark, tmp_path):
+    packed = corpus_pipeline.pack_into_sequences(spark, documents(spark, ODD_ROWS), str(tmp_path))
+    whole = [(n, library_ids("word_bpe_49k.json", text, end_id=1)) for n, text in ODD_ROWS]
+    pieces = packed.collect()
+    assert Counter((row.doc_id, row.start, bytes(row.ids)) for row in pieces) == Counter(
+        (n, start, ids[start : start + 4096].tobytes())
+        for n, ids in whole
+        for start in range(0, len(ids), 4096)
+    )
+    assert all(row.ids_crc32 == crc32(row.ids) for row in pieces)
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     documents(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
