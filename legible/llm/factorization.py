@@ -3,11 +3,14 @@
 The logit of a row is a bias, plus a weight for each of its features, plus the dot product of the
 factors of each two of them. A pair can so count for more, or less, than its parts. The parameters
 are one matrix: row 0 starts with the bias, and each further row is a feature's weight and factors.
+
+The last ``shared`` features have factors but no weight, so they count only in pairs. A row may have
+thousands of them, so together they are scaled to the length of one feature.
 """
 
 import numpy as np
 
-from legible.llm.ragged import Ragged, positions_by_label
+from legible.llm.ragged import Ragged
 
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.3
@@ -22,44 +25,70 @@ def initial_parameters(features: int, factors: int) -> np.ndarray:
     return parameters
 
 
-def probabilities(parameters: np.ndarray, rows: Ragged) -> np.ndarray:
+def probabilities(parameters: np.ndarray, rows: Ragged, shared: int = 0) -> np.ndarray:
     """The probability of label 1 for rows of distinct feature numbers."""
-    return _forward(parameters, rows)[0]
+    return _forward(np.asfortranarray(parameters), rows, _strengths(parameters, rows, shared))[0]
 
 
 def descend(
-    parameters: np.ndarray, rows: Ragged, labels: np.ndarray, examples: int, steps: int, seed: int
+    parameters: np.ndarray,
+    rows: Ragged,
+    labels: np.ndarray,
+    examples: int,
+    steps: int,
+    seed: int,
+    shared: int = 0,
 ) -> np.ndarray:
     """Take AdaGrad steps on the penalised log loss. ``rows`` are some of all the ``examples``."""
-    parameters = parameters.copy()
-    squares = np.full(parameters.shape, 1e-4)
-    penalties, rates = np.full((2, *parameters.shape), [[[_FACTOR_PENALTY]], [[_FACTOR_SCALE]]])
-    penalties[:, 0], penalties[0], rates[:, 0] = _WEIGHT_PENALTY, 0, 1
+    parameters = parameters.copy(order="F")
+    squares = np.full_like(parameters, 1e-4)
     order = np.resize(np.random.default_rng(seed).permutation(len(rows)), (steps, _BATCH_ROWS))
     for batch in order:
-        gradient = _gradient(parameters, rows.take(batch), labels[batch])
-        gradient += penalties * parameters / examples
-        squares += gradient**2
-        parameters -= _LEARNING_RATE * rates * gradient / np.sqrt(squares)
+        gradients = _gradients(parameters, rows.take(batch), labels[batch], shared)
+        for column, gradient in enumerate(gradients):
+            penalty, rate = (_FACTOR_PENALTY, _FACTOR_SCALE) if column else (_WEIGHT_PENALTY, 1)
+            gradient[1:] += penalty / examples * parameters[1:, column]
+            squares[:, column] += gradient**2
+            parameters[:, column] -= _LEARNING_RATE * rate * gradient / np.sqrt(squares[:, column])
     return parameters
 
 
-def _forward(parameters: np.ndarray, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's probability, and the sum of its factors. All pairs take one pass."""
-    own = parameters[1:].copy()
-    own[:, 0] -= (own[:, 1:] ** 2).sum(axis=1) / 2
-    sums = rows.holding(own[rows.values]).sums()
-    logits = parameters[0, 0] + sums[:, 0] + (sums[:, 1:] ** 2).sum(axis=1) / 2
-    return (1 + np.tanh(logits / 2)) / 2, sums[:, 1:]
-
-
-def _gradient(parameters: np.ndarray, rows: Ragged, labels: np.ndarray) -> np.ndarray:
-    predicted, sums = _forward(parameters, rows)
-    errors = (predicted - labels) / len(labels)
-    by_row = np.column_stack([errors, errors[:, None] * sums])
-    features, places = positions_by_label(rows.values)
-    totals = places.holding(by_row[rows.owners()[places.values]]).sums()
-    totals[:, 1:] -= totals[:, :1] * parameters[1 + features, 1:]
-    gradient = np.zeros(parameters.shape)
-    gradient[0, 0], gradient[1 + features] = errors.sum(), totals
-    return gradient
+def _strengths(parameters: np.ndarray, rows: Ragged, shared: int) -> np.ndarray:
+    """The value of each feature in its row."""
+    is_shared = rows.values >= len(parameters) - 1 - shared
+    scales = np.maximum(1, rows.holding(is_shared).sums()) ** -0.5
+    return np.where(is_shared, np.repeat(scales, rows.lengths), 1.0)
+
+
+def _forward(
+    parameters: np.ndarray, rows: Ragged, strengths: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each row's probability, and its sum for each factor. All pairs take one pass."""
+    features, sums = rows.values.astype(np.intp), []
+    logits = parameters[0, 0] + rows.holding(parameters[1:, 0].take(features)).sums()
+    for factor in parameters[1:, 1:].T:
+        values = factor.take(features) * strengths
+        sums.append(rows.holding(values).sums())
+        logits += (sums[-1] ** 2 - rows.holding(values**2).sums()) / 2
+    return (1 + np.tanh(logits / 2)) / 2, sums
+
+
+def _gradients(
+    parameters: np.ndarray, rows: Ragged, labels: np.ndarray, shared: int
+) -> list[np.ndarray]:
+    """The gradient of the mean log loss, for each column of the parameters."""
+    strengths = _strengths(parameters, rows, shared)
+    predicted, sums = _forward(parameters, rows, strengths)
+    errors, places = (predicted - labels) / len(labels), rows.values.astype(np.intp) + 1
+
+    def by_feature(by_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+        totals = np.bincount(places, np.repeat(by_row, rows.lengths) * values, len(parameters))
+        return totals.astype(np.float64, copy=False)
+
+    for_weights, with_itself = by_feature(errors, strengths), by_feature(errors, strengths**2)
+    for_weights[0], for_weights[len(parameters) - shared :] = errors.sum(), 0
+    for_factors = (
+        by_feature(errors * total, strengths) - with_itself * factor
+        for total, factor in zip(sums, parameters[:, 1:].T)
+    )
+    return [for_weights, *for_factors]

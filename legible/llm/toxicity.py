@@ -2,9 +2,10 @@
 
 Terms are the words of a text, in lower case and without punctuation, and their stems. A term that
 recurs all through a text counts again as a term of its own. Those that differ between the classes
-by more than chance become features. The machine weighs each of them and each pair, so that an
-insult with the mention of a group can count when neither does alone. It is trained on shards of
-the examples side by side, whose parameters are then averaged.
+by more than chance get a weight and factors of their own, however many they are. All others are
+hashed into slots that have only factors. The machine weighs each pair, so that an insult with the
+mention of a group can count when the mention says nothing alone. It is trained on shards of the
+examples side by side, whose parameters are then averaged.
 
 Only the text is an input, and all of it is read. A null text counts as empty and gets the score
 of a text without features. Every row is scored, also if it is repeated or has a null id. Rows with
@@ -30,11 +31,11 @@ from legible.sources.scratch import materialize, materialize_counting, temporary
 MAX_EXAMPLES = 200_000
 """The most labelled documents to learn from, chosen by hash. Their labels are broadcast."""
 
-MAX_FEATURES = 4096
-"""The most terms in a model. It travels with the tasks, at 76 bytes a term."""
+FACTOR_SLOTS = 1 << 16
+"""The slots that terms without a weight share. They travel with the tasks, at 72 bytes each."""
 
 MIN_EVIDENCE = 10.8
-"""The G-statistic that a term needs. Chance gives one term in a thousand as much."""
+"""The G-statistic that a term needs for a weight. Chance gives one term in a thousand as much."""
 
 FACTORS = 8
 STEM_BYTES = (4, 6)
@@ -49,7 +50,7 @@ _STEPS_PER_MIXING = 500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the features, and the parameters of their factorization machine."""
+    """The ascending hashes of the weighted terms, and the parameters for them and the slots."""
 
     terms: np.ndarray
     parameters: np.ndarray
@@ -58,10 +59,9 @@ class ToxicityModel:
         """``doc_id`` and ``score``, the probability that the text is toxic. Nothing is shuffled."""
 
         def score_slice(rows: pa.RecordBatch) -> Columns:
-            by_word, words = _terms_by_word(rows["text"])
-            by_word = by_word.where(_is_in(by_word.values, self.terms & ~1))
-            features = _features_among(_terms_of_texts(by_word, words), self.terms)
-            return [rows["doc_id"], factorization.probabilities(self.parameters, features)]
+            features = _features(_terms_of_texts(*_terms_by_word(rows["text"])), self.terms)
+            scores = factorization.probabilities(self.parameters, features, FACTOR_SLOTS)
+            return [rows["doc_id"], scores]
 
         return map_slices(ids_and_texts(docs), score_slice, "doc_id long, score double")
 
@@ -110,7 +110,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, total: int, toxic: int, min_evidence: float) -> np.ndarray:
-    """The terms whose presence says most about the label, by the G-test."""
+    """The terms whose presence alone says something about the label, by the G-test."""
 
     def information(*counts: Column) -> Column:
         whole = sum(counts)
@@ -127,21 +127,21 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, min_evidence: fl
         .groupBy("term")
         .agg(F.round(evidence, 6).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_FEATURES)
     )
     return np.array(sorted(row.term for row in best.collect()), np.int32)
 
 
 def _train(examples: DataFrame, total: int, terms: np.ndarray, factors: int) -> np.ndarray:
     def narrow(rows: pa.RecordBatch) -> Columns:
-        features = _features_among(Ragged.of_lists(rows["terms"]), terms)
+        features = _features(Ragged.of_lists(rows["terms"]), terms)
         return [rows["fingerprint"], rows["toxic"], features.as_lists()]
 
     schema = "fingerprint long, toxic int, features array<int>"
     shard = F.pmod("fingerprint", F.lit(parts_for(total, _EXAMPLES_PER_SHARD)))
     shards = materialize(map_slices(examples, narrow, schema, "terms")).withColumn("shard", shard)
-    parameters = factorization.initial_parameters(len(terms), factors)
+    parameters = factorization.initial_parameters(len(terms) + FACTOR_SLOTS, factors)
+    if not total:
+        return np.zeros_like(parameters)
     for seed in range(_MIXINGS):
         parameters = _mix(shards, parameters, total, seed)
     return parameters
@@ -153,7 +153,9 @@ def _mix(shards: DataFrame, parameters: np.ndarray, total: int, seed: int) -> np
     def improve(shard: pa.Table) -> Columns:
         shard = shard.sort_by("fingerprint")
         rows, labels = Ragged.of_lists(shard["features"]), shard["toxic"].to_numpy()
-        improved = factorization.descend(parameters, rows, labels, total, _STEPS_PER_MIXING, seed)
+        improved = factorization.descend(
+            parameters, rows, labels, total, _STEPS_PER_MIXING, seed, FACTOR_SLOTS
+        )
         return [np.arange(improved.size), improved.ravel()]
 
     results = map_groups(shards, "shard", improve, "place long, value double")
@@ -181,11 +183,8 @@ def _terms_of_texts(by_word: Ragged, texts: Ragged) -> Ragged:
     return forms.holding(forms.values.astype(np.int32))
 
 
-def _features_among(hashed: Ragged, terms: np.ndarray) -> Ragged:
-    """Keep the hashed terms that are features, as their numbers."""
-    kept = hashed.where(_is_in(hashed.values, terms))
-    return kept.holding(np.searchsorted(terms, kept.values).astype(np.int32))
-
-
-def _is_in(values: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(terms)).to_numpy(zero_copy_only=False)
+def _features(hashed: Ragged, terms: np.ndarray) -> Ragged:
+    """The distinct features of each text: a term's place in ``terms``, or a slot after them."""
+    places = pc.index_in(hashed.values, pa.array(terms)).fill_null(-1).to_numpy()
+    features = np.where(places >= 0, places, len(terms) + hashed.values % FACTOR_SLOTS)
+    return hashed.holding(features.astype(np.int32)).counted()[0]

@@ -47,6 +47,25 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(
     assert least <= np.mean(right) <= most
 
 
+def test_a_word_that_says_nothing_alone_counts_in_a_pair(spark):
+    # Each group is named in a toxic text exactly as often as any text is toxic.
+    insults = ["snarp vorlanders", "glub quennish"]
+    harmless = ["snarp quennish", "glub vorlanders", *["vorlanders", "quennish"] * 2]
+    phrases = (insults + harmless) * 250
+    docs = documents(spark, [(n, f"{prose(n, 20)} {phrase}!") for n, phrase in enumerate(phrases)])
+    labels = frame(spark, LABELS, *((n, int(phrases[n] in insults)) for n in range(1600)))
+    held_out = toxicity.fit_toxicity(docs, labels).score(docs.where("doc_id >= 1600")).collect()
+    right = [(row.score >= 0.7) == (phrases[row.doc_id] in insults) for row in held_out]
+    assert np.mean(right) >= 0.99
+
+
+def test_a_large_lexicon_keeps_all_its_terms(spark):
+    examples = spark.range(40).selectExpr(
+        "int(id % 2) AS toxic", "if(id % 2 = 1, sequence(1, 5000), array(0)) AS terms"
+    )
+    assert len(toxicity._telling_terms(examples, 40, 20, toxicity.MIN_EVIDENCE)) == 5001
+
+
 def test_odd_rows_and_labels(spark):
     examples = [(n, prose(n, 30) + " Snarp," * (n % 3 == 0)) for n in range(100, 300)]
     labels = [(n, int(n % 3 == 0)) for n, _ in examples]
