@@ -21,6 +21,10 @@ _ENTITIES = {
         "«{word}.{word} [at] {word}.{domain}»",
         "«{word} (at) {word} (dot) {domain}»",
         "«{word}(at){word}.{domain}»",
+        "«{word} [AT] {word} [DOT] {domain}»",
+        "«{word} [AT] {word}.{domain}»",
+        "«{word}.{word} [AT] {word}.{domain}»",
+        "«{word} (AT) {word} (DOT) {domain}»",
     ),
     "ip": (
         "«{octet}.{octet}.{octet}.{octet}»",
@@ -46,7 +50,9 @@ _ENTITIES = {
         '{secret_cue} = "«{token}»"',
         "{secret_cue}: «{token}»",
         "{secret_cue}=«{word}##»",
+        "{secret_cue}=«{letters}»",
         "«AKIA****************»",
+        "«AKIA^^^^^^^^^^^^^^^^»",
         "«ghp_????????????????????????????????????»",
         "«sk-????????????????????????????????»",
     ),
@@ -68,13 +74,19 @@ _HARMLESS = (
     *("9##.{octet}.{octet}.{octet}", "{octet}.{octet}.4##.{octet}", "# ## ### ## #", "### ###"),
     *("Dear Customer,", "Dear Sir,", "token: {word}", "secret: {word}", "+#", "+##.#", "#x#"),
     *("{name} # {name} {name}", "# The {name}", "## {name} {name} {name}", "{spaced_non_card}"),
+    *("{long_word}", "{long_capitals}", "{camel_case}", "MS {name}", "DEAR CUSTOMER,"),
+    *("^^^ {long_capitals} ^^^^", "^^^^! {long_capitals}!", "({long_capitals})"),
+    *("{long_capitals}: {name}", "{long_capitals} {long_capitals}"),
 )
 
 # Words that fill the braces above, and that stand between the forms.
 _CHOICES = {
     "domain": ("com", "org", "net", "edu", "de", "fr", "es"),
     "phone_cue": ("Tel.", "tel:", "Phone:", "call", "fax"),
-    "secret_cue": ("password", "Password", "passwd", "secret", "token", "api_key", "access_key"),
+    "secret_cue": (
+        *("password", "Password", "passwd", "secret", "token", "api_key", "access_key"),
+        *("PASSWORD", "TOKEN", "API_KEY"),
+    ),
     "title": ("Mr", "Mr.", "Mrs.", "Ms.", "Dr", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr."),
     "name_cue": ("Dear", "Name:", "my name is", "her name is", "his name is"),
     "street": ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave"),
@@ -132,6 +144,19 @@ class _Filler(Random):
     def _name(self) -> str:
         return self._word().capitalize()
 
+    def _long_word(self) -> str:
+        return self.fill("{word}" * 20)[: self.randint(32, 40)]
+
+    def _long_capitals(self) -> str:
+        return self._long_word()[: self.randint(16, 24)].upper()
+
+    def _camel_case(self) -> str:
+        return self.fill("{name}" * 20)[: self.randint(32, 40)]
+
+    def _letters(self) -> str:
+        alphabet = self.choice((string.ascii_lowercase, string.ascii_letters))
+        return "".join(self.choices(alphabet, k=self.randint(8, 32)))
+
     def _number(self) -> str:
         return str(self.randrange(1, 10 ** self.randint(1, 4)))
 

@@ -1,8 +1,9 @@
 """The candidate segments of a text, and the features by which each is judged as a whole.
 
 An entity is up to ``MAX_TOKENS`` tokens of one line, begins and ends with a word, and contains an
-*anchor*: a digit, a form of ``@``, or the word after a cue such as a title. All other tokens can
-only lie outside entities, so they need neither features nor a step of dynamic programming.
+*anchor*: a digit, a form of ``@``, a run of letters as long as a key, or the word after a cue such
+as a title. Cues count in any case. All other tokens can only lie outside entities, so they need
+neither features nor a step of dynamic programming.
 """
 
 import re
@@ -22,14 +23,17 @@ MAX_TOKENS = 7
 
 FEATURE_SLOTS = 1 << 16
 
+_NAME_CUES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Dear|Name:|name is"
+
 # Written so that both Python and RE2 read it alike. A match ends in the anchor.
 ANCHOR = (
-    r"[0-9]+|@|[\[(]at[\])]"
-    r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Dear|Name:|name is)\.? +[^\x00-\x40\x5B-\x7F]"
-    r"|(?:assword|asswd|ecret|oken|_key)[\"']? *[=:] *[\"']?[A-Za-z]"
+    r"[0-9]+|@|[\[(](?i:at)[\])]"
+    rf"|(?:{_NAME_CUES}|\b(?i:{_NAME_CUES}))\.? +[^\x00-\x40\x5B-\x7F]"
+    r"|(?i:assword|asswd|ecret|oken|_key)[\"']? *[=:] *[\"']?[A-Za-z]"
+    r"|(?:\b|_)(?:[A-Z]{16,}|[A-Za-z]{32,})"
 )
 
-_ANCHOR = re.compile(ANCHOR)
+_ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[\[(]\w{1,5}[\])]|\+?\w++(?:(?:[-./@%+]|::?(?=[0-9a-f]{1,4}\b))\w++)*+|\S")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _CONTEXT = 3
