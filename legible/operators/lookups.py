@@ -12,6 +12,7 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
   asks for. They are then scanned but not shuffled.
 
 ``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
+It is meant for whole tables, and shuffles only the rows that have a key for a large lookup.
 """
 
 import math
@@ -66,7 +67,7 @@ def look_up_copies(
     crowded = {lookup for lookup in copies if copies[lookup].crowded}
     together = {name: route for name, route in routes.items() if crowded.isdisjoint(route)}
 
-    frame = _join(frame, frame, together, copies)
+    frame = _join_wide(frame, together, copies)
     for name in (name for name in routes if name not in together):
         for lookup in routes[name]:
             if lookup in crowded:
@@ -111,6 +112,21 @@ def _join(frame: DataFrame, keys: DataFrame, routes: Routes, copies: _Measured)
     )
 
 
+def _join_wide(frame: DataFrame, routes: Routes, copies: _Measured) -> DataFrame:
+    """``_join`` for a frame that is cheaper to read again than to shuffle.
+
+    Small lookups come first, because labels take less room in a shuffle than random ids do.
+    """
+    small = {name: route for name, route in routes.items() if all(map(fits_broadcast, route))}
+    large = {name: route for name, route in routes.items() if name not in small}
+    labelled = _join(frame, frame, small, copies)
+    if not large:
+        return labelled
+    has_key = F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in large))
+    joined = _join(labelled.where(has_key), frame.where(has_key), large, copies)
+    return joined.unionByName(labelled.where(~has_key).drop(*large), allowMissingColumns=True)
+
+
 def _named(lookup: DataFrame) -> DataFrame:
     return lookup.toDF("key", "value")
 

@@ -2,6 +2,7 @@
 
 A table is written beside its predecessor, which stays readable until the new one is complete and
 stays for good if the write fails. The files of a replaced table are set aside and never deleted.
+Parquet tables are compressed with Zstandard, unless the session names a codec.
 """
 
 import re
@@ -20,6 +21,7 @@ from legible.functions.text import quoted
 from legible.sources.files import SharedPath, TemporaryFolder
 
 _SET_ASIDE = re.compile(r".*__(draft|replaced)_[0-9a-f]{32}")
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class MissingTableError(KeyError):
@@ -97,6 +99,9 @@ class TableStore(TableSource):
 
     def _writer(self, frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         writer = frame.write.format(self.file_format)
+        # Ids and links are most of a table, and Spark's default codec cannot shorten hex digits.
+        if self.file_format == "parquet" and self.spark.conf.get(_CODEC, None) is None:
+            writer = writer.option("compression", "zstd")
         return writer.partitionBy(*partition_by) if partition_by else writer
 
 

@@ -198,3 +198,19 @@ def test_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark, at
     result.cleanShuffleDependencies(blocking=True)
     found += spark.sparkContext.runJob(result, list, range(4, result.getNumPartitions()))
     assert sorted(found) == [(n, n % 3, n % 2) for n in range(900)]
+
+
+@pytest.mark.parametrize("fields", [["x"], ["x", "y"]])
+def test_rows_without_a_key_for_a_large_lookup_are_not_shuffled(spark, at_scale, fields):
+    keys = (f"if(id % 100 = {n}, string(id), NULL) AS {name}" for n, name in enumerate(fields))
+    base = spark.range(10_000).selectExpr("id", "sha2(string(id), 512) AS text", *keys)
+    names = spark.range(200).selectExpr("string(id)", "id")
+
+    def labelled(row):
+        return (*row[:2], *(row.id if key and row.id < 200 else None for key in row[2:]))
+
+    def resolve():
+        found = look_up_copies(base, dict.fromkeys(fields, [names]))
+        assert rows(found) == Counter(map(labelled, base.collect()))
+
+    assert shuffled_bytes(spark, resolve) < 10_000 * 128 / 10
