@@ -1,21 +1,23 @@
 """Taking records that the source has deleted out of a destination, without a new refresh.
 
 Only ids and keys are joined to find what changes. Each affected table is then rewritten once, and
-the others are left alone.
+the others are left alone. Rows that no change concerns are copied without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legible.conventions import DELETION_CHANGES, ID, UPDATED, display_comment, display_name
-from legible.frames import in_parallel, literal_frame, once, open_tables, union_all
+from legible.frames import fits_broadcast, in_parallel, literal_frame, once, open_tables, union_all
 from legible.functions.references import key_of
 from legible.functions.text import column, quoted
 from legible.operators.display import label_columns, label_sources
-from legible.operators.lookups import look_up
+from legible.operators.lookups import look_up, look_up_wide
 from legible.operators.routes import Hop, Route
+from legible.operators.sieve import Sieve
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import Plan
 from legible.sources.scratch import materialize, without_intermediates
@@ -90,10 +92,16 @@ class _Removal:
         return union_all([literal_frame(self._destination.spark, [], _CHANGES), *listed], fill=True)
 
     def rewrite(self, name: str) -> None:
-        self._destination.write(name, self._surviving(name, self._stored[name]))
+        table = _changed(self._stored[name], self._gone[name], partial(self._surviving, name))
+        self._destination.write(name, table)
 
     def rewrite_display(self, name: str) -> None:
-        display = self._surviving(name, self._stored[display_name(name)])
+        ids = union_all(by[name].select(ID) for by in (self._gone, self._cleared) if name in by)
+        display = _changed(self._stored[display_name(name)], ids, partial(self._corrected, name))
+        self._destination.write(display_name(name), display, comment=display_comment(name))
+
+    def _corrected(self, name: str, display: DataFrame) -> DataFrame:
+        display = self._surviving(name, display)
         if name in self._cleared:
             fields = self._cleared[name].groupBy(ID).agg(F.collect_set("field").alias("__cleared"))
             shown = {own: column(own) for own in display.columns}
@@ -102,7 +110,7 @@ class _Removal:
                 marks = display.schema[label].metadata
                 shown[label] = F.when(stays, column(label)).alias(label, metadata=marks)
             display = display.join(fields, ID, "left").select(*shown.values())
-        self._destination.write(display_name(name), display, comment=display_comment(name))
+        return display
 
     def _records(self, name: str, deleted: DataFrame) -> DataFrame:
         own = deleted.where(F.col("table_name") == name)
@@ -122,11 +130,13 @@ class _Removal:
         """``sys_id, field, old_label`` for the labels that the surviving rows of a table lose."""
         routes, columns = self._plan[name], self._label_columns(name)
         keys = self._stored[name].select(ID, *(key_of(r.field).alias(r.field) for r in routes))
-        checked = look_up(keys, {route.field: [self._dead_keys(route.hops)] for route in routes})
+        checked = look_up_wide(keys, {r.field: [self._dead_keys(r.hops)] for r in routes})
         fields = F.array_compact(F.array(*(F.when(column(r.field), r.field) for r in routes)))
         dead = materialize(checked.select(ID, F.explode(fields).alias("field")))
         labels = F.struct(*(column(label).alias(route.field) for label, route in columns.items()))
         display = self._stored[display_name(name)].select(ID, labels.alias("labels"))
+        if not fits_broadcast(dead):
+            display, _ = Sieve.of(dead, ID).split(display)
         lost = self._surviving(name, display).join(dead, ID)
         shown = (F.when(lost.field == r.field, lost.labels[r.field].cast("string")) for r in routes)
         return materialize(lost.select(ID, "field", F.coalesce(*shown).alias("old_label")).dropna())
@@ -137,3 +147,13 @@ class _Removal:
 
     def _surviving(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.join(self._gone[name], ID, "left_anti").select(*map(quoted, rows.columns))
+
+
+def _changed(
+    table: DataFrame, ids: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply to a table a ``change`` that concerns only the records with the ``ids``."""
+    if fits_broadcast(table):
+        return change(table)
+    concerned, others = Sieve.of(ids, ID).split(table)
+    return change(concerned).unionByName(others)

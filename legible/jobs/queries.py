@@ -35,12 +35,12 @@ from legible.jobs.tenant_export import FOLDER, QUARANTINE, export_by_tenant
 from legible.operators.cells import reference_cells
 from legible.operators.display import display_table, flattened, label_sources
 from legible.operators.routes import Route, label_lookup
-from legible.operators.versions import current_rows, require_unique_ids
+from legible.operators.versions import current_table, require_unique_ids
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
 from legible.settings import Settings
 from legible.sources.keyed_table import KeyedTable
-from legible.sources.scratch import new_folder
+from legible.sources.scratch import new_folder, temporary_tables
 from legible.sources.stores import CatalogStore
 from legible.ticketing import (
     FIELD_TARGETS,
@@ -223,7 +223,8 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     settings = replace(SETTINGS, current_rows_only=True)
     plan = plan_routes(export, settings)
     entities = entity_tables(spark, export)
-    in_parallel(spark, lambda name: destination.write(name, current_rows(entities[name])), entities)
+    with temporary_tables(spark):
+        in_parallel(spark, lambda t: destination.write(t, current_table(entities[t])), entities)
     Stages(destination, settings).store_display_tables(plan)
     deleted = deleted_records(export_log(spark, folder, "deletion_log"), Metadata.read(export))
     return remove_records(destination, list(entities), plan, deleted)

@@ -42,7 +42,10 @@ def display_table(
     # Decided on the input: a tenant that is a true reference becomes a label, which is no JSON.
     if column_kinds(base).get(DOMAIN) == "string":
         base = base.withColumn(DOMAIN, json_key_of(DOMAIN))
-    resolved = follow_records(base, labels, tables) if current else follow(base, labels, tables)
+    if current:
+        resolved = follow_records(base, labels, tables, wide=True)
+    else:
+        resolved = follow(base, labels, tables)
     marked = {
         name: column(name).alias(name, metadata={LABEL_SOURCE: route.describe()})
         for name, route in labels.items()

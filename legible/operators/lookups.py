@@ -50,6 +50,11 @@ def look_up(frame: DataFrame, routes: Routes, keys_from: DataFrame | None = None
     return _join(frame, keys, _narrowed(keys, routes), {})
 
 
+def look_up_wide(frame: DataFrame, routes: Routes) -> DataFrame:
+    """``look_up`` for stored rows. Those without a key for a large lookup are not shuffled."""
+    return _join_wide(frame, _narrowed(frame, routes), {})
+
+
 def look_up_copies(
     frame: DataFrame, routes: Routes, measure: Callable[[DataFrame], Copies] = Copies.measure
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from legible.conventions import ID
 from legible.frames import Tables, once
 from legible.functions.references import key_of
 from legible.functions.text import column
-from legible.operators.lookups import look_up, look_up_copies
+from legible.operators.lookups import look_up, look_up_copies, look_up_wide
 from legible.operators.skew import Copies
-from legible.operators.versions import current_rows
+from legible.operators.versions import current_rows, current_table
 
 
 class Hop(NamedTuple):
@@ -105,14 +105,22 @@ def follow(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> Dat
 
 
 def follow_records(
-    table: DataFrame, routes: Mapping[str, Route], tables: Tables, where: str = "true"
+    table: DataFrame,
+    routes: Mapping[str, Route],
+    tables: Tables,
+    where: str = "true",
+    *,
+    wide: bool = False,
 ) -> DataFrame:
     """``follow`` on current rows throughout, which gives exactly one row per record.
 
     Args:
         where: A SQL condition on the current rows, applied before any join.
+        wide: All columns will be read, so it pays to scan the table more often and shuffle less.
     """
     keyed, lookups = _keyed(table, routes), _lookups(routes, tables, current=True)
+    if wide:
+        return look_up_wide(current_table(keyed).where(where), lookups)
     return look_up(current_rows(keyed).where(where), lookups, keys_from=keyed.where(where))
 
 

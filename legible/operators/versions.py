@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legible.conventions import ID, VERSION
+from legible.frames import fits_broadcast
 from legible.functions.text import quoted
+from legible.operators.sieve import Sieve
+from legible.sources.scratch import materialize
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -32,6 +35,22 @@ def current_rows(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return latest(frame.select(ID, VERSION, *columns) if columns else frame, [ID], VERSION)
 
 
+def current_table(table: DataFrame) -> DataFrame:
+    """``current_rows`` of a stored table of which all columns are needed.
+
+    Of a large table only the records that come more than once are shuffled. They are reduced and
+    stored before this returns, so the result is cheap to read again and always has the same rows.
+    """
+    if VERSION not in table.columns:
+        return table
+    if fits_broadcast(table):
+        return materialize(current_rows(table))
+    repeated, single = Sieve.of_repeated(table, ID).split(table)
+    has_version = F.col(VERSION).isNotNull()
+    reduced = materialize(current_rows(repeated.unionByName(single.where(~has_version))))
+    return reduced.unionByName(single.where(has_version))
+
+
 def require_unique_ids(frame: DataFrame) -> None:
     """Raise unless every id comes exactly once."""
     repeated = frame.groupBy(ID).count().where("count > 1").first()

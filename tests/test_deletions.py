@@ -9,10 +9,11 @@ from legible.frames import in_parallel
 from legible.jobs.deletions import deleted_records, remove_records
 from legible.jobs.stages import Stages
 from legible.operators.display import display_table, label_sources
+from legible.operators.routes import Route
 from legible.operators.versions import current_rows
 from legible.plans.metadata import Metadata
 from legible.plans.resolution import plan_routes
-from tests.examples import DESK_SETTINGS, desk, expect, frame, metadata, rows
+from tests.examples import DESK_SETTINGS, desk, expect, frame, metadata, rows, shuffled_bytes
 
 LOG = "table_name string, sys_id string, deleted_at timestamp_ntz"
 EARLIER, UPDATED, LATER = (datetime(2025, month, 1) for month in (1, 2, 3))
@@ -58,3 +59,28 @@ def test_the_result_equals_a_refresh_from_the_survivors(spark, destination, keep
         rebuilt = display_table(stored[name], routes, stored, keep_references=keep_references)
         assert rows(stored[f"{name}_display"]) == rows(rebuilt)
         assert label_sources(stored[f"{name}_display"]) == label_sources(rebuilt)
+
+
+def test_only_the_rows_that_change_are_shuffled_whole(spark, at_scale, destination):
+    text = " || ".join(f"sha2(string(id + {n}e6), 512)" for n in range(8))
+    tickets = spark.range(2_000).selectExpr(
+        "string(id) AS sys_id",
+        "concat('T', id) AS number",
+        "named_struct('link', '', 'value', string(id + 1)) AS parent",
+        f"{text} AS text",
+        f"TIMESTAMP_NTZ '{UPDATED}' AS sys_updated_on",
+    )
+    destination.write("ticket", tickets)
+    plan = {"ticket": [Route.direct("parent", "ticket", "number")]}
+    Stages(destination, DESK_SETTINGS).store_display_tables(plan)
+    deleted = frame(spark, LOG, ("ticket", "7", LATER))
+
+    def remove():
+        assert rows(remove_records(destination, ["ticket"], plan, deleted)) == expect(
+            ("ticket", "7", "deleted", None, None), ("ticket", "6", "cleared", "parent", "T7")
+        )
+
+    assert shuffled_bytes(spark, remove) < 2_000 * 1_024 / 4
+    assert rows(destination.read("ticket")) == rows(tickets.where("sys_id != '7'"))
+    shown = ((str(n), None if n in (6, 1_999) else f"T{n + 1}") for n in range(2_000) if n != 7)
+    assert rows(destination.read("ticket_display"), "sys_id", "parent") == expect(*shown)
