@@ -204,7 +204,7 @@ def test_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark, at
 def test_rows_without_a_key_for_a_large_lookup_are_not_shuffled(spark, at_scale, fields):
     keys = (f"if(id % 100 = {n}, string(id), NULL) AS {name}" for n, name in enumerate(fields))
     base = spark.range(10_000).selectExpr("id", "sha2(string(id), 512) AS text", *keys)
-    names = spark.range(200).selectExpr("string(id)", "id")
+    names = spark.range(200).selectExpr("string(id) AS key", "id")
 
     def labelled(row):
         return (*row[:2], *(row.id if key and row.id < 200 else None for key in row[2:]))
