@@ -60,12 +60,13 @@ class History:
         keyed = delivery.withColumns(keys).drop(*(route.field for route in self._own))
         rows = materialize(keyed.dropDuplicates(_KEY))
         if (stored := table.written_rows()) is not None:
-            rows = rows.join(stored.select(*_KEY).join(rows, _KEY, "left_semi"), _KEY, "left_anti")
+            keys = _sized(rows.select(*_KEY))
+            rows = rows.join(stored.select(*_KEY).join(keys, _KEY, "left_semi"), _KEY, "left_anti")
         return follow_keys(rows, self._foreign, self._targets)
 
     def _affected(self, table: KeyedTable, fresh: DataFrame) -> DataFrame:
         """The stored versions of the records that got a new one, and those that refer to them."""
-        written, changed = table.written_rows(), fresh.selectExpr(f"{ID} AS __changed")
+        written, changed = table.written_rows(), _sized(fresh.selectExpr(f"{ID} AS __changed"))
         concerned = (
             written.join(changed, column(key) == F.col("__changed"), "left_semi").select(*_KEY)
             for key in (ID, *self._own_keys())
@@ -75,7 +76,8 @@ class History:
     def _placed(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
         """Add ``valid_to`` and the own labels. ``versions`` has all of each record that matters."""
         timeline = materialize(_with_higher_versions(versions))
-        rows = rows.join(timeline.select(*_KEY, "valid_to"), _KEY)
+        # The timeline has at least as many rows as the other side, so a broadcast gains nothing.
+        rows = rows.join(timeline.select(*_KEY, "valid_to").hint("merge"), _KEY)
         for route, key in zip(self._own, self._own_keys()):
             periods = materialize(_label_periods(timeline, route.hops[0].column))
             then = column(route.field)
@@ -88,6 +90,14 @@ class History:
         return rows
 
 
+def _sized(ids: DataFrame) -> DataFrame:
+    """Store ids by themselves, so that Spark broadcasts them only if they really are few.
+
+    Otherwise it takes them for a small share of the files they come from, and they are most of it.
+    """
+    return materialize(ids)
+
+
 def _with_higher_versions(versions: DataFrame) -> DataFrame:
     """Add ``valid_to``; ``__until``, the earliest update of a higher version; and ``__lowest``."""
     versions = versions.withColumn("__block", F.floor(F.col(VERSION) / VERSIONS_PER_BLOCK))

@@ -1,5 +1,6 @@
 """Builders for small tables. All names and ids in the tests are made up."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -153,3 +154,20 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def collected_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes tasks return, for broadcasts too, while ``work`` runs."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    # Spark soon forgets the stages that it skipped.
+    known = (stage for stage in stages if tracker.getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in known)

@@ -5,7 +5,7 @@ from random import Random
 from legible.jobs import history
 from legible.operators.routes import Route
 from legible.sources.keyed_table import KeyedTable
-from tests.examples import REF, frame, ref, rows
+from tests.examples import REF, collected_bytes, frame, ref, rows, session_setting
 
 SCHEMA = f"""sys_id string, sys_mod_count int, sys_updated_on timestamp_ntz, number string,
              parent {REF}, owner {REF}"""
@@ -39,3 +39,23 @@ def test_any_order_of_deliveries_gives_the_same_history(spark, tmp_path, monkeyp
         history.History("ticket", ROUTES, people).merge(table, frame(spark, SCHEMA, *delivery))
     stored = rows(table.read(), "sys_id", "sys_mod_count", "valid_to", "parent", "owner")
     assert stored == Counter(worked_out(versions))
+
+
+def test_the_ids_of_a_large_delivery_are_not_broadcast(spark, tmp_path):
+    long_id = " || ".join(f"sha2(string(id + {n}e6), 512)" for n in range(8))
+    table = KeyedTable(spark, str(tmp_path), ["sys_id", "sys_mod_count"])
+
+    def merge(first, last):
+        delivery = spark.range(first, last, numPartitions=1).selectExpr(
+            f"{long_id} AS sys_id",
+            "0 AS sys_mod_count",
+            "TIMESTAMP_NTZ '2025-01-01' AS sys_updated_on",
+            "'X' AS number",
+            f"CAST(NULL AS {REF}) AS parent",
+        )
+        history.History("ticket", ROUTES[:1], {}).merge(table, delivery)
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2m"):
+        merge(0, 5_000)
+        assert 0 < collected_bytes(spark, lambda: merge(5_000, 9_000)) < 4_000 * 1_024 / 2
+    assert table.read().count() == 9_000
