@@ -12,7 +12,8 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
   asks for. They are then scanned but not shuffled.
 
 ``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
-It is meant for whole tables, and shuffles only the rows that have a key for a large lookup.
+It is meant for whole tables, and shuffles only the rows that have a key for a large lookup. Of a
+target that few rows refer to, it shuffles little more than those records. Hex ids travel as bytes.
 """
 
 import math
@@ -20,9 +21,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from legible.frames import fits_broadcast, in_parallel, union_all
 from legible.functions.text import column, quoted
+from legible.operators.sieve import WORDS, Sieve
 from legible.operators.skew import Copies, Salting, has_hash, join_in_grid
 from legible.sources.scratch import materialize
 
@@ -72,7 +75,7 @@ def look_up_copies(
     crowded = {lookup for lookup in copies if copies[lookup].crowded}
     together = {name: route for name, route in routes.items() if crowded.isdisjoint(route)}
 
-    frame = _join_wide(frame, together, copies)
+    frame = _join_wide(frame, *_sifted(frame, together, copies))
     for name in (name for name in routes if name not in together):
         for lookup in routes[name]:
             if lookup in crowded:
@@ -86,9 +89,7 @@ def _narrowed(frame: DataFrame, routes: Routes) -> Routes:
     """Where the keys are few enough to broadcast, keep only the rows they match of each lookup."""
 
     def narrow(route: tuple[DataFrame, ...]) -> list[DataFrame]:
-        names = (name for name in routes if tuple(routes[name]) == route)
-        asked = union_all(frame.select(column(name).alias("key")) for name in names)
-        narrowed = []
+        asked, narrowed = _asked(frame, routes, route), []
         for lookup in route:
             if not fits_broadcast(lookup) and fits_broadcast(asked):
                 lookup = materialize(_named(lookup).join(asked.distinct(), "key", "left_semi"))
@@ -101,6 +102,41 @@ def _narrowed(frame: DataFrame, routes: Routes) -> Routes:
     return {name: narrowed.get(tuple(route), route) for name, route in routes.items()}
 
 
+def _sifted(frame: DataFrame, routes: Routes, copies: _Measured) -> tuple[Routes, _Measured]:
+    """Where a large lookup has far more rows than are asked for, drop most others as it is read.
+
+    What is left of a lookup keeps the measures of the whole, which are upper bounds for it.
+    """
+
+    def sift(route: tuple[DataFrame, ...]) -> list[DataFrame]:
+        asked, sifted = _asked(frame, routes, route), []
+        for lookup in route:
+            if lookup in copies and _has_text_key("key", asked, _named(lookup)):
+                asked = asked.where("key IS NOT NULL")
+                if 2 * asked.count() < min(lookup.count(), 64 * WORDS):
+                    lookup, _ = Sieve.of(asked, "key").split(_named(lookup))
+            sifted.append(lookup)
+            asked = _named(lookup).selectExpr("value AS key")
+        return sifted
+
+    large = (tuple(route) for route in routes.values() if not copies.keys().isdisjoint(route))
+    sifted = in_parallel(frame.sparkSession, sift, large)
+    pairs = (pair for route in sifted for pair in zip(route, sifted[route], strict=True))
+    measured = {part: copies[whole] for whole, part in pairs if whole in copies}
+    return {name: sifted.get(tuple(route), route) for name, route in routes.items()}, measured
+
+
+def _asked(frame: DataFrame, routes: Routes, route: tuple[DataFrame, ...]) -> DataFrame:
+    """The keys of all columns that take one route, as the column ``key``."""
+    names = (name for name in routes if tuple(routes[name]) == route)
+    return union_all(frame.select(column(name).alias("key")) for name in names)
+
+
+def _has_text_key(key: str, *sides: DataFrame) -> bool:
+    """Whether keys match exactly if their bytes do, with no cast or collation in between."""
+    return all(side.select(column(key)).schema[0].dataType == StringType() for side in sides)
+
+
 def _join(frame: DataFrame, keys: DataFrame, routes: Routes, copies: _Measured) -> DataFrame:
     values = {name: f"__value_{number}" for number, name in enumerate(routes)}
     small = [name for name, route in routes.items() if all(map(fits_broadcast, route))]
@@ -147,6 +183,27 @@ def _most_rows(route: Sequence[DataFrame], copies: _Measured) -> int:
     return math.prod(copies[lookup].most for lookup in route if lookup in copies)
 
 
+def _is_measured(route: Sequence[DataFrame], copies: _Measured) -> bool:
+    """Whether a route has only large raw lookups, whose copies of a key are counted."""
+    return copies.keys() >= set(route)
+
+
+def _packed(key: str, *sides: DataFrame) -> Sequence[DataFrame]:
+    """The sides of a join, with ids of 32 hex digits as 16 bytes: shuffles hardly compress them.
+
+    Any other text keeps its bytes, and gains one if it has 16 or more. So different keys stay so.
+    """
+    if not _has_text_key(key, *sides):
+        return sides
+    text, raw = column(key), column(key).cast("binary")
+    packed = (
+        F.when(F.octet_length(text) < 16, raw)
+        .when(text.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(text))
+        .otherwise(F.concat(raw, F.lit(b"\0")))
+    )
+    return [side.withColumn(key, packed) for side in sides]
+
+
 def _join_small(frame: DataFrame, key: str, route: Sequence[DataFrame], value: str) -> DataFrame:
     for hop, lookup in enumerate(route, start=1):
         matched = f"{value}_key_{hop}"
@@ -161,7 +218,11 @@ def _join_salted(
 ) -> DataFrame:
     [(name, route)] = routes.items()
     salting = Salting.measure(keys, [name], _most_rows(route, copies))
-    return salting.join(frame, _as_one_lookup(route, copies).toDF(name, values[name]), name, "left")
+    lookup = _as_one_lookup(route, copies).toDF(name, values[name])
+    if not _is_measured(route, copies):
+        return salting.join(frame, lookup, name, "left")
+    frame, lookup = _packed(name, salting.spread(frame, name), salting.repeat(lookup, name))
+    return frame.join(lookup, salting.on(name), "left")
 
 
 def _join_combined(
@@ -170,28 +231,39 @@ def _join_combined(
     """Unless a route's keys are known to be unique, a field's values travel as one list."""
     keys = keys.withColumn(_COMBINATION, _combination_id(routes))
     most = {route: _most_rows(route, copies) for route in routes.values()}
-    unique = {route for route in most if most[route] == 1 and copies.keys() >= set(route)}
+    unique = {route for route in most if most[route] == 1 and _is_measured(route, copies)}
     salting = Salting.measure(keys, keys.columns, max(most.values()))
+    # The answers to a hot combination are repeated for every salt, so it must ask only once.
+    asking = salting.without_hot_copies(keys, _COMBINATION)
+    as_list = F.collect_list(F.struct("value")).value.alias("value")
 
     def answers(route: tuple[DataFrame, ...]) -> DataFrame:
         names = [name for name in routes if routes[name] == route]
         cells = F.posexplode(F.array(*map(column, names))).alias("place", "key")
-        asked = keys.select(_COMBINATION, cells).where("key IS NOT NULL")
-        asked = asked if route in unique else asked.distinct()
-        found = salting.join(asked, _as_one_lookup(route, copies), "key", "inner")
-        if route not in unique:
-            listed = F.collect_list(F.struct("value")).value.alias("value")
-            found = found.groupBy(_COMBINATION, "place", "key").agg(listed)
+        lookup, on = _as_one_lookup(route, copies), salting.on("key")
+        if _is_measured(route, copies):
+            asked = asking.select(_COMBINATION, cells).where("key IS NOT NULL")
+            sides = salting.spread(asked, "key"), salting.repeat(lookup, "key")
+            asked, lookup = _packed("key", *sides)
+            if route not in unique:
+                lookup = lookup.repartition(*on).groupBy(*on).agg(as_list)
+            found = asked.join(lookup, on)
+        else:
+            asked = keys.select(_COMBINATION, cells).where("key IS NOT NULL").distinct()
+            found = salting.join(asked, lookup, "key", "inner")
+            found = found.groupBy(_COMBINATION, "place", "key").agg(as_list)
         own = (f"if(place = {n}, value, NULL) AS {values[name]}" for n, name in enumerate(names))
         return found.selectExpr(_COMBINATION, *own)
 
+    answered = union_all(in_parallel(frame.sparkSession, answers, most).values(), fill=True)
     gathered = (
-        union_all(in_parallel(frame.sparkSession, answers, most).values(), fill=True)
-        .groupBy(_COMBINATION)
+        salting.repeat(answered, _COMBINATION)
+        .groupBy(*salting.on(_COMBINATION))
         .agg(*(F.first(values[name], ignorenulls=True).alias(values[name]) for name in routes))
     )
     identified = frame.withColumn(_COMBINATION, _combination_id(routes))
-    joined = salting.join(identified, gathered, _COMBINATION, "left")
+    spread = salting.spread(identified, _COMBINATION)
+    joined = spread.join(gathered, salting.on(_COMBINATION), "left")
     for listed in (values[name] for name in routes if routes[name] not in unique):
         joined = joined.withColumn(listed, F.explode_outer(listed))
     return joined

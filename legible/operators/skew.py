@@ -50,13 +50,33 @@ class Salting:
         The salt of a hot row is the number of its input partition. That parts even identical
         rows, and unlike a random number it comes out the same when a lost task is run again.
         """
+        spread, repeated = self.spread(skewed, key), self.repeat(other, key)
+        return spread.join(repeated, self.on(key), how).drop(_SALT)
+
+    def on(self, key: str) -> list[str]:
+        """The columns to join on. A side that is grouped by them is not shuffled a second time."""
+        return [key, _SALT] if self.hot_hashes else [key]
+
+    def spread(self, skewed: DataFrame, key: str) -> DataFrame:
+        """The skewed side of ``join``: each row with one salt."""
+        if not self.hot_hashes:
+            return skewed
+        salt = F.when(has_hash(key, self.hot_hashes), F.spark_partition_id() % self.ways)
+        return skewed.withColumn(_SALT, salt.otherwise(0))
+
+    def repeat(self, other: DataFrame, key: str) -> DataFrame:
+        """The other side of ``join``: each row with every salt that its key can have."""
+        if not self.hot_hashes:
+            return other
+        last = F.when(has_hash(key, self.hot_hashes), self.ways - 1).otherwise(0)
+        return other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+
+    def without_hot_copies(self, frame: DataFrame, key: str) -> DataFrame:
+        """Keep one of the equal rows that have a hot key. Other rows are not shuffled."""
         if not self.hot_hashes:
-            return skewed.join(other, key, how)
+            return frame
         is_hot = has_hash(key, self.hot_hashes)
-        own_salt = F.when(is_hot, F.spark_partition_id() % self.ways).otherwise(0)
-        all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, self.ways - 1).otherwise(0)))
-        spread, repeated = skewed.withColumn(_SALT, own_salt), other.withColumn(_SALT, all_salts)
-        return spread.join(repeated, [key, _SALT], how).drop(_SALT)
+        return frame.where(~is_hot).unionByName(frame.where(is_hot).distinct())
 
 
 @dataclass(frozen=True)

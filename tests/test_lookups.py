@@ -214,3 +214,28 @@ def test_rows_without_a_key_for_a_large_lookup_are_not_shuffled(spark, at_scale,
         assert rows(found) == Counter(map(labelled, base.collect()))
 
     assert shuffled_bytes(spark, resolve) < 10_000 * 128 / 10
+
+
+@pytest.mark.parametrize("fields", [["x"], ["x", "y"]])
+def test_keys_that_resemble_a_hex_id_or_its_bytes_stay_apart(spark, at_scale, fields):
+    # Made up for the test: 6a is the code of j.
+    ids = ["6a" * 16, "6A" * 16, "6a" * 16 + "\n", "6a" * 16 + " ", "6a" * 15 + "00", "6a", ""]
+    ids += ["j", "j" * 15, "j" * 15 + "\0", "j" * 16, "j" * 16 + "\0", "é" * 8, "c3a9" * 8]
+    numbers = frame(spark, "key string, value int", *((key, n) for n, key in enumerate(ids)))
+    base = numbers.selectExpr(*(f"key AS {name}" for name in fields))
+    found = rows(look_up_copies(base, dict.fromkeys(fields, [numbers])))
+    assert found == Counter((n,) * len(fields) for n in range(len(ids)))
+
+
+@pytest.mark.parametrize(
+    ("asked", "offered"),
+    [
+        ("int(id)", "id"),
+        ("string(id)", "id"),
+        ("collate('k' || id, 'UTF8_LCASE')", "collate('K' || id, 'UTF8_LCASE')"),
+    ],
+)
+def test_keys_of_other_types_match_as_in_a_join(spark, at_scale, asked, offered):
+    base = spark.range(5).selectExpr(f"{asked} AS x")
+    numbers = spark.range(100).selectExpr(f"{offered} AS key", "id")
+    assert rows(look_up_copies(base, {"x": [numbers]})) == Counter(zip(range(5)))

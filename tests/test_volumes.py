@@ -1,9 +1,13 @@
 """How much the jobs write and shuffle. All ids and texts are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from legible.operators.lookups import look_up_copies
+from tests.examples import physical_plan, rows, shuffled_bytes
+
 
 def stored_files(destination, name):
     return list(Path(destination.path(name).removeprefix("file:")).glob("*.parquet"))
@@ -22,3 +26,28 @@ def test_a_codec_that_the_session_names_is_kept(spark, destination):
         spark.conf.unset("spark.sql.parquet.compression.codec")
     [file] = stored_files(destination, "ids")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "GZIP"
+
+
+def test_a_target_that_few_rows_refer_to_is_not_shuffled_whole(spark, at_scale):
+    base = spark.range(200).selectExpr("md5(string(id)) AS x")
+    onward = spark.range(50_000).selectExpr("md5(string(id))", "md5(string(id + 1))")
+    numbers = spark.range(50_000).selectExpr("md5(string(id))", "id")
+    result = look_up_copies(base, {"x": [onward, numbers]})
+    assert shuffled_bytes(spark, result.collect) < 50_000
+    assert rows(result) == Counter(zip(range(1, 201)))
+
+
+def test_shuffled_ids_take_less_than_their_length(spark, at_scale):
+    base = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS x")
+    result = look_up_copies(base, {"x": [base.selectExpr("x", "1")]})
+    assert shuffled_bytes(spark, result.collect) < 2 * 20_000 * 28
+    assert rows(result) == {(1,): 20_000}
+
+
+def test_the_labels_of_several_fields_are_shuffled_once(spark, at_scale):
+    base = spark.range(90).selectExpr("string(id % 3) AS x", "string(id % 2) AS y")
+    twice = spark.range(6).selectExpr("string(id % 3)", "id")
+    result = look_up_copies(base, {"x": [twice], "y": [twice]})
+    # One shuffle moves the rows, and the other their labels.
+    assert physical_plan(result).count("Exchange hashpartitioning(__combination") == 2
+    assert rows(result) == {(x, y): 15 for x in range(6) for y in (0, 1, 3, 4)}
