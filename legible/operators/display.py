@@ -45,7 +45,7 @@ def display_table(
     if current:
         resolved = follow_records(base, labels, tables, wide=True)
     else:
-        resolved = follow(base, labels, tables)
+        resolved = follow(base, labels, tables, wide=True)
     marked = {
         name: column(name).alias(name, metadata={LABEL_SOURCE: route.describe()})
         for name, route in labels.items()

@@ -14,6 +14,7 @@ in one task. ``look_up`` gives the same rows as those joins, and picks the plan
 ``look_up_copies`` also guards against the opposite skew: a target that holds one id very often.
 It is meant for whole tables, and shuffles only the rows that have a key for a large lookup. Of a
 target that few rows refer to, it shuffles little more than those records. Hex ids travel as bytes.
+Wide rows that come straight from files are not shuffled at all: only their keys and values are.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql.types import StringType
 
 from legible.frames import fits_broadcast, in_parallel, union_all
 from legible.functions.text import column, quoted
+from legible.operators.positions import POSITION, Scan, can_zip
 from legible.operators.sieve import WORDS, Sieve
 from legible.operators.skew import Copies, Salting, has_hash, join_in_grid
 from legible.sources.scratch import materialize
@@ -59,7 +61,11 @@ def look_up_wide(frame: DataFrame, routes: Routes) -> DataFrame:
 
 
 def look_up_copies(
-    frame: DataFrame, routes: Routes, measure: Callable[[DataFrame], Copies] = Copies.measure
+    frame: DataFrame,
+    routes: Routes,
+    measure: Callable[[DataFrame], Copies] = Copies.measure,
+    *,
+    wide: bool = False,
 ) -> DataFrame:
     """``look_up`` for raw targets, in which copies of one record can be much of the table.
 
@@ -68,6 +74,7 @@ def look_up_copies(
 
     Args:
         measure: Measures a large lookup. Jobs pass one that remembers its results.
+        wide: All columns will be read, so it pays to leave stored rows where they are.
     """
     routes = _narrowed(frame, routes)
     large = (lookup for route in routes.values() for lookup in route if not fits_broadcast(lookup))
@@ -75,7 +82,7 @@ def look_up_copies(
     crowded = {lookup for lookup in copies if copies[lookup].crowded}
     together = {name: route for name, route in routes.items() if crowded.isdisjoint(route)}
 
-    frame = _join_wide(frame, *_sifted(frame, together, copies))
+    frame = (_join_stored if wide else _join_wide)(frame, *_sifted(frame, together, copies))
     for name in (name for name in routes if name not in together):
         for lookup in routes[name]:
             if lookup in crowded:
@@ -148,9 +155,7 @@ def _join(frame: DataFrame, keys: DataFrame, routes: Routes, copies: _Measured)
         joined = join_large(frame, keys.select(*map(quoted, large)), large, values, copies)
     for name in small:
         joined = _join_small(joined, name, routes[name], values[name])
-    return joined.selectExpr(
-        *(f"{quoted(values.get(name, name))} AS {quoted(name)}" for name in frame.columns)
-    )
+    return _in_place(joined, frame.columns, values)
 
 
 def _join_wide(frame: DataFrame, routes: Routes, copies: _Measured) -> DataFrame:
@@ -168,6 +173,36 @@ def _join_wide(frame: DataFrame, routes: Routes, copies: _Measured) -> DataFrame
     return joined.unionByName(labelled.where(~has_key).drop(*large), allowMissingColumns=True)
 
 
+def _join_stored(frame: DataFrame, routes: Routes, copies: _Measured) -> DataFrame:
+    """``_join_wide``, except that rows in files stay there and have their values sent to them."""
+    small = {name: route for name, route in routes.items() if all(map(fits_broadcast, route))}
+    large = {name: tuple(route) for name, route in routes.items() if name not in small}
+    fields = {route: [name for name in large if large[name] == route] for route in large.values()}
+    zips = large and all(can_zip(route[-1]) for route in fields)
+    scan = Scan.of(frame, fields.values()) if zips else None
+    if scan is None:
+        return _join_wide(frame, routes, copies)
+    values = {name: f"__found_{number}" for number, name in enumerate(large)}
+    keys = dict(zip(fields, scan.parts, strict=True))
+
+    def answers(route: tuple[DataFrame, ...]) -> DataFrame:
+        names = fields[route]
+        asked, salting = _cells(keys[route], POSITION, names), Salting.measure(frame, names)
+        return _by_field(_answered(asked, route, salting, copies), POSITION, names, values)
+
+    answered = union_all(in_parallel(frame.sparkSession, answers, fields).values(), fill=True)
+    joined = scan.with_values(answered)
+    for listed in (values[name] for name in large if not _is_unique(large[name], copies)):
+        joined = joined.withColumn(listed, F.explode_outer(listed))
+    labelled = _in_place(joined, frame.columns, values)
+    return _join(labelled, labelled, small, copies)
+
+
+def _in_place(joined: DataFrame, names: Iterable[str], values: Mapping[str, str]) -> DataFrame:
+    """The named columns, with each value in the place of its key."""
+    return joined.selectExpr(*(f"{quoted(values.get(n, n))} AS {quoted(n)}" for n in names))
+
+
 def _named(lookup: DataFrame) -> DataFrame:
     return lookup.toDF("key", "value")
 
@@ -188,6 +223,11 @@ def _is_measured(route: Sequence[DataFrame], copies: _Measured) -> bool:
     return copies.keys() >= set(route)
 
 
+def _is_unique(route: Sequence[DataFrame], copies: _Measured) -> bool:
+    """Whether a route is known to lead no key to more than one value."""
+    return _is_measured(route, copies) and _most_rows(route, copies) == 1
+
+
 def _packed(key: str, *sides: DataFrame) -> Sequence[DataFrame]:
     """The sides of a join, with ids of 32 hex digits as 16 bytes: shuffles hardly compress them.
 
@@ -231,29 +271,20 @@ def _join_combined(
     """Unless a route's keys are known to be unique, a field's values travel as one list."""
     keys = keys.withColumn(_COMBINATION, _combination_id(routes))
     most = {route: _most_rows(route, copies) for route in routes.values()}
-    unique = {route for route in most if most[route] == 1 and _is_measured(route, copies)}
+    unique = {route for route in most if _is_unique(route, copies)}
     salting = Salting.measure(keys, keys.columns, max(most.values()))
     # The answers to a hot combination are repeated for every salt, so it must ask only once.
     asking = salting.without_hot_copies(keys, _COMBINATION)
-    as_list = F.collect_list(F.struct("value")).value.alias("value")
 
     def answers(route: tuple[DataFrame, ...]) -> DataFrame:
         names = [name for name in routes if routes[name] == route]
-        cells = F.posexplode(F.array(*map(column, names))).alias("place", "key")
-        lookup, on = _as_one_lookup(route, copies), salting.on("key")
         if _is_measured(route, copies):
-            asked = asking.select(_COMBINATION, cells).where("key IS NOT NULL")
-            sides = salting.spread(asked, "key"), salting.repeat(lookup, "key")
-            asked, lookup = _packed("key", *sides)
-            if route not in unique:
-                lookup = lookup.repartition(*on).groupBy(*on).agg(as_list)
-            found = asked.join(lookup, on)
+            found = _answered(_cells(asking, _COMBINATION, names), route, salting, copies)
         else:
-            asked = keys.select(_COMBINATION, cells).where("key IS NOT NULL").distinct()
-            found = salting.join(asked, lookup, "key", "inner")
-            found = found.groupBy(_COMBINATION, "place", "key").agg(as_list)
-        own = (f"if(place = {n}, value, NULL) AS {values[name]}" for n, name in enumerate(names))
-        return found.selectExpr(_COMBINATION, *own)
+            asked = _cells(keys, _COMBINATION, names).distinct()
+            found = salting.join(asked, _as_one_lookup(route, copies), "key", "inner")
+            found = _listed(found, _COMBINATION, "place", "key")
+        return _by_field(found, _COMBINATION, names, values)
 
     answered = union_all(in_parallel(frame.sparkSession, answers, most).values(), fill=True)
     gathered = (
@@ -269,6 +300,36 @@ def _join_combined(
     return joined
 
 
+def _cells(keys: DataFrame, row: str, names: Sequence[str]) -> DataFrame:
+    """``<row>, place, key`` for each key in the named columns."""
+    cells = F.posexplode(F.array(*map(column, names))).alias("place", "key")
+    return keys.select(row, cells).where("key IS NOT NULL")
+
+
+def _answered(
+    cells: DataFrame, route: Sequence[DataFrame], salting: Salting, copies: _Measured
+) -> DataFrame:
+    """The cells that find a ``value``. Unless the route is unique, it is a list of all of them."""
+    lookup, on = _as_one_lookup(route, copies), salting.on("key")
+    cells, lookup = _packed("key", salting.spread(cells, "key"), salting.repeat(lookup, "key"))
+    if not _is_unique(route, copies):
+        lookup = _listed(lookup.repartition(*on), *on)
+    return cells.join(lookup, on)
+
+
+def _listed(frame: DataFrame, *by: str) -> DataFrame:
+    """Each group's values as one list, nulls included."""
+    return frame.groupBy(*by).agg(F.collect_list(F.struct("value")).value.alias("value"))
+
+
+def _by_field(
+    cells: DataFrame, row: str, names: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
+    """Move each cell's value to the column for its field."""
+    own = (f"if(place = {n}, value, NULL) AS {values[name]}" for n, name in enumerate(names))
+    return cells.selectExpr(row, *own)
+
+
 def _join_crowded(frame: DataFrame, name: str, lookup: DataFrame, copies: Copies) -> DataFrame:
     offered = lookup.toDF(name, "__value")
     # One key for each of the crowded hashes, of which there is a fixed maximum.

@@ -93,15 +93,20 @@ class Targets(ChainMap):
         return label_lookup(self.maps[0][hop.table], hop.column, as_key=as_key, current=current)
 
 
-def follow(frame: DataFrame, routes: Mapping[str, Route], tables: Tables) -> DataFrame:
+def follow(
+    frame: DataFrame, routes: Mapping[str, Route], tables: Tables, *, wide: bool = False
+) -> DataFrame:
     """Set each named column to the value at the end of its route, keeping the value's type.
 
     A null or dangling key at any hop gives null for that route alone, and no row is lost. Every
     exported row counts, so each version or copy of a target gives a row of its own.
+
+    Args:
+        wide: All columns will be read, so it pays to leave stored rows where they are.
     """
     targets = Targets.of(tables)
     lookups = _lookups(routes, targets, current=False)
-    return look_up_copies(_keyed(frame, routes), lookups, targets.copies)
+    return look_up_copies(_keyed(frame, routes), lookups, targets.copies, wide=wide)
 
 
 def follow_records(
