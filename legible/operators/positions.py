@@ -38,7 +38,7 @@ class Scan:
     @classmethod
     def of(cls, frame: DataFrame, parts: Iterable[Sequence[str]]) -> "Scan | None":
         """Fix the partitions of a frame and of some groups of its columns, if that can be done."""
-        if not (_only_reads_files(frame) and can_zip(frame)) or frame.isEmpty():
+        if not (_only_reads_files(frame) and can_zip(frame) and _has_rows(frame)):
             return None
         context = frame.sparkSession.sparkContext
         narrow = [frame.select(*map(column, names)) for names in ((), *parts)]
@@ -84,6 +84,11 @@ def _only_reads_files(frame: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and bool(frame.inputFiles())
 
 
+def _has_rows(frame: DataFrame) -> bool:
+    """Stops at the first row, whereas ``isEmpty`` starts a task for every partition."""
+    return bool(frame.select().take(1))
+
+
 def _jvm_rows(frame: DataFrame) -> JavaObject:
     """The frame as an RDD that, unlike ``frame.rdd``, does not pass through Python."""
     return _encoded(frame)._jdf.javaRDD()

@@ -1,7 +1,7 @@
 """Salting for joins in which a few keys hold a large part of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +79,38 @@ class Salting:
         return frame.where(~is_hot).unionByName(frame.where(is_hot).distinct())
 
 
+@dataclass(frozen=True)
+class Demand:
+    """How many ``keys`` some columns ask a lookup for, and their ``salting``. Null is no key."""
+
+    keys: int
+    salting: Salting
+
+    @classmethod
+    def measure(cls, frame: DataFrame, groups: Collection[Sequence[str]]) -> list["Demand"]:
+        """The demand of each group of columns, by exact counts from one pass over ``frame``."""
+
+        def hashed(group: int, key: Column) -> Column:
+            return F.struct(F.lit(group), F.when(key.isNotNull(), F.xxhash64(key)))
+
+        cells = [hashed(n, column(name)) for n, names in enumerate(groups) for name in names]
+        is_total = F.col("hash").isNull()
+        counted = (
+            frame.select(F.inline(F.array(*cells)).alias("group", "hash"))
+            .where("hash IS NOT NULL")
+            .groupingSets([["group"], ["group", "hash"]], "group", "hash")
+            .count()
+            .where(is_total | (F.col("count") >= HOT_KEY_ROWS))
+            .orderBy(is_total.desc(), F.desc("count"))
+            .limit(len(groups) + SALTED_KEYS * len(cells))
+        )
+        counts = [{} for _ in groups]
+        for group, key_hash, rows in counted.collect():
+            counts[group][key_hash] = rows
+        totals, ways = [hot.pop(None, 0) for hot in counts], ways_to_spread(frame)
+        return [cls(keys, Salting(tuple(hot), ways)) for keys, hot in zip(totals, counts)]
+
+
 @dataclass(frozen=True)
 class Copies:
     """How often a lookup holds its keys: the ``crowded`` hashes, and the ``most`` of any other."""

@@ -158,6 +158,15 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
 
 def collected_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many bytes tasks return, for broadcasts too, while ``work`` runs."""
+    return sum(stage.resultSize() for stage in _stages(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The rows of each stage that reads stored tables while ``work`` runs."""
+    return [stage.inputRecords() for stage in _stages(spark, work) if stage.inputRecords()]
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -170,4 +179,4 @@ def collected_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     stages = {stage for job in jobs for stage in job.stageIds()}
     # Spark soon forgets the stages that it skipped.
     known = (stage for stage in stages if tracker.getStageInfo(stage).isDefined())
-    return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]

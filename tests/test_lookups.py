@@ -12,7 +12,7 @@ from legible.jobs.stages import Stages
 from legible.operators import skew
 from legible.operators.lookups import look_up, look_up_copies
 from legible.operators.routes import Route
-from legible.operators.skew import Copies, Salting
+from legible.operators.skew import Copies, Demand, Salting
 from tests.examples import (
     DESK_SETTINGS,
     desk,
@@ -77,6 +77,22 @@ def test_hot_keys_beyond_the_salted_ones_are_joined_all_the_same(spark, at_scale
     assert rows(look_up(base, {"x": [names]})) == Counter(zip("AAAAABBBBCCC"))
 
 
+def test_each_group_of_columns_has_its_own_keys_and_hot_keys(spark, at_scale):
+    keys = [("a", "a", "a", None), ("a", "", None, None), *[(None, None, None, None)] * 3]
+    base = frame(spark, "hash string, `a.b` string, group string, unused string", *keys)
+    groups = [["hash", "a.b"], ["unused"], ["group"]]
+    [hot] = spark.sql("SELECT xxhash64('a')").first()
+    found = [(demand.keys, demand.salting.hot_hashes) for demand in Demand.measure(base, groups)]
+    assert found == [(4, (hot,)), (0, ()), (1, ())]
+    assert [demand.keys for demand in Demand.measure(base.limit(0), groups)] == [0, 0, 0]
+
+
+def test_keys_beyond_the_salted_ones_are_counted_all_the_same(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "SALTED_KEYS", 1)
+    base = frame(spark, "x string", *zip("aaaaabbbbccc"))
+    assert Demand.measure(base, [["x"]]) == [Demand(12, Salting.measure(base, ["x"]))]
+
+
 def test_small_lookups_shuffle_nothing(spark):
     base = spark.range(100).selectExpr("string(id) AS x", "string(id) AS y")
     names = spark.range(10).selectExpr("string(id)", "string(id + 1)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from legible.operators.display import display_table
 from legible.operators.positions import POSITION, Scan
 from legible.operators.routes import Hop, Route
-from tests.examples import rows, session_setting, shuffled_bytes
+from tests.examples import rows, rows_read, session_setting, shuffled_bytes
 
 
 def reference(key, name):
@@ -35,6 +35,26 @@ def test_stored_rows_are_labelled_without_being_shuffled(spark, destination, fie
         assert shuffled_bytes(spark, display) < 10_000 * 256 / 3
 
 
+def test_the_keys_of_all_fields_are_measured_in_one_read(spark, at_scale, destination):
+    fields = {"w": "name", "x": "name", "y": "name", "z": "sys_id"}
+    numbers = spark.range(4_000, numPartitions=4)
+    base = destination.write("base", numbers.selectExpr(*(reference("id", f) for f in fields)))
+    tables = {"person": destination.write("person", people(spark)["person"])}
+    routes = [Route.direct(field, "person", label) for field, label in fields.items()]
+    # The join itself reads the keys for each of the two lookups, and the positions.
+    assert sum(rows_read(spark, lambda: display_table(base, routes, tables))) < 5 * 4_000
+
+
+@pytest.mark.parametrize("key", ["NULL", "nullif(id % 3, 1)", "if(id = 0, '7', '')"])
+def test_repeated_rows_with_null_or_empty_keys_are_all_kept(spark, at_scale, destination, key):
+    twice = spark.range(12, numPartitions=2).selectExpr("id % 6 AS id")
+    base = twice.selectExpr("id", reference("NULL", "x"), reference(key, "y"))
+    base, tables = destination.write("base", base), people(spark)
+    routes = [Route.direct("x", "person", "sys_id"), Route.direct("y", "person", "name")]
+    expected = base.join(tables["person"], F.expr("y.value = sys_id"), "left")
+    assert rows(display_table(base, routes, tables)) == rows(expected, "id", "x.value", "name")
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_split_files_get_the_labels_of_left_joins(spark, at_scale, tmp_path, adaptive):
     keys = reference("nullif(id % 13, 3)", "x"), reference("nullif(id % 7, 3)", "y")
