@@ -127,8 +127,11 @@ def _sifted(
             if lookup in copies and _has_text_key("key", asked, _named(lookup)):
                 asked = asked.where("key IS NOT NULL")
                 keys = demands[route].keys if hop == 0 and route in demands else asked.count()
-                if 2 * keys < min(lookup.count(), 64 * WORDS):
+                if 2 * keys < min(copies[lookup].rows, 64 * WORDS):
                     lookup, _ = Sieve.of(asked, "key").split(_named(lookup))
+                    if any(later in copies for later in route[hop + 1 :]):
+                        # As the keys into another large lookup, these rows are read several times.
+                        lookup = materialize(lookup)
             sifted.append(lookup)
             asked = _named(lookup).selectExpr("value AS key")
         return sifted

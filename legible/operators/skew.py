@@ -113,17 +113,26 @@ class Demand:
 
 @dataclass(frozen=True)
 class Copies:
-    """How often a lookup holds its keys: the ``crowded`` hashes, and the ``most`` of any other."""
+    """How often a lookup holds its keys: the ``crowded`` hashes, and the ``most`` of any other.
+
+    ``rows`` is the size of the whole lookup, with its copies and null keys.
+    """
 
     crowded: tuple[int, ...]
     most: int
+    rows: int
 
     @classmethod
     def measure(cls, lookup: DataFrame) -> "Copies":
-        repeated = _heaviest(lookup, lookup.columns[:1], 2, SALTED_KEYS + 1)
+        # No hash is null, so the same pass can count all rows under null.
+        hashes = F.explode(F.array(F.xxhash64(column(lookup.columns[0])), F.lit(None)))
+        counted = lookup.select(hashes.alias("hash")).groupBy("hash").count()
+        heaviest = counted.where("hash IS NULL OR count > 1").orderBy(F.desc("count"))
+        repeated = dict(heaviest.limit(SALTED_KEYS + 2).collect())
+        total = repeated.pop(None, 0)
         limit = min(CROWDED_COPIES, HOT_KEY_ROWS)
         crowded = tuple(key for key, rows in repeated.items() if rows >= limit)[:SALTED_KEYS]
-        return cls(crowded, max(list(repeated.values())[len(crowded) :], default=1))
+        return cls(crowded, max(list(repeated.values())[len(crowded) :], default=1), total)
 
 
 def ways_to_spread(frame: DataFrame) -> int:

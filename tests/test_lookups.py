@@ -191,6 +191,33 @@ def test_a_few_copies_multiply_rows_across_fields(spark):
     assert result == Counter(chain.from_iterable(each))
 
 
+@pytest.mark.parametrize(
+    ("keys", "crowded", "most"),
+    [
+        ([], 0, 1),
+        (["a"], 0, 1),
+        (["a", "a"], 0, 2),
+        ([None, None, ""], 0, 2),
+        (list("aaaaabbbbcccd"), 1, 4),
+    ],
+)
+def test_a_lookup_is_measured_with_all_its_rows(spark, at_scale, monkeypatch, keys, crowded, most):
+    monkeypatch.setattr(skew, "SALTED_KEYS", 1)
+    copies = Copies.measure(frame(spark, "key string", *zip(keys)))
+    assert (len(copies.crowded), copies.most, copies.rows) == (crowded, most, len(keys))
+
+
+@pytest.mark.parametrize("keys", [["a", "a", "b", "", "gone", None], [None], []])
+def test_a_chain_that_few_rows_refer_to_gives_the_rows_of_left_joins(spark, at_scale, keys):
+    unused = [(f"k{n}", f"k{n}") for n in range(50)]
+    first = [("a", "p"), ("a", "p"), ("b", None), ("", "q"), (None, "p"), *unused]
+    second = [("p", "1"), ("p", None), ("q", ""), (None, "2"), *unused]
+    route = [frame(spark, "key string, value string", *pairs) for pairs in (first, second)]
+    result = look_up_copies(frame(spark, "x string", *zip(keys)), {"x": route})
+    expected = (matches(key, [first, second]) for key in keys)
+    assert rows(result) == Counter(zip(chain.from_iterable(expected)))
+
+
 def test_a_refresh_measures_each_lookup_once(spark, at_scale, destination, monkeypatch):
     measured, measure = [], Copies.measure
     monkeypatch.setattr(

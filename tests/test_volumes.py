@@ -1,12 +1,13 @@
-"""How much the jobs write and shuffle. All ids and texts are made up."""
+"""How much the jobs read, write and shuffle. All ids and texts are made up."""
 
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from legible.operators.lookups import look_up_copies
-from tests.examples import physical_plan, rows, shuffled_bytes
+from tests.examples import physical_plan, rows, rows_read, shuffled_bytes
 
 
 def stored_files(destination, name):
@@ -37,6 +38,22 @@ def test_a_target_that_few_rows_refer_to_is_not_shuffled_whole(spark, at_scale):
     assert rows(result) == Counter(zip(range(1, 201)))
 
 
+@pytest.mark.parametrize("hops", [1, 2])
+def test_a_target_is_read_once_to_measure_and_once_to_join(spark, at_scale, destination, hops):
+    base, sizes = spark.range(200).selectExpr("string(id) AS x"), [5_000, 6_000][:hops]
+    route = [
+        destination.write(f"t{size}", spark.range(size).selectExpr("string(id)", "string(id + 1)"))
+        for size in sizes
+    ]
+
+    def resolve():
+        found = rows(look_up_copies(base, {"x": route}))
+        assert found == Counter((str(n + hops),) for n in range(200))
+
+    reads = rows_read(spark, resolve)
+    assert [reads.count(size) for size in sizes] == [2] * hops
+
+
 def test_shuffled_ids_take_less_than_their_length(spark, at_scale):
     base = spark.range(20_000, numPartitions=2).selectExpr("md5(string(id)) AS x")
     result = look_up_copies(base, {"x": [base.selectExpr("x", "1")]})
