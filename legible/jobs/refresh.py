@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legible.conventions import MANIFEST, MAPPING, METADATA_TABLES, display_name
 from legible.frames import as_literal, literal_frame, open_tables, union_all
-from legible.functions.text import column
+from legible.functions.text import quoted
 from legible.jobs.journal import STAGES, Entry, Journal
 from legible.jobs.stages import Stages
 from legible.operators.display import label_columns, label_sources
@@ -150,13 +150,33 @@ def refresh(source: TableSource, destination: TableStore, settings: Settings) ->
 
 
 def measure_tables(destination: TableStore, entries: Sequence[Entry]) -> DataFrame:
-    """The rows of ``Refresh.report`` for the tables of some stages, as they are stored now."""
-    spark, names = destination.spark, (name for entry in entries for name in entry.tables)
-    stored = open_tables(spark, destination.tables(), names)
-    measures = [_measure(entry, name, stored[name]) for entry in entries for name in entry.tables]
-    schema = """stage string, table_name string, row_count bigint, resolved_fields int,
-                label_count bigint, written_in int"""
-    return union_all(measures or [literal_frame(spark, [], schema)])
+    """The rows of ``Refresh.report`` for the tables of some stages, as they are stored now.
+
+    All tables are counted by one aggregate, which Spark drops if no count is selected.
+    """
+    spark, listed = destination.spark, [(entry, name) for entry in entries for name in entry.tables]
+    stored = open_tables(spark, destination.tables(), (name for _, name in listed))
+    described, measures = [], []
+    for place, (entry, name) in enumerate(listed):
+        labels = label_sources(stored[name]) if entry.stage == "display" else {}
+        described.append((place, entry.stage, name, len(labels), entry.run))
+        measures.append(_measure(place, stored[name], labels))
+    counts = (
+        union_all(measures or [literal_frame(spark, [], "place int, labels int")])
+        .groupBy("place")
+        .agg(F.count("*").alias("rows"), F.sum("labels").alias("labels"))
+    )
+    schema = "place int, stage string, table_name string, fields int, written_in int"
+    # The counts have one row for each table, and none for an empty one.
+    measured = literal_frame(spark, described, schema).join(F.broadcast(counts), "place", "left")
+    return measured.selectExpr(
+        "stage",
+        "table_name",
+        "coalesce(rows, 0) AS row_count",
+        "if(stage = 'display', fields, NULL) AS resolved_fields",
+        "if(stage = 'display', coalesce(labels, 0), NULL) AS label_count",
+        "written_in",
+    )
 
 
 def publish(source: TableSource, destination: CatalogStore, settings: Settings) -> DataFrame:
@@ -196,17 +216,7 @@ def _is_outdated(table: str, routes: Sequence[Route], stages: Stages, last: Entr
     return label_sources(stages.stored[name]) != planned
 
 
-def _measure(entry: Entry, name: str, table: DataFrame) -> DataFrame:
-    resolved_fields = label_count = F.lit(None)
-    if entry.stage == "display":
-        labels = label_sources(table)
-        resolved_fields = F.lit(len(labels))
-        label_count = sum((F.count(column(label)) for label in labels), F.lit(0))
-    return table.select(
-        F.lit(entry.stage).alias("stage"),
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        resolved_fields.cast("int").alias("resolved_fields"),
-        label_count.cast("bigint").alias("label_count"),
-        F.lit(entry.run).alias("written_in"),
-    )
+def _measure(place: int, table: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """``place, labels`` for each row of a table: how many of its labels are not null."""
+    filled = " + ".join(f"int({quoted(label)} IS NOT NULL)" for label in labels)
+    return table.selectExpr(f"{place} AS place", f"{filled or 0} AS labels")

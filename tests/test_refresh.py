@@ -5,12 +5,14 @@ import pytest
 
 from legible.conventions import JOURNAL, MANIFEST, MAPPING
 from legible.frames import in_parallel
-from legible.jobs.journal import STAGES
-from legible.jobs.refresh import Refresh, publish, refresh
+from legible.functions.text import column
+from legible.jobs.journal import STAGES, Entry
+from legible.jobs.refresh import Refresh, measure_tables, publish, refresh
 from legible.jobs.stages import Stages, ingestion_report
+from legible.operators.display import LABEL_SOURCE
 from legible.settings import Settings
 from legible.sources.stores import CatalogStore, FolderStore, FrameSource, MissingTableError
-from tests.examples import DESK_SETTINGS, desk, expect, rows
+from tests.examples import DESK_SETTINGS, desk, expect, frame, rows, rows_read
 
 REPORT = expect(
     ("metadata", "sys_db_object", 5, None, None),
@@ -137,6 +139,41 @@ def test_shrinking_retires_only_what_a_refresh_wrote(tables, source, destination
     assert set(destination.names()) == {*lasting, "person", "person_display", "visit"}
 
 
+@pytest.fixture
+def entries(spark, destination):
+    """Two finished stages, whose tables have repeated rows, null labels, no labels or no rows."""
+    table = frame(spark, "`a.b` string, rows int", ("x", 1), ("x", 1), ("", None), (None, None))
+    destination.write("plain", table)
+    marked = {LABEL_SOURCE: "person.name"}
+    table = table.select(*(column(name).alias(name, metadata=marked) for name in table.columns))
+    destination.write("full", table)
+    destination.write("empty", table.limit(0))
+    return [
+        Entry(1, 1, "ingest", True, ["empty", "full"], "{}", []),
+        Entry(2, 2, "display", True, ["empty", "full", "plain"], "{}", []),
+    ]
+
+
+def test_a_report_counts_every_row_and_lists_empty_tables(destination, entries):
+    report = measure_tables(destination, entries)
+    assert report.collect() == [
+        ("ingest", "empty", 0, None, None, 1),
+        ("ingest", "full", 4, None, None, 1),
+        ("display", "empty", 0, 2, 0, 2),
+        ("display", "full", 4, 2, 5, 2),
+        ("display", "plain", 4, 0, 0, 2),
+    ]
+    nothing = measure_tables(destination, [])
+    assert nothing.dtypes == report.dtypes
+    assert not rows(nothing)
+
+
+def test_a_report_reads_its_tables_in_one_stage_and_only_for_counts(spark, destination, entries):
+    report = measure_tables(destination, entries)
+    assert rows_read(spark, report.select("stage", "table_name").collect) == []
+    assert rows_read(spark, report.collect) == [12]
+
+
 def test_labelling_stages_need_a_finished_ingestion(destination):
     with pytest.raises(RuntimeError, match="finished ingestion"):
         Refresh(None, destination, DESK_SETTINGS).run("mapping")
